@@ -1,0 +1,116 @@
+"""Exact order-based comparisons of many features: rank correlation with a label, and drift between tables.
+
+Each slice of a sorted column is reduced on its own. A window over the slices, of which a column has
+few, then shifts those local results by everything that lies before them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from coldfit.functions.numeric import all_finite, column, pack
+from coldfit.linalg.ranking import magnitude_ranks
+from coldfit.operators.joins import lookup_join
+from coldfit.operators.moments import table_moments
+from coldfit.operators.profiling import profile_columns
+from coldfit.operators.quantiles import centered_ranks
+from coldfit.operators.sorted_columns import Run, summarize_sorted_slices
+from coldfit.session import run_side_by_side
+from coldfit.sources.local import report_table
+
+
+def label_correlations(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Each feature's ``pearson`` and ``spearman`` correlation with the label, and its ``rank`` by the latter.
+
+    Rows count if all features and the label are finite. Tied values share their average rank. Both
+    correlations are null if either side is constant.
+    """
+    columns = [*features, label]
+    moments = table_moments(rows, columns)
+    pearson = moments.correlation()[:-1, -1]
+    spearman = pearson
+    if moments.varying[-1]:
+        spearman = _rank_correlations(rows.where(all_finite(columns)), columns, moments.count)
+    return report_table(
+        rows.sparkSession,
+        "feature string, pearson double, spearman double, rank int",
+        zip(features, pearson, spearman, magnitude_ranks(spearman)),
+    )
+
+
+def feature_drift(baseline: DataFrame, other: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Compare the finite values of each feature in two tables.
+
+    ``mean_shift`` is in the baseline's standard deviations, ``n_outside`` counts the other table's values
+    beyond the baseline's range, and ``max_cdf_gap`` is the exact Kolmogorov-Smirnov statistic. These
+    three are null if either side has no value.
+    """
+    spark = baseline.sparkSession
+    profiles = run_side_by_side(
+        spark,
+        lambda rows: {row.column_name: row for row in profile_columns(rows, features).collect()},
+        [baseline, other],
+    )
+    known, fresh = ([profile[name] for name in features] for profile in profiles)
+
+    def summarize(position: int, run: Run) -> tuple[float, ...]:
+        old, new = known[position], fresh[position]
+        if not old.n_finite or not new.n_finite:
+            return 0.0, 0.0, 0.0, 0.0
+        gap = (run.counts - run.amounts).cumsum() / old.n_finite - run.amounts.cumsum() / new.n_finite
+        beyond = (run.values < old.min_value) | (run.values > old.max_value)
+        return gap[-1], gap.min(), gap.max(), run.amounts[beyond].sum()
+
+    values = pack(features).alias("values")
+    packed = baseline.select(values, F.lit(0.0).alias("amount")).union(other.select(values, F.lit(1.0)))
+    most_values = max(old.n_finite + new.n_finite for old, new in zip(known, fresh))
+    slices = summarize_sorted_slices(packed, len(features), most_values, summarize, ["net", "dip", "peak", "outside"])
+    widest = F.greatest(F.abs(_before("net") + F.col("dip")), F.abs(_before("net") + F.col("peak")))
+    compared = slices.withColumn("gap", widest).groupBy("position").agg(F.sum("outside").cast("long"), F.max("gap"))
+    found = {position: rest for position, *rest in compared.collect()}
+
+    report = []
+    for position, (old, new) in enumerate(zip(known, fresh)):
+        comparable = old.n_finite and new.n_finite
+        shift = (new.mean_value - old.mean_value) / old.stddev_value if comparable and old.stddev_value else None
+        outside, gap = found[position] if comparable else (None, None)
+        report.append((features[position], old.n_finite, new.n_finite, shift, outside, gap))
+    schema = "feature string, n_baseline bigint, n_other bigint, mean_shift double, n_outside bigint, max_cdf_gap double"
+    return report_table(spark, schema, report)
+
+
+def _rank_correlations(rows: DataFrame, columns: Sequence[str], n_rows: int) -> np.ndarray:
+    """Spearman correlations with the last column. Each row carries that column's rank into the sort."""
+    label = column(columns[-1]).cast("double")
+    keyed = rows.select(label.alias("value"), pack(columns).alias("values"))
+    ranked = lookup_join(keyed, centered_ranks(rows, columns[-1]), "value", spread_by="values", size="n")
+
+    def summarize(_: int, run: Run) -> tuple[float, ...]:
+        size = run.counts.sum()
+        from_middle = run.counts.cumsum() - (run.counts + size) / 2
+        return size, run.amounts.sum(), run.counts @ from_middle**2, run.amounts @ from_middle
+
+    packed = ranked.select("values", F.col("rank").alias("amount"))
+    slices = summarize_sorted_slices(packed, len(columns), n_rows, summarize, ["size", "amount", "square", "cross"])
+    middle = F.col("middle")
+    sums = (
+        slices.withColumn("middle", _before("size") + (F.col("size") - n_rows) / 2)
+        .groupBy("position")
+        .agg(
+            F.sum(F.col("square") + F.col("size") * middle * middle),
+            F.sum(F.col("cross") + F.col("amount") * middle),
+        )
+    )
+    _, squares, crosses = np.array(sorted(sums.collect())).T
+    lengths = np.sqrt(np.where(squares > 0, squares, np.nan))
+    return np.clip(crosses[:-1] / (lengths[:-1] * lengths[-1]), -1, 1)
+
+
+def _before(result: str) -> Column:
+    """The sum of a result over the earlier slices of the same column."""
+    earlier = Window.partitionBy("position").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(result).over(earlier), F.lit(0.0))
