@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from coldfit.errors import ColumnError
 from coldfit.sources.csv_ingest import CsvLayout
-from coldfit.sources.tables import read_table
+from coldfit.sources.csv_lines import read_lines
+from coldfit.sources.tables import read_table, table_path
 
 KEY = "sample_id"
 LABEL = "critical_temp"
@@ -141,7 +142,12 @@ def feature_names(columns: Sequence[str], ignore: Sequence[str] = ()) -> list[st
     return [name for name in columns if name not in NEVER_FEATURES and name not in ignore]
 
 
-def read_samples(spark: SparkSession, data_dir: str, dataset: Dataset) -> Samples:
-    """Read the stored table of a data set."""
-    rows = read_table(spark, data_dir, dataset.table)
+def read_samples(spark: SparkSession, data_dir: str, dataset: Dataset, spread: bool = False) -> Samples:
+    """Read the stored table of a data set. ``spread`` deals a small one out to all cores, for heavy work."""
+    rows = read_table(spark, data_dir, dataset.table, spread_by=KEY if spread else None)
     return Samples(rows, feature_names(rows.columns))
+
+
+def read_delivered_lines(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+    """Read the raw CSV lines of a data set."""
+    return read_lines(spark, table_path(data_dir, dataset.lines_table))

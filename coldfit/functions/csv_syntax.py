@@ -1,89 +1,126 @@
-"""The delivery file format, as column expressions.
-
-Spark's CSV reader repairs what this format rejects (stray quotes, ``1d``, ``Infinity``), knows one
-spelling of a missing value and cannot say which field was wrong. So lines are split here instead.
+"""The delivery file format, as SQL expressions. Every function here takes and returns SQL text.
 
 * A leading byte-order mark and a trailing carriage return are not part of a line.
 * Commas separate fields. Double quotes may enclose a whole field; inside them a comma is text and
   ``""`` is one quote. Any other quote is broken quoting. No field spans lines.
 * Numbers are written in ASCII, and spaces around them do not matter.
+
+Spark's CSV parser repairs what this format rejects (stray quotes, ``1d``, ``Infinity``) and cannot say
+which field was wrong. So lines are checked here first, and it converts only those that passed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from itertools import groupby
+
+from pyspark.sql.types import StructType
+
+from coldfit.functions.numeric import text_literal
 
 # The spellings of a missing value.
 MISSING_MARKERS = ("", "NA", "N/A", "NaN", "NULL")
+# The integer types, with the number of digits that always fits.
+INTEGER_DIGITS = {"tinyint": 2, "smallint": 4, "int": 9, "bigint": 18}
 
-_BYTE_ORDER_MARK = "\ufeff"
-_INTEGER = r"\A *[+-]?[0-9]+ *\z"
-_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_NUMBER_CHARACTERS = r"\A[0-9.eE+ -]*\z"
+_BYTE_ORDER_MARK = text_literal("\N{BYTE ORDER MARK}")
+_CARRIAGE_RETURN = text_literal("\r")
+_QUOTE = text_literal('"')
+_DOUBLED_QUOTE = text_literal('""')
+_BETWEEN_QUOTED = text_literal('","')
+
+_INTEGER = text_literal(r"\A *[+-]?[0-9]+ *\z")
+_NUMBER = text_literal(r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z")
 
 # Possessive repeats keep the matcher from recursing once per character of a long field.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_INTACT_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_NEXT_FIELD = rf"\G({_FIELD}),"
+_INTACT_LINE = text_literal(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+_NEXT_FIELD = text_literal(rf"\G({_FIELD}),")
 
 
-def line_text(raw_line: Column) -> Column:
+def line_text(raw_line: str) -> str:
     """A raw line without its byte-order mark and carriage return."""
-    text = F.when(raw_line.startswith(_BYTE_ORDER_MARK), F.substr(raw_line, F.lit(2))).otherwise(raw_line)
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    text = f"IF(startswith({raw_line}, {_BYTE_ORDER_MARK}), substr({raw_line}, 2), {raw_line})"
+    return f"IF(endswith({raw_line}, {_CARRIAGE_RETURN}), left({text}, length({text}) - 1), {text})"
 
 
-def starts_with_field(text: Column, name: str) -> Column:
+def starts_with_field(text: str, name: str) -> str:
     """Whether the line's first field is ``name``, quoted or not."""
-    bare, enclosed = name, '"' + name.replace('"', '""') + '"'
-    return text.isin(bare, enclosed) | text.startswith(f"{bare},") | text.startswith(f"{enclosed},")
+    spellings = [name, '"' + name.replace('"', '""') + '"']
+    tests = (f"{text} = {text_literal(own)} OR startswith({text}, {text_literal(own + ',')})" for own in spellings)
+    return f"({' OR '.join(tests)})"
 
 
-def split_fields(text: Column) -> Column:
-    """The unquoted fields of a line, or null if its quoting is broken.
+def surely_well_formed(text: str, schema: StructType, key: str | None) -> str:
+    """A quick test that passes no bad line, and all good ones but those with numbers near their type's limits.
 
-    Lines without quotes, and lines that merely wrap every field in them, need no pattern matching.
+    It matches the whole line at once, first against the plainest spelling. Only a line that fails has to
+    be split and looked at field by field. The ``key`` column may not be missing.
+    """
+    plain = [_plain_field(field.dataType.simpleString()) for field in schema]
+    usual = [_usual_field(field.dataType.simpleString(), required=field.name == key) for field in schema]
+    return f"({text} RLIKE {_line_pattern(plain)} OR {text} RLIKE {_line_pattern(usual)})"
+
+
+def to_record(text: str, schema: StructType) -> str:
+    """A well-formed line as a struct of ``f0``, ``f1``, ... Doubles are converted; all else is still text."""
+    kinds = ("double" if field.dataType.simpleString() == "double" else "string" for field in schema)
+    fields = ", ".join(f"f{at} {kind}" for at, kind in enumerate(kinds))
+    return f"from_csv({text}, '{fields}', map('escape', {_QUOTE}, 'nullValue', 'NaN', 'emptyValue', 'NaN'))"
+
+
+def split_fields(text: str) -> str:
+    """The unquoted fields of any line, or null if its quoting is broken.
+
+    Lines without quotes, and lines that merely wrap every field in them, are split directly.
     """
     inner = _without_ends(text)
-    wrapped = text.like('"%"') & ~F.replace(inner, F.lit('","')).contains('"')
-    tokens = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_NEXT_FIELD), 1)
-    return (
-        F.when(~text.contains('"'), F.split(text, ","))
-        .when(wrapped, F.split(inner, '","'))
-        .when(text.rlike(_INTACT_LINE), F.transform(tokens, _unquoted))
-    )
+    unquoted = f"IF(startswith(token, {_QUOTE}), replace({_without_ends('token')}, {_DOUBLED_QUOTE}, {_QUOTE}), token)"
+    return f"""CASE
+        WHEN NOT contains({text}, {_QUOTE}) THEN split({text}, ',')
+        WHEN {text} LIKE '"%"' AND NOT contains(replace({inner}, {_BETWEEN_QUOTED}), {_QUOTE})
+            THEN split({inner}, {_BETWEEN_QUOTED})
+        WHEN {text} RLIKE {_INTACT_LINE}
+            THEN transform(regexp_extract_all({text} || ',', {_NEXT_FIELD}), token -> {unquoted})
+    END"""
 
 
-def is_missing(field: Column) -> Column:
+def is_missing(field: str) -> str:
     """Whether a field is exactly one of :data:`MISSING_MARKERS`."""
-    return field.isin(*MISSING_MARKERS)
-
+    return f"({field} IN ({', '.join(map(text_literal, MISSING_MARKERS))}))"
 
-def to_integer(field: Column, type_name: str = "bigint") -> Column:
-    """The integer in a field, or null if it holds none that fits the type."""
-    return F.when(field.rlike(_INTEGER), field.try_cast(type_name))
 
+def to_value(field: str, type_name: str) -> str:
+    """The value of that type in a field, or null if it is missing or holds none that fits."""
+    if type_name == "string":
+        return f"IF({is_missing(field)}, NULL, {field})"
+    value = f"try_cast({field} AS {type_name})"
+    if type_name == "double":
+        return f"IF({field} RLIKE {_NUMBER} AND abs({value}) < CAST('inf' AS DOUBLE), {value}, NULL)"
+    return f"IF({field} RLIKE {_INTEGER}, {value}, NULL)"
 
-def to_double(field: Column) -> Column:
-    """The number in a field, or null if it holds none. One that is too large comes back infinite."""
-    return F.when(field.rlike(_NUMBER), field.try_cast("double"))
 
+def _without_ends(text: str) -> str:
+    return f"substr({text}, 2, length({text}) - 2)"
 
-def to_doubles(fields: Column) -> Column:
-    """:func:`to_double` for an array of fields.
 
-    Where only the characters of a number occur, a cast accepts exactly what the pattern does. One
-    test per line then replaces one per field.
-    """
-    castable = F.concat_ws("", fields).rlike(_NUMBER_CHARACTERS) & ~F.array_contains(fields, "")
-    return F.when(castable, fields.try_cast("array<double>")).otherwise(F.transform(fields, to_double))
+def _plain_field(type_name: str) -> str:
+    if type_name == "string":
+        return '[^",]*+'
+    if type_name == "double":
+        return r"[0-9]{1,99}+(?:\.[0-9]+)?"
+    return f"[0-9]{{1,{INTEGER_DIGITS[type_name]}}}+"
 
 
-def _without_ends(text: Column) -> Column:
-    return F.substr(text, F.lit(2), F.length(text) - 2)
+def _usual_field(type_name: str, required: bool) -> str:
+    if type_name == "string":
+        return f"(?:{_FIELD})"
+    exponent = "(?:[eE][+-]?[0-9]{1,2})?" if type_name == "double" else ""
+    number = f" *[+-]?{_plain_field(type_name)}{exponent} *"
+    content = number if required else "|".join([number, *MISSING_MARKERS])
+    return f'(?:"(?:{content})"|{content})'
 
 
-def _unquoted(token: Column) -> Column:
-    content = F.replace(_without_ends(token), F.lit('""'), F.lit('"'))
-    return F.when(token.startswith('"'), content).otherwise(token)
+def _line_pattern(fields: list[str]) -> str:
+    *leading, last = fields
+    runs = "".join(f"(?:{pattern},){{{len(list(run))}}}+" for pattern, run in groupby(leading))
+    return text_literal(rf"\A{runs}{last}\z")

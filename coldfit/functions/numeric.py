@@ -20,6 +20,16 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """``text`` as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def text_array(texts: Iterable[str]) -> str:
+    """``texts`` as an SQL array literal."""
+    return f"array({', '.join(map(text_literal, texts))})"
+
+
 def column(name: str | Column) -> Column:
     """The top-level column called exactly ``name``. A ``Column`` is passed through."""
     return F.col(quoted(name)) if isinstance(name, str) else name
@@ -52,8 +62,7 @@ def pack(names: Iterable[str]) -> Column:
 
 def name_at(names: Sequence[str], position: Column) -> Column:
     """The name at a zero-based position: the way back from a packed array to its columns."""
-    literals = ("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names)
-    return F.get(F.expr(f"array({', '.join(literals)})"), position)
+    return F.get(F.expr(text_array(names)), position)
 
 
 def rescaled(names: Sequence[str], origins: Iterable[float], units: Iterable[float], flat: float) -> Column:

@@ -3,3 +3,40 @@
 Those that also write take an ``output`` folder. Without one they write to a new folder under
 ``spark.checkpoint.dir``.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import resources
+
+from pyspark.sql import DataFrame
+
+from coldfit.plans import (
+    candidates,
+    components,
+    exploration,
+    loading,
+    preparation,
+    regression,
+    streams,
+    studies,
+    validation,
+)
+
+_TOPICS = (studies, loading, preparation, regression, validation, components, exploration, candidates, streams)
+
+
+def catalog() -> dict[str, Callable[..., DataFrame]]:
+    """Every query by name."""
+    return {
+        name: query
+        for topic in _TOPICS
+        for name, query in vars(topic).items()
+        if inspect.isfunction(query) and query.__module__ == topic.__name__ and not name.startswith("_")
+    }
+
+
+def equivalent_sql(*parts: str) -> str:
+    """DuckDB SQL that states a query's result independently, joined from the named files in ``sql/``."""
+    return "\n".join((resources.files(__name__) / "sql" / f"{part}.sql").read_text() for part in parts)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from coldfit.datasets import COMPOSITIONS, DATASETS, KEY, LABEL, PROPERTIES, Dataset
+from coldfit.datasets import COMPOSITIONS, DATASETS, KEY, LABEL, PROPERTIES, Dataset, read_delivered_lines
 from coldfit.functions.numeric import pack
 from coldfit.jobs.deliveries import run_ingest, run_upsert, run_validation
 from coldfit.sources.csv_inference import infer_file_columns
@@ -14,35 +14,35 @@ from coldfit.sources.tables import read_table
 
 def property_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the property files into a typed table and a quarantine; one row per well-formed line."""
-    lines = read_table(spark, data_dir, PROPERTIES.lines_table)
+    lines = read_delivered_lines(spark, data_dir, PROPERTIES)
     delivery = run_ingest(lines, PROPERTIES.layout, Output.at(spark, output, "property-ingest"))
     return delivery.rows().select(KEY, "material_id", _packed_features(PROPERTIES), LABEL)
 
 
 def composition_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the composition files into a typed table and a quarantine, keeping each formula as it was typed."""
-    lines = read_table(spark, data_dir, COMPOSITIONS.lines_table)
+    lines = read_delivered_lines(spark, data_dir, COMPOSITIONS)
     delivery = run_ingest(lines, COMPOSITIONS.layout, Output.at(spark, output, "composition-ingest"))
     return delivery.rows().select(KEY, _packed_features(COMPOSITIONS), LABEL, "material")
 
 
 def csv_rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tell the sender which lines of either delivery cannot be used, and why."""
-    deliveries = {dataset: read_table(spark, data_dir, dataset.lines_table) for dataset in DATASETS}
+    deliveries = {dataset: read_delivered_lines(spark, data_dir, dataset) for dataset in DATASETS}
     rejected = run_validation(deliveries, Output.at(spark, output, "validation"))
     return rejected.select("dataset", "line_id", "file_name", "line_no", "reason", "bad_column")
 
 
 def property_delivery_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new and corrected samples into a copy of the stored property table, and say what became of each."""
-    stored, lines = (read_table(spark, data_dir, name) for name in (PROPERTIES.table, PROPERTIES.lines_table))
+    stored, lines = read_table(spark, data_dir, PROPERTIES.table), read_delivered_lines(spark, data_dir, PROPERTIES)
     merged = run_upsert(stored, lines, PROPERTIES.layout, Output.at(spark, output, "property-upsert"))
     return merged.select(KEY, "material_id", _packed_features(PROPERTIES), LABEL, "outcome")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each composition file's column names and types, as if it had come without a schema."""
-    lines = read_table(spark, data_dir, COMPOSITIONS.lines_table)
+    lines = read_delivered_lines(spark, data_dir, COMPOSITIONS)
     return infer_file_columns(lines, first_name=KEY, width=len(COMPOSITIONS.layout.schema))
 
 

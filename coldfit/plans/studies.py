@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coldfit.datasets import COMPOSITIONS, DATASETS, PROPERTIES, Dataset
+from coldfit.datasets import COMPOSITIONS, DATASETS, PROPERTIES, Dataset, read_delivered_lines
 from coldfit.jobs.analyses import run_components, run_exploration, run_regression
 from coldfit.jobs.study import run_study
 from coldfit.sources.outputs import Output, Version
-from coldfit.sources.tables import read_table, table_path
+from coldfit.sources.tables import table_path
 
 
 def property_regression_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def composition_pca_job(spark: SparkSession, data_dir: str, output: str | None =
 
 def exploration_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the tables behind the exploratory charts, and return the two correlation matrices."""
-    lines = read_table(spark, data_dir, PROPERTIES.lines_table)
+    lines = read_delivered_lines(spark, data_dir, PROPERTIES)
     return run_exploration(lines, PROPERTIES.layout, Output.at(spark, output, "exploration")).table("correlations")
 
 
@@ -45,7 +45,7 @@ def full_study_job(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def _tuned_coefficients(spark: SparkSession, data_dir: str, dataset: Dataset, output: str | None) -> DataFrame:
-    lines = read_table(spark, data_dir, dataset.lines_table)
+    lines = read_delivered_lines(spark, data_dir, dataset)
     version = run_regression(lines, dataset.layout, Output.at(spark, output, f"{dataset.name}-regression"))
     return version.table("coefficients").select(
         "feature", "coefficient", "rank", "intercept", "reg_param", "elastic_net_param", "mean_r2"
@@ -53,5 +53,5 @@ def _tuned_coefficients(spark: SparkSession, data_dir: str, dataset: Dataset, ou
 
 
 def _components(spark: SparkSession, data_dir: str, dataset: Dataset, output: str | None) -> Version:
-    lines = read_table(spark, data_dir, dataset.lines_table)
+    lines = read_delivered_lines(spark, data_dir, dataset)
     return run_components(lines, dataset.layout, Output.at(spark, output, f"{dataset.name}-components"))

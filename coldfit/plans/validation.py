@@ -133,7 +133,7 @@ def principal_component_regression(spark: SparkSession, data_dir: str) -> DataFr
 
 def kernel_ridge_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Holdout predictions of a saved Gaussian-kernel model, which captures effects that a linear one misses."""
-    rows, features = read_samples(spark, data_dir, PROPERTIES)
+    rows, features = read_samples(spark, data_dir, PROPERTIES, spread=True)
     model = fit_kernel_ridge(rows.where(~_held_out()), features, LABEL, KEY)
     Output.at(spark, output, "kernel-ridge").publish_model(model)
     return model.transform(rows.where(_held_out() & all_finite([*features, LABEL]))).select(KEY, LABEL, "prediction")
@@ -141,7 +141,7 @@ def kernel_ridge_holdout(spark: SparkSession, data_dir: str, output: str | None
 
 def tree_ensemble_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Holdout predictions of a saved random forest: a yardstick for what the readable linear model gives up."""
-    rows, features = read_samples(spark, data_dir, PROPERTIES)
+    rows, features = read_samples(spark, data_dir, PROPERTIES, spread=True)
     usable = rows.where(all_finite([*features, LABEL]))
     holdout = usable.where(_held_out())
     if usable.where(~_held_out()).isEmpty():

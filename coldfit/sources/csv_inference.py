@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -33,8 +33,7 @@ def infer_layout(lines: DataFrame, key: str | None = None, text: Sequence[str] |
     A single stray word makes a column of numbers a string. To have such lines rejected instead, list
     the ``text`` columns: all others are then doubles, the key is an integer, and no types are inferred.
     """
-    line = csv_syntax.line_text(F.col("raw_line"))
-    first = lines.where(line != "").orderBy("line_id").limit(1).select(csv_syntax.split_fields(line)).first()
+    first = _texts(lines).orderBy("line_id").limit(1).selectExpr(csv_syntax.split_fields("text")).first()
     names = first[0] if first else None
     if not names:
         raise HeaderError("The files do not start with a readable header.")
@@ -56,13 +55,12 @@ def infer_file_columns(lines: DataFrame, first_name: str, width: int) -> DataFra
     Data lines count if their quoting is intact and they have ``width`` fields. As in pandas, integers
     with gaps are doubles.
     """
-    line = csv_syntax.line_text(F.col("raw_line"))
     names = (
-        lines.where(csv_syntax.starts_with_field(line, first_name))
+        _texts(lines)
+        .where(csv_syntax.starts_with_field("text", first_name))
         .groupBy("file_name")
-        .agg(F.min_by(line, "line_id").alias("header"))
-        .select("file_name", F.posexplode(csv_syntax.split_fields(F.col("header"))))
-        .toDF("file_name", "field_index", "column_name")
+        .agg(F.min_by("text", "line_id").alias("header"))
+        .selectExpr("file_name", f"posexplode({csv_syntax.split_fields('header')}) AS (field_index, column_name)")
     )
     return (
         _column_types(lines, ["file_name"], first_name, width)
@@ -71,28 +69,30 @@ def infer_file_columns(lines: DataFrame, first_name: str, width: int) -> DataFra
     )
 
 
-def _column_types(lines: DataFrame, keys: list[str], first_name: str, width: int) -> DataFrame:
-    text, fields, kind = F.col("text"), F.col("fields"), F.col("kind")
-    is_data = (text != "") & ~csv_syntax.starts_with_field(text, first_name)
-    kinds = (
-        lines.select(*keys, csv_syntax.line_text(F.col("raw_line")).alias("text"))
-        .select(*keys, F.when(is_data, csv_syntax.split_fields(text)).alias("fields"))
-        .select(*keys, F.posexplode(F.when(F.array_size(fields) == width, fields)).alias("field_index", "field"))
-        .select(*keys, "field_index", _kind(F.col("field")).alias("kind"))
-    )
-    widest = F.max(kind)
-    return kinds.groupBy(*keys, "field_index").agg(
-        F.count("*").alias("n_values"),
-        F.count_if(kind == _MISSING).alias("n_missing"),
-        F.when(widest == _INTEGER, "bigint").when(widest < _TEXT, "double").otherwise("string").alias("inferred_type"),
-    )
+def _texts(lines: DataFrame) -> DataFrame:
+    """The ``text`` of the lines that are not blank."""
+    return lines.selectExpr("line_id", "file_name", f"{csv_syntax.line_text('raw_line')} AS text").where("text != ''")
 
 
-def _kind(field: Column) -> Column:
+def _column_types(lines: DataFrame, keys: list[str], first_name: str, width: int) -> DataFrame:
     # Sparse tables are mostly zeros, which need no pattern matching.
+    kind = f"""CASE
+        WHEN field = '0' OR {csv_syntax.to_value("field", "bigint")} IS NOT NULL THEN {_INTEGER}
+        WHEN {csv_syntax.is_missing("field")} THEN {_MISSING}
+        WHEN {csv_syntax.to_value("field", "double")} IS NOT NULL THEN {_NUMBER}
+        ELSE {_TEXT}
+    END"""
+    inferred = f"CASE max(kind) WHEN {_INTEGER} THEN 'bigint' WHEN {_TEXT} THEN 'string' ELSE 'double' END"
     return (
-        F.when((field == "0") | csv_syntax.to_integer(field).isNotNull(), _INTEGER)
-        .when(csv_syntax.is_missing(field), _MISSING)
-        .when(F.abs(csv_syntax.to_double(field)) < float("inf"), _NUMBER)
-        .otherwise(_TEXT)
+        _texts(lines)
+        .where(f"NOT {csv_syntax.starts_with_field('text', first_name)}")
+        .selectExpr(*keys, f"{csv_syntax.split_fields('text')} AS fields")
+        .selectExpr(*keys, f"posexplode(IF(array_size(fields) = {width}, fields, NULL)) AS (field_index, field)")
+        .selectExpr(*keys, "field_index", f"{kind} AS kind")
+        .groupBy(*keys, "field_index")
+        .agg(
+            F.count("*").alias("n_values"),
+            F.count_if(F.col("kind") == _MISSING).alias("n_missing"),
+            F.expr(inferred).alias("inferred_type"),
+        )
     )

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import logging
-import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegralType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from coldfit.errors import ColumnError, HeaderError
 from coldfit.functions import csv_syntax
-from coldfit.functions.numeric import is_finite, name_at, quoted
+from coldfit.functions.numeric import quoted, text_array, text_literal
 from coldfit.sources.csv_lines import LINES_SCHEMA
 from coldfit.sources.outputs import Version
 
@@ -22,7 +21,8 @@ STATUS = "line_status"
 LOADED, REJECTED, HEADER, BLANK = "loaded", "rejected", "header", "blank"
 
 _ORIGIN = ["line_id", "file_name", "line_no", "exported_at"]
-_RESERVED = [*LINES_SCHEMA.names, "line_reason", "line_bad_column", STATUS]
+_VERDICT = ["raw_line", "line_reason", "line_bad_column", STATUS]
+_RESERVED = [*_ORIGIN, *_VERDICT]
 
 
 @dataclass(frozen=True)
@@ -38,11 +38,11 @@ class CsvLayout:
     header: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
-        if len(self.positions((IntegralType, DoubleType, StringType))) < len(self.schema):
+        if not set(self.types) <= {*csv_syntax.INTEGER_DIGITS, "double", "string"}:
             raise ColumnError("A CSV layout takes integer, double and string columns only.")
         if taken := [name for name in self.schema.names if name.lower() in _RESERVED]:
             raise ColumnError(f"These column names describe a line and cannot name a field: {taken}")
-        if self.key is not None and self.key not in [self.schema.names[at] for at in self.positions(IntegralType)]:
+        if self.key and dict(zip(self.schema.names, self.types)).get(self.key) not in csv_syntax.INTEGER_DIGITS:
             raise ColumnError(f"The key {self.key} is no integer column of the layout.")
 
     @property
@@ -50,9 +50,10 @@ class CsvLayout:
         """The names that a header line holds."""
         return self.header or tuple(self.schema.names)
 
-    def positions(self, kind: type | tuple[type, ...]) -> list[int]:
-        """Where the columns of a type stand."""
-        return [at for at, field in enumerate(self.schema) if isinstance(field.dataType, kind)]
+    @property
+    def types(self) -> list[str]:
+        """The SQL type of each column."""
+        return [field.dataType.simpleString() for field in self.schema]
 
 
 @dataclass(frozen=True, eq=False)
@@ -116,91 +117,59 @@ def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     wrong number of fields), bad_header, bad_id and bad_number, and ``line_bad_column`` is the leftmost
     column at fault.
     """
-    text, fields = F.col("_text"), F.col("_fields")
-    doubles = layout.positions(DoubleType)
-    integers = {
-        f"_field{at}": csv_syntax.to_integer(F.get(fields, at), layout.schema[at].dataType.simpleString())
-        for at in layout.positions(IntegralType)
-    }
-    texts = {
-        f"_field{at}": F.when(~csv_syntax.is_missing(F.get(fields, at)), F.get(fields, at))
-        for at in layout.positions(StringType)
-    }
-    parsed = (
-        lines.select(*LINES_SCHEMA.names, csv_syntax.line_text(F.col("raw_line")).alias("_text"))
-        .withColumn("_fields", csv_syntax.split_fields(text))
-        .withColumns({"_number_fields": _pick(fields, doubles), **integers, **texts})
-        .withColumn("_numbers", csv_syntax.to_doubles(F.col("_number_fields")))
-        .withColumn("_fault", _first_bad_number(layout))
-        # Through a generator, so that a filter on the status is not pushed down as many copies of the parser.
-        .select("*", F.inline(F.array(_verdict(layout))))
-    )
-    loaded = F.col(STATUS) == LOADED
-    kept = parsed.withColumns(
-        {
-            "raw_line": F.when(~loaded, F.col("raw_line")),
-            **{name: F.when(loaded, F.col(name)) for name in ("_numbers", *integers, *texts)},
-        }
-    )
-    sources = {at: f"get(_numbers, {slot})" for slot, at in enumerate(doubles)}
-    typed = [f"{sources.get(at, f'_field{at}')} AS {quoted(name)}" for at, name in enumerate(layout.schema.names)]
-    return kept.selectExpr(*_ORIGIN, *typed, "raw_line", "line_reason", "line_bad_column", STATUS)
-
-
-def _pick(fields: Column, positions: list[int]) -> Column:
-    """The fields at ascending positions, taken as one slice per run of neighbours."""
-    starts = [at for at in positions if at - 1 not in positions]
-    ends = [at for at in positions if at + 1 not in positions]
-    runs = [F.slice(fields, start + 1, end - start + 1) for start, end in zip(starts, ends)]
-    return runs[0] if len(runs) == 1 else F.concat(F.slice(fields, 1, 0), *runs)
-
-
-def _first_bad_number(layout: CsvLayout) -> Column:
-    """The position of the leftmost numeric field that is neither missing nor a number of its type."""
-    numbers = F.col("_numbers")
-    unusable = F.zip_with(
-        "_number_fields",
-        numbers,
-        lambda field, number: ~(F.coalesce(is_finite(number), F.lit(False)) | csv_syntax.is_missing(field)),
+    is_header = csv_syntax.starts_with_field("_text", layout.spelled[0])
+    passed = csv_syntax.surely_well_formed("_text", layout.schema, layout.key)
+    loaded = f"{STATUS} = '{LOADED}'"
+    values = (
+        f"_record.f{at}" if kind == "double" else csv_syntax.to_value(f"_record.f{at}", kind)
+        for at, kind in enumerate(layout.types)
     )
-    positions = F.expr(f"CAST(array({', '.join(map(str, layout.positions(DoubleType)))}) AS ARRAY<INT>)")
-    # The overlap is false only if no number is null or infinite, which spares most lines the search.
-    suspect = ~F.arrays_overlap(numbers, F.lit([math.inf, -math.inf])).eqNullSafe(False)
-    faults = [F.when(suspect, F.get(positions, (F.array_position(unusable, True) - 1).cast("int")))]
-    for at in layout.positions(IntegralType):
-        faults.append(F.when(F.col(f"_field{at}").isNull() & ~csv_syntax.is_missing(F.get("_fields", at)), at))
-    return F.array_min(F.array(*faults))
-
-
-def _first_bad_name(layout: CsvLayout) -> Column:
-    """The position of the leftmost header field that does not name its column, or -1."""
-    spellings = [[name.lower() for name in names] for names in {tuple(layout.schema.names), layout.spelled}]
-    unknown = F.transform(
-        "_fields", lambda field, at: ~F.lower(F.trim(field)).isin(*(name_at(names, at) for names in spellings))
+    return (
+        lines.selectExpr(*LINES_SCHEMA.names, f"{csv_syntax.line_text('raw_line')} AS _text")
+        .selectExpr("*", f"{is_header} AS _is_header", f"{passed} AND NOT {is_header} AS _passed")
+        .selectExpr("*", f"IF(_passed, NULL, {csv_syntax.split_fields('_text')}) AS _fields")
+        .selectExpr("*", f"{_first_fault(layout)} AS _fault")
+        # Through a generator, so that a filter on the status is not pushed down as many copies of the checks.
+        .selectExpr("*", f"inline(array({_verdict(layout)})) AS ({STATUS}, line_reason, _bad_position)")
+        .selectExpr(
+            *_ORIGIN,
+            f"{csv_syntax.to_record(f'IF({loaded}, _text, NULL)', layout.schema)} AS _record",
+            f"IF({loaded}, NULL, raw_line) AS raw_line",
+            "line_reason",
+            f"get({text_array(layout.schema.names)}, _bad_position) AS line_bad_column",
+            STATUS,
+        )
+        .selectExpr(*_ORIGIN, *(f"{sql} AS {quoted(name)}" for sql, name in zip(values, layout.schema.names)), *_VERDICT)
     )
-    return (F.array_position(unknown, True) - 1).cast("int")
 
 
-def _verdict(layout: CsvLayout) -> Column:
-    def outcome(status: str, reason: str | None = None, bad_column: Column | str | None = None) -> Column:
-        return F.struct(
-            F.lit(status).alias(STATUS),
-            F.lit(reason).cast("string").alias("line_reason"),
-            F.lit(bad_column).cast("string").alias("line_bad_column"),
-        )
-
-    names = layout.schema.names
-    is_header = csv_syntax.starts_with_field(F.col("_text"), layout.spelled[0])
-    misshapen = ~F.array_size("_fields").eqNullSafe(len(names))
-    bad_name = _first_bad_name(layout)
-    keyless = F.col(f"_field{names.index(layout.key)}").isNull() if layout.key else F.lit(False)
-    return (
-        F.when(F.col("_text") == "", outcome(BLANK))
-        .when(is_header & misshapen, outcome(HEADER, "bad_shape"))
-        .when(is_header & (bad_name >= 0), outcome(HEADER, "bad_header", name_at(names, bad_name)))
-        .when(is_header, outcome(HEADER))
-        .when(misshapen, outcome(REJECTED, "bad_shape"))
-        .when(keyless, outcome(REJECTED, "bad_id", layout.key))
-        .when(F.col("_fault").isNotNull(), outcome(REJECTED, "bad_number", name_at(names, F.col("_fault"))))
-        .otherwise(outcome(LOADED))
-    )
+def _first_fault(layout: CsvLayout) -> str:
+    """Where a header first misnames its column, or a data line first has a bad value; otherwise null."""
+    declared, spelled = (text_array(name.lower() for name in names) for names in (layout.schema.names, layout.spelled))
+    named = f"lower(field) IN (get({declared}, place), get({spelled}, place))"
+    by_type = (f"WHEN '{kind}' THEN {csv_syntax.to_value('field', kind)} IS NOT NULL" for kind in sorted(set(layout.types)))
+    typed = f"{csv_syntax.is_missing('field')} OR CASE get({text_array(layout.types)}, place) {' '.join(by_type)} END"
+    return f"array_min(transform(_fields, (field, place) -> IF(IF(_is_header, {named}, {typed}), NULL, place)))"
+
+
+def _verdict(layout: CsvLayout) -> str:
+    """A line's status, the reason for it and the position at fault, by the first rule that applies."""
+    misshapen = f"array_size(_fields) IS DISTINCT FROM {len(layout.schema)}"
+    key = layout.schema.names.index(layout.key) if layout.key else None
+    keyless = f"{csv_syntax.to_value(f'get(_fields, {key})', layout.types[key])} IS NULL" if layout.key else "false"
+    return f"""CASE
+        WHEN _text = '' THEN {_outcome(BLANK)}
+        WHEN _passed THEN {_outcome(LOADED)}
+        WHEN _is_header AND {misshapen} THEN {_outcome(HEADER, "bad_shape")}
+        WHEN _is_header AND _fault IS NOT NULL THEN {_outcome(HEADER, "bad_header", "_fault")}
+        WHEN _is_header THEN {_outcome(HEADER)}
+        WHEN {misshapen} THEN {_outcome(REJECTED, "bad_shape")}
+        WHEN {keyless} THEN {_outcome(REJECTED, "bad_id", key)}
+        WHEN _fault IS NOT NULL THEN {_outcome(REJECTED, "bad_number", "_fault")}
+        ELSE {_outcome(LOADED)}
+    END"""
+
+
+def _outcome(status: str, reason: str | None = None, position: int | str | None = None) -> str:
+    why, where = text_literal(reason) if reason else "NULL", "NULL" if position is None else position
+    return f"named_struct('status', '{status}', 'reason', {why}, 'position', {where})"

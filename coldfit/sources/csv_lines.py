@@ -24,7 +24,7 @@ LINES_SCHEMA = (
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines at ``path``: a table of lines if it ends in ``.parquet``, otherwise CSV files."""
     is_table = path.rstrip("/").endswith(".parquet")
-    return read_parquet(spark, path) if is_table else read_file_lines(spark, path)
+    return read_parquet(spark, path, spread_by="line_id") if is_table else read_file_lines(spark, path)
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -8,21 +8,34 @@ from pyspark.sql.types import StructType
 from coldfit.session import tune_for_wide_rows
 from coldfit.sources.files import Files
 
+_ROW_GROUP_BYTES = 64 * 2**20
+_LEAST_BYTES_PER_TASK = 64 * 2**10
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet file or folder with the columns it really has."""
+def read_parquet(spark: SparkSession, path: str, spread_by: str | None = None) -> DataFrame:
+    """Read a Parquet file or folder with the columns it really has.
+
+    A table with fewer row groups than the cluster has cores leaves cores idle. Before work that costs far
+    more per row than a shuffle, name a unique column as ``spread_by``, and a table that small is dealt out
+    to all cores. A large one is left as it is.
+    """
     tune_for_wide_rows(spark)
-    return spark.read.parquet(path)
+    table = spark.read.parquet(path)
+    if spread_by is None:
+        return table
+    cores, size = spark.sparkContext.defaultParallelism, Files(spark, path).size(path)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return table.repartition(tasks, spread_by) if tasks > 1 and size < cores * _ROW_GROUP_BYTES else table
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
     """Read a table of a data folder by name."""
-    return read_parquet(spark, table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name), spread_by)
 
 
 def stream_parquet(
