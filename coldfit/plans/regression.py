@@ -59,7 +59,7 @@ def ridge_per_element_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """A separate property model for each number of elements, to compare simple materials with complex ones."""
     rows, features = read_samples(spark, data_dir, PROPERTIES)
     others = [name for name in features if name != ELEMENT_COUNT]
-    return fit_per_group(rows, ELEMENT_COUNT, others, LABEL, READABLE_RIDGE)
+    return fit_per_group(rows.where(is_finite(ELEMENT_COUNT)), ELEMENT_COUNT, others, LABEL, READABLE_RIDGE)
 
 
 def lasso_path(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from coldfit.errors import ColumnError, HeaderError
 from coldfit.functions import csv_syntax
 from coldfit.sources.csv_ingest import CsvLayout, Delivery, judge_lines
 from coldfit.sources.csv_lines import read_lines
+from coldfit.sources.scratch import materialize
 
 # What a field can be, from narrow to wide. A column takes the type of its widest field.
 _INTEGER, _MISSING, _NUMBER, _TEXT = range(4)
@@ -21,10 +22,10 @@ _TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout | None = None) -> DataFrame:
     """The well-formed rows of CSV files with headers, under ``layout`` or else an inferred one.
 
-    Use :func:`coldfit.sources.csv_ingest.ingest` to keep the other lines as well.
+    The files are parsed once. Use :func:`coldfit.sources.csv_ingest.ingest` to keep the other lines as well.
     """
     lines = read_lines(spark, path)
-    return Delivery(judge_lines(lines, layout or infer_layout(lines))).rows()
+    return materialize(Delivery(judge_lines(lines, layout or infer_layout(lines))).rows())
 
 
 def infer_layout(lines: DataFrame, key: str | None = None, text: Sequence[str] | None = None) -> CsvLayout:

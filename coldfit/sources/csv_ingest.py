@@ -120,10 +120,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     is_header = csv_syntax.starts_with_field("_text", layout.spelled[0])
     passed = csv_syntax.surely_well_formed("_text", layout.schema, layout.key)
     loaded = f"{STATUS} = '{LOADED}'"
-    values = (
-        f"_record.f{at}" if kind == "double" else csv_syntax.to_value(f"_record.f{at}", kind)
-        for at, kind in enumerate(layout.types)
-    )
+    values = (csv_syntax.record_value("_record", at, kind) for at, kind in enumerate(layout.types))
     return (
         lines.selectExpr(*LINES_SCHEMA.names, f"{csv_syntax.line_text('raw_line')} AS _text")
         .selectExpr("*", f"{is_header} AS _is_header", f"{passed} AND NOT {is_header} AS _passed")

@@ -44,10 +44,13 @@ class Version:
             table = table.coalesce(1)
         with temporary_defaults(self.spark, _UNSORTED_PARTITION_WRITES if partition_by else {}):
             table.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
-        # A partitioned table without rows has no Parquet file that could tell its columns.
-        self._files.create_text(f"{self.path}/{name}/{_SCHEMA}", table.schema.json())
+        self.declare_table(name, table.schema)
         return self.table(name)
 
+    def declare_table(self, name: str, schema: StructType) -> None:
+        """Record a table's columns, so that it can be read even if it has no Parquet file."""
+        self._files.create_text(f"{self.path}/{name}/{_SCHEMA}", schema.json())
+
     def write_tables(self, **tables: DataFrame) -> None:
         """Write independent tables at the same time."""
         run_side_by_side(self.spark, lambda name: self.write_table(name, tables[name]), tables)

@@ -39,7 +39,7 @@ def start_daily_error(
     A late reading corrects the day on which it was measured. A batch is reduced to one row per sample
     and day before it meets the predictions, so a much-read sample weighs on no single task.
     """
-    predicted = materialize(predictions.select(KEY, "prediction"))
+    predicted = materialize(predictions.select(KEY, "prediction")).dropna()
     measured, received = F.unix_micros("measured_at"), F.unix_micros("received_at")
     day = F.date_from_unix_date(F.floor(measured / _MICROSECONDS_PER_DAY).cast("int")).alias("measured_day")
     bias = F.col("mean") - F.col("prediction")

@@ -71,20 +71,24 @@ def upsert_into_table(updates: DataFrame, output: Output, key: str, interval: st
 
     A batch writes only the rows that it changed. Now and then they are folded into a full snapshot.
     """
-
-    def write(changes: DataFrame, previous: Version | None, version: Version) -> None:
-        layers = _layers(Output(version.spark, output.path))
-        if 0 < len(layers) < BATCHES_PER_SNAPSHOT:
+    if output.latest() is None:
+        with output.publish() as empty:
+            empty.declare_table("snapshot", updates.schema)
+            empty.save("batch", {"id": -1})
+
+    def write(changes: DataFrame, previous: Version, version: Version) -> None:
+        batch_id = previous.load("batch")["id"] + 1
+        if batch_id % BATCHES_PER_SNAPSHOT:
             version.write_table("changes", changes)
         else:
-            version.write_table("snapshot", _newest_rows([changes, *layers], key))
+            earlier = _layers(Output(version.spark, output.path)) if batch_id else []
+            version.write_table("snapshot", _newest_rows([changes, *earlier], key))
 
     return publish_each_batch(updates, output, write, interval, output_mode="update")
 
 
 def read_keyed_table(output: Output, key: str) -> DataFrame:
     """The current rows of a table that :func:`upsert_into_table` keeps."""
-    output.current()
     return _newest_rows(_layers(output), key)
 
 
@@ -95,7 +99,7 @@ def _layers(output: Output) -> list[DataFrame]:
         if version.has("snapshot"):
             return [*layers, version.table("snapshot")]
         layers.append(version.table("changes"))
-    return layers
+    raise FileNotFoundError(f"There is no keyed table in {output.path}.")
 
 
 def _newest_rows(layers: Sequence[DataFrame], key: str) -> DataFrame:
