@@ -27,9 +27,8 @@ _CARRIAGE_RETURN = text_literal("\r")
 _QUOTE = text_literal('"')
 _DOUBLED_QUOTE = text_literal('""')
 _BETWEEN_QUOTED = text_literal('","')
-# from_csv ends a line at U+FFFF. Text that holds one passes under a stand-in that no line can contain.
-_PARSER_LINE_END = text_literal(chr(0xFFFF))
-_STAND_IN = text_literal("\nFFFF")
+# from_csv drops U+0000 and ends a line at U+FFFF. Both pass it under stand-ins that no line can contain.
+_STAND_INS = [(text_literal(chr(code)), text_literal(f"\n{code:04X}")) for code in (0, 0xFFFF)]
 
 _INTEGER = text_literal(r"\A *[+-]?[0-9]+ *\z")
 _NUMBER = text_literal(r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z")
@@ -68,16 +67,18 @@ def to_record(text: str, schema: StructType) -> str:
     """A well-formed line as a struct, to be read with :func:`record_value`."""
     types = [field.dataType.simpleString() for field in schema]
     fields = ", ".join(f"f{at} {'double' if kind == 'double' else 'string'}" for at, kind in enumerate(types))
-    safe = f"replace({text}, {_PARSER_LINE_END}, {_STAND_IN})" if "string" in types else text
-    return f"from_csv({safe}, '{fields}', map('escape', {_QUOTE}, 'nullValue', 'NaN', 'emptyValue', 'NaN'))"
+    for character, stand_in in _STAND_INS if "string" in types else ():
+        text = f"replace({text}, {character}, {stand_in})"
+    return f"from_csv({text}, '{fields}', map('escape', {_QUOTE}, 'nullValue', 'NaN', 'emptyValue', 'NaN'))"
 
 
 def record_value(record: str, position: int, type_name: str) -> str:
     """The typed value of one field of :func:`to_record`."""
     field = f"{record}.f{position}"
-    if type_name == "string":
-        return f"replace({to_value(field, type_name)}, {_STAND_IN}, {_PARSER_LINE_END})"
-    return field if type_name == "double" else to_value(field, type_name)
+    value = field if type_name == "double" else to_value(field, type_name)
+    for character, stand_in in _STAND_INS if type_name == "string" else ():
+        value = f"replace({value}, {stand_in}, {character})"
+    return value
 
 
 def split_fields(text: str) -> str:
