@@ -2,9 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+ROWS_PER_BLOCK = 50_000
+
+
+def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Arrow batches gathered into larger blocks, for work that gains from seeing more rows at once."""
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= ROWS_PER_BLOCK:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if rows:
+        yield pa.Table.from_batches(held)
+
 
 def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of equally long lists of doubles as a read-only matrix. Null entries become NaN."""
@@ -13,6 +30,18 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def finite_rows(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of :func:`to_matrix` that are finite throughout, and the mask that picks them."""
+    values = to_matrix(lists, width)
+    finite = np.isfinite(values).all(axis=1)
+    return values[finite], finite
+
+
+def row_products(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``values @ weights.T``, summed in a fixed order so that equal rows give equal results in any batch."""
+    return np.einsum("rf,wf->rw", values, np.ascontiguousarray(weights))
+
+
 def positions_by_code(codes: np.ndarray) -> list[tuple[int, np.ndarray]]:
     """Each distinct integer in ``codes``, with the ascending positions at which it stands."""
     order = np.argsort(codes, kind="stable")

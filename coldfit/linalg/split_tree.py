@@ -1,11 +1,17 @@
-"""A balanced k-d tree that cuts space into boxes of about equally many points."""
+"""A balanced k-d tree that cuts space into boxes of about equally many points, and a search in it."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+from coldfit.linalg.arrays import positions_by_code, smallest_per_row
+
+_POINTS_PER_BOX = 64
+_DISTANCES_AT_ONCE = 2**16
+
 
 @dataclass(frozen=True, eq=False)
 class SplitTree:
@@ -52,3 +58,43 @@ class SplitTree:
             gaps = np.concatenate([gaps, far_gaps[crosses]])
         away = len(points) + np.argsort(owners[len(points):], kind="stable")
         return owners[away], nodes[away]
+
+
+class Matches(NamedTuple):
+    """Pairs of a seeker's and a known point's position, with their distances."""
+
+    seekers: np.ndarray
+    known: np.ndarray
+    distances: np.ndarray
+
+
+def nearest_within(seekers: np.ndarray, radii: np.ndarray, known: np.ndarray, count: int) -> Matches:
+    """Each seeker's ``count`` nearest known points within its radius, by seeker, distance and position."""
+    found = [Matches(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
+    if not len(known) or not len(seekers):
+        return found[0]
+    tree = SplitTree.fit(known, max(len(known) // _POINTS_PER_BOX, 1).bit_length() - 1)
+    boxes, radii = dict(positions_by_code(tree.home(known))), radii.copy()
+
+    def compare(own: np.ndarray, members: np.ndarray) -> None:
+        axes = zip(seekers[own].T, known[members].T)
+        distances = np.sqrt(sum(np.subtract.outer(mine, theirs) ** 2 for mine, theirs in axes))
+        best = smallest_per_row(distances, min(count, len(members)))
+        nearest = np.take_along_axis(distances, best, axis=1)
+        if len(members) >= count:
+            radii[own] = np.minimum(radii[own], nearest[:, -1])
+        close = nearest <= radii[own, None]
+        found.append(Matches(own.repeat(close.sum(axis=1)), members[best[close]], nearest[close]))
+
+    def visit(owners: np.ndarray, visited: np.ndarray) -> None:
+        for box, visits in positions_by_code(visited):
+            if box in boxes:
+                for own in np.array_split(owners[visits], 1 + len(visits) * len(boxes[box]) // _DISTANCES_AT_ONCE):
+                    compare(own, boxes[box])
+
+    visit(np.arange(len(seekers)), tree.home(seekers))
+    visit(*tree.reached(seekers, radii))
+    owners, positions, distances = map(np.concatenate, zip(*found))
+    order = np.lexsort((positions, distances, owners))
+    ranked = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < count]
+    return Matches(owners[ranked], positions[ranked], distances[ranked])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from coldfit.functions.folds import DEFAULT_SEED, hashed_folds
 from coldfit.functions.numeric import pack
-from coldfit.linalg.arrays import positions_by_code, to_matrix
+from coldfit.linalg.arrays import finite_rows, positions_by_code
 from coldfit.linalg.moments import Moments
 from coldfit.operators.columns import require_numeric
 from coldfit.operators.moments import Summaries, aggregate_summaries
@@ -70,11 +70,9 @@ def _replicate_moments(
     products = np.zeros((BUCKETS, width + 1, width + 1))
     low, high = np.full((BUCKETS, width), np.inf), np.full((BUCKETS, width), -np.inf)
     for batch in batches:
-        values = to_matrix(batch["values"], width)
-        finite = np.isfinite(values).all(axis=1)
+        values, finite = finite_rows(batch["values"], width)
         if not finite.any():
             continue
-        values = values[finite]
         origin = values.mean(axis=0) if origin is None else origin
         shifted = np.column_stack([np.ones(len(values)), values - origin])
         for bucket, members in positions_by_code(batch["bucket"].to_numpy()[finite]):

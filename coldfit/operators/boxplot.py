@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from coldfit.functions.numeric import column, is_finite
 from coldfit.operators.columns import require_columns, require_numeric
 from coldfit.operators.joins import lookup_join
-from coldfit.operators.profiling import SKETCH_ACCURACY
 from coldfit.operators.quantiles import exact_quantiles, value_counts
+from coldfit.operators.sketches import SKETCH_ACCURACY
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # Tukey's fences lie this many interquartile ranges beyond the quartiles.

@@ -54,9 +54,15 @@ def split_label(
 
 
 def preview(table: DataFrame, keys: Sequence[str], rows: int = 20) -> DataFrame:
-    """The rows with the smallest keys. Each task keeps its own first few, so nothing is sorted in full."""
+    """The rows with the smallest keys, the same ones on every run.
+
+    The leading key is scanned alone first. Its cut-off then lets Parquet skip row groups of the wide table.
+    """
     require_columns(table, keys)
-    return table.orderBy(*map(column, keys)).limit(rows)
+    leading = column(keys[0])
+    smallest = table.select(leading).orderBy(leading).take(rows)
+    early = table.where(leading.isNull() | (leading <= smallest[-1][0])) if smallest else table
+    return early.orderBy(*map(column, keys)).limit(rows)
 
 
 def stack_tables(name: str, tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -84,20 +84,21 @@ def cross_validate_estimator(
 
 
 def fit_forest(
-    rows: DataFrame, features: Sequence[str], label: str, trees: int = 16, depth: int = 8, seed: int = DEFAULT_SEED
-) -> PipelineModel:
-    """A random forest on the rows whose features and label are all finite. Its first stage names the features.
+    rows: DataFrame, features: Sequence[str], label: str, trees: int = 12, depth: int = 8, seed: int = DEFAULT_SEED
+) -> PipelineModel | None:
+    """A random forest on the rows whose features and label are all finite, or ``None`` if there are none.
 
-    A forest grows all its trees together, one level per pass, where boosting takes passes for every tree.
+    Its first stage names the features. A forest grows all its trees together, one level per pass, where
+    boosting takes passes for every tree.
     """
     require_numeric(rows, [*features, label])
     forest = RandomForestRegressor(
-        labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="onethird", seed=seed
+        labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="sqrt", seed=seed
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol=forest.getFeaturesCol())
     usable = assembler.transform(rows.where(all_finite([*features, label])))
     with _cached(usable.select(*_inputs_of(forest))) as training:
-        return PipelineModel([assembler, forest.fit(training)])
+        return PipelineModel([assembler, forest.fit(training)]) if training.count() else None
 
 
 def cluster_points(

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldfit.functions.numeric import column, name_at, pack, positive_positions, r_squared
-from coldfit.linalg.arrays import smallest_per_row, to_matrix
+from coldfit.linalg.arrays import finite_rows, smallest_per_row
 from coldfit.linalg.ranking import magnitudes
 from coldfit.operators.columns import require_numeric
+from coldfit.operators.joins import join_large
 from coldfit.operators.regression import LinearModel
 
 
@@ -49,8 +50,7 @@ def residuals_by_presence(
     present = quantities.select(column(key), positive_positions(features).alias("present"))
     residual = F.col("residual")
     return (
-        residuals.select(column(key), residual)
-        .join(present, key)
+        join_large(residuals.select(column(key), residual), present, key)
         .select(F.explode_outer("present").alias("position"), residual)
         .where(F.col("position").isNotNull())
         .groupBy("position")
@@ -78,14 +78,13 @@ def top_contributions(rows: DataFrame, model: LinearModel, key: str, top: int =
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = to_matrix(batch["_values"], len(model.features))
-            finite = np.flatnonzero(np.isfinite(values).all(axis=1))
-            contributions = (values[finite] - model.feature_mean) * model.coefficients
+            values, finite = finite_rows(batch["_values"], len(model.features))
+            contributions = (values - model.feature_mean) * model.coefficients
             predictions = contributions.sum(axis=1) + model.intercept + model.coefficients @ model.feature_mean
             chosen = smallest_per_row(-magnitudes(contributions), top)
             yield pa.record_batch(
                 [
-                    batch[key].take(finite.repeat(top)),
+                    batch[key].take(np.flatnonzero(finite).repeat(top)),
                     np.tile(np.arange(1, top + 1, dtype=np.int32), len(finite)),
                     pa.array(model.features).take(chosen.ravel()),
                     np.take_along_axis(contributions, chosen, axis=1).ravel(),

@@ -1,4 +1,8 @@
-"""Joining many rows to one row per key, when a single key may hold a large share of them."""
+"""Joins that broadcast only what has been measured, and that survive hot keys.
+
+Spark chooses a broadcast from file sizes. Sparse Parquet is twenty times smaller than its rows in
+memory, so that guess is not relied on for any table that grows with the data.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldfit.functions.numeric import column
-from coldfit.sources.scratch import materialize, write_scratch
+from coldfit.sources.scratch import Scratch, materialize, write_scratch
 
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 32 * 2**20
@@ -15,6 +19,16 @@ ROWS_PER_SLICE = 100_000
 MOST_HOT_KEYS = 100_000
 
 
+def join_large(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data and have no hot key, by a sort that can spill."""
+    return left.join(right.hint("merge"), key, how)
+
+
+def join_strategy(measured: Scratch) -> str:
+    """The join hint for a written table, or for any table that is no larger."""
+    return "broadcast" if measured.n_rows <= BROADCAST_ROWS and measured.n_bytes <= BROADCAST_BYTES else "merge"
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", size: str | None = None
 ) -> DataFrame:
@@ -26,7 +40,7 @@ def lookup_join(
     column as ``size`` saves counting them again.
     """
     stored = write_scratch(lookup)
-    if stored.n_rows <= BROADCAST_ROWS and stored.n_bytes <= BROADCAST_BYTES:
+    if join_strategy(stored) == "broadcast":
         return rows.join(F.broadcast(stored.table), key, how)
 
     sizes = stored.table.select(column(key), column(size)) if size else rows.groupBy(column(key)).count()
@@ -37,7 +51,7 @@ def lookup_join(
     own_slice = F.when(column(key).isNull(), scatter).otherwise(F.pmod(scatter, slices))
     sliced = rows.join(hot, key, "left").withColumn("_slice", own_slice)
     copied = stored.table.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return sliced.drop("_slices").join(copied.drop("_slices"), [key, "_slice"], how).drop("_slice")
+    return join_large(sliced.drop("_slices"), copied.drop("_slices"), [key, "_slice"], how).drop("_slice")
 
 
 def _slices_of_hot_keys(sizes: DataFrame) -> DataFrame:

@@ -13,14 +13,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coldfit.functions.folds import DEFAULT_SEED, hashed_folds, seeded_uniform
 from coldfit.functions.numeric import all_finite, column, pack
-from coldfit.linalg.arrays import positions_by_code, to_matrix
+from coldfit.linalg.arrays import finite_rows, positions_by_code, row_products, to_matrix
 from coldfit.linalg.moments import Moments, leave_one_out, pooled
-from coldfit.operators.columns import require_numeric
 from coldfit.operators.moments import Summaries, aggregate_summaries, collect_summaries, table_moments
+from coldfit.operators.projection import project
 from coldfit.operators.scaling import Scaler
 
 DEFAULT_REG_PARAMS = (1e-7, 1e-6, 1e-5, 1e-4, 1e-3, 1e-2)
@@ -43,24 +42,17 @@ class KernelRidgeModel:
 
     def similarities(self, values: np.ndarray) -> np.ndarray:
         """The kernel between each row of finite feature values and each landmark."""
-        z, landmarks = _z_scores(self.scaler, values), self.landmarks.reshape(-1, values.shape[1])
+        z, landmarks = self.scaler.z_scores(values), self.landmarks.reshape(-1, values.shape[1])
         squared_distances = (z**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * z @ landmarks.T
         return np.exp(-self.gamma * np.maximum(squared_distances, 0))
 
-    def transform(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add the prediction, null unless all features are finite. Features are matched by name."""
-        features = self.scaler.features
-        require_numeric(rows, features)
+    def transform(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
+        """The ``keep`` columns, by default all, and a ``prediction`` that is null unless all features are finite."""
 
-        @F.arrow_udf("double")
-        def predict(packed: pa.Array) -> pa.Array:
-            values = to_matrix(packed, len(features))
-            finite = np.isfinite(values).all(axis=1)
-            predictions = np.full(len(values), np.nan)
-            predictions[finite] = (self.similarities(values[finite]) * self.weights).sum(axis=1) + self.intercept
-            return pa.array(predictions, from_pandas=True)
+        def predict(values: np.ndarray) -> np.ndarray:
+            return row_products(self.similarities(values), self.weights[None]) + self.intercept
 
-        return rows.withColumn(output, predict(pack(features)))
+        return project(rows, self.scaler.features, predict, ["prediction"], keep)
 
 
 def fit_kernel_ridge(
@@ -84,7 +76,7 @@ def fit_kernel_ridge(
     # The filter leaves about twice the rows wanted, so that the final choice is among few.
     likely = rows.where(draw * moments.count < 2 * landmarks).where(all_finite(columns))
     drawn = likely.orderBy(draw, column(key)).limit(landmarks).select(pack(features)).toArrow()
-    points = np.unique(_z_scores(scaler, to_matrix(drawn[0], len(features))), axis=0)
+    points = np.unique(scaler.z_scores(to_matrix(drawn[0], len(features))), axis=0)
     model = KernelRidgeModel(scaler, points, gamma or 1 / len(features), np.zeros(len(points)), np.nan, np.nan)
     if not moments.count:
         return model
@@ -93,10 +85,9 @@ def fit_kernel_ridge(
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Summaries:
         for batch in batches:
-            values = to_matrix(batch["values"], len(columns))
-            finite = np.isfinite(values).all(axis=1)
-            for fold, members in positions_by_code(batch["fold"].to_numpy()):
-                own = values[members[finite[members]]]
+            values, finite = finite_rows(batch["values"], len(columns))
+            for fold, members in positions_by_code(batch["fold"].to_numpy()[finite]):
+                own = values[members]
                 yield fold, Moments.of(names, np.column_stack([model.similarities(own[:, :-1]), own[:, -1]]))
 
     packed = rows.select(hashed_folds(key, _FOLDS, seed).number.alias("fold"), pack(columns).alias("values"))
@@ -112,10 +103,6 @@ def fit_kernel_ridge(
     return replace(model, weights=weights, intercept=intercept, reg_param=best)
 
 
-def _z_scores(scaler: Scaler, values: np.ndarray) -> np.ndarray:
-    return (values - scaler.mean) / np.where(scaler.std > 0, scaler.std, np.inf)
-
-
 def _solve(training: Moments, penalty: np.ndarray) -> tuple[np.ndarray, float]:
     covariance = training.scatter / training.weight
     weights = np.linalg.solve(covariance[:-1, :-1] + penalty, covariance[:-1, -1])

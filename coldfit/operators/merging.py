@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from coldfit.functions.numeric import column
 from coldfit.operators.columns import select_columns
+from coldfit.operators.joins import join_strategy
+from coldfit.sources.scratch import write_scratch
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -23,11 +25,14 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFra
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace or insert whole rows by ``key``, and add their ``outcome``: kept, updated or inserted.
 
-    Both tables have one row per key. Each is joined to the other's keys only, so a small delivery
-    lets the stored rows pass without a shuffle.
+    Both tables have one row per key. The changed keys are counted first: if they are few, they are
+    broadcast and the stored rows pass without a shuffle.
     """
-    kept = stored.join(changes.select(column(key)), key, "left_anti").withColumn("outcome", F.lit("kept"))
-    known = stored.select(column(key), F.lit("updated").alias("outcome"))
-    changed = select_columns(changes, stored.columns).join(known, key, "left")
+    keys = write_scratch(changes.select(column(key)))
+    strategy = join_strategy(keys)
+    kept = stored.join(keys.table.hint(strategy), key, "left_anti").withColumn("outcome", F.lit("kept"))
+    known = stored.join(keys.table.hint(strategy), key, "left_semi").select(column(key))
+    updated = known.withColumn("outcome", F.lit("updated")).hint(strategy)
+    changed = select_columns(changes, stored.columns).join(updated, key, "left")
     merged = kept.unionByName(changed.withColumn("outcome", F.coalesce("outcome", F.lit("inserted"))))
     return select_columns(merged, [*stored.columns, "outcome"])

@@ -22,12 +22,12 @@ from coldfit.functions.numeric import column, pack
 from coldfit.linalg.arrays import positions_by_code, to_matrix
 from coldfit.linalg.moments import Moments
 from coldfit.operators.columns import require_numeric
+from coldfit.session import expected_cores
 
 Summaries = Iterable[tuple[Hashable, Moments]]
 Summarizer = Callable[[Iterator[pa.RecordBatch]], Summaries]
 
-# The merge tree leaves at most this many summaries per group, and narrows by the fan-in at each level.
-FINAL_LANES = 16
+# Each level of the merge tree has this many times fewer tasks per group than the one before.
 MERGE_FAN_IN = 32
 # A task hands its summaries on once it holds this many, which bounds its memory.
 GROUPS_PER_TASK = 512
@@ -80,8 +80,7 @@ def aggregate_summaries(
 ) -> DataFrame:
     """Run ``summarize`` over each task's Arrow batches and merge what it yields, group by group.
 
-    The result has a ``group`` and a serialised ``summary`` column. A group's few rows, about
-    :data:`FINAL_LANES` at most, still have to be pooled. Groups without rows do not appear.
+    The result has one row per ``group`` with its serialised ``summary``. Groups without rows do not appear.
     """
     schema = StructType().add("group", group_type).add("lane", "integer").add("summary", "binary")
     layout = to_arrow_schema(schema)
@@ -90,26 +89,24 @@ def aggregate_summaries(
         return _accumulate((part for batch in batches for part in read_summaries(batch, columns)), layout)
 
     summaries = rows.mapInArrow(lambda batches: _accumulate(summarize(batches), layout), schema)
-    for lanes in merge_levels(rows.sparkSession.sparkContext.defaultParallelism):
+    for lanes in merge_levels(expected_cores(rows.sparkSession)):
         gathered = summaries.repartition("group", F.col("lane") % lanes).sortWithinPartitions("group")
         summaries = gathered.mapInArrow(merge, schema)
     return summaries
 
 
 def merge_levels(cores: int) -> list[int]:
-    """How many tasks share a group's merging at each level: the whole cluster first, a handful last."""
-    levels = [FINAL_LANES]
-    while levels[0] * MERGE_FAN_IN <= cores * 4:
+    """How many tasks share a group's merging at each level: many first, one task last."""
+    levels = [1]
+    while levels[0] * MERGE_FAN_IN <= cores:
         levels.insert(0, levels[0] * MERGE_FAN_IN)
     return levels
 
 
 def collect_summaries(summaries: DataFrame, columns: Sequence[str], groups: int) -> list[Moments]:
-    """Fetch and pool the summaries of groups numbered from 0 to ``groups - 1``."""
-    totals = [Moments.empty(columns)] * groups
-    for group, part in read_summaries(summaries.toArrow(), columns):
-        totals[group] += part
-    return totals
+    """Fetch the summaries of groups numbered from 0 to ``groups - 1``."""
+    found = dict(read_summaries(summaries.toArrow(), columns))
+    return [found.get(group, Moments.empty(columns)) for group in range(groups)]
 
 
 def read_summaries(table: pa.Table | pa.RecordBatch, columns: Sequence[str]) -> Summaries:

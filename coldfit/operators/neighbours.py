@@ -16,18 +16,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldfit.functions.folds import DEFAULT_SEED, seeded_uniform
-from coldfit.linalg.arrays import positions_by_code, smallest_per_row, to_matrix
-from coldfit.linalg.split_tree import SplitTree
+from coldfit.linalg.arrays import to_matrix
+from coldfit.linalg.split_tree import SplitTree, nearest_within
 from coldfit.sources.scratch import materialize, write_scratch
 
 POINTS_PER_CELL = 50_000
-SEEKERS_PER_TASK = 100_000
+SEEKERS_PER_TASK = 50_000
 # At most 2**16 cells, which bounds the tree, its sample and the table of slices. Beyond it, cells grow.
 DEEPEST_CELLS = 16
 
-_POINTS_PER_BOX = 256
+_FEWEST_POINTS_PER_CELL = 256
 _SAMPLED_PER_CELL = 32
-_DISTANCES_AT_ONCE = 2**20
 _MATCHES = "id bigint, point array<double>, matches array<struct<distance: double, neighbour: bigint>>"
 
 
@@ -37,15 +36,15 @@ def nearest_neighbours(seekers: DataFrame, known: DataFrame, count: int) -> Data
     Both tables have a unique bigint ``id`` and a finite ``point`` array. Ties go to the smaller id.
     """
     # Of known points at one place only the smallest ids can ever rank, and no cut could part the others.
-    at_place = F.row_number().over(Window.partitionBy("point").orderBy("id"))
+    at_place = F.row_number().over(Window.partitionBy(F.xxhash64("point"), "point").orderBy("id"))
     distinct = write_scratch(known.withColumn("place", at_place).where(F.col("place") <= count).drop("place"))
-    seekers = materialize(seekers)
     tree = _cut_into_cells(distinct.table, distinct.n_rows)
     homed = distinct.table.withColumn("cell", _home_cell(tree))
 
-    nearby = materialize(_search_cells(seekers.withColumn("cell", _home_cell(tree)), homed, count))
+    at_home = seekers.select("id", "point", F.lit(math.inf).alias("radius"), _home_cell(tree).alias("cell"))
+    nearby = materialize(_search_cells(at_home, homed, count))
     radius = F.coalesce(F.get("matches", count - 1)["distance"], F.lit(math.inf))
-    visits = nearby.select("id", "point", F.explode(_other_cells(tree, radius)).alias("cell"))
+    visits = nearby.select("id", "point", radius.alias("radius"), F.explode(_other_cells(tree, radius)).alias("cell"))
     return (
         nearby.union(_search_cells(visits, homed, count))
         .select("id", F.inline("matches"))
@@ -57,7 +56,7 @@ def nearest_neighbours(seekers: DataFrame, known: DataFrame, count: int) -> Data
 
 def _cut_into_cells(known: DataFrame, size: int) -> SplitTree:
     cores = known.sparkSession.sparkContext.defaultParallelism
-    cells = max(size / POINTS_PER_CELL, min(cores, size / _POINTS_PER_BOX), 1)
+    cells = max(size / POINTS_PER_CELL, min(cores, size / _FEWEST_POINTS_PER_CELL), 1)
     depth = min(math.ceil(math.log2(cells)), DEEPEST_CELLS)
     sample = known.where(seeded_uniform("id", DEFAULT_SEED) * size < _SAMPLED_PER_CELL * 2**depth)
     return SplitTree.fit(_points(sample.select("point").toArrow()["point"]), depth)
@@ -80,55 +79,28 @@ def _other_cells(tree: SplitTree, radius: Column) -> Column:
     return other_cells("point", radius)
 
 
-def _search_cells(seekers: DataFrame, known: DataFrame, count: int) -> DataFrame:
-    """Each seeker's best matches in its ``cell``. A crowded cell's seekers are shared among several tasks."""
-    slices = seekers.groupBy("cell").agg(F.ceil(F.count("*") / SEEKERS_PER_TASK).alias("slices"))
-    per_cell = F.broadcast(seekers.sparkSession.createDataFrame(slices.toArrow()))
-    sliced = seekers.join(per_cell, "cell").select("cell", F.pmod(F.xxhash64("id"), "slices").alias("slice"), "id", "point")
+def _search_cells(visits: DataFrame, known: DataFrame, count: int) -> DataFrame:
+    """The best matches within each visit's ``cell`` and ``radius``. A crowded cell is shared among several tasks."""
+    visits = materialize(visits)
+    slices = visits.groupBy("cell").agg(F.ceil(F.count("*") / SEEKERS_PER_TASK).alias("slices"))
+    per_cell = F.broadcast(visits.sparkSession.createDataFrame(slices.toArrow()))
+    sliced = visits.join(per_cell, "cell").withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
     copied = known.join(per_cell, "cell").select(
         F.col("cell").alias("known_cell"),
         F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("known_slice"),
-        F.col("id").alias("known_id"),
+        F.col("id").alias("neighbour"),
         F.col("point").alias("known_point"),
     )
 
     def search(own: pa.Table, others: pa.Table) -> pa.Table:
-        others = others.sort_by("known_id")
-        owners, found, distances = _search(_points(own["point"]), _points(others["known_point"]), count)
-        matches = pa.StructArray.from_arrays([distances, others["known_id"].to_numpy()[found]], ["distance", "neighbour"])
-        return own.select(["id", "point"]).append_column("matches", _lists(owners, own.num_rows, matches))
-
-    return sliced.groupBy("cell", "slice").cogroup(copied.groupBy("known_cell", "known_slice")).applyInArrow(search, _MATCHES)
-
-
-def _search(seekers: np.ndarray, known: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The best matches as positions of seekers, positions of known points and distances, in rank order."""
-    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-    if len(known) and len(seekers):
-        tree = SplitTree.fit(known, max(len(known) // _POINTS_PER_BOX, 1).bit_length() - 1)
-        boxes = dict(positions_by_code(tree.home(known)))
-        radii = np.full(len(seekers), np.inf)
-
-        def visit(owners: np.ndarray, visited: np.ndarray) -> None:
-            for box, visits in positions_by_code(visited):
-                members = boxes.get(box, np.empty(0, np.intp))
-                for own in np.array_split(owners[visits], 1 + len(visits) * len(members) // _DISTANCES_AT_ONCE):
-                    pairs = zip(seekers[own].T, known[members].T)
-                    distances = np.sqrt(sum(np.subtract.outer(mine, theirs) ** 2 for mine, theirs in pairs))
-                    best = smallest_per_row(distances, min(count, len(members)))
-                    nearest = np.take_along_axis(distances, best, axis=1)
-                    if len(members) >= count:
-                        radii[own] = np.minimum(radii[own], nearest[:, -1])
-                    close = nearest <= radii[own, None]
-                    found.append((own.repeat(close.sum(axis=1)), members[best[close]], nearest[close]))
-
-        visit(np.arange(len(seekers)), tree.home(seekers))
-        visit(*tree.reached(seekers, radii))
-
-    owners, positions, distances = map(np.concatenate, zip(*found))
-    order = np.lexsort((positions, distances, owners))
-    ranked = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < count]
-    return owners[ranked], positions[ranked], distances[ranked]
+        others = others.sort_by("neighbour")
+        found = nearest_within(_points(own["point"]), own["radius"].to_numpy(), _points(others["known_point"]), count)
+        ids = others["neighbour"].to_numpy()[found.known]
+        matches = pa.StructArray.from_arrays([found.distances, ids], ["distance", "neighbour"])
+        return own.select(["id", "point"]).append_column("matches", _lists(found.seekers, own.num_rows, matches))
+
+    paired = sliced.groupBy("cell", "slice").cogroup(copied.groupBy("known_cell", "known_slice"))
+    return paired.applyInArrow(search, _MATCHES)
 
 
 def _points(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:

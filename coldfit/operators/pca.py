@@ -1,7 +1,7 @@
 """Principal components of standardised features.
 
-One pass gives the correlation matrix, whose eigenvectors are the components. Projection is a column
-expression, so keys and labels stay on their rows and unused components cost nothing.
+One pass gives the correlation matrix, whose eigenvectors are the components. A second projects
+the rows without a shuffle, so keys and labels stay beside their scores.
 """
 
 from __future__ import annotations
@@ -15,20 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldfit.functions.folds import Folds
-from coldfit.functions.numeric import (
-    all_finite,
-    column,
-    finite_or_null,
-    pack,
-    quoted,
-    sum_of_squares,
-    weighted_sum,
-    z_score_sql,
-)
+from coldfit.functions.numeric import column, finite_or_null, pack
+from coldfit.linalg.arrays import row_products
 from coldfit.linalg.moments import Moments
 from coldfit.linalg.ranking import magnitude_ranks, magnitudes
 from coldfit.operators.columns import require_numeric
 from coldfit.operators.moments import fold_moments, table_moments
+from coldfit.operators.projection import project
 from coldfit.operators.scaling import Scaler
 from coldfit.sources.local import report_table
 
@@ -89,13 +82,11 @@ class Components:
 
         Features are matched by name, and scaled as the fitted rows were.
         """
-        kept = [quoted(name) for name in (rows.columns if keep is None else keep)]
-        scored = self._scored(rows, kept).selectExpr(*kept, *self.score_names)
-        return scored.withColumns({name: finite_or_null(name) for name in self.score_names})
+        return project(rows, self.features, self._scores, self.score_names, keep)
 
     def scores(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """:meth:`transform` for only those rows whose features are all finite."""
-        return self.transform(self._finite(rows), keep)
+        return project(rows, self.features, self._scores, self.score_names, keep, only_finite=True)
 
     def unusualness(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Two measures of how unusual each finite row is.
@@ -103,13 +94,15 @@ class Components:
         ``squared_error`` is its squared distance from the space that the components span, and
         ``t_squared`` (Hotelling's) its squared distance from the centre within that space.
         """
-        scored = self._scored(self._finite(rows), [quoted(name) for name in keep])
-        left_over = sum_of_squares(self._z_names()) - sum_of_squares(self.score_names)
-        spreads = zip(self.score_names, self.eigenvalues.tolist())
-        t_squared = sum((F.col(name) * F.col(name) / value for name, value in spreads if value > 0), F.lit(0.0))
-        return scored.select(
-            *map(column, keep), F.greatest(left_over, F.lit(0.0)).alias("squared_error"), t_squared.alias("t_squared")
-        )
+        variances = self.eigenvalues[: len(self.loadings)]
+
+        def measure(values: np.ndarray) -> np.ndarray:
+            z_scores = self.scaler.z_scores(values)
+            squares = row_products(z_scores, self.loadings) ** 2
+            left_over = np.maximum((z_scores**2).sum(axis=1) - squares.sum(axis=1), 0)
+            return np.column_stack([left_over, (squares / np.where(variances > 0, variances, np.inf)).sum(axis=1)])
+
+        return project(rows, self.features, measure, ["squared_error", "t_squared"], keep, only_finite=True)
 
     def loading_table(self, spark: SparkSession) -> DataFrame:
         """One row per component and feature, with the loading's rank by magnitude and the scaling."""
@@ -164,21 +157,8 @@ class Components:
         report = [(component, labelled.count, r, r * r) for component, r in enumerate(correlations)]
         return report_table(spark, "component int, n bigint, corr double, r2 double", report)
 
-    def _finite(self, rows: DataFrame) -> DataFrame:
-        require_numeric(rows, self.features)
-        return rows.where(all_finite(self.features))
-
-    def _z_names(self) -> list[str]:
-        return [f"_z{position}" for position in range(len(self.features))]
-
-    def _scored(self, rows: DataFrame, kept_sql: Sequence[str]) -> DataFrame:
-        """The kept columns, the z-scores and the raw component scores."""
-        require_numeric(rows, self.features)
-        z_names = self._z_names()
-        z_scores = map(z_score_sql, self.features, self.scaler.mean, self.scaler.std)
-        standardised = rows.selectExpr(*kept_sql, *(f"{sql} AS {name}" for sql, name in zip(z_scores, z_names)))
-        sums = [weighted_sum(z_names, loadings, nullable=False) for loadings in self.loadings]
-        return standardised.withColumns(dict(zip(self.score_names, sums)))
+    def _scores(self, values: np.ndarray) -> np.ndarray:
+        return row_products(self.scaler.z_scores(values), self.loadings)
 
 
 def score_name(component: int) -> str:

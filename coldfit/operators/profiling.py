@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from coldfit.functions.numeric import column, exact_stddev, is_finite, name_at, pack
 from coldfit.operators.columns import melt, require_numeric
 from coldfit.operators.quantiles import exact_quantiles, value_counts
+from coldfit.operators.sketches import SKETCH_ACCURACY, sketched_quantiles
 from coldfit.sources.local import report_table
 
-# A sketched quantile lies at most n / SKETCH_ACCURACY places from the exact one.
-SKETCH_ACCURACY = 2500
-
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: its null, NaN, infinite, finite and zero values, and the finite ones' range and moments."""
@@ -42,9 +40,9 @@ def approximate_quantiles(
     rows: DataFrame, features: Sequence[str], percents: Sequence[int], accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
     """Per feature and ``percent_point``: the ``n`` finite values and a sketched quantile that occurs among them."""
-    sketch = F.percentile_approx("value", [percent / 100 for percent in percents], accuracy)
-    finite = melt(rows, features).where(is_finite("value"))
-    sketched = finite.groupBy("position").agg(F.count("*").alias("n"), sketch.alias("quantiles"))
+    require_numeric(rows, features)
+    packed = rows.select(pack(features).alias("values"))
+    sketched = sketched_quantiles(packed, len(features), [percent / 100 for percent in percents], accuracy)
     return (
         _for_every_column(sketched, features, "feature")
         .select("*", F.posexplode(F.lit(list(percents))).alias("at", "percent_point"))

@@ -12,7 +12,7 @@ the cluster aggregates once and any number of penalties are then solved to full
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from coldfit.functions.numeric import all_finite, column, count_outside, finite_or_null, weighted_sum
 from coldfit.linalg.elastic_net import minimize_elastic_net
-from coldfit.linalg.moments import Moments, pooled
+from coldfit.linalg.moments import Moments
 from coldfit.linalg.ranking import TIE_DECIMALS, magnitude_ranks
 from coldfit.operators.columns import require_numeric
 from coldfit.operators.joins import lookup_join
@@ -188,24 +188,20 @@ def fit_per_group(rows: DataFrame, group: str, features: Sequence[str], label: s
 
 
 def fit_summaries(summaries: DataFrame, columns: Sequence[str], penalty: Penalty) -> DataFrame:
-    """Solve each group of a table of summaries on the executors. A task sees a few summaries, never rows."""
+    """Solve each group of a table of summaries on the executors. A task sees summaries, never rows."""
     fitted = StructType.fromDDL("feature string, coefficient double, intercept double, n_rows bigint, r2 double")
     schema = StructType([summaries.schema["group"], *fitted])
     layout = to_arrow_schema(schema)
 
-    def solve(lanes: pa.Table) -> pa.Table:
-        moments = pooled(part for _, part in read_summaries(lanes, columns))
-        model = fit_moments(moments, penalty)
-        shared = {
-            "group": lanes["group"][0].as_py(),
-            "intercept": model.intercept,
-            "n_rows": model.n_rows,
-            "r2": model.r2(moments) if model.label_std else None,
-        }
-        named = zip(model.features, model.coefficients)
-        return pa.Table.from_pylist([{"feature": name, "coefficient": b, **shared} for name, b in named], layout)
-
-    return summaries.groupBy("group").applyInArrow(solve, schema)
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for group, moments in read_summaries(batch, columns):
+                model = fit_moments(moments, penalty)
+                shared = (model.intercept, model.n_rows, model.r2(moments) if model.label_std else None)
+                report = [(group, *own, *shared) for own in zip(model.features, model.coefficients)]
+                yield pa.record_batch(list(zip(*report)), schema=layout)
+
+    return summaries.mapInArrow(solve, schema)
 
 
 def with_balancing_weight(

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from coldfit.errors import ConvergenceError
 from coldfit.functions.numeric import pack
-from coldfit.linalg.arrays import to_matrix
+from coldfit.linalg.arrays import finite_rows
 from coldfit.linalg.moments import Moments
 from coldfit.operators.moments import Summaries, aggregate_summaries, collect_summaries, table_moments
 from coldfit.operators.regression import LinearModel, Penalty, fit_moments
@@ -97,8 +97,7 @@ def _expand(packed: DataFrame, moments: Moments, point: np.ndarray, reg_param: f
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Summaries:
         for batch in batches:
-            values = to_matrix(batch["values"], len(mean))
-            centered = values[np.isfinite(values).all(axis=1)] - mean
+            centered = finite_rows(batch["values"], len(mean))[0] - mean
             terms = np.ones((len(centered), len(point)))
             terms[:, :-2] = centered[:, used] / std[used]
             terms[:, -1] = (centered[:, -1] - terms[:, :-1] @ point[:-1]) / sigma

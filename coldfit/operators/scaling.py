@@ -29,6 +29,10 @@ class Scaler:
         """The scaler of already summarised rows."""
         return cls(moments.columns, moments.mean, moments.sample_std, moments.low, moments.high)
 
+    def z_scores(self, values: np.ndarray) -> np.ndarray:
+        """Standardise a matrix of feature values inside a task. Constant features become 0."""
+        return (values - self.mean) / np.where(self.std > 0, self.std, np.inf)
+
     def scaled(self, method: str = "standard") -> Column:
         """The features as an array, rescaled by one of four methods.
 

@@ -15,19 +15,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coldfit.functions.numeric import is_finite
-from coldfit.linalg.arrays import to_matrix
+from coldfit.linalg.arrays import blocks, to_matrix
+from coldfit.operators.sketches import sketched_quantiles
 
 VALUES_PER_SLICE = 1_000_000
 # This bounds the table of cuts that every task receives. Beyond it, slices grow instead.
 MOST_SLICES = 2**15
 
 _SAMPLED_PER_SLICE = 100
-_ROWS_PER_BLOCK = 100_000
 
 
 class Run(NamedTuple):
@@ -40,6 +38,10 @@ class Run(NamedTuple):
     @classmethod
     def of(cls, values: np.ndarray, counts: np.ndarray, amounts: np.ndarray) -> Run:
         """Sort values, and add up what belongs to equal ones."""
+        if not np.ptp(counts) and not np.ptp(amounts):
+            # With nothing to carry along, a plain sort does, which is many times faster.
+            distinct, times = np.unique(values, return_counts=True)
+            return cls(distinct, times * counts[0], times * amounts[0])
         distinct, places = np.unique(values, return_inverse=True)
         return cls(distinct, np.bincount(places, counts), np.bincount(places, amounts))
 
@@ -62,7 +64,7 @@ def summarize_sorted_slices(
     layout = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches):
+        for block in blocks(batches):
             amounts = block["amount"].to_numpy()
             for position, values in enumerate(to_matrix(block["values"], width).T.copy()):
                 finite = np.isfinite(values)
@@ -85,26 +87,11 @@ def _quantile_cuts(packed: DataFrame, width: int, n_rows: int) -> np.ndarray:
     cuts = np.zeros((width, slices - 1))
     if slices > 1:
         sample = packed.sample(min(1.0, slices * _SAMPLED_PER_SLICE / n_rows), seed=0)
-        finite = sample.select(F.posexplode("values").alias("position", "value")).where(is_finite("value"))
-        shares = F.expr(f"array({', '.join(f'{at / slices}D' for at in range(1, slices))})")
-        found = finite.groupBy("position").agg(F.percentile_approx("value", shares, 10 * slices)).toArrow()
-        cuts[found[0].to_numpy()] = to_matrix(found[1], slices - 1)
+        found = sketched_quantiles(sample, width, np.arange(1, slices) / slices, accuracy=20 * slices).toArrow()
+        cuts[found["position"].to_numpy()] = to_matrix(found["quantiles"], slices - 1)
     return cuts
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Arrow batches gathered into larger blocks, in which more ties meet."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += batch.num_rows
-        if rows >= _ROWS_PER_BLOCK:
-            yield pa.Table.from_batches(held)
-            held, rows = [], 0
-    if rows:
-        yield pa.Table.from_batches(held)
-
-
 def _pieces(position: int, run: Run, cuts: np.ndarray) -> pa.RecordBatch:
     """One row for each slice that the run reaches into."""
     ends = np.append(np.searchsorted(run.values, cuts), len(run.values))

@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 from coldfit.errors import FoldError
 from coldfit.functions.folds import Folds
-from coldfit.functions.numeric import all_finite, column, known_or_null
+from coldfit.functions.numeric import all_finite, column, is_finite, known_or_null
+from coldfit.linalg.arrays import row_products
 from coldfit.linalg.moments import Moments, leave_one_out, pooled
 from coldfit.operators.moments import fold_moments
+from coldfit.operators.projection import project
 from coldfit.operators.regression import LinearModel, Penalty, fit_moments
 from coldfit.sources.local import report_table
 
@@ -155,18 +157,21 @@ def family_ablation(
 
 
 def predict_out_of_fold(
-    rows: DataFrame, features: Sequence[str], label: str, folds: Folds, penalty: Penalty
+    rows: DataFrame, features: Sequence[str], label: str, folds: Folds, penalty: Penalty, keep: Sequence[str]
 ) -> DataFrame:
-    """Give each usable row its ``fold``, a ``prediction`` from the fit on the other folds, and its ``residual``."""
-    columns = [*features, label]
-    models = [fit_moments(training, penalty) for training in leave_one_out(fold_moments(rows, columns, folds))]
-    prediction = F.coalesce(*(F.when(F.col("fold") == at, model.formula()) for at, model in enumerate(models)))
-    return (
-        rows.where(all_finite(columns))
-        .withColumn("fold", folds.number)
-        .withColumn("prediction", F.nanvl(prediction, F.lit(None)))
-        .withColumn("residual", column(label) - F.col("prediction"))
-    )
+    """For each usable row: its ``fold``, its label, the ``prediction`` of the other folds' fit and the ``residual``."""
+    parts = fold_moments(rows, [*features, label], folds)
+    models = [fit_moments(training, penalty) for training in leave_one_out(parts)]
+    coefficients = np.array([model.coefficients for model in models])
+    intercepts = np.array([model.intercept for model in models])
+
+    def predict(values: np.ndarray) -> np.ndarray:
+        by_every_model = row_products(values[:, :-1], coefficients) + intercepts
+        return np.take_along_axis(by_every_model, values[:, -1:].astype(int), axis=1)
+
+    numbered = rows.where(is_finite(label)).withColumn("fold", folds.number)
+    scored = project(numbered, [*features, "fold"], predict, ["prediction"], [*keep, "fold", label], only_finite=True)
+    return scored.withColumn("residual", column(label) - F.col("prediction"))
 
 
 def compare_fold_schemes(

@@ -23,12 +23,13 @@ from coldfit.datasets import (
     Samples,
     read_samples,
 )
-from coldfit.functions.numeric import all_finite, finite_or_null, name_at, positive_positions
+from coldfit.functions.numeric import all_finite, column, finite_or_null
 from coldfit.operators.columns import stack_tables
 from coldfit.operators.estimators import cluster_points
 from coldfit.operators.joins import lookup_join
 from coldfit.operators.pca import fit_components, fit_components_beside_label, scores_by_component
 from coldfit.session import run_side_by_side
+from coldfit.sources.local import report_table
 from coldfit.sources.outputs import Output
 from coldfit.sources.tables import read_table
 
@@ -97,18 +98,12 @@ def pca_top_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five elements that dominate each composition component, with their class and how often they occur."""
     rows, features = read_samples(spark, data_dir, COMPOSITIONS)
     leading = fit_components(rows, features).loading_table(spark).where(F.col("rank") <= 5)
-    occurrences = (
-        rows.where(all_finite(features))
-        .select(F.explode(positive_positions(features)).alias("position"))
-        .groupBy("position")
-        .agg(F.count("*").alias("n_samples"))
-        .withColumn("feature", name_at(features, F.col("position")))
-    )
+    named = sorted({row.feature for row in leading.collect()})
+    counts = rows.where(all_finite(features)).agg(*(F.count_if(column(name) > 0) for name in named)).first()
     return (
-        leading.join(occurrences, "feature", "left")
+        leading.join(report_table(spark, "feature string, n_samples bigint", zip(named, counts)), "feature")
         .join(read_table(spark, data_dir, ELEMENTS_TABLE), "feature", "left")
         .select("component", "rank", "feature", "symbol", "element_class", "loading", "n_samples")
-        .fillna({"n_samples": 0})
     )
 
 

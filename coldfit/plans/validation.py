@@ -26,6 +26,7 @@ from coldfit.functions.numeric import all_finite
 from coldfit.jobs.screening import PROPERTY_PENALTY
 from coldfit.operators import estimators, evaluation, tuning
 from coldfit.operators.columns import select_columns
+from coldfit.operators.joins import join_large
 from coldfit.operators.kernel import fit_kernel_ridge
 from coldfit.operators.regression import fit_linear
 from coldfit.operators.selection import component_regression
@@ -56,7 +57,7 @@ def cv_best_model(spark: SparkSession, data_dir: str, output: str | None = None)
     """Tune, refit and save one model on atomic properties and element quantities together."""
     properties, property_features = read_samples(spark, data_dir, PROPERTIES)
     compositions, elements = read_samples(spark, data_dir, COMPOSITIONS)
-    matched = properties.join(select_columns(compositions, [KEY, *elements]), KEY)
+    matched = join_large(properties, select_columns(compositions, [KEY, *elements]), KEY)
     features = [*property_features, *elements]
     search = tuning.cross_validate(matched, features, LABEL, modulo_folds(KEY), allow_no_rows=True)
     with Output.at(spark, output, "combined-model").publish() as version:
@@ -107,8 +108,7 @@ def grouped_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's prediction from a model that never saw it. Large residuals point to wrong labels."""
     rows, features = read_samples(spark, data_dir, PROPERTIES)
-    predicted = tuning.predict_out_of_fold(rows, features, LABEL, modulo_folds(KEY), PROPERTY_PENALTY)
-    return predicted.select(KEY, "fold", LABEL, "prediction", "residual")
+    return tuning.predict_out_of_fold(rows, features, LABEL, modulo_folds(KEY), PROPERTY_PENALTY, keep=[KEY])
 
 
 def property_family_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,17 +136,16 @@ def kernel_ridge_holdout(spark: SparkSession, data_dir: str, output: str | None
     rows, features = read_samples(spark, data_dir, PROPERTIES, spread=True)
     model = fit_kernel_ridge(rows.where(~_held_out()), features, LABEL, KEY)
     Output.at(spark, output, "kernel-ridge").publish_model(model)
-    return model.transform(rows.where(_held_out() & all_finite([*features, LABEL]))).select(KEY, LABEL, "prediction")
+    return model.transform(rows.where(_held_out() & all_finite([*features, LABEL])), keep=[KEY, LABEL])
 
 
 def tree_ensemble_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Holdout predictions of a saved random forest: a yardstick for what the readable linear model gives up."""
     rows, features = read_samples(spark, data_dir, PROPERTIES, spread=True)
-    usable = rows.where(all_finite([*features, LABEL]))
-    holdout = usable.where(_held_out())
-    if usable.where(~_held_out()).isEmpty():
-        return holdout.select(KEY, LABEL, F.lit(None).cast("double").alias("prediction"))
+    holdout = rows.where(_held_out() & all_finite([*features, LABEL]))
     forest = estimators.fit_forest(rows.where(~_held_out()), features, LABEL)
+    if forest is None:
+        return holdout.select(KEY, LABEL, F.lit(None).cast("double").alias("prediction"))
     with Output.at(spark, output, "forest").publish() as version:
         forest.save(f"{version.path}/model")
     return forest.transform(holdout).select(KEY, LABEL, "prediction")

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coldfit.datasets import KEY, LABEL
 from coldfit.functions.numeric import is_finite
+from coldfit.operators.joins import join_strategy
 from coldfit.sources.outputs import Output, Version
-from coldfit.sources.scratch import materialize
+from coldfit.sources.scratch import materialize, write_scratch
 from coldfit.streaming.sinks import publish_each_batch, read_keyed_table, upsert_into_table
 
 _MICROSECONDS_PER_DAY = 24 * 60 * 60 * 10**6
@@ -57,7 +58,8 @@ def start_daily_error(
             F.avg(LABEL).alias("mean"),
             F.var_pop(LABEL).alias("variance"),
         )
-        matched = version.write_table("readings", per_sample).join(predicted, KEY)
+        reduced = write_scratch(per_sample)
+        matched = reduced.table.hint(join_strategy(reduced)).join(predicted, KEY)
         parts = matched.select("measured_day", *(total.alias(name) for name, total in totals.items()))
         if previous:
             parts = parts.unionByName(previous.table("daily").select(*parts.columns))

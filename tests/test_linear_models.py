@@ -158,12 +158,12 @@ def test_many_groups_survive_handing_on_and_a_deep_merge(noisy, monkeypatch):
     expected = to_pandas(fit_per_group(rows, "kind", NAMES, "y", Penalty(0.1)))
     assert expected["n_rows"].sum() == 300 * len(NAMES)
     monkeypatch.setattr(moments, "GROUPS_PER_TASK", 2)
-    monkeypatch.setattr(moments, "merge_levels", lambda cores: [5, 2])
+    monkeypatch.setattr(moments, "merge_levels", lambda cores: [5, 2, 1])
     assert_rows(fit_per_group(rows.repartition(7, "id"), "kind", NAMES, "y", Penalty(0.1)), expected, ["kind", "feature"])
 
 
 def test_merge_tree_deepens_with_the_cluster():
-    assert [moments.merge_levels(cores) for cores in (8, 200, 8000)] == [[16], [512, 16], [16384, 512, 16]]
+    assert [moments.merge_levels(cores) for cores in (8, 200, 8000)] == [[1], [32, 1], [1024, 32, 1]]
 
 
 def test_bootstrap_does_not_depend_on_partitioning(noisy):

@@ -13,6 +13,7 @@ from coldfit.operators.distributions import feature_drift, label_correlations
 from coldfit.operators.joins import lookup_join
 from coldfit.operators.neighbours import nearest_neighbours
 from coldfit.operators.quantiles import exact_quantiles, value_counts
+from coldfit.operators.sketches import sketched_quantiles
 from coldfit.operators.sorted_columns import summarize_sorted_slices
 from coldfit.sources.local import from_local
 from tests.comparing import assert_rows, plan_of, to_pandas
@@ -74,6 +75,20 @@ def test_sorted_slices_stay_small_and_in_order(spark, as_if_large):
         assert (own["high"].to_numpy()[:-1] < own["low"].to_numpy()[1:]).all()
 
 
+def test_sketched_quantiles_keep_their_bound_through_both_thinnings(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("coldfit.linalg.arrays.ROWS_PER_BLOCK", 700)
+    monkeypatch.setattr("coldfit.operators.sketches._LANES", 3)
+    columns = ["CAST(id AS DOUBLE)", "IF(id % 3 = 0, 0, sin(id))", "IF(id % 50 = 0, -exp(id / 999), NULL)"]
+    packed = spark.range(0, 30_000, 1, 7).selectExpr(f"array({', '.join(columns)}) AS values")
+    probabilities, values = np.linspace(0, 1, 41), np.array(to_pandas(packed)["values"].tolist())
+    found = sorted(sketched_quantiles(packed, 3, probabilities, accuracy=100).collect())
+    for (_, count, quantiles), own in zip(found, values.T, strict=True):
+        own = np.sort(own[np.isfinite(own)])
+        assert count == len(own) and np.isin(quantiles, own).all() and quantiles == sorted(quantiles)
+        assert (np.searchsorted(own, quantiles, "left") <= (probabilities + 0.01) * count).all()
+        assert (np.searchsorted(own, quantiles, "right") >= (probabilities - 0.01) * count).all()
+
+
 def test_rank_correlation_ignores_monotone_changes(spark, as_if_large):
     rows = spark.range(900).selectExpr("id % 301 AS y", "exp(id % 301) AS rising", "-cbrt(id % 301) AS falling", "2 AS flat")
     found = label_correlations(rows, ["flat", "falling", "rising"], "y").select("spearman", "rank").collect()
