@@ -17,6 +17,7 @@ from coldfit.sources.tables import read_table, table_path
 KEY = "sample_id"
 LABEL = "critical_temp"
 ELEMENT_COUNT = "number_of_elements"
+ELEMENT_PREFIX = "el_"
 NEVER_FEATURES = (KEY, "material_id", "candidate_id", "submitted_at", "material", LABEL)
 
 # The atomic properties and the statistics taken of each, in column order ("wtd": weighted by quantity).
@@ -73,7 +74,7 @@ _PROPERTY_COLUMNS = [
     (ELEMENT_COUNT, "integer"),
     *_doubles(name for family in PROPERTY_FAMILIES.values() for name in family),
 ]
-_ELEMENT_COLUMNS = _doubles(f"el_{symbol.lower()}" for symbol in ELEMENT_SYMBOLS)
+_ELEMENT_COLUMNS = _doubles(ELEMENT_PREFIX + symbol.lower() for symbol in ELEMENT_SYMBOLS)
 
 
 @dataclass(frozen=True)

@@ -32,14 +32,14 @@ def run_screening(candidates: DataFrame, trained: Output, output: Output, length
     """
     model = trained.current().load("model", LinearModel)
     scorable = all_finite(model.features)
-    scored = model.transform(candidates).where(scorable)
-    narrow = scored.select("candidate_id", "material", "prediction", model.features_outside_training().alias("n_outside"))
+    scored = model.transform(candidates).where(scorable).withColumn("n_outside", model.features_outside_training())
+    details = ["material", "prediction", "n_outside"]
     best_first = [F.desc("prediction"), F.col("candidate_id")]
     with output.publish() as version:
         version.write_tables(
-            predictions=narrow.distinct(),
+            predictions=scored.select("candidate_id", *details).distinct(),
             quarantine=first_per_key(candidates.where(~scorable), "candidate_id", [F.col("candidate_id")]),
         )
         best = version.table("predictions").dropna(subset="prediction").orderBy(*best_first).limit(length)
         rank = F.row_number().over(Window.orderBy(*best_first)).alias("rank")
-        return version.write_table("shortlist", best.select("candidate_id", rank, "material", "prediction", "n_outside"))
+        return version.write_table("shortlist", best.select("candidate_id", rank, *details))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -10,32 +10,47 @@ import numpy as np
 from coldfit.linalg.arrays import positions_by_code, smallest_per_row
 
 _POINTS_PER_BOX = 64
-_DISTANCES_AT_ONCE = 2**16
+_SEEKERS_AT_ONCE = 8192
 
 
 @dataclass(frozen=True, eq=False)
 class SplitTree:
-    """Inner nodes in heap order from 1. A point goes right if its ``axis`` coordinate reaches the ``cut``."""
+    """Nodes in heap order from 1. A point goes right if its ``axis`` coordinate reaches the ``cut``.
+
+    The leaves are called boxes. ``low`` and ``high`` enclose the points below each node.
+    """
 
     depth: int
+    dimensions: int
     axis: np.ndarray
     cut: np.ndarray
+    low: np.ndarray | None = None
+    high: np.ndarray | None = None
 
     @classmethod
     def fit(cls, points: np.ndarray, depth: int) -> SplitTree:
         """Halve the points ``depth`` times, each time along the axis on which they spread most."""
-        tree = cls(depth, np.zeros(2**depth, dtype=np.intp), np.full(2**depth, np.inf))
+        tree = cls(depth, points.shape[1], np.zeros(2**depth, dtype=np.intp), np.full(2**depth, np.inf))
         pending = [(1, points)]
         while pending:
             node, own = pending.pop()
             if node < 2**depth and len(own) > 1:
                 tree.axis[node] = own.var(axis=0).argmax()
                 coordinates = own[:, tree.axis[node]]
-                tree.cut[node] = np.median(coordinates)
+                tree.cut[node] = max(np.median(coordinates), np.nextafter(coordinates.min(), np.inf))
                 right = coordinates >= tree.cut[node]
                 pending += [(2 * node, own[~right]), (2 * node + 1, own[right])]
         return tree
 
+    def enclosing(self, boxes: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> SplitTree:
+        """The same tree, knowing the extent of the points in its occupied ``boxes``."""
+        shape = (2 ** (self.depth + 1), self.dimensions)
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        for level in range(self.depth + 1):
+            np.minimum.at(low, boxes >> level, lows)
+            np.maximum.at(high, boxes >> level, highs)
+        return replace(self, low=low, high=high)
+
     def home(self, points: np.ndarray) -> np.ndarray:
         """The box that each point lies in."""
         nodes = np.ones(len(points), dtype=np.int32)
@@ -44,19 +59,15 @@ class SplitTree:
         return nodes
 
     def reached(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point's position, ascending, and a box other than its home within its radius."""
-        limits = (radii * (1 + 1e-12)) ** 2
-        owners, nodes, gaps = np.arange(len(points)), np.ones(len(points), dtype=np.int32), np.zeros(points.shape)
+        """Pairs of a point's position, ascending, and a box other than its home with content within its radius."""
+        owners, nodes = np.arange(len(points)), np.ones(len(points), dtype=np.int32)
         for _ in range(self.depth):
-            beyond = points[owners, self.axis[nodes]] - self.cut[nodes]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(owners)), self.axis[nodes]] = beyond
-            crosses = np.isfinite(beyond) & ((far_gaps**2).sum(axis=1) <= limits[owners])
-            near = 2 * nodes + (beyond >= 0)
-            owners = np.concatenate([owners, owners[crosses]])
-            nodes = np.concatenate([near, near[crosses] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[crosses]])
-        away = len(points) + np.argsort(owners[len(points):], kind="stable")
+            owners, nodes = owners.repeat(2), np.column_stack([2 * nodes, 2 * nodes + 1]).ravel()
+            gaps = np.maximum(self.low[nodes] - points[owners], points[owners] - self.high[nodes]).clip(min=0)
+            distances = np.linalg.norm(gaps, axis=1)
+            near = np.isfinite(distances) & (distances <= radii[owners] * (1 + 1e-12))
+            owners, nodes = owners[near], nodes[near]
+        away = nodes != self.home(points)[owners]
         return owners[away], nodes[away]
 
 
@@ -71,29 +82,32 @@ class Matches(NamedTuple):
 def nearest_within(seekers: np.ndarray, radii: np.ndarray, known: np.ndarray, count: int) -> Matches:
     """Each seeker's ``count`` nearest known points within its radius, by seeker, distance and position."""
     found = [Matches(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-    if not len(known) or not len(seekers):
+    if not len(known):
         return found[0]
     tree = SplitTree.fit(known, max(len(known) // _POINTS_PER_BOX, 1).bit_length() - 1)
     boxes, radii = dict(positions_by_code(tree.home(known))), radii.copy()
-
-    def compare(own: np.ndarray, members: np.ndarray) -> None:
-        axes = zip(seekers[own].T, known[members].T)
-        distances = np.sqrt(sum(np.subtract.outer(mine, theirs) ** 2 for mine, theirs in axes))
-        best = smallest_per_row(distances, min(count, len(members)))
-        nearest = np.take_along_axis(distances, best, axis=1)
-        if len(members) >= count:
-            radii[own] = np.minimum(radii[own], nearest[:, -1])
-        close = nearest <= radii[own, None]
-        found.append(Matches(own.repeat(close.sum(axis=1)), members[best[close]], nearest[close]))
+    extents = np.array([(known[members].min(axis=0), known[members].max(axis=0)) for members in boxes.values()])
+    tree = tree.enclosing(np.array(list(boxes)), extents[:, 0], extents[:, 1])
 
     def visit(owners: np.ndarray, visited: np.ndarray) -> None:
         for box, visits in positions_by_code(visited):
-            if box in boxes:
-                for own in np.array_split(owners[visits], 1 + len(visits) * len(boxes[box]) // _DISTANCES_AT_ONCE):
-                    compare(own, boxes[box])
+            own, members = owners[visits], boxes.get(box, np.empty(0, np.intp))
+            axes = zip(seekers[own].T, known[members].T)
+            distances = np.sqrt(sum(np.subtract.outer(mine, theirs) ** 2 for mine, theirs in axes))
+            best = smallest_per_row(distances, min(count, len(members)))
+            nearest = np.take_along_axis(distances, best, axis=1)
+            if len(members) >= count:
+                radii[own] = np.minimum(radii[own], nearest[:, -1])
+            close = nearest <= radii[own, None]
+            found.append(Matches(own.repeat(close.sum(axis=1)), members[best[close]], nearest[close]))
+
+    # Seekers are taken in the order of their homes, so that those handled together visit the same few boxes.
+    homes = tree.home(seekers)
+    for group in np.array_split(np.argsort(homes), 1 + len(seekers) // _SEEKERS_AT_ONCE):
+        visit(group, homes[group])
+        visitors, others = tree.reached(seekers[group], radii[group])
+        visit(group[visitors], others)
 
-    visit(np.arange(len(seekers)), tree.home(seekers))
-    visit(*tree.reached(seekers, radii))
     owners, positions, distances = map(np.concatenate, zip(*found))
     order = np.lexsort((positions, distances, owners))
     ranked = order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < count]

@@ -88,4 +88,5 @@ def _replicate_moments(
             continue
         lowest, highest = low[taken].min(axis=0), high[taken].max(axis=0)
         mean = np.clip(origin + sums / count, lowest, highest)
-        yield Moments(tuple(columns), int(count), count, mean, total[1:, 1:] - np.outer(sums, sums) / count, lowest, highest)
+        scatter = total[1:, 1:] - np.outer(sums, sums) / count
+        yield Moments(tuple(columns), int(count), count, mean, scatter, lowest, highest)

@@ -79,8 +79,11 @@ def feature_drift(baseline: DataFrame, other: DataFrame, features: Sequence[str]
         shift = (new.mean_value - old.mean_value) / old.stddev_value if comparable and old.stddev_value else None
         outside, gap = found[position] if comparable else (None, None)
         report.append((features[position], old.n_finite, new.n_finite, shift, outside, gap))
-    schema = "feature string, n_baseline bigint, n_other bigint, mean_shift double, n_outside bigint, max_cdf_gap double"
-    return report_table(spark, schema, report)
+    return report_table(
+        spark,
+        "feature string, n_baseline bigint, n_other bigint, mean_shift double, n_outside bigint, max_cdf_gap double",
+        report,
+    )
 
 
 def _rank_correlations(rows: DataFrame, columns: Sequence[str], n_rows: int) -> np.ndarray:

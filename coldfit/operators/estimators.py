@@ -75,7 +75,8 @@ def cross_validate_estimator(
         scored = prepare.transform(held_out)
         for at, model in enumerate(models):
             scored = model.setPredictionCol(f"_prediction{at}").transform(scored)
-        return list(scored.agg(*(r_squared(column(label), F.col(f"_prediction{at}")) for at in range(len(grid)))).first())
+        scores = [r_squared(column(label), F.col(model.getPredictionCol())) for model in models]
+        return list(scored.agg(*scores).first())
 
     _require_scorable(numbered, label, folds.count)
     fold_r2 = np.array(run_side_by_side(rows.sparkSession, score_fold, range(folds.count), parallelism), float).T
@@ -113,7 +114,7 @@ def cluster_points(
     assigned = stored.withColumn("cluster_no", F.lit(0))
     if not stored.isEmpty():
         vectors = stored.withColumn("_point", array_to_vector(pack(coordinates)))
-        kmeans = KMeans(featuresCol="_point", predictionCol="cluster_no", k=clusters, maxIter=30, tol=1e-3, seed=seed)
+        kmeans = KMeans(featuresCol="_point", predictionCol="cluster_no", k=clusters, maxIter=200, tol=1e-3, seed=seed)
         assigned = kmeans.fit(vectors).transform(vectors).drop("_point")
     summary = materialize(
         assigned.groupBy("cluster_no").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -10,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldfit.functions.numeric import column, name_at, pack, positive_positions, r_squared
+from coldfit.functions.numeric import column, is_finite, name_at, pack, positive_positions, r_squared
 from coldfit.linalg.arrays import finite_rows, smallest_per_row
 from coldfit.linalg.ranking import magnitudes
 from coldfit.operators.columns import require_numeric
 from coldfit.operators.joins import join_large
+from coldfit.operators.quantiles import exact_quantiles, value_counts
 from coldfit.operators.regression import LinearModel
 
 
@@ -38,6 +40,18 @@ def score_subsets(
     return totals.select(F.inline("subsets"))
 
 
+def residual_bounds(residuals: DataFrame, coverage: float, resolution: float = 0.01) -> tuple[float, float]:
+    """The central range that holds a ``coverage`` share of the ``residual`` column; NaN if it has no values.
+
+    Added to a prediction, bounds from held-out residuals give an interval that assumes no bell curve.
+    Residuals are counted in steps of ``resolution``, so that few distinct values are shuffled.
+    """
+    steps = residuals.where(is_finite("residual")).select(F.rint(F.col("residual") / resolution).alias("step"))
+    tails = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
+    found = exact_quantiles(value_counts(steps, [], "step"), [], tails).first()
+    return (found.low * resolution, found.high * resolution) if found.n else (math.nan, math.nan)
+
+
 def residuals_by_presence(
     residuals: DataFrame, quantities: DataFrame, key: str, features: Sequence[str]
 ) -> DataFrame:
@@ -85,7 +99,7 @@ def top_contributions(rows: DataFrame, model: LinearModel, key: str, top: int =
             yield pa.record_batch(
                 [
                     batch[key].take(np.flatnonzero(finite).repeat(top)),
-                    np.tile(np.arange(1, top + 1, dtype=np.int32), len(finite)),
+                    np.tile(np.arange(1, top + 1, dtype=np.int32), len(values)),
                     pa.array(model.features).take(chosen.ravel()),
                     np.take_along_axis(contributions, chosen, axis=1).ravel(),
                     predictions.repeat(top),

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from coldfit.functions.folds import DEFAULT_SEED, seeded_uniform
 from coldfit.linalg.arrays import to_matrix
 from coldfit.linalg.split_tree import SplitTree, nearest_within
+from coldfit.session import expected_cores
 from coldfit.sources.scratch import materialize, write_scratch
 
 POINTS_PER_CELL = 50_000
@@ -44,7 +45,8 @@ def nearest_neighbours(seekers: DataFrame, known: DataFrame, count: int) -> Data
     at_home = seekers.select("id", "point", F.lit(math.inf).alias("radius"), _home_cell(tree).alias("cell"))
     nearby = materialize(_search_cells(at_home, homed, count))
     radius = F.coalesce(F.get("matches", count - 1)["distance"], F.lit(math.inf))
-    visits = nearby.select("id", "point", radius.alias("radius"), F.explode(_other_cells(tree, radius)).alias("cell"))
+    other_cells = _other_cells(_with_extents(tree, homed), radius)
+    visits = nearby.select("id", "point", radius.alias("radius"), F.explode(other_cells).alias("cell"))
     return (
         nearby.union(_search_cells(visits, homed, count))
         .select("id", F.inline("matches"))
@@ -55,13 +57,20 @@ def nearest_neighbours(seekers: DataFrame, known: DataFrame, count: int) -> Data
 
 
 def _cut_into_cells(known: DataFrame, size: int) -> SplitTree:
-    cores = known.sparkSession.sparkContext.defaultParallelism
+    cores = expected_cores(known.sparkSession)
     cells = max(size / POINTS_PER_CELL, min(cores, size / _FEWEST_POINTS_PER_CELL), 1)
     depth = min(math.ceil(math.log2(cells)), DEEPEST_CELLS)
     sample = known.where(seeded_uniform("id", DEFAULT_SEED) * size < _SAMPLED_PER_CELL * 2**depth)
     return SplitTree.fit(_points(sample.select("point").toArrow()["point"]), depth)
 
 
+def _with_extents(tree: SplitTree, homed: DataFrame) -> SplitTree:
+    coordinates = [F.col("point")[axis] for axis in range(tree.dimensions)]
+    lows, highs = (F.array(*map(extreme, coordinates)) for extreme in (F.min, F.max))
+    extents = homed.groupBy("cell").agg(lows, highs).toArrow()
+    return tree.enclosing(extents[0].to_numpy(), *(to_matrix(extents[at], tree.dimensions) for at in (1, 2)))
+
+
 def _home_cell(tree: SplitTree) -> Column:
     @F.arrow_udf("int")
     def home_cell(points: pa.Array) -> pa.Array:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -156,10 +158,30 @@ def family_ablation(
     return report_table(rows.sparkSession, "family string, r2_all double, r2_without double, r2_alone double", report)
 
 
-def predict_out_of_fold(
-    rows: DataFrame, features: Sequence[str], label: str, folds: Folds, penalty: Penalty, keep: Sequence[str]
+def learning_curve(
+    rows: DataFrame, features: Sequence[str], label: str, held_out: Column, portions: Folds, penalty: Penalty
 ) -> DataFrame:
-    """For each usable row: its ``fold``, its label, the ``prediction`` of the other folds' fit and the ``residual``."""
+    """Training and held-out R² as the training rows are added, one of the ``portions`` at a time."""
+    numbered = Folds(F.when(held_out, 0).otherwise(portions.number + 1), portions.count + 1)
+    holdout, *parts = fold_moments(rows, [*features, label], numbered)
+    report = []
+    for step, training in enumerate(accumulate(parts), 1):
+        model = fit_moments(training, penalty)
+        report.append((step, training.count, model.r2(training), model.r2(holdout)))
+    return report_table(rows.sparkSession, "step int, n_rows bigint, train_r2 double, holdout_r2 double", report)
+
+
+class OutOfFold(NamedTuple):
+    """A model fitted on all rows, and each row's prediction by the like model that did not see its fold."""
+
+    model: LinearModel
+    predictions: DataFrame
+
+
+def fit_out_of_fold(
+    rows: DataFrame, features: Sequence[str], label: str, folds: Folds, penalty: Penalty, keep: Sequence[str] = ()
+) -> OutOfFold:
+    """Give each usable row the ``keep`` columns, its ``fold``, its label, a ``prediction`` and the ``residual``."""
     parts = fold_moments(rows, [*features, label], folds)
     models = [fit_moments(training, penalty) for training in leave_one_out(parts)]
     coefficients = np.array([model.coefficients for model in models])
@@ -171,7 +193,8 @@ def predict_out_of_fold(
 
     numbered = rows.where(is_finite(label)).withColumn("fold", folds.number)
     scored = project(numbered, [*features, "fold"], predict, ["prediction"], [*keep, "fold", label], only_finite=True)
-    return scored.withColumn("residual", column(label) - F.col("prediction"))
+    residuals = scored.withColumn("residual", column(label) - F.col("prediction"))
+    return OutOfFold(fit_moments(pooled(parts), penalty), residuals)
 
 
 def compare_fold_schemes(

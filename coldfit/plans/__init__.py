@@ -18,13 +18,14 @@ from coldfit.plans import (
     exploration,
     loading,
     preparation,
+    quality,
     regression,
     streams,
     studies,
     validation,
 )
 
-_TOPICS = (studies, loading, preparation, regression, validation, components, exploration, candidates, streams)
+_TOPICS = [studies, loading, quality, preparation, regression, validation, components, exploration, candidates, streams]
 
 
 def catalog() -> dict[str, Callable[..., DataFrame]]:

@@ -69,9 +69,9 @@ def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each laboratory reading beside its sample's first two property scores, paired by key and not by position."""
     rows, features = read_samples(spark, data_dir, PROPERTIES)
     scores = fit_components(rows, features, count=2).scores(rows, [KEY])
-    readings = read_table(spark, data_dir, READINGS_TABLE).where(F.col(KEY).isNotNull())
-    paired = lookup_join(readings, scores, KEY, spread_by="reading_id")
-    return paired.select("reading_id", KEY, "lab_id", "pc0", "pc1", finite_or_null(LABEL)).dropDuplicates(["reading_id"])
+    readings = read_table(spark, data_dir, READINGS_TABLE).select("reading_id", KEY, "lab_id", LABEL)
+    paired = lookup_join(readings, scores, KEY, spread_by="reading_id").dropDuplicates(["reading_id"])
+    return paired.select("reading_id", KEY, "lab_id", "pc0", "pc1", finite_or_null(LABEL))
 
 
 def pca_explained_variance(spark: SparkSession, data_dir: str) -> DataFrame:

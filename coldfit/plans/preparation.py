@@ -1,4 +1,4 @@
-"""Looking at the stored tables, checking them, and shaping them for a model."""
+"""Looking at the stored tables, and shaping them for a model."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from coldfit.datasets import (
     CHARTED_FEATURES,
     COMPOSITIONS,
-    DATASETS,
     ELEMENT_COUNT,
     KEY,
     LABEL,
@@ -17,7 +16,7 @@ from coldfit.datasets import (
     PROPERTY_FAMILIES,
     read_samples,
 )
-from coldfit.functions.numeric import all_finite, finite_or_null, name_at, pack, positive_positions
+from coldfit.functions.numeric import all_finite, finite_or_null, name_at, pack
 from coldfit.operators import columns, profiling
 from coldfit.operators.scaling import fit_scaler
 from coldfit.operators.vectors import assemble, sparse_parts
@@ -90,36 +89,7 @@ def scale_custom(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Invalid values, zeros, range and spread of every feature and label in both tables."""
-    profiles = {}
-    for dataset in DATASETS:
-        rows, features = read_samples(spark, data_dir, dataset)
-        profiles[dataset.name] = profiling.profile_columns(rows, [*features, LABEL])
-    return columns.stack_tables("dataset", profiles)
-
-
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles and outer percentiles of every property feature, for robust scaling and chart ranges."""
     rows, features = read_samples(spark, data_dir, PROPERTIES)
     return profiling.approximate_quantiles(rows, features, percents=[1, 25, 50, 75, 99])
-
-
-def table_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where the two tables disagree about a sample: its presence, its label or its number of elements."""
-    properties = read_samples(spark, data_dir, PROPERTIES).rows
-    compositions, elements = read_samples(spark, data_dir, COMPOSITIONS)
-    counted = F.when(all_finite(elements), F.array_size(positive_positions(elements))).alias(ELEMENT_COUNT)
-    stated = properties.select(KEY, F.struct(finite_or_null(LABEL), ELEMENT_COUNT).alias("stated"))
-    found = compositions.select(KEY, F.struct(finite_or_null(LABEL), counted).alias("found"))
-    left, right = F.col("stated"), F.col("found")
-    matched = left.isNotNull() & right.isNotNull()
-    problems = {
-        "only_in_properties": right.isNull(),
-        "only_in_compositions": left.isNull(),
-        "label_differs": left[LABEL] != right[LABEL],
-        "label_one_sided": matched & (left[LABEL].isNull() != right[LABEL].isNull()),
-        "element_count_differs": left[ELEMENT_COUNT] != right[ELEMENT_COUNT],
-    }
-    named = F.array_compact(F.array(*(F.when(applies, name) for name, applies in problems.items())))
-    return stated.join(found, KEY, "full").select(KEY, F.explode(named).alias("problem"))

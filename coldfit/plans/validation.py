@@ -98,6 +98,12 @@ def nested_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuning.nested_cross_validate(*read_samples(spark, data_dir, COMPOSITIONS), LABEL, modulo_folds(KEY))
 
 
+def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more samples would help: the property model's R² as its training rows grow by random tenths."""
+    rows, features = read_samples(spark, data_dir, PROPERTIES)
+    return tuning.learning_curve(rows, features, LABEL, _held_out(), hashed_folds(KEY, 10), PROPERTY_PENALTY)
+
+
 def grouped_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much repeated materials flatter validation: folds drawn by sample against folds drawn by material."""
     rows, features = read_samples(spark, data_dir, PROPERTIES)
@@ -108,7 +114,7 @@ def grouped_cv(spark: SparkSession, data_dir: str) -> DataFrame:
 def out_of_fold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's prediction from a model that never saw it. Large residuals point to wrong labels."""
     rows, features = read_samples(spark, data_dir, PROPERTIES)
-    return tuning.predict_out_of_fold(rows, features, LABEL, modulo_folds(KEY), PROPERTY_PENALTY, keep=[KEY])
+    return tuning.fit_out_of_fold(rows, features, LABEL, modulo_folds(KEY), PROPERTY_PENALTY, keep=[KEY]).predictions
 
 
 def property_family_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +128,7 @@ def residuals_by_element(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, features = read_samples(spark, data_dir, PROPERTIES)
     compositions, elements = read_samples(spark, data_dir, COMPOSITIONS)
     model = fit_linear(rows, features, LABEL, PROPERTY_PENALTY)
-    residuals = rows.where(all_finite([*features, LABEL])).select(KEY, (F.col(LABEL) - model.formula()).alias("residual"))
+    residuals = rows.where(all_finite([*features, LABEL])).withColumn("residual", F.col(LABEL) - model.formula())
     return evaluation.residuals_by_presence(residuals, compositions, KEY, elements)
 
 

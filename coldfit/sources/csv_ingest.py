@@ -120,7 +120,10 @@ def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     is_header = csv_syntax.starts_with_field("_text", layout.spelled[0])
     passed = csv_syntax.surely_well_formed("_text", layout.schema, layout.key)
     loaded = f"{STATUS} = '{LOADED}'"
-    values = (csv_syntax.record_value("_record", at, kind) for at, kind in enumerate(layout.types))
+    typed = [
+        f"{csv_syntax.record_value('_record', at, kind)} AS {quoted(name)}"
+        for at, (name, kind) in enumerate(zip(layout.schema.names, layout.types))
+    ]
     return (
         lines.selectExpr(*LINES_SCHEMA.names, f"{csv_syntax.line_text('raw_line')} AS _text")
         .selectExpr("*", f"{is_header} AS _is_header", f"{passed} AND NOT {is_header} AS _passed")
@@ -136,7 +139,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
             f"get({text_array(layout.schema.names)}, _bad_position) AS line_bad_column",
             STATUS,
         )
-        .selectExpr(*_ORIGIN, *(f"{sql} AS {quoted(name)}" for sql, name in zip(values, layout.schema.names)), *_VERDICT)
+        .selectExpr(*_ORIGIN, *typed, *_VERDICT)
     )
 
 
@@ -144,7 +147,8 @@ def _first_fault(layout: CsvLayout) -> str:
     """Where a header first misnames its column, or a data line first has a bad value; otherwise null."""
     declared, spelled = (text_array(name.lower() for name in names) for names in (layout.schema.names, layout.spelled))
     named = f"lower(field) IN (get({declared}, place), get({spelled}, place))"
-    by_type = (f"WHEN '{kind}' THEN {csv_syntax.to_value('field', kind)} IS NOT NULL" for kind in sorted(set(layout.types)))
+    kinds = sorted(set(layout.types))
+    by_type = (f"WHEN '{kind}' THEN {csv_syntax.to_value('field', kind)} IS NOT NULL" for kind in kinds)
     typed = f"{csv_syntax.is_missing('field')} OR CASE get({text_array(layout.types)}, place) {' '.join(by_type)} END"
     return f"array_min(transform(_fields, (field, place) -> IF(IF(_is_header, {named}, {typed}), NULL, place)))"
 

@@ -40,7 +40,9 @@ def start_component_refresh(
     return _start_refresh(samples, features, lambda seen: Components.from_moments(seen, count), output, interval)
 
 
-def start_scoring(candidates: DataFrame, trained: Output, output: Output, interval: str | None = None) -> StreamingQuery:
+def start_scoring(
+    candidates: DataFrame, trained: Output, output: Output, interval: str | None = None
+) -> StreamingQuery:
     """Append one row per ``candidate_id`` to ``predictions``, with the model that ``trained`` holds at the start."""
     model = trained.current().load("model", LinearModel)
     scored = model.transform(candidates).select("candidate_id", "submitted_at", "material", "prediction")

@@ -3,7 +3,7 @@
 import numpy as np
 import pandas as pd
 
-from coldfit.datasets import CANDIDATES_TABLE, PROPERTIES
+from coldfit.datasets import CANDIDATES_TABLE, LABEL, PROPERTIES
 from coldfit.plans import candidates
 from coldfit.sources.outputs import Output
 from tests import brute_force as brute
@@ -30,6 +30,18 @@ def test_screening_shortlists_writes_and_quarantines(spark, data_dir, tmp_path):
     assert_rows(version.table("quarantine").select("candidate_id"), {"candidate_id": quarantined})
 
 
+def test_intervals_span_the_central_out_of_fold_errors(spark, data_dir):
+    rows = brute.labelled(data_dir, PROPERTIES)
+    errors = pd.concat(
+        own[LABEL] - brute.fit(rows.drop(own.index), FEATURES, 0.001).predict(own)
+        for _, own in rows.groupby(rows["sample_id"] % 5)
+    )
+    below, above = errors.round(2).quantile([0.05, 0.95])
+    predictions = brute.fit(rows, FEATURES, 0.001).predict(submitted(data_dir))
+    expected = submitted(data_dir).assign(prediction=predictions, low=predictions + below, high=predictions + above)
+    assert_rows(candidates.candidate_prediction_intervals(spark, data_dir), expected)
+
+
 def test_candidates_are_projected_with_the_measured_scaling(spark, data_dir):
     expected = brute.pca(brute.complete(data_dir, PROPERTIES), FEATURES).with_scores(submitted(data_dir))
     assert expected["pc0"].isna().any()

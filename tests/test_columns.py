@@ -23,10 +23,8 @@ from tests import brute_force as brute
 
 @pytest.fixture
 def table(spark):
-    return from_local(
-        spark,
-        {"y": [5.0, None, 7.0, 8.0], "a.b": [1.0, 3.0, math.nan, None], "id": [4, 3, 2, 1], "c": [2] * 4, "note": [*"wxyz"]},
-    )
+    numbers = {"y": [5.0, None, 7.0, 8.0], "a.b": [1.0, 3.0, math.nan, None], "id": [4, 3, 2, 1], "c": [2] * 4}
+    return from_local(spark, {**numbers, "note": [*"wxyz"]})
 
 
 def test_local_table_keeps_its_rows_order_and_types(spark, supplied_dir):

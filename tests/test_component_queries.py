@@ -3,7 +3,15 @@
 import numpy as np
 import pandas as pd
 
-from coldfit.datasets import COMPOSITIONS, DATASETS, ELEMENTS_TABLE, LABEL, PROPERTIES, PROPERTY_FAMILIES, READINGS_TABLE
+from coldfit.datasets import (
+    COMPOSITIONS,
+    DATASETS,
+    ELEMENTS_TABLE,
+    LABEL,
+    PROPERTIES,
+    PROPERTY_FAMILIES,
+    READINGS_TABLE,
+)
 from coldfit.plans import components, exploration
 from coldfit.sources.outputs import Output
 from tests import brute_force as brute
@@ -83,7 +91,8 @@ def test_property_shares(spark, data_dir):
     families, expected = {"number_of_elements": ["number_of_elements"], **PROPERTY_FAMILIES}, []
     for at, loadings in enumerate(decomposed(data_dir, PROPERTIES)[0].loadings):
         shares = [np.sum(pd.Series(loadings, PROPERTIES.features)[own] ** 2) for own in families.values()]
-        expected.append(pd.DataFrame({"component": at, "family": list(families), "share": shares, "rank": brute.ranks(shares)}))
+        ranked = {"family": list(families), "share": shares, "rank": brute.ranks(shares)}
+        expected.append(pd.DataFrame(ranked).assign(component=at))
     assert_rows(components.pca_property_shares(spark, data_dir), pd.concat(expected), ["component", "family"])
 
 

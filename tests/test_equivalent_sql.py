@@ -5,7 +5,7 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from coldfit.plans import candidates, equivalent_sql, exploration, preparation, streams
+from coldfit.plans import candidates, equivalent_sql, exploration, preparation, quality, streams
 from tests.comparing import assert_rows
 
 CASES = [
@@ -17,8 +17,9 @@ CASES = [
     (preparation.assemble_features, ["assemble_features"], ["sample_id"]),
     (preparation.assemble_custom, ["assemble_custom"], ["sample_id"]),
     (preparation.scale_custom, ["scale_custom"], ["sample_id", "feature"]),
-    (preparation.column_profile, ["column_profile"], ["dataset", "column_name"]),
-    (preparation.table_alignment_check, ["table_alignment_check"], ["sample_id", "problem"]),
+    (quality.column_profile, ["column_profile"], ["dataset", "column_name"]),
+    (quality.table_alignment_check, ["table_alignment_check"], ["sample_id", "problem"]),
+    (quality.lab_offsets, ["lab_offsets"], ["lab_id"]),
     (exploration.corr_matrix, ["corr_matrix"], ["feature_a", "feature_b"]),
     (exploration.box_stats, ["fenced_labels", "box_stats"], ["number_of_elements"]),
     (exploration.box_outliers, ["fenced_labels", "box_outliers"], ["sample_id"]),

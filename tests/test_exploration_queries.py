@@ -43,7 +43,8 @@ def test_collinear_groups(spark, data_dir):
         group = {name}
         while reached := set().union(*(links[member] for member in group)) - group:
             group |= reached
-        expected.append((name, len(links[name]), len(group), max(sorted(group, key=FEATURES.index), key=strength[LABEL].get)))
+        leader = max(sorted(group, key=FEATURES.index), key=strength[LABEL].get)
+        expected.append((name, len(links[name]), len(group), leader))
     result = exploration.collinear_feature_groups(spark, data_dir)
     assert_rows(result, pd.DataFrame(expected, columns=result.columns))
 
@@ -58,7 +59,8 @@ def test_variance_inflation(spark, data_dir):
 
 
 def test_sketched_feature_quantiles(spark, data_dir):
-    rows, result = brute.table(data_dir, PROPERTIES.table), to_pandas(preparation.feature_quantiles_approx(spark, data_dir))
+    rows = brute.table(data_dir, PROPERTIES.table)
+    result = to_pandas(preparation.feature_quantiles_approx(spark, data_dir))
     assert set(result["feature"]) == set(FEATURES)
     for name, own in result.sort_values("percent_point").groupby("feature"):
         values = brute.finite_rows(rows, [name])[name].to_numpy()

@@ -121,7 +121,8 @@ def test_command_line_analyses_any_csv_file(spark, tmp_path):
     frame.assign(town="A, B", price=3 * frame["Size m.2"] - frame["age"]).to_csv(tmp_path / "homes.csv", index=False)
     common = ["--input", tmp_path / "homes.csv", "--label", "price", "--ignore", "town"]
 
-    run("regression", *common, "--output", tmp_path / "fit", "--folds", 3, "--reg-params", 1e-9, 1, "--elastic-net-params", 0)
+    tuning = ["--folds", 3, "--reg-params", 1e-9, 1, "--elastic-net-params", 0]
+    run("regression", *common, *tuning, "--output", tmp_path / "fit")
     model = Output(spark, f"{tmp_path}/fit").current().load("model", LinearModel)
     assert dict(zip(model.features, model.coefficients.round(6))) == {"Size m.2": 3, "age": -1, "noise": 0}
 

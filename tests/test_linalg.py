@@ -39,7 +39,9 @@ def test_moments_of_other_columns_do_not_merge():
 
 
 @generated
-@given(generators, st.integers(2, 40), st.sampled_from([1e-6, 1e-3, 0.1, 2]), st.sampled_from([0, 1e-5, 1]), st.booleans())
+@given(
+    generators, st.integers(2, 40), st.sampled_from([1e-6, 1e-3, 0.1, 2]), st.sampled_from([0, 1e-5, 1]), st.booleans()
+)
 def test_elastic_net_is_optimal_even_with_repeated_features_and_few_rows(rng, rows, l1, l2, warm):
     x = rng.normal(size=(rows, 3)) @ rng.normal(size=(3, 12)) + 0.01 * rng.normal(size=(rows, 12))
     x = np.column_stack([x, x[:, 0], -x[:, 1], x[:, 2] + x[:, 3], x[:, 0] + rng.normal(size=rows)])
@@ -68,7 +70,7 @@ def test_ranks_tie_in_order_and_put_nan_last():
 def test_tree_reaches_every_box_that_holds_a_point_within_the_radius(rng, depth, sampled, radius):
     points, seekers = rng.integers(-4, 5, (80, 3)).astype(float), rng.integers(-6, 7, (20, 3)).astype(float)
     tree = SplitTree.fit(points[:sampled], depth)
-    owners, boxes = tree.reached(seekers, np.full(20, radius))
+    owners, boxes = tree.enclosing(tree.home(points), points, points).reached(seekers, np.full(20, radius))
     for at, (seeker, home) in enumerate(zip(seekers, tree.home(seekers))):
         visited = [home, *boxes[owners == at]]
         assert len(visited) == len(set(visited))

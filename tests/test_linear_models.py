@@ -39,7 +39,8 @@ def tiny(spark):
 def noisy(spark):
     rng = np.random.default_rng(0)
     rows = pd.DataFrame(rng.normal(size=(300, 3)) @ [[1, 5, 0], [0, 9, 0], [0, 0, 0.1]], columns=NAMES)
-    rows = rows.assign(id=range(300), y=2 * rows["a"] - 0.3 * rows["b"] + rng.standard_t(2, 300), w=rng.uniform(0, 3, 300))
+    labels = 2 * rows["a"] - 0.3 * rows["b"] + rng.standard_t(2, 300)
+    rows = rows.assign(id=range(300), y=labels, w=rng.uniform(0, 3, 300))
     return from_local(spark, rows).repartition(3, "id")
 
 
@@ -88,8 +89,9 @@ def test_both_searches_equal_spark_cross_validator(noisy):
     grid = penalty_grid([0.01, 1], [0, 1])
     maps = [{stock.regParam: point.reg_param, stock.elasticNetParam: point.elastic_net_param} for point in grid]
     evaluator = RegressionEvaluator(labelCol="y", metricName="r2")
-    validator = CrossValidator(estimator=stock, estimatorParamMaps=maps, evaluator=evaluator, numFolds=3, foldCol="fold")
-    theirs = validator.setParallelism(4).fit(assemble(noisy, NAMES).withColumn("fold", folds.number))
+    validator = CrossValidator(estimator=stock, estimatorParamMaps=maps, evaluator=evaluator, numFolds=3)
+    validator.setFoldCol("fold").setParallelism(4)
+    theirs = validator.fit(assemble(noisy, NAMES).withColumn("fold", folds.number))
 
     ours = cross_validate(noisy, NAMES, "y", folds, grid)
     assert ours.fold_r2.mean(axis=1) == pytest.approx(theirs.avgMetrics, abs=1e-6)
@@ -159,7 +161,8 @@ def test_many_groups_survive_handing_on_and_a_deep_merge(noisy, monkeypatch):
     assert expected["n_rows"].sum() == 300 * len(NAMES)
     monkeypatch.setattr(moments, "GROUPS_PER_TASK", 2)
     monkeypatch.setattr(moments, "merge_levels", lambda cores: [5, 2, 1])
-    assert_rows(fit_per_group(rows.repartition(7, "id"), "kind", NAMES, "y", Penalty(0.1)), expected, ["kind", "feature"])
+    found = fit_per_group(rows.repartition(7, "id"), "kind", NAMES, "y", Penalty(0.1))
+    assert_rows(found, expected, ["kind", "feature"])
 
 
 def test_merge_tree_deepens_with_the_cluster():

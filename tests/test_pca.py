@@ -16,7 +16,8 @@ HALF = 0.5**0.5
 
 @pytest.fixture(scope="module")
 def tiny(spark):
-    return from_local(spark, {"a": [1, 2, 3, 4, 5], "b": [2.0, 1, 4, 3, 5], "c": [7.0] * 5, "y": [150.0, None, 0, 50, 50]})
+    features = {"a": [1, 2, 3, 4, 5], "b": [2.0, 1, 4, 3, 5], "c": [7.0] * 5}
+    return from_local(spark, {**features, "y": [150.0, None, 0, 50, 50]})
 
 
 def test_known_components_with_tied_loadings(tiny):
@@ -60,4 +61,5 @@ def test_colours(tiny):
     assert colours(charts.component_points(scores, [(0, 1)], [])) == [None] * 5
     assert colours(charts.component_label_points(scores, 0, "y", [])) == [1, 0, 1 / 3, 1 / 3]
     assert colours(charts.component_label_points(scores, 0, "c", [])) == [0] * 5
-    assert sorted(charts.component_density(scores, (0, 1), 2, "y", (0, 50)).collect()) == [(1, 1, 2, 3), (2, 1, 3, 2 / 3)]
+    cells = charts.component_density(scores, (0, 1), 2, "y", (0, 50))
+    assert sorted(cells.collect()) == [(1, 1, 2, 3), (2, 1, 3, 2 / 3)]

@@ -13,7 +13,8 @@ from tests.comparing import assert_rows, to_pandas
 
 
 def coefficient_table(rows, line):
-    standardised = line.coefficients * brute.spread(rows[line.features].to_numpy(float)) / (rows[LABEL].std(ddof=0) or 1)
+    spreads = brute.spread(rows[line.features].to_numpy(float))
+    standardised = line.coefficients * spreads / (rows[LABEL].std(ddof=0) or 1)
     return pd.DataFrame(
         {
             "feature": line.features,
@@ -100,7 +101,8 @@ def test_huber_fit_reaches_the_minimum_that_reweighting_approaches(spark, data_d
 
 def test_bootstrap_errors_agree_with_resampling_rows(spark, data_dir):
     rows, rng = brute.labelled(data_dir, PROPERTIES), np.random.default_rng(1)
-    refits = [brute.fit(rows.sample(frac=1, replace=True, random_state=rng), PROPERTIES.features, 0.1) for _ in range(400)]
+    resamples = (rows.sample(frac=1, replace=True, random_state=rng) for _ in range(400))
+    refits = [brute.fit(resample, PROPERTIES.features, 0.1) for resample in resamples]
     errors = np.std([line.coefficients for line in refits], axis=0, ddof=1)
     result = regression.bootstrap_coefficient_errors(spark, data_dir)
     found = to_pandas(result).set_index("feature").loc[PROPERTIES.features]

@@ -53,14 +53,16 @@ def test_exact_quantiles_of_a_group_that_spans_many_tasks(spark, as_if_large):
 
 def test_known_box_plots(spark):
     values = {"spread": [1, 2, 3, 4, 5, 100], "gap": [-50, 9, 9, 9], "fence": [0.1, 0.4, 0.5, 0.6, 0.9], None: [1]}
-    rows = spark.createDataFrame([(name, float(x)) for name, own in values.items() for x in [*own, math.nan]], "g string, x double")
+    pairs = [(name, float(x)) for name, own in values.items() for x in [*own, math.nan]]
+    rows = spark.createDataFrame(pairs, "g string, x double")
     stats = {row.g: row[1:] for row in boxplot.box_stats(rows, "g", "x").collect()}
     assert stats == {
         "spread": (6, 2.25, 3.5, 4.75, 1, 5, 1),
         "gap": (4, -5.75, 9, 9, -5.75, 9, 1),
         "fence": (5, 0.4, 0.5, 0.6, 0.1, 0.9, 0),
     }
-    assert sorted(boxplot.box_outliers(rows, "g", "x").collect()) == [("gap", -50, "low", -27.875), ("spread", 100, "high", 8.5)]
+    outliers = boxplot.box_outliers(rows, "g", "x").collect()
+    assert sorted(outliers) == [("gap", -50, "low", -27.875), ("spread", 100, "high", 8.5)]
 
 
 def test_sorted_slices_stay_small_and_in_order(spark, as_if_large):
@@ -90,7 +92,7 @@ def test_sketched_quantiles_keep_their_bound_through_both_thinnings(spark, as_if
 
 
 def test_rank_correlation_ignores_monotone_changes(spark, as_if_large):
-    rows = spark.range(900).selectExpr("id % 301 AS y", "exp(id % 301) AS rising", "-cbrt(id % 301) AS falling", "2 AS flat")
+    rows = spark.range(900).selectExpr("id % 301 AS y", "exp(y) AS rising", "-cbrt(y) AS falling", "2 AS flat")
     found = label_correlations(rows, ["flat", "falling", "rising"], "y").select("spearman", "rank").collect()
     assert found == [(None, 3), (pytest.approx(-1), 1), (pytest.approx(1), 2)]
 
@@ -128,5 +130,6 @@ def test_neighbours_are_exact_despite_ties_crowds_and_far_seekers(spark, request
         for at, seeker in enumerate(seekers)
         for rank, neighbour in enumerate(np.argsort(((known - seeker) ** 2).sum(axis=1), kind="stable")[:4], 1)
     ]
-    tables = [spark.createDataFrame(list(enumerate(own.tolist())), "id long, point array<double>") for own in (seekers, known)]
+    schema = "id long, point array<double>"
+    tables = [spark.createDataFrame(list(enumerate(own.tolist())), schema) for own in (seekers, known)]
     assert sorted(map(tuple, nearest_neighbours(*tables, count=4).collect())) == expected

@@ -52,7 +52,8 @@ def expected_labels(data_dir):
 
 def expected_daily_error(data_dir):
     samples = brute.complete(data_dir, PROPERTIES)
-    rows = usable_readings(data_dir).merge(samples[["sample_id"]].assign(guess=property_model(data_dir).predict(samples)))
+    guesses = samples[["sample_id"]].assign(guess=property_model(data_dir).predict(samples))
+    rows = usable_readings(data_dir).merge(guesses)
     rows = rows.assign(
         measured_day=rows["measured_at"].dt.date,
         late=rows["received_at"] - rows["measured_at"] > pd.Timedelta(hours=24),
@@ -85,7 +86,9 @@ STREAMS = [
     (streams.stream_ridge_refresh, COMPOSITIONS.table, expected_ridge, ["feature"]),
     (streams.stream_pca_refresh, PROPERTIES.table, expected_components, ["component", "feature"]),
 ]
-each_stream = pytest.mark.parametrize(("query", "table", "expected", "keys"), STREAMS, ids=[s[0].__name__ for s in STREAMS])
+each_stream = pytest.mark.parametrize(
+    ("query", "table", "expected", "keys"), STREAMS, ids=[stream[0].__name__ for stream in STREAMS]
+)
 
 
 @each_stream

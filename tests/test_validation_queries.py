@@ -6,6 +6,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from coldfit.datasets import CHARTED_FEATURES, COMPOSITIONS, LABEL, PROPERTIES, PROPERTY_FAMILIES
+from coldfit.functions.folds import hashed_folds
 from coldfit.operators.kernel import KernelRidgeModel
 from coldfit.operators.regression import LinearModel
 from coldfit.plans import validation
@@ -27,7 +28,8 @@ def test_random_folds_are_balanced_also_within_patterns(spark, data_dir):
     rows = brute.table(data_dir, PROPERTIES.table)
     folds = to_pandas(validation.kfold_split(spark, data_dir)).merge(rows, on="sample_id", validate="one_to_one")
     assert len(folds) == len(rows)
-    for part in (folds, folds[folds["material_id"] == rows["material_id"].mode()[0]], folds[folds["sample_id"] % 5 == 0]):
+    most_measured = folds[folds["material_id"] == rows["material_id"].mode()[0]]
+    for part in (folds, most_measured, folds[folds["sample_id"] % 5 == 0]):
         assert np.abs(np.bincount(part["fold"], minlength=5) - len(part) / 5).max() <= 2 * np.sqrt(len(part))
 
 
@@ -50,7 +52,8 @@ def test_grid_search(spark, data_dir):
     grid = pd.DataFrame([(a, b) for a in STRENGTHS for b in (0, 0.5, 1)], columns=["reg_param", "elastic_net_param"])
     scores = np.array([brute.fold_scores(rows, FEATURES, *point) for point in grid.to_numpy()])
     means = scores.mean(axis=1)
-    expected = grid.assign(mean_r2=means, min_r2=scores.min(axis=1), max_r2=scores.max(axis=1), is_best=means == means.max())
+    expected = grid.assign(mean_r2=means, min_r2=scores.min(axis=1), max_r2=scores.max(axis=1))
+    expected["is_best"] = means == means.max()
     assert_rows(validation.cv_grid_search(spark, data_dir), expected, list(grid))
 
 
@@ -99,6 +102,18 @@ def test_nested_validation(spark, data_dir):
     assert_rows(result, pd.DataFrame(expected, columns=result.columns))
 
 
+def test_learning_curve(spark, data_dir):
+    training, holdout = training_and_holdout(data_dir)
+    dealt = read_table(spark, data_dir, PROPERTIES.table).select("sample_id", hashed_folds("sample_id", 10).number)
+    tenths, expected = training["sample_id"].map(dict(dealt.collect())), []
+    for step in range(1, 11):
+        own = training[tenths < step]
+        line = brute.fit(own, FEATURES, 0.001)
+        expected.append((step, len(own), line.r2(own), line.r2(holdout)))
+    result = validation.learning_curve(spark, data_dir)
+    assert_rows(result, pd.DataFrame(expected, columns=result.columns))
+
+
 def test_folds_by_sample_and_by_material(spark, data_dir):
     rows, expected = brute.labelled(data_dir, PROPERTIES).dropna(subset="material_id"), []
     for scheme in ("sample", "material"):
@@ -165,7 +180,8 @@ def test_nonlinear_models_beat_the_linear_one_on_the_holdout(spark, supplied_dir
     training, holdout = training_and_holdout(supplied_dir)
     predicted = holdout.merge(to_pandas(query(spark, supplied_dir)), how="outer", validate="one_to_one")
     assert len(predicted) == len(holdout)
-    assert brute.r2(predicted[LABEL], predicted["prediction"].to_numpy()) > brute.fit(training, FEATURES, 0).r2(holdout) + 0.05
+    linear_r2 = brute.fit(training, FEATURES, 0).r2(holdout)
+    assert brute.r2(predicted[LABEL], predicted["prediction"].to_numpy()) > linear_r2 + 0.05
     assert predicted.groupby(FEATURES)["prediction"].nunique().max() == 1
 
 
@@ -182,4 +198,5 @@ def test_saved_forest_names_its_features(spark, awkward_dir, tmp_path):
     result = to_pandas(validation.tree_ensemble_holdout(spark, awkward_dir, str(tmp_path)))
     assert set(result["sample_id"]) == set(training_and_holdout(awkward_dir)[1]["sample_id"])
     assert np.isfinite(result["prediction"]).all()
-    assert PipelineModel.load(f"{Output(spark, str(tmp_path)).current().path}/model").stages[0].getInputCols() == FEATURES
+    saved = PipelineModel.load(f"{Output(spark, str(tmp_path)).current().path}/model")
+    assert saved.stages[0].getInputCols() == FEATURES
