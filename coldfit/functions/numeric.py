@@ -76,26 +76,18 @@ def rescaled(names: Sequence[str], origins: Iterable[float], units: Iterable[flo
     return F.expr(f"array({', '.join(entries)})")
 
 
-def z_score_sql(name: str, mean: float, std: float) -> str:
-    """SQL for a z-score that is never null: 0 for a constant column, and not finite if the value is not."""
-    return f"({_never_null(name)} - {_literal(mean)}) * {_literal(1 / std if std > 0 else 0)}"
-
-
-def weighted_sum(names: Sequence[str], weights: Iterable[float], nullable: bool = True) -> Column:
+def weighted_sum(names: Sequence[str], weights: Iterable[float]) -> Column:
     """The sum of columns times weights. It is NaN or infinite unless all the columns are finite.
 
-    Pass ``nullable=False`` for doubles that are known to hold no nulls, which gives a smaller plan.
+    Nulls are turned into NaN, which spreads through the sum just as well and needs no check after every term.
     """
-    values = map(_never_null if nullable else quoted, names)
-    terms = [f"{value} * {_literal(weight)}" for value, weight in zip(values, weights, strict=True)]
+    terms = [
+        f"coalesce({_double(name)}, {_literal(math.nan)}) * {_literal(weight)}"
+        for name, weight in zip(names, weights, strict=True)
+    ]
     return F.expr(_sum(terms))
 
 
-def sum_of_squares(names: Iterable[str]) -> Column:
-    """The squared Euclidean length of the columns."""
-    return F.expr(_sum([f"{quoted(name)} * {quoted(name)}" for name in names]))
-
-
 def count_outside(names: Sequence[str], lows: Iterable[float], highs: Iterable[float]) -> Column:
     """How many of the columns lie strictly outside their own range."""
     tests = [
@@ -107,11 +99,12 @@ def count_outside(names: Sequence[str], lows: Iterable[float], highs: Iterable[f
 
 def positive_positions(names: Iterable[str]) -> Column:
     """The zero-based positions of the columns that are finite and above zero, as an array."""
-    slots = (
-        f"IF({quoted(name)} > 0D AND {quoted(name)} < {_literal(math.inf)}, {position}, -1)"
-        for position, name in enumerate(names)
-    )
-    return F.expr(f"array_remove(array({', '.join(slots)}), -1)")
+    return _positions(f"{quoted(name)} > 0D AND {quoted(name)} < {_literal(math.inf)}" for name in names)
+
+
+def nonzero_positions(names: Iterable[str]) -> Column:
+    """The zero-based positions of the columns that hold anything but zero, null included, as an array."""
+    return _positions(f"{quoted(name)} IS DISTINCT FROM 0D" for name in names)
 
 
 def bin_number(value: Column, low: Column, high: Column, bins: int) -> Column:
@@ -132,13 +125,13 @@ def r_squared(label: Column, prediction: Column) -> Column:
     return F.when(F.min(label) < F.max(label), 1 - F.try_divide(F.avg(error * error), F.var_pop(label)))
 
 
-def _double(name: str) -> str:
-    return f"CAST({quoted(name)} AS DOUBLE)"
+def _positions(conditions: Iterable[str]) -> Column:
+    slots = (f"IF({condition}, {position}, -1)" for position, condition in enumerate(conditions))
+    return F.expr(f"array_remove(array({', '.join(slots)}), -1)")
 
 
-def _never_null(name: str) -> str:
-    """NaN spreads through a sum as null does, and needs no check after every term."""
-    return f"coalesce({_double(name)}, {_literal(math.nan)})"
+def _double(name: str) -> str:
+    return f"CAST({quoted(name)} AS DOUBLE)"
 
 
 def _literal(value: float) -> str:

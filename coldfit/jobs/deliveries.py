@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from coldfit.datasets import Dataset
 from coldfit.operators.columns import select_columns, stack_tables
 from coldfit.operators.merging import first_per_key, upsert
-from coldfit.sources.csv_ingest import CsvLayout, Delivery, ingest, judge_lines
+from coldfit.sources.csv_ingest import CsvLayout, Delivery, classify_lines, ingest
 from coldfit.sources.outputs import Output
 
 
@@ -23,7 +23,7 @@ def run_ingest(lines: DataFrame, layout: CsvLayout, output: Output, strict_heade
 def run_validation(deliveries: Mapping[Dataset, DataFrame], output: Output) -> DataFrame:
     """Publish the ``rejected`` lines of several deliveries with their text and reason, and load nothing."""
     rejected = {
-        dataset.name: Delivery(judge_lines(lines, dataset.layout)).rejected()
+        dataset.name: Delivery(classify_lines(lines, dataset.layout)).rejected()
         for dataset, lines in deliveries.items()
     }
     return output.publish_table("rejected", stack_tables("dataset", rejected))

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 100_000
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -30,6 +30,12 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
+def matrix_columns(lists: pa.ChunkedArray, width: int) -> Iterator[np.ndarray]:
+    """The columns of :func:`to_matrix` one at a time, so that a large block is never copied whole."""
+    matrices = [to_matrix(chunk, width) for chunk in lists.chunks]
+    return (np.concatenate([matrix[:, position] for matrix in matrices]) for position in range(width))
+
+
 def finite_rows(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of :func:`to_matrix` that are finite throughout, and the mask that picks them."""
     values = to_matrix(lists, width)

@@ -1,33 +1,25 @@
-"""Models that Spark ML fits: a caller's own stages under cross-validation, forests and k-means."""
+"""Cross-validation of a caller's own Spark ML stages, for models that the one-pass search does not cover."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.base import Estimator, Predictor, Transformer
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldfit.errors import FoldError
-from coldfit.functions.folds import DEFAULT_SEED, Folds
-from coldfit.functions.numeric import all_finite, column, finite_or_null, pack, r_squared
+from coldfit.functions.folds import Folds
+from coldfit.functions.numeric import column, r_squared
 from coldfit.operators.columns import require_numeric
 from coldfit.operators.vectors import fit_stages
 from coldfit.session import run_side_by_side
 from coldfit.sources.local import report_table
-from coldfit.sources.scratch import materialize
-
-SEARCH_SCHEMA = "parameters string, mean_r2 double, min_r2 double, max_r2 double, is_best boolean"
 
 
 @dataclass(frozen=True, eq=False)
@@ -43,7 +35,8 @@ class EstimatorSearch:
         best = self.fold_r2.mean(axis=1).argmax()
         described = [", ".join(f"{param.name}={value}" for param, value in point.items()) for point in self.grid]
         report = [(described[at], r2.mean(), r2.min(), r2.max(), at == best) for at, r2 in enumerate(self.fold_r2)]
-        return report_table(spark, SEARCH_SCHEMA, report)
+        schema = "parameters string, mean_r2 double, min_r2 double, max_r2 double, is_best boolean"
+        return report_table(spark, schema, report)
 
 
 def cross_validate_estimator(
@@ -53,13 +46,14 @@ def cross_validate_estimator(
     grid: Sequence[Mapping[Param, Any]],
     label: str,
     folds: Folds,
-    parallelism: int = 4,
+    parallelism: int = 5,
 ) -> EstimatorSearch:
     """Tune any Spark ML regressor behind any ``preparation`` stages, such as an assembler and a scaler.
 
     ``grid`` holds parameter maps of the regressor, and the first best one wins. Spark's
     ``CrossValidator`` would fit the preparation and run an evaluation for every grid point. Here the
     preparation is fitted once per fold, on its training rows only, and one pass scores all its models.
+    Up to ``parallelism`` folds run at once. Every fit reads ``rows``, so persist them if they are costly.
     """
     require_numeric(rows, [label])
     if not grid or any(param.parent != regressor.uid for point in grid for param in point):
@@ -70,8 +64,8 @@ def cross_validate_estimator(
     def score_fold(fold: int) -> list[float]:
         training, held_out = (numbered.where(side) for side in (F.col("_fold") != fold, F.col("_fold") == fold))
         prepare = fit_stages(training, *preparation)
-        with _cached(prepare.transform(training).select(*_inputs_of(regressor))) as prepared:
-            models = [regressor.fit(prepared, point) for point in grid]
+        prepared = prepare.transform(training)
+        models = [regressor.copy(point).fit(prepared) for point in grid]
         scored = prepare.transform(held_out)
         for at, model in enumerate(models):
             scored = model.setPredictionCol(f"_prediction{at}").transform(scored)
@@ -84,68 +78,8 @@ def cross_validate_estimator(
     return EstimatorSearch(grid, fold_r2, fit_stages(rows, *preparation, winner))
 
 
-def fit_forest(
-    rows: DataFrame, features: Sequence[str], label: str, trees: int = 12, depth: int = 8, seed: int = DEFAULT_SEED
-) -> PipelineModel | None:
-    """A random forest on the rows whose features and label are all finite, or ``None`` if there are none.
-
-    Its first stage names the features. A forest grows all its trees together, one level per pass, where
-    boosting takes passes for every tree.
-    """
-    require_numeric(rows, [*features, label])
-    forest = RandomForestRegressor(
-        labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="sqrt", seed=seed
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol=forest.getFeaturesCol())
-    usable = assembler.transform(rows.where(all_finite([*features, label])))
-    with _cached(usable.select(*_inputs_of(forest))) as training:
-        return PipelineModel([assembler, forest.fit(training)]) if training.count() else None
-
-
-def cluster_points(
-    points: DataFrame, coordinates: Sequence[str], clusters: int, label: str, seed: int = DEFAULT_SEED
-) -> tuple[DataFrame, DataFrame]:
-    """Group finite points by k-means, into ``clusters`` groups if there are that many distinct points.
-
-    Returns the points with their ``cluster_no`` and ``squared_distance`` to the mean of its members, and
-    the clusters with that ``center``, their ``n`` members and the mean of the members' finite labels.
-    """
-    stored = materialize(points)
-    assigned = stored.withColumn("cluster_no", F.lit(0))
-    if not stored.isEmpty():
-        vectors = stored.withColumn("_point", array_to_vector(pack(coordinates)))
-        kmeans = KMeans(featuresCol="_point", predictionCol="cluster_no", k=clusters, maxIter=200, tol=1e-3, seed=seed)
-        assigned = kmeans.fit(vectors).transform(vectors).drop("_point")
-    summary = materialize(
-        assigned.groupBy("cluster_no").agg(
-            F.array(*(F.avg(column(name)) for name in coordinates)).alias("center"),
-            F.count("*").alias("n"),
-            F.avg(finite_or_null(label)).alias(f"mean_{label}"),
-        )
-    )
-    gaps = [column(name) - F.col("center")[at] for at, name in enumerate(coordinates)]
-    # There is one centre per cluster, however many points there are.
-    members = assigned.join(F.broadcast(summary.select("cluster_no", "center")), "cluster_no")
-    return members.withColumn("squared_distance", sum(gap * gap for gap in gaps)).drop("center"), summary
-
-
 def _require_scorable(numbered: DataFrame, label: str, count: int) -> None:
     labels = [F.when(F.col("_fold") == fold, column(label)) for fold in range(count)]
     for fold, varies in enumerate(numbered.agg(*(F.min(own) < F.max(own) for own in labels)).first()):
         if not varies:
             raise FoldError(f"Fold {fold} of {count} is empty or has a constant label, so its R2 is undefined.")
-
-
-def _inputs_of(regressor: Predictor) -> list[str]:
-    """The columns that a regressor reads while it is fitted."""
-    roles = ("featuresCol", "labelCol", "weightCol", "offsetCol", "censorCol", "validationIndicatorCol")
-    return [regressor.getOrDefault(role) for role in roles if regressor.hasParam(role) and regressor.isDefined(role)]
-
-
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached during a fit of several passes. A lost block is recomputed from its source."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -42,9 +42,7 @@ class KernelRidgeModel:
 
     def similarities(self, values: np.ndarray) -> np.ndarray:
         """The kernel between each row of finite feature values and each landmark."""
-        z, landmarks = self.scaler.z_scores(values), self.landmarks.reshape(-1, values.shape[1])
-        squared_distances = (z**2).sum(axis=1)[:, None] + (landmarks**2).sum(axis=1) - 2 * z @ landmarks.T
-        return np.exp(-self.gamma * np.maximum(squared_distances, 0))
+        return _gaussian(self.scaler.z_scores(values), self.landmarks.reshape(-1, values.shape[1]), self.gamma)
 
     def transform(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """The ``keep`` columns, by default all, and a ``prediction`` that is null unless all features are finite."""
@@ -92,7 +90,7 @@ def fit_kernel_ridge(
 
     packed = rows.select(hashed_folds(key, _FOLDS, seed).number.alias("fold"), pack(columns).alias("values"))
     folds = collect_summaries(aggregate_summaries(packed, summarize, names), names, _FOLDS)
-    roughness = model.similarities(points * scaler.std + scaler.mean) + _JITTER * np.eye(len(points))
+    roughness = _gaussian(points, points, model.gamma) + _JITTER * np.eye(len(points))
     splits = [(training, fold) for training, fold in zip(leave_one_out(folds), folds) if training.count and fold.count]
 
     def held_out_error(reg_param: float) -> float:
@@ -103,6 +101,13 @@ def fit_kernel_ridge(
     return replace(model, weights=weights, intercept=intercept, reg_param=best)
 
 
+def _gaussian(points: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    exponents = points @ (2 * gamma * landmarks.T)
+    exponents -= gamma * (points**2).sum(axis=1)[:, None]
+    exponents -= gamma * (landmarks**2).sum(axis=1)
+    return np.exp(exponents, out=exponents)
+
+
 def _solve(training: Moments, penalty: np.ndarray) -> tuple[np.ndarray, float]:
     covariance = training.scatter / training.weight
     weights = np.linalg.solve(covariance[:-1, :-1] + penalty, covariance[:-1, -1])

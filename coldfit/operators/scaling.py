@@ -26,8 +26,9 @@ class Scaler:
 
     @classmethod
     def from_moments(cls, moments: Moments) -> Scaler:
-        """The scaler of already summarised rows."""
-        return cls(moments.columns, moments.mean, moments.sample_std, moments.low, moments.high)
+        """The scaler of already summarised rows. With fewer than two, every feature counts as constant."""
+        std = moments.sample_std if moments.count > 1 else np.full(len(moments.columns), np.nan)
+        return cls(moments.columns, moments.mean, std, moments.low, moments.high)
 
     def z_scores(self, values: np.ndarray) -> np.ndarray:
         """Standardise a matrix of feature values inside a task. Constant features become 0."""

@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from coldfit.linalg.arrays import blocks, to_matrix
+from coldfit.linalg.arrays import blocks, matrix_columns
 
 # A sketched quantile lies at most n / SKETCH_ACCURACY places from the exact one.
 SKETCH_ACCURACY = 2500
@@ -33,7 +33,7 @@ def sketched_quantiles(
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lane = TaskContext.get().partitionId() % _LANES
         for block in blocks(batches):
-            for position, values in enumerate(to_matrix(block["values"], width).T.copy()):
+            for position, values in enumerate(matrix_columns(block["values"], width)):
                 ordered = np.sort(values[np.isfinite(values)])
                 if count := len(ordered):
                     kept = ordered[(_midpoints(min(count, accuracy)) * count).astype(int)]

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from coldfit.linalg.arrays import blocks, to_matrix
+from coldfit.linalg.arrays import blocks, matrix_columns, to_matrix
 from coldfit.operators.sketches import sketched_quantiles
 
-VALUES_PER_SLICE = 1_000_000
+VALUES_PER_SLICE = 4_000_000
 # This bounds the table of cuts that every task receives. Beyond it, slices grow instead.
-MOST_SLICES = 2**15
+MOST_SLICES = 2**14
 
 _SAMPLED_PER_SLICE = 100
 
@@ -66,7 +66,7 @@ def summarize_sorted_slices(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             amounts = block["amount"].to_numpy()
-            for position, values in enumerate(to_matrix(block["values"], width).T.copy()):
+            for position, values in enumerate(matrix_columns(block["values"], width)):
                 finite = np.isfinite(values)
                 if finite.any():
                     run = Run.of(values[finite], np.ones(finite.sum()), amounts[finite])

@@ -1,4 +1,4 @@
-"""Judging proposed materials, which have no measured temperature yet, by the measured ones.
+"""Assessing proposed materials, which have no measured temperature yet, by the measured ones.
 
 A candidate may have been submitted more than once. Its copies are equal, and it counts once.
 """

@@ -24,8 +24,8 @@ from coldfit.datasets import (
     read_samples,
 )
 from coldfit.functions.numeric import all_finite, column, finite_or_null
+from coldfit.operators.clustering import cluster_points
 from coldfit.operators.columns import stack_tables
-from coldfit.operators.estimators import cluster_points
 from coldfit.operators.joins import lookup_join
 from coldfit.operators.pca import fit_components, fit_components_beside_label, scores_by_component
 from coldfit.session import run_side_by_side

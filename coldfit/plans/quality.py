@@ -17,7 +17,15 @@ from coldfit.datasets import (
     read_samples,
 )
 from coldfit.functions.formulas import bare_formula, formula_terms
-from coldfit.functions.numeric import all_finite, finite_or_null, is_finite, pack, positive_positions, text_array
+from coldfit.functions.numeric import (
+    all_finite,
+    finite_or_null,
+    is_finite,
+    nonzero_positions,
+    pack,
+    positive_positions,
+    text_array,
+)
 from coldfit.operators.columns import stack_tables
 from coldfit.operators.joins import join_large
 from coldfit.operators.profiling import profile_columns
@@ -60,17 +68,18 @@ def formula_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where an element column disagrees with the sample's typed formula: the ``stated`` and the ``stored`` quantity.
 
     A stored quantity that is not finite comes back as null, so ``stated`` is also the value to repair it
-    with. Samples without a readable formula are not judged.
+    with. Samples without a readable formula are left out.
     """
     rows, elements = read_samples(spark, data_dir, COMPOSITIONS)
     terms, quantities, feature, stored = map(F.col, ["terms", "quantities", "feature", "stored"])
     names = F.expr(text_array(elements))
     in_formula = F.transform(terms, lambda term: F.concat(F.lit(ELEMENT_PREFIX), term["symbol"]))
-    in_columns = F.filter(names, lambda _, position: ~quantities[position].eqNullSafe(0.0))
+    in_columns = F.transform("filled", lambda position: names[position])
     own_terms = F.filter(terms, lambda term: F.concat(F.lit(ELEMENT_PREFIX), term["symbol"]) == feature)
     position = F.array_position(names, feature) - 1
     return (
-        rows.select(KEY, bare_formula(F.col("material")).alias("formula"), pack(elements).alias("quantities"))
+        rows.withColumns({"quantities": pack(elements), "filled": nonzero_positions(elements)})
+        .select(KEY, "quantities", "filled", bare_formula(F.col("material")).alias("formula"))
         .withColumn("terms", formula_terms(F.col("formula")))
         .withColumn("feature", F.explode(F.array_union(in_formula, in_columns)))
         .select(

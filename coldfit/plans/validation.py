@@ -26,11 +26,11 @@ from coldfit.functions.numeric import all_finite
 from coldfit.jobs.screening import PROPERTY_PENALTY
 from coldfit.operators import estimators, evaluation, tuning
 from coldfit.operators.columns import select_columns
+from coldfit.operators.forest import fit_forest
 from coldfit.operators.joins import join_large
 from coldfit.operators.kernel import fit_kernel_ridge
 from coldfit.operators.regression import fit_linear
 from coldfit.operators.selection import component_regression
-from coldfit.sources.local import report_table
 from coldfit.sources.outputs import Output
 
 
@@ -139,7 +139,7 @@ def principal_component_regression(spark: SparkSession, data_dir: str) -> DataFr
 
 def kernel_ridge_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Holdout predictions of a saved Gaussian-kernel model, which captures effects that a linear one misses."""
-    rows, features = read_samples(spark, data_dir, PROPERTIES, spread=True)
+    rows, features = read_samples(spark, data_dir, PROPERTIES)
     model = fit_kernel_ridge(rows.where(~_held_out()), features, LABEL, KEY)
     Output.at(spark, output, "kernel-ridge").publish_model(model)
     return model.transform(rows.where(_held_out() & all_finite([*features, LABEL])), keep=[KEY, LABEL])
@@ -147,9 +147,9 @@ def kernel_ridge_holdout(spark: SparkSession, data_dir: str, output: str | None
 
 def tree_ensemble_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Holdout predictions of a saved random forest: a yardstick for what the readable linear model gives up."""
-    rows, features = read_samples(spark, data_dir, PROPERTIES, spread=True)
+    rows, features = read_samples(spark, data_dir, PROPERTIES)
     holdout = rows.where(_held_out() & all_finite([*features, LABEL]))
-    forest = estimators.fit_forest(rows.where(~_held_out()), features, LABEL)
+    forest = fit_forest(rows.where(~_held_out()), features, LABEL, KEY)
     if forest is None:
         return holdout.select(KEY, LABEL, F.lit(None).cast("double").alias("prediction"))
     with Output.at(spark, output, "forest").publish() as version:

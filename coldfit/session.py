@@ -52,7 +52,8 @@ def is_local(spark: SparkSession) -> bool:
 def expected_cores(spark: SparkSession) -> int:
     """About how many tasks will run at once. A cluster that scales on demand may have few executors yet."""
     cores = spark.sparkContext.defaultParallelism
-    return cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    on_demand = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))) if on_demand else cores
 
 
 def shared_folder(spark: SparkSession) -> str:

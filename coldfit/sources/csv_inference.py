@@ -10,7 +10,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from coldfit.errors import ColumnError, HeaderError
 from coldfit.functions import csv_syntax
-from coldfit.sources.csv_ingest import CsvLayout, Delivery, judge_lines
+from coldfit.sources.csv_ingest import CsvLayout, Delivery, classify_lines
 from coldfit.sources.csv_lines import read_lines
 from coldfit.sources.scratch import materialize
 
@@ -25,7 +25,7 @@ def read_csv(spark: SparkSession, path: str, layout: CsvLayout | None = None) ->
     The files are parsed once. Use :func:`coldfit.sources.csv_ingest.ingest` to keep the other lines as well.
     """
     lines = read_lines(spark, path)
-    return materialize(Delivery(judge_lines(lines, layout or infer_layout(lines))).rows())
+    return materialize(Delivery(classify_lines(lines, layout or infer_layout(lines))).rows())
 
 
 def infer_layout(lines: DataFrame, key: str | None = None, text: Sequence[str] | None = None) -> CsvLayout:

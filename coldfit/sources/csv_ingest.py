@@ -58,7 +58,7 @@ class CsvLayout:
 
 @dataclass(frozen=True, eq=False)
 class Delivery:
-    """Lines as :func:`judge_lines` returns them, and the tables they divide into."""
+    """Lines as :func:`classify_lines` returns them, and the tables they divide into."""
 
     lines: DataFrame
 
@@ -89,12 +89,12 @@ def ingest(lines: DataFrame, layout: CsvLayout, version: Version, strict_headers
     """
     tally = Observation()
     bad_header = (F.col(STATUS) == HEADER) & F.col("line_reason").isNotNull()
-    judged = judge_lines(lines, layout).observe(
+    classified = classify_lines(lines, layout).observe(
         tally,
         *(F.count_if(F.col(STATUS) == status).alias(status) for status in (LOADED, REJECTED, HEADER, BLANK)),
         F.count_if(bad_header).alias("bad_headers"),
     )
-    delivery = Delivery(version.write_table("lines", judged, partition_by=[STATUS]))
+    delivery = Delivery(version.write_table("lines", classified, partition_by=[STATUS]))
     counts = tally.get
     version.save("tally", counts)
     if counts["bad_headers"]:
@@ -109,7 +109,7 @@ def ingest(lines: DataFrame, layout: CsvLayout, version: Version, strict_headers
     return delivery
 
 
-def judge_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+def classify_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
     """Parse and classify each line on its own. This is a projection, so it suits batches and streams alike.
 
     ``line_status`` is loaded, rejected, header or blank. A loaded line has its typed fields; any other

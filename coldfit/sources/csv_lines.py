@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from coldfit.session import tune_for_wide_rows
+from coldfit.session import expected_cores, tune_for_wide_rows
+from coldfit.sources.files import Files
 from coldfit.sources.scratch import materialize
 from coldfit.sources.tables import read_parquet
 
@@ -20,11 +21,21 @@ LINES_SCHEMA = (
     .add("raw_line", "string")
 )
 
+_ROW_GROUP_BYTES = 64 * 2**20
+_LEAST_BYTES_PER_TASK = 64 * 2**10
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines at ``path``: a table of lines if it ends in ``.parquet``, otherwise CSV files."""
-    is_table = path.rstrip("/").endswith(".parquet")
-    return read_parquet(spark, path, spread_by="line_id") if is_table else read_file_lines(spark, path)
+    """The lines at ``path``: a table of lines if it ends in ``.parquet``, otherwise CSV files.
+
+    Parsing a line costs far more than shuffling it. So a table too small to give every core a row group
+    is dealt out to all of them; a large one is left as it is.
+    """
+    if not path.rstrip("/").endswith(".parquet"):
+        return read_file_lines(spark, path)
+    lines, size, cores = read_parquet(spark, path), Files(spark, path).size(path), expected_cores(spark)
+    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
+    return lines.repartition(tasks, "line_id") if tasks > 1 and size < cores * _ROW_GROUP_BYTES else lines
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -24,8 +25,9 @@ class Files:
         return self._system.isFile(self._path(path))
 
     def size(self, path: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._system.getContentSummary(self._path(path)).getLength()
+        """The bytes in all files at or below a path or pattern."""
+        matches = self._system.globStatus(self._path(path)) or []
+        return sum(self._system.getContentSummary(match.getPath()).getLength() for match in matches)
 
     def children(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
@@ -49,9 +51,11 @@ class Files:
         finally:
             stream.close()
 
-    def create_scratch_folder(self, path: str) -> None:
-        """Make a new folder that is removed again when the application ends."""
+    def create_scratch_folder(self, path: str) -> Callable[[], object]:
+        """Make a new folder. It is removed when the application ends, or earlier by the function returned."""
         if self.exists(path):
             raise FileExistsError(path)
-        self._system.mkdirs(self._path(path))
-        self._system.deleteOnExit(self._path(path))
+        folder = self._path(path)
+        self._system.mkdirs(folder)
+        self._system.deleteOnExit(folder)
+        return lambda: self._system.cancelDeleteOnExit(folder) and self._system.delete(folder, True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -12,11 +13,12 @@ from coldfit.sources.files import Files
 
 
 class Scratch(NamedTuple):
-    """A written table and its measured size."""
+    """A written table, its measured size, and a way to ``discard`` it once nothing will read it again."""
 
     table: DataFrame
     n_rows: int
     n_bytes: int
+    discard: Callable[[], object]
 
 
 def write_scratch(table: DataFrame) -> Scratch:
@@ -24,11 +26,11 @@ def write_scratch(table: DataFrame) -> Scratch:
     spark = table.sparkSession
     folder = fresh_folder(spark, "scratch")
     files = Files(spark, folder)
-    files.create_scratch_folder(folder)
+    discard = files.create_scratch_folder(folder)
     written = Observation()
     table.observe(written, F.count("*").alias("rows")).write.parquet(f"{folder}/table")
     stored = spark.read.schema(table.schema).parquet(f"{folder}/table")
-    return Scratch(stored, written.get["rows"], files.size(folder))
+    return Scratch(stored, written.get["rows"], files.size(folder), discard)
 
 
 def materialize(table: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coldfit.functions.numeric import all_finite
-from coldfit.sources.csv_ingest import BLANK, HEADER, LOADED, REJECTED, STATUS, CsvLayout, Delivery, judge_lines
+from coldfit.sources.csv_ingest import BLANK, HEADER, LOADED, REJECTED, STATUS, CsvLayout, Delivery, classify_lines
 from coldfit.sources.outputs import Output
 from coldfit.sources.tables import read_parquet, stream_parquet
 from coldfit.streaming.sinks import append_to_table, read_keyed_table, upsert_into_table
@@ -23,12 +23,12 @@ def start_ingest(
     The account follows the written table, so it always matches the rows that are there. A loaded row is
     *complete* if none of the ``required`` columns is missing.
     """
-    judged = judge_lines(lines, layout)
-    loading = append_to_table(judged, output, "lines", interval, partition_by=[STATUS])
+    classified = classify_lines(lines, layout)
+    loading = append_to_table(classified, output, "lines", interval, partition_by=[STATUS])
     if interval is None:
         loading.awaitTermination()
     status = F.col(STATUS)
-    written = stream_parquet(output.spark, f"{output.path}/lines", judged.schema)
+    written = stream_parquet(output.spark, f"{output.path}/lines", classified.schema)
     account = written.groupBy("file_name").agg(
         F.count_if(status == LOADED).alias("n_loaded"),
         F.count_if((status == LOADED) & all_finite(required)).alias("n_complete"),

@@ -69,6 +69,7 @@ def start_daily_error(
             "rmse": F.sqrt(F.col("squared_error_sum") / F.col("n_readings")),
         }
         version.write_table("daily", daily.withColumns(averages))
+        reduced.discard()
 
     return publish_each_batch(_usable(readings), output, write, interval)
 

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from coldfit.operators.merging import first_per_key
-from coldfit.session import is_local, temporary_defaults
+from coldfit.session import expected_cores, temporary_defaults
 from coldfit.sources.outputs import Output, Version
 
 # A keyed table is rewritten in full once in this many batches.
 BATCHES_PER_SNAPSHOT = 16
 
+_FEWEST_STATE_PARTITIONS = 8
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,10 +49,10 @@ def publish_each_batch(
 
     After a stop Spark may hand over its last batch again. If that one is published, it is not written twice.
     """
+    previous = output.latest()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = Output(batch.sparkSession, output.path)
-        previous = target.latest()
+        nonlocal previous
         published_id = previous.load("batch")["id"] if previous else -1
         if published_id > batch_id:
             raise RuntimeError(f"{output.path} is ahead of its checkpoint; start over in a new folder.")
@@ -59,9 +60,10 @@ def publish_each_batch(
             # Stateful steps upstream save their state only when the batch runs.
             batch.write.format("noop").mode("append").save()
             return
-        with target.publish() as version:
+        with output.publish() as version:
             write(batch, previous, version)
             version.save("batch", {"id": batch_id})
+        previous = version
 
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(handle), output, interval)
 
@@ -81,7 +83,7 @@ def upsert_into_table(updates: DataFrame, output: Output, key: str, interval: st
         if batch_id % BATCHES_PER_SNAPSHOT:
             version.write_table("changes", changes)
         else:
-            earlier = _layers(Output(version.spark, output.path)) if batch_id else []
+            earlier = _layers(output) if batch_id else []
             version.write_table("snapshot", _newest_rows([changes, *earlier], key))
 
     return publish_each_batch(updates, output, write, interval, output_mode="update")
@@ -110,10 +112,10 @@ def _newest_rows(layers: Sequence[DataFrame], key: str) -> DataFrame:
 
 
 def _start(writer: DataStreamWriter, output: Output, interval: str | None) -> StreamingQuery:
-    spark, settings = output.spark, dict(_STATE_ON_DISK)
-    if is_local(spark):
-        # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    spark = output.spark
+    # Every batch opens every state partition, so unless told otherwise a new stream gets one per core.
+    partitions = max(expected_cores(spark), _FEWEST_STATE_PARTITIONS)
+    settings = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     with temporary_defaults(spark, settings):
         return triggered.option("checkpointLocation", f"{output.path}/_checkpoint").start()

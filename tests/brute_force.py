@@ -193,7 +193,7 @@ def parse_value(field, kind):
     return int(field) if is_integer and -limit <= int(field) < limit else None
 
 
-def judge_line(raw_line, layout):
+def classify_line(raw_line, layout):
     """A line's status, reason, bad column, fields and values."""
     text = raw_line.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r")
     fields, names = split_line(text), layout.schema.names
@@ -213,15 +213,15 @@ def judge_line(raw_line, layout):
 
 
 @cache
-def judged_lines(data_dir, dataset):
+def classified_lines(data_dir, dataset):
     lines = table(data_dir, dataset.lines_table)
-    verdicts = [judge_line(raw_line, dataset.layout) for raw_line in lines["raw_line"]]
+    verdicts = [classify_line(raw_line, dataset.layout) for raw_line in lines["raw_line"]]
     return lines.join(pd.DataFrame(verdicts, columns=["status", "reason", "bad_column", "fields", "values"]))
 
 
 def delivered(data_dir, dataset):
     """The typed rows of the well-formed lines, with their origin."""
-    lines = judged_lines(data_dir, dataset).query("status == 'loaded'").reset_index()
+    lines = classified_lines(data_dir, dataset).query("status == 'loaded'").reset_index()
     return pd.DataFrame(lines["values"].tolist(), columns=dataset.layout.schema.names).join(lines)
 
 

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from coldfit.jobs.screening import run_screening
 from coldfit.operators.pca import Components
 from coldfit.operators.regression import LinearModel, Penalty
 from coldfit.sources.outputs import Output
+from coldfit.sources.scratch import write_scratch
 from coldfit.sources.tables import read_table, table_path
 from tests import brute_force as brute
 
@@ -43,6 +45,15 @@ def test_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     assert Output(spark, str(tmp_path)).publish_table("rows", table, partition_by=["part"]).dtypes == table.dtypes
 
 
+def test_scratch_table_is_measured_in_the_shared_folder_and_can_be_discarded(spark):
+    scratch = write_scratch(spark.range(1000))
+    files = [Path(urlparse(name).path) for name in scratch.table.inputFiles()]
+    assert all(file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) for file in files)
+    assert (scratch.n_rows, scratch.n_bytes) == (1000, sum(file.stat().st_size for file in files))
+    scratch.discard()
+    assert not any(file.exists() for file in files)
+
+
 def test_saved_document_of_another_kind_is_refused(spark, tmp_path):
     output = Output(spark, str(tmp_path))
     output.publish_model(Penalty(0.1, 1))

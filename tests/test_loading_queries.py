@@ -13,7 +13,7 @@ from tests.comparing import assert_rows
 
 
 def loaded_values(data_dir, dataset):
-    return brute.judged_lines(data_dir, dataset).query("status == 'loaded'")["values"]
+    return brute.classified_lines(data_dir, dataset).query("status == 'loaded'")["values"]
 
 
 def as_property_row(values):
@@ -25,7 +25,7 @@ def test_property_ingest_loads_each_well_formed_line_and_accounts_for_the_rest(s
     expected = map(as_property_row, loaded_values(data_dir, PROPERTIES))
     assert sorted(map(list, rows), key=repr) == sorted(expected, key=repr)
 
-    version, lines = Output(spark, str(tmp_path)).current(), brute.judged_lines(data_dir, PROPERTIES)
+    version, lines = Output(spark, str(tmp_path)).current(), brute.classified_lines(data_dir, PROPERTIES)
     assert version.load("tally") == {**lines["status"].value_counts(), "bad_headers": 0}
     delivery = Delivery(version.table("lines"))
     assert delivery.rows().dtypes == list(zip(PROPERTIES.layout.schema.names, PROPERTIES.layout.types))
@@ -40,7 +40,7 @@ def test_composition_ingest_keeps_formulas_as_typed(spark, data_dir):
 
 def test_rejected_lines_carry_their_reason_and_are_written_untouched(spark, data_dir, tmp_path):
     expected = pd.concat(
-        brute.judged_lines(data_dir, dataset).query("status == 'rejected'").assign(dataset=dataset.name)
+        brute.classified_lines(data_dir, dataset).query("status == 'rejected'").assign(dataset=dataset.name)
         for dataset in DATASETS
     )
     assert set(expected["reason"]) == {"bad_shape", "bad_id", "bad_number"}
@@ -60,7 +60,7 @@ def test_upsert_lets_the_latest_export_win(spark, data_dir):
 
 def test_scan_infers_names_and_types_per_file(spark, data_dir):
     expected = []
-    for name, lines in brute.judged_lines(data_dir, COMPOSITIONS).sort_values("line_id").groupby("file_name"):
+    for name, lines in brute.classified_lines(data_dir, COMPOSITIONS).sort_values("line_id").groupby("file_name"):
         header = next(iter(lines.query("status == 'header'")["fields"]), [None] * 89)
         for at, fields in enumerate(zip(*lines.query("status != 'header'")["fields"].dropna())):
             present = [field for field in fields if field not in brute.MISSING]

@@ -7,6 +7,7 @@ from pyspark.ml.feature import PCA, StandardScaler
 
 from coldfit.errors import ColumnError
 from coldfit.operators import charts
+from coldfit.operators.clustering import cluster_points
 from coldfit.operators.pca import fit_components
 from coldfit.operators.vectors import assemble, fit_stages
 from coldfit.sources.local import from_local
@@ -63,3 +64,10 @@ def test_colours(tiny):
     assert colours(charts.component_label_points(scores, 0, "c", [])) == [0] * 5
     cells = charts.component_density(scores, (0, 1), 2, "y", (0, 50))
     assert sorted(cells.collect()) == [(1, 1, 2, 3), (2, 1, 3, 2 / 3)]
+
+
+def test_fewer_distinct_points_than_clusters(tiny):
+    for coordinates, expected in ((["c"], 1), (["a", "c"], 5)):
+        members, clusters = cluster_points(tiny, coordinates, 6, "y")
+        assert clusters.count() == expected
+        assert [row.squared_distance for row in members.collect()] == [0] * 5

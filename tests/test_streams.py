@@ -20,7 +20,7 @@ from tests.comparing import assert_rows
 
 
 def expected_account(data_dir):
-    lines = brute.judged_lines(data_dir, COMPOSITIONS)
+    lines = brute.classified_lines(data_dir, COMPOSITIONS)
     flags = {
         "n_loaded": lines["status"] == "loaded",
         "n_complete": [bool(values) and None not in values[:-1] for values in lines["values"]],

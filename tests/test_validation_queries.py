@@ -2,6 +2,7 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -13,6 +14,7 @@ from coldfit.plans import validation
 from coldfit.sources.outputs import Output
 from coldfit.sources.tables import read_table
 from tests import brute_force as brute
+from tests.awkward_data import write_files
 from tests.comparing import assert_rows, to_pandas
 
 FEATURES = PROPERTIES.features
@@ -185,6 +187,15 @@ def test_nonlinear_models_beat_the_linear_one_on_the_holdout(spark, supplied_dir
     assert predicted.groupby(FEATURES)["prediction"].nunique().max() == 1
 
 
+@pytest.mark.parametrize("query", [validation.kernel_ridge_holdout, validation.tree_ensemble_holdout])
+def test_neither_held_out_rows_nor_the_file_layout_change_a_nonlinear_model(spark, awkward_dir, tmp_path, query):
+    rows = [list(row.values()) for row in pq.read_table(f"{awkward_dir}/{PROPERTIES.table}.parquet").to_pylist()]
+    altered = [row if row[0] % 5 else [*row[:-1], row[-1] and -row[-1]] for row in reversed(rows) if row[0] % 10]
+    write_files(tmp_path, PROPERTIES.table, PROPERTIES.layout.schema, altered, files=2)
+    expected = to_pandas(query(spark, awkward_dir)).query("sample_id % 10 != 0")
+    assert_rows(query(spark, str(tmp_path)).drop(LABEL), expected)
+
+
 def test_saved_kernel_model_predicts_as_the_fitted_one(spark, awkward_dir, tmp_path):
     result = to_pandas(validation.kernel_ridge_holdout(spark, awkward_dir, str(tmp_path)))
     assert set(result["sample_id"]) == set(training_and_holdout(awkward_dir)[1]["sample_id"])
