@@ -5,10 +5,16 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from coldfit.plans import candidates, equivalent_sql, exploration, preparation, quality, streams
+from coldfit.plans import candidates, equivalent_sql, exploration, loading, preparation, quality, streams
 from tests.comparing import assert_rows
 
 CASES = [
+    (loading.property_csv_ingest, ["classified_lines", "loaded_properties"], None),
+    (loading.composition_csv_ingest, ["classified_lines", "loaded_compositions"], None),
+    (loading.csv_rejected_lines, ["classified_lines", "rejected_lines"], ["dataset", "line_id"]),
+    (loading.property_delivery_upsert, ["classified_lines", "merged_properties"], ["sample_id"]),
+    (loading.csv_scan, ["classified_lines", "inferred_columns"], ["file_name", "field_index"]),
+    (streams.stream_csv_ingest, ["classified_lines", "file_accounts"], ["file_name"]),
     (preparation.preview, ["preview"], ["sample_id"]),
     (preparation.drop_columns, ["drop_columns"], ["sample_id"]),
     (preparation.select_columns, ["select_columns"], ["sample_id"]),
@@ -16,6 +22,7 @@ CASES = [
     (preparation.split_label, ["split_label"], ["sample_id"]),
     (preparation.assemble_features, ["assemble_features"], ["sample_id"]),
     (preparation.assemble_custom, ["assemble_custom"], ["sample_id"]),
+    (preparation.scale_features, ["scale_features"], ["sample_id"]),
     (preparation.scale_custom, ["scale_custom"], ["sample_id", "feature"]),
     (quality.column_profile, ["column_profile"], ["dataset", "column_name"]),
     (quality.table_alignment_check, ["table_alignment_check"], ["sample_id", "problem"]),
@@ -39,4 +46,8 @@ def test_query_matches_its_sql(spark, data_dir, query, sql, keys):
             database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         expected = database.sql(equivalent_sql(*sql)).to_arrow_table()
     assert expected.num_rows
-    assert_rows(query(spark, data_dir), expected, keys)
+    result = query(spark, data_dir)
+    if keys:
+        assert_rows(result, expected, keys)
+    else:
+        assert sorted(map(repr, result.toArrow().to_pylist())) == sorted(map(repr, expected.to_pylist()))
