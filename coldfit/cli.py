@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import inspect
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +90,11 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a named query or stream on a data folder."""
-    destination = {"output": args.output} if args.output else {}
-    return plans.catalog()[args.name](spark, args.data, **destination)
+    query = plans.catalog()[args.name]
+    if "output" in inspect.signature(query).parameters:
+        return query(spark, args.data, args.output)
+    result = query(spark, args.data)
+    return Output(spark, args.output).publish_table(args.name, result) if args.output else result
 
 
 def _delivery(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, CsvLayout]:
@@ -155,5 +159,5 @@ def _parser() -> argparse.ArgumentParser:
     query = command(_query)
     query.add_argument("name", choices=sorted(plans.catalog()), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder that holds the tables as <table>.parquet")
-    query.add_argument("--output", help="for queries that write; a stream resumes from it")
+    query.add_argument("--output", help="folder for what the query writes, or else for its result")
     return parser

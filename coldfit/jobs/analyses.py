@@ -106,6 +106,7 @@ def run_exploration(
     They are each family's ``correlations``, the ``box_stats`` and ``box_outliers`` of the label per
     number of elements, and ``scatters`` of the label, with one folder per charted feature.
     """
+    layout = layout.in_lower_case()
     key = layout.key or "line_id"
     with output.publish() as version:
         rows = ingest(lines, layout, version, strict_headers).rows(with_origin=True)

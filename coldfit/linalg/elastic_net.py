@@ -22,17 +22,21 @@ def minimize_elastic_net(
     Gradient and coordinate methods crawl on strongly collinear features. This is an active-set method
     (Osborne, Presnell and Turlach, 2000): for fixed signs the minimum is one linear solve, so it only
     has to find the signs. A ``start`` from a similar problem leaves few of them to find.
+
+    Of features that repeat one another exactly, a pure lasso could weight any. It weights the first, so
+    that the choice never follows ``start``, which may have been fitted on rows that are now held out.
     """
     system = gram + l2 * np.eye(len(target))
     if l1 == 0:
         return np.linalg.solve(system, target) if l2 > _DAMPING else np.linalg.lstsq(system, target)[0]
 
-    weights = np.zeros(len(target)) if start is None else start.copy()
+    eligible = ~_repeats_earlier(gram) if l2 == 0 else np.ones(len(target), dtype=bool)
+    weights = np.where(eligible, 0.0 if start is None else start, 0.0)
     damped = system + _DAMPING * np.eye(len(target))
     steps = STEPS_PER_FEATURE * len(target)
     for _ in range(steps + 1):
         pull = target - system @ weights
-        violation = np.where(weights == 0, np.abs(pull) - l1, np.abs(pull - l1 * np.sign(weights)))
+        violation = eligible * np.where(weights == 0, np.abs(pull) - l1, np.abs(pull - l1 * np.sign(weights)))
         violated = violation > _TOLERANCE * (1 + np.abs(weights).sum())
         if not violated.any():
             return weights
@@ -44,6 +48,11 @@ def minimize_elastic_net(
     raise ConvergenceError(f"The fit with L1 penalty {l1:g} did not converge in {steps} steps.")
 
 
+def _repeats_earlier(gram: np.ndarray) -> np.ndarray:
+    lengths = np.sqrt(np.diag(gram))
+    return np.triu(np.abs(gram) > (1 - _TOLERANCE) * np.outer(lengths, lengths), k=1).any(axis=0)
+
+
 def _descend_with_fixed_signs(weights: np.ndarray, system: np.ndarray, pull: np.ndarray) -> None:
     """Move the non-zero weights towards their joint minimum, until the first of them reaches zero."""
     active = np.flatnonzero(weights)

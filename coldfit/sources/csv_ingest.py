@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from coldfit.errors import ColumnError, HeaderError
 from coldfit.functions import csv_syntax
@@ -55,6 +55,11 @@ class CsvLayout:
         """The SQL type of each column."""
         return [field.dataType.simpleString() for field in self.schema]
 
+    def in_lower_case(self) -> CsvLayout:
+        """The same files, loaded under lower-case column names."""
+        schema = StructType([StructField(field.name.lower(), field.dataType) for field in self.schema])
+        return CsvLayout(schema, self.key and self.key.lower(), self.spelled)
+
 
 @dataclass(frozen=True, eq=False)
 class Delivery:

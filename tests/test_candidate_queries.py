@@ -21,7 +21,7 @@ def test_screening_shortlists_writes_and_quarantines(spark, data_dir, tmp_path):
     outside = (scorable[FEATURES] < training[FEATURES].min()) | (scorable[FEATURES] > training[FEATURES].max())
     predictions = brute.fit(training, FEATURES, 0.001).predict(scorable)
     scored = scorable.assign(prediction=predictions, n_outside=outside.sum(axis=1), order=-predictions.round(6))
-    shortlist = scored.sort_values(["order", "candidate_id"]).head(100).assign(rank=range(1, 101))
+    shortlist = scored.sort_values(["order", "candidate_id"]).assign(rank=range(1, len(scored) + 1)).head(100)
     assert_rows(candidates.candidate_screening_job(spark, data_dir, str(tmp_path)), shortlist)
 
     version = Output(spark, f"{tmp_path}/candidates").current()

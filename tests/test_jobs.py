@@ -156,5 +156,15 @@ def test_command_line_trains_and_screens_separately(spark, supplied_dir, tmp_pat
 
 
 def test_command_line_runs_a_query_by_name(spark, supplied_dir, tmp_path):
+    output = Output(spark, str(tmp_path))
     run("query", "ridge_fit", "--data", supplied_dir, "--output", tmp_path)
-    assert (Path(Output(spark, str(tmp_path)).current().path) / "model.json").exists()
+    assert output.current().has("model")
+    run("query", "preview", "--data", supplied_dir, "--output", tmp_path)
+    assert output.current().table("preview").count() == 20
+
+
+def test_command_line_explores_files_that_have_no_ids_and_mixed_case_headers(spark, supplied_dir, tmp_path):
+    rows = brute.labelled(supplied_dir, PROPERTIES).drop(columns=["sample_id", "material_id"])
+    rows.rename(columns=str.title).to_csv(tmp_path / "samples.csv", index=False)
+    run("explore", "--input", tmp_path / "samples.csv", "--output", tmp_path / "charts")
+    assert Output(spark, f"{tmp_path}/charts").current().table("correlations").first().n == len(rows)

@@ -50,6 +50,7 @@ def test_elastic_net_is_optimal_even_with_repeated_features_and_few_rows(rng, ro
     weights = elastic_net.minimize_elastic_net(gram, target, l1, l2, rng.normal(size=15) if warm else None)
     pull = target - gram @ weights - l2 * weights
     assert np.abs(pull).max() <= l1 + 1e-9
+    assert l2 or not weights[12:14].any()
     np.testing.assert_allclose(pull[weights != 0], l1 * np.sign(weights[weights != 0]), atol=1e-9)
 
 
