@@ -51,7 +51,7 @@ def box_outliers(rows: DataFrame, group: str, value: str, stats: DataFrame | Non
     fences = stats.select(column(group), F.col("n").alias("_size"), *_fences())
     is_low = column(value) < F.col("_low")
     return (
-        lookup_join(plotted, fences, group, spread_by=value, size="_size")
+        lookup_join(plotted, fences, group, size="_size")
         .where(~_inside(column(value)))
         .select(
             *map(column, rows.columns),
@@ -79,7 +79,7 @@ def _inside(value: Column) -> Column:
 def _whiskers(values: DataFrame, quartiles: DataFrame, group: str) -> DataFrame:
     inside = _inside(F.col("value"))
     return (
-        lookup_join(values, quartiles.select("*", *_fences()), group, spread_by="value", size="n")
+        lookup_join(values, quartiles.select("*", *_fences()), group, size="n")
         .groupBy(column(group), "n", *QUARTILES)
         .agg(
             F.least(F.min(F.when(inside, F.col("value"))), "q1").alias("whisker_low"),

@@ -122,7 +122,7 @@ def stratified_sample(rows: DataFrame, group: str, key: str, size: int, seed: in
     draw, group_size = seeded_uniform(key, seed), F.col("_size")
     sizes = rows.groupBy(column(group)).agg(F.count("*").alias("_size"))
     return (
-        lookup_join(rows, sizes, group, spread_by=key, size="_size")
+        lookup_join(rows, sizes, group, size="_size")
         .where(draw * group_size < size + margin)
         .withColumn("_place", F.row_number().over(Window.partitionBy(column(group)).orderBy(draw, column(key))))
         .where(F.col("_place") <= size)

@@ -90,7 +90,7 @@ def _rank_correlations(rows: DataFrame, columns: Sequence[str], n_rows: int) ->
     """Spearman correlations with the last column. Each row carries that column's rank into the sort."""
     label = column(columns[-1]).cast("double")
     keyed = rows.select(label.alias("value"), pack(columns).alias("values"))
-    ranked = lookup_join(keyed, centered_ranks(rows, columns[-1]), "value", spread_by="values", size="n")
+    ranked = lookup_join(keyed, centered_ranks(rows, columns[-1]), "value", size="n")
 
     def summarize(_: int, run: Run) -> tuple[float, ...]:
         size = run.counts.sum()

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from coldfit.errors import FoldError
 from coldfit.functions.folds import Folds
 from coldfit.functions.numeric import column, r_squared
-from coldfit.operators.columns import require_numeric
+from coldfit.operators.columns import require_numeric, select_columns
 from coldfit.operators.vectors import fit_stages
 from coldfit.session import run_side_by_side
 from coldfit.sources.local import report_table
@@ -46,14 +46,14 @@ def cross_validate_estimator(
     grid: Sequence[Mapping[Param, Any]],
     label: str,
     folds: Folds,
-    parallelism: int = 5,
+    parallelism: int = 3,
 ) -> EstimatorSearch:
     """Tune any Spark ML regressor behind any ``preparation`` stages, such as an assembler and a scaler.
 
     ``grid`` holds parameter maps of the regressor, and the first best one wins. Spark's
     ``CrossValidator`` would fit the preparation and run an evaluation for every grid point. Here the
     preparation is fitted once per fold, on its training rows only, and one pass scores all its models.
-    Up to ``parallelism`` folds run at once. Every fit reads ``rows``, so persist them if they are costly.
+    Up to ``parallelism`` folds run at once, each with its prepared training rows cached.
     """
     require_numeric(rows, [label])
     if not grid or any(param.parent != regressor.uid for point in grid for param in point):
@@ -64,8 +64,11 @@ def cross_validate_estimator(
     def score_fold(fold: int) -> list[float]:
         training, held_out = (numbered.where(side) for side in (F.col("_fold") != fold, F.col("_fold") == fold))
         prepare = fit_stages(training, *preparation)
-        prepared = prepare.transform(training)
-        models = [regressor.copy(point).fit(prepared) for point in grid]
+        prepared = select_columns(prepare.transform(training), _inputs_of(regressor)).persist()
+        try:
+            models = [regressor.copy(point).fit(prepared) for point in grid]
+        finally:
+            prepared.unpersist()
         scored = prepare.transform(held_out)
         for at, model in enumerate(models):
             scored = model.setPredictionCol(f"_prediction{at}").transform(scored)
@@ -83,3 +86,9 @@ def _require_scorable(numbered: DataFrame, label: str, count: int) -> None:
     for fold, varies in enumerate(numbered.agg(*(F.min(own) < F.max(own) for own in labels)).first()):
         if not varies:
             raise FoldError(f"Fold {fold} of {count} is empty or has a constant label, so its R2 is undefined.")
+
+
+def _inputs_of(regressor: Predictor) -> list[str]:
+    """The columns that a regressor reads while it is fitted."""
+    roles = ("featuresCol", "labelCol", "weightCol", "offsetCol", "censorCol", "validationIndicatorCol")
+    return [regressor.getOrDefault(role) for role in roles if regressor.hasParam(role) and regressor.isDefined(role)]

@@ -29,15 +29,12 @@ def join_strategy(measured: Scratch) -> str:
     return "broadcast" if measured.n_rows <= BROADCAST_ROWS and measured.n_bytes <= BROADCAST_BYTES else "merge"
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, how: str = "inner", size: str | None = None
-) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", size: str | None = None) -> DataFrame:
     """An inner or left join of ``rows`` to a ``lookup`` that has at most one row per ``key``.
 
     The lookup is computed once and measured. A small one is broadcast, so ``rows`` are not shuffled.
-    Otherwise frequent keys are cut into slices by the hash of the ``spread_by`` column, and their
-    lookup rows are copied to each slice. If the lookup already counts each key's rows, naming that
-    column as ``size`` saves counting them again.
+    Otherwise frequent keys are cut into slices, and their lookup rows are copied to each slice. If the
+    lookup already counts each key's rows, naming that column as ``size`` saves counting them again.
     """
     stored = write_scratch(lookup)
     if join_strategy(stored) == "broadcast":
@@ -46,9 +43,10 @@ def lookup_join(
     sizes = stored.table.select(column(key), column(size)) if size else rows.groupBy(column(key)).count()
     hot = F.broadcast(materialize(_slices_of_hot_keys(sizes.toDF(key, "_rows"))))
     slices = F.coalesce("_slices", F.lit(1))
-    scatter = F.xxhash64(column(spread_by))
-    # Null keys match nothing, so they may go anywhere rather than all to one task.
-    own_slice = F.when(column(key).isNull(), scatter).otherwise(F.pmod(scatter, slices))
+    # Slicing by the task that read a row parts even exact copies, and a retried task slices as before.
+    # Null keys match nothing, so they may go anywhere rather than all to one place.
+    source = F.spark_partition_id().cast("long")
+    own_slice = F.when(column(key).isNull(), source).otherwise(source % slices)
     sliced = rows.join(hot, key, "left").withColumn("_slice", own_slice)
     copied = stored.table.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return join_large(sliced.drop("_slices"), copied.drop("_slices"), [key, "_slice"], how).drop("_slice")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,20 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFra
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
+def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task. After this step a row that was
+    repeated without end arrives there once per batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace or insert whole rows by ``key``, and add their ``outcome``: kept, updated or inserted.
 

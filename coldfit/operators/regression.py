@@ -204,14 +204,12 @@ def fit_summaries(summaries: DataFrame, columns: Sequence[str], penalty: Penalty
     return summaries.mapInArrow(solve, schema)
 
 
-def with_balancing_weight(
-    rows: DataFrame, columns: Sequence[str], group: str, key: str, output: str = "weight"
-) -> DataFrame:
+def with_balancing_weight(rows: DataFrame, columns: Sequence[str], group: str, output: str = "weight") -> DataFrame:
     """Keep the rows that are finite in ``columns``, weighted so that every ``group`` adds up to 1.
 
     A row whose group is null stands alone. Only groups of several rows are looked up.
     """
     used = rows.where(all_finite(columns))
     sizes = used.where(column(group).isNotNull()).groupBy(column(group)).agg(F.count("*").alias("_size"))
-    sized = lookup_join(used, sizes.where(F.col("_size") > 1), group, spread_by=key, how="left", size="_size")
+    sized = lookup_join(used, sizes.where(F.col("_size") > 1), group, how="left", size="_size")
     return sized.withColumn(output, 1 / F.coalesce("_size", F.lit(1))).drop("_size")

@@ -70,7 +70,7 @@ def attach_label(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, features = read_samples(spark, data_dir, PROPERTIES)
     scores = fit_components(rows, features, count=2).scores(rows, [KEY])
     readings = read_table(spark, data_dir, READINGS_TABLE).select("reading_id", KEY, "lab_id", LABEL)
-    paired = lookup_join(readings, scores, KEY, spread_by="reading_id").dropDuplicates(["reading_id"])
+    paired = lookup_join(readings.dropDuplicates(["reading_id"]), scores, KEY)
     return paired.select("reading_id", KEY, "lab_id", "pc0", "pc1", finite_or_null(LABEL))
 
 

@@ -41,7 +41,7 @@ def elastic_net_fit(spark: SparkSession, data_dir: str, output: str | None = Non
 def weighted_ridge_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save a property model in which every material counts once, however often it was measured."""
     rows, features = read_samples(spark, data_dir, PROPERTIES)
-    balanced = with_balancing_weight(rows, [*features, LABEL], "material_id", KEY)
+    balanced = with_balancing_weight(rows, [*features, LABEL], "material_id")
     model = fit_linear(balanced, features, LABEL, PROPERTY_PENALTY, weight="weight")
     Output.at(spark, output, "weighted-ridge").publish_model(model)
     return model.coefficient_table(spark).select("feature", "coefficient", "intercept", "total_weight")

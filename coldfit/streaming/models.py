@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coldfit.linalg.moments import Moments
+from coldfit.operators.merging import drop_nearby_copies
 from coldfit.operators.moments import table_moments
 from coldfit.operators.pca import Components, require_component_count
 from coldfit.operators.regression import LinearModel, Penalty, fit_moments
@@ -46,7 +47,8 @@ def start_scoring(
     """Append one row per ``candidate_id`` to ``predictions``, with the model that ``trained`` holds at the start."""
     model = trained.current().load("model", LinearModel)
     scored = model.transform(candidates).select("candidate_id", "submitted_at", "material", "prediction")
-    return append_to_table(scored.dropDuplicates(["candidate_id"]), output, "predictions", interval)
+    distinct = drop_nearby_copies(scored, "candidate_id").dropDuplicates(["candidate_id"])
+    return append_to_table(distinct, output, "predictions", interval)
 
 
 def read_predictions(output: Output) -> DataFrame:

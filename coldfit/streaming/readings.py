@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coldfit.datasets import KEY, LABEL
 from coldfit.functions.numeric import is_finite
 from coldfit.operators.joins import join_strategy
+from coldfit.operators.merging import drop_nearby_copies
 from coldfit.sources.outputs import Output, Version
 from coldfit.sources.scratch import materialize, write_scratch
 from coldfit.streaming.sinks import publish_each_batch, read_keyed_table, upsert_into_table
@@ -82,4 +83,5 @@ def read_daily_error(output: Output) -> DataFrame:
 def _usable(readings: DataFrame) -> DataFrame:
     """Each reading once, if it names a sample, a time and a finite value. Remarks stay out of the shuffle."""
     complete = readings.where(F.col(KEY).isNotNull() & F.col("measured_at").isNotNull() & is_finite(LABEL))
-    return complete.select("reading_id", KEY, "measured_at", "received_at", LABEL).dropDuplicates(["reading_id"])
+    narrow = complete.select("reading_id", KEY, "measured_at", "received_at", LABEL)
+    return drop_nearby_copies(narrow, "reading_id").dropDuplicates(["reading_id"])

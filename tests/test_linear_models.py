@@ -147,7 +147,7 @@ def test_subsets_that_are_empty_constant_or_badly_predicted(tiny):
 
 def test_doubling_a_group_leaves_the_balanced_fit_alone(noisy):
     def fitted(rows):
-        return fit_linear(with_balancing_weight(rows, NAMES, "group", "id"), NAMES, "y", Penalty(0.1), "weight")
+        return fit_linear(with_balancing_weight(rows, NAMES, "group"), NAMES, "y", Penalty(0.1), "weight")
 
     grouped = noisy.withColumn("group", F.expr("nullif(id % 7, 6)"))
     once, twice = fitted(grouped), fitted(grouped.union(grouped.where("group = 0")))

@@ -11,6 +11,7 @@ from coldfit.operators import boxplot
 from coldfit.operators.charts import stratified_sample
 from coldfit.operators.distributions import feature_drift, label_correlations
 from coldfit.operators.joins import lookup_join
+from coldfit.operators.merging import drop_nearby_copies
 from coldfit.operators.neighbours import nearest_neighbours
 from coldfit.operators.quantiles import exact_quantiles, value_counts
 from coldfit.operators.sketches import sketched_quantiles
@@ -26,19 +27,26 @@ def largest_share(rows, by):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_lookup_join_spreads_hot_and_null_keys_and_loses_no_row(spark, as_if_large, how):
-    rows = spark.range(6000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 500 END AS key"
+    rows = spark.range(6000, numPartitions=60).selectExpr(key)
     lookup = spark.range(400).selectExpr("id AS key", "id * 2 AS found")
-    joined = lookup_join(rows, lookup, "key", spread_by="id", how=how)
-    assert_rows(joined, to_pandas(rows.join(lookup, "key", how)), ["id"])
+    joined = lookup_join(rows, lookup, "key", how=how)
+    assert_rows(joined, to_pandas(rows.join(lookup, "key", how)), ["key"])
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
 def test_small_lookup_is_broadcast_so_that_rows_are_not_shuffled(spark, capsys):
-    joined = lookup_join(spark.range(100), spark.range(3).withColumn("found", F.lit(1)), "id", spread_by="id")
+    joined = lookup_join(spark.range(100), spark.range(3).withColumn("found", F.lit(1)), "id")
     plan = plan_of(joined, capsys)
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_copies_are_thinned_before_they_are_shuffled(spark):
+    rows = spark.range(9000, numPartitions=3).selectExpr("IF(id % 3 = 0, -1, id) AS id", "'same' AS text")
+    thinned = drop_nearby_copies(rows, "id")
+    assert (thinned.count(), thinned.where("id = -1").count()) == (6003, 3)
+
+
 def test_exact_quantiles_of_a_group_that_spans_many_tasks(spark, as_if_large):
     rng = np.random.default_rng(2)
     values = np.concatenate([1e9 + rng.lognormal(size=3000), np.full(1500, 1e9 + 1), [-0.0, 0.0, 1e300, 4]])
