@@ -42,9 +42,16 @@ def bootstrap_errors(
     require_numeric(rows, columns)
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Summaries:
-        # Every task derives the same draws from the seed. Replicate 0 takes each bucket once: the full fit.
-        drawn = np.random.default_rng(seed).multinomial(BUCKETS, np.full(BUCKETS, 1 / BUCKETS), replicates)
-        return enumerate(_replicate_moments(batches, columns, np.vstack([np.ones(BUCKETS), drawn])))
+        sums = None
+        for batch in batches:
+            values, finite = finite_rows(batch["values"], len(columns))
+            if len(values):
+                sums = sums or _BucketSums(columns, origin=values.mean(axis=0))
+                sums.add(values, batch["bucket"].to_numpy()[finite])
+        if sums:
+            # Every task derives the same draws from the seed. Replicate 0 takes each bucket once: the full fit.
+            drawn = np.random.default_rng(seed).multinomial(BUCKETS, np.full(BUCKETS, 1 / BUCKETS), replicates)
+            yield from sums.replicates(np.vstack([np.ones(BUCKETS), drawn]))
 
     packed = rows.select(hashed_folds(key, BUCKETS, seed).number.alias("bucket"), pack(columns).alias("values"))
     fits = fit_summaries(aggregate_summaries(packed, summarize, columns), columns, penalty)
@@ -61,32 +68,33 @@ def bootstrap_errors(
     )
 
 
-def _replicate_moments(
-    batches: Iterator[pa.RecordBatch], columns: Sequence[str], draws: np.ndarray
-) -> Iterator[Moments]:
-    """One task's share of each replicate. ``draws`` says how often each replicate takes each bucket."""
-    width, origin = len(columns), None
-    # With a leading 1 in every row, one matrix holds a bucket's count, sums and cross-products.
-    products = np.zeros((BUCKETS, width + 1, width + 1))
-    low, high = np.full((BUCKETS, width), np.inf), np.full((BUCKETS, width), -np.inf)
-    for batch in batches:
-        values, finite = finite_rows(batch["values"], width)
-        if not finite.any():
-            continue
-        origin = values.mean(axis=0) if origin is None else origin
-        shifted = np.column_stack([np.ones(len(values)), values - origin])
-        for bucket, members in positions_by_code(batch["bucket"].to_numpy()[finite]):
+class _BucketSums:
+    """One task's rows, summed per bucket.
+
+    Rows are taken relative to a common ``origin`` and get a leading 1. One matrix of ``products`` then
+    holds a bucket's count, sums and cross-products, and buckets combine by plain addition.
+    """
+
+    def __init__(self, columns: Sequence[str], origin: np.ndarray) -> None:
+        self.columns, self.origin = tuple(columns), origin
+        self.products = np.zeros((BUCKETS, len(columns) + 1, len(columns) + 1))
+        self.low = np.full((BUCKETS, len(columns)), np.inf)
+        self.high = np.full((BUCKETS, len(columns)), -np.inf)
+
+    def add(self, values: np.ndarray, buckets: np.ndarray) -> None:
+        shifted = np.column_stack([np.ones(len(values)), values - self.origin])
+        for bucket, members in positions_by_code(buckets):
             own = shifted[members]
-            products[bucket] += own.T @ own
-            low[bucket] = np.minimum(low[bucket], values[members].min(axis=0))
-            high[bucket] = np.maximum(high[bucket], values[members].max(axis=0))
-
-    for times, total in zip(draws, np.tensordot(draws, products, axes=1)):
-        count, sums, taken = total[0, 0], total[0, 1:], times > 0
-        if not count:
-            yield Moments.empty(columns)
-            continue
-        lowest, highest = low[taken].min(axis=0), high[taken].max(axis=0)
-        mean = np.clip(origin + sums / count, lowest, highest)
-        scatter = total[1:, 1:] - np.outer(sums, sums) / count
-        yield Moments(tuple(columns), int(count), count, mean, scatter, lowest, highest)
+            self.products[bucket] += own.T @ own
+            self.low[bucket] = np.minimum(self.low[bucket], values[members].min(axis=0))
+            self.high[bucket] = np.maximum(self.high[bucket], values[members].max(axis=0))
+
+    def replicates(self, draws: np.ndarray) -> Summaries:
+        """This task's share of each replicate. ``draws`` says how often each one takes each bucket."""
+        for replicate, total in enumerate(np.tensordot(draws, self.products, axes=1)):
+            count, sums, taken = total[0, 0], total[0, 1:], draws[replicate] > 0
+            if count:
+                low, high = self.low[taken].min(axis=0), self.high[taken].max(axis=0)
+                mean = np.clip(self.origin + sums / count, low, high)
+                scatter = total[1:, 1:] - np.outer(sums, sums) / count
+                yield replicate, Moments(self.columns, int(count), count, mean, scatter, low, high)

@@ -46,7 +46,7 @@ def cross_validate_estimator(
     grid: Sequence[Mapping[Param, Any]],
     label: str,
     folds: Folds,
-    parallelism: int = 3,
+    parallelism: int = 1,
 ) -> EstimatorSearch:
     """Tune any Spark ML regressor behind any ``preparation`` stages, such as an assembler and a scaler.
 

@@ -7,6 +7,7 @@ costs no more than any other. Spark's own aggregates would need an expression pe
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -126,6 +127,8 @@ def _accumulate(parts: Summaries, layout: pa.Schema) -> Iterator[pa.RecordBatch]
     for group, part in parts:
         if not part.count:
             continue
+        # NaN equals nothing, so all NaN keys have to be one object to meet in the dictionary.
+        group = group if group == group else math.nan
         if group not in totals and len(totals) == GROUPS_PER_TASK:
             yield hand_on()
             totals.clear()

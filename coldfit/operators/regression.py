@@ -181,7 +181,7 @@ def penalty_path(rows: DataFrame, features: Sequence[str], label: str, penalties
 
 
 def fit_per_group(rows: DataFrame, group: str, features: Sequence[str], label: str, penalty: Penalty) -> DataFrame:
-    """A separate model for each value of ``group``, as one row per group and feature."""
+    """A separate model for each value of ``group``, as one row per group and feature. Groups should be few."""
     columns = [*features, label]
     summaries = grouped_moments(rows, columns, column(group))
     return fit_summaries(summaries, columns, penalty).withColumnRenamed("group", group)

@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -81,6 +82,12 @@ def summarize_sorted_slices(
     return packed.mapInArrow(cut, piece_schema).groupBy("position", "slice").applyInArrow(reduce, schema)
 
 
+def total_before(result: str) -> Column:
+    """The sum of one of the results over the earlier slices of the same column, of which there are few."""
+    earlier = Window.partitionBy("position").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(result).over(earlier), F.lit(0.0))
+
+
 def _quantile_cuts(packed: DataFrame, width: int, n_rows: int) -> np.ndarray:
     """Ascending cuts per column. They come from a sample, which affects balance only, never a result."""
     slices = min(max(math.ceil(n_rows / VALUES_PER_SLICE), 1), MOST_SLICES)

@@ -13,7 +13,7 @@ from coldfit.functions.folds import modulo_folds
 from coldfit.functions.numeric import known_or_null, pack
 from coldfit.jobs.screening import PROPERTY_PENALTY, run_screening, run_training
 from coldfit.operators.columns import select_columns
-from coldfit.operators.distributions import feature_drift
+from coldfit.operators.drift import feature_drift
 from coldfit.operators.evaluation import residual_bounds
 from coldfit.operators.merging import first_per_key
 from coldfit.operators.neighbours import nearest_neighbours

@@ -17,8 +17,8 @@ from coldfit.datasets import (
 from coldfit.functions.numeric import all_finite
 from coldfit.operators import boxplot, charts, collinearity, profiling
 from coldfit.operators.columns import select_columns
-from coldfit.operators.distributions import label_correlations
 from coldfit.operators.pca import fit_components, fit_components_beside_label
+from coldfit.operators.rank_correlation import label_correlations
 from coldfit.sources.scratch import materialize
 from coldfit.sources.tables import read_table
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coldfit.datasets import (
@@ -21,10 +23,10 @@ from coldfit.functions.numeric import (
     all_finite,
     finite_or_null,
     is_finite,
+    name_at,
     nonzero_positions,
     pack,
     positive_positions,
-    text_array,
 )
 from coldfit.operators.columns import stack_tables
 from coldfit.operators.joins import join_large
@@ -71,25 +73,28 @@ def formula_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     with. Samples without a readable formula are left out.
     """
     rows, elements = read_samples(spark, data_dir, COMPOSITIONS)
-    terms, quantities, feature, stored = map(F.col, ["terms", "quantities", "feature", "stored"])
-    names = F.expr(text_array(elements))
-    in_formula = F.transform(terms, lambda term: F.concat(F.lit(ELEMENT_PREFIX), term["symbol"]))
-    in_columns = F.transform("filled", lambda position: names[position])
-    own_terms = F.filter(terms, lambda term: F.concat(F.lit(ELEMENT_PREFIX), term["symbol"]) == feature)
-    position = F.array_position(names, feature) - 1
+
+    def entry(feature: Column, quantity: Column) -> Column:
+        return F.struct(feature.alias("feature"), quantity.alias("quantity"))
+
+    terms = formula_terms(F.col("formula"))
+    stated = F.transform(terms, lambda term: entry(F.concat(F.lit(ELEMENT_PREFIX), term["symbol"]), term["quantity"]))
+    stored = F.transform("filled", lambda at: entry(name_at(elements, at), F.col("quantities")[at]))
+    # Only the few samples whose two lists are not simply equal are taken apart and shuffled.
+    entries = F.when(~F.sort_array("stated").eqNullSafe(F.sort_array("stored")), F.concat("stated", "stored"))
+    is_stated, quantity = F.col("place") < F.col("n_stated"), F.coalesce("entry.quantity", F.lit(math.nan))
     return (
         rows.withColumns({"quantities": pack(elements), "filled": nonzero_positions(elements)})
         .select(KEY, "quantities", "filled", bare_formula(F.col("material")).alias("formula"))
-        .withColumn("terms", formula_terms(F.col("formula")))
-        .withColumn("feature", F.explode(F.array_union(in_formula, in_columns)))
-        .select(
-            KEY,
-            feature,
-            F.aggregate(own_terms, F.lit(0.0), lambda total, term: total + term["quantity"]).alias("stated"),
-            F.when(position >= 0, quantities[position]).otherwise(0.0).alias("stored"),
+        .select(KEY, stated.alias("stated"), stored.alias("stored"))
+        .select(KEY, F.array_size("stated").alias("n_stated"), F.posexplode(entries).alias("place", "entry"))
+        .groupBy(KEY, "entry.feature")
+        .agg(
+            F.sum(F.when(is_stated, quantity).otherwise(0.0)).alias("stated"),
+            F.sum(F.when(is_stated, 0.0).otherwise(quantity)).alias("stored"),
         )
+        .where(~(F.abs(F.col("stated") - F.col("stored")) <= QUANTITY_TOLERANCE))
         .withColumn("stored", finite_or_null("stored"))
-        .where(F.coalesce(F.abs(F.col("stated") - stored) > QUANTITY_TOLERANCE, F.lit(True)))
     )
 
 

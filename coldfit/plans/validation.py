@@ -87,7 +87,8 @@ def cv_custom_estimator(spark: SparkSession, data_dir: str, output: str | None =
         .addGrid(regressor.elasticNetParam, [0.0, 1.0])
         .build()
     )
-    search = estimators.cross_validate_estimator(usable, preparation, regressor, grid, LABEL, modulo_folds(KEY))
+    folds = modulo_folds(KEY)
+    search = estimators.cross_validate_estimator(usable, preparation, regressor, grid, LABEL, folds, folds.count)
     with Output.at(spark, output, "custom-estimator").publish() as version:
         search.model.save(f"{version.path}/model")
         return version.write_table("grid_scores", search.score_table(spark))

@@ -18,15 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from coldfit.functions.numeric import quoted
-from coldfit.session import fresh_folder, run_side_by_side, temporary_defaults, tune_for_wide_rows
+from coldfit.session import fresh_folder, run_side_by_side, tune_for_wide_rows
 from coldfit.sources.documents import Model, from_document, to_document
 from coldfit.sources.files import Files
 
 _COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
-# Tables here have a handful of partitions. With a writer open for each, tasks need not sort their rows.
-_UNSORTED_PARTITION_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+# Columns with few distinct values keep their dictionary. Measured doubles give theirs up early, because
+# eighty large dictionaries do not fit the processor's cache and slow down both writing and reading.
+_PARQUET_OPTIONS = {"parquet.dictionary.page.size": str(32 * 2**10)}
 
 
 class Version:
@@ -42,8 +43,7 @@ class Version:
         """Write a table and return it as read back, which cuts its lineage."""
         if table.isLocal():
             table = table.coalesce(1)
-        with temporary_defaults(self.spark, _UNSORTED_PARTITION_WRITES if partition_by else {}):
-            table.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        table.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(f"{self.path}/{name}")
         self.declare_table(name, table.schema)
         return self.table(name)
 

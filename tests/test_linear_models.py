@@ -165,6 +165,11 @@ def test_many_groups_survive_handing_on_and_a_deep_merge(noisy, monkeypatch):
     assert_rows(found, expected, ["kind", "feature"])
 
 
+def test_nan_is_one_group(noisy):
+    fits = fit_per_group(noisy.withColumn("kind", F.lit(math.nan)), "kind", NAMES, "y", Penalty(0.1))
+    assert [row.n_rows for row in fits.collect()] == [300] * len(NAMES)
+
+
 def test_merge_tree_deepens_with_the_cluster():
     assert [moments.merge_levels(cores) for cores in (8, 200, 8000)] == [[1], [32, 1], [1024, 32, 1]]
 

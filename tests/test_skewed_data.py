@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from coldfit.operators import boxplot
 from coldfit.operators.charts import stratified_sample
-from coldfit.operators.distributions import feature_drift, label_correlations
+from coldfit.operators.drift import feature_drift
 from coldfit.operators.joins import lookup_join
 from coldfit.operators.merging import drop_nearby_copies
 from coldfit.operators.neighbours import nearest_neighbours
 from coldfit.operators.quantiles import exact_quantiles, value_counts
+from coldfit.operators.rank_correlation import label_correlations
 from coldfit.operators.sketches import sketched_quantiles
 from coldfit.operators.sorted_columns import summarize_sorted_slices
 from coldfit.sources.local import from_local
