@@ -37,7 +37,8 @@ def column(name: str | Column) -> Column:
 
 def is_finite(value: str | Column) -> Column:
     """A filter for finite values. Spark orders NaN above infinity, so two comparisons suffice."""
-    return (column(value) > -math.inf) & (column(value) < math.inf)
+    number = column(value).cast("double")
+    return (number > -math.inf) & (number < math.inf)
 
 
 def finite_or_null(name: str) -> Column:
@@ -91,7 +92,7 @@ def weighted_sum(names: Sequence[str], weights: Iterable[float]) -> Column:
 def count_outside(names: Sequence[str], lows: Iterable[float], highs: Iterable[float]) -> Column:
     """How many of the columns lie strictly outside their own range."""
     tests = [
-        f"IF({quoted(name)} < {_literal(low)} OR {quoted(name)} > {_literal(high)}, 1, 0)"
+        f"IF({_double(name)} < {_literal(low)} OR {_double(name)} > {_literal(high)}, 1, 0)"
         for name, low, high in zip(names, lows, highs, strict=True)
     ]
     return F.expr(_sum(tests))
@@ -99,12 +100,12 @@ def count_outside(names: Sequence[str], lows: Iterable[float], highs: Iterable[f
 
 def positive_positions(names: Iterable[str]) -> Column:
     """The zero-based positions of the columns that are finite and above zero, as an array."""
-    return _positions(f"{quoted(name)} > 0D AND {quoted(name)} < {_literal(math.inf)}" for name in names)
+    return _positions(f"{_double(name)} > 0D AND {_double(name)} < {_literal(math.inf)}" for name in names)
 
 
 def nonzero_positions(names: Iterable[str]) -> Column:
     """The zero-based positions of the columns that hold anything but zero, null included, as an array."""
-    return _positions(f"{quoted(name)} IS DISTINCT FROM 0D" for name in names)
+    return _positions(f"{_double(name)} IS DISTINCT FROM 0D" for name in names)
 
 
 def bin_number(value: Column, low: Column, high: Column, bins: int) -> Column:
