@@ -6,7 +6,7 @@ The fit minimises, over coefficients ``b``, an intercept and a scale ``sigma`` (
 
 ``H(z)`` is ``z^2`` up to ``epsilon`` and ``2 * epsilon * |z| - epsilon^2`` beyond, and ``s`` is the
 feature's sample standard deviation. That is Spark ML's Huber objective, but its quasi-Newton solver
-needs hundreds of passes on collinear features. Here each pass yields the exact curvature, and damped
+converges slowly on collinear features. Here each pass yields the exact curvature, and damped
 Newton steps need about five.
 """
 
@@ -65,6 +65,7 @@ def fit_huber(
         raise ValueError(f"epsilon must be above 1, got {epsilon}.")
     moments = table_moments(rows, [*features, label])
     label_std = float(moments.population_std[-1])
+    # Among inliers the loss is a ridge whose strength grows with sigma; guess sigma as a quarter of the spread.
     start = replace(fit_moments(moments, Penalty(reg_param * label_std**2 / 4)), penalty=Penalty(reg_param))
     if not label_std:
         sigma = float(np.finfo(float).eps) if moments.count else np.nan
@@ -127,6 +128,7 @@ def _minimize(expand: Callable[[np.ndarray], _Expansion], start: np.ndarray, mos
         sigma, gradient, curvature = best.point[-1], best.gradient.copy(), best.curvature.copy()
         gradient[-1] -= barrier / sigma
         curvature[-1, -1] += barrier / sigma**2
+        # What a full Newton step would gain. Once that is below the barrier's own effect, lower the barrier.
         attainable = gradient @ np.linalg.lstsq(curvature + _LEAST_DAMPING * best.damper, gradient)[0] / 2
         if attainable < barrier:
             if barrier < TOLERANCE * max(best.value, TOLERANCE * start[-1]):
@@ -136,7 +138,9 @@ def _minimize(expand: Callable[[np.ndarray], _Expansion], start: np.ndarray, mos
         if passes >= most_passes:
             raise ConvergenceError(f"The Huber fit did not converge in {most_passes} passes.")
         step = -np.linalg.lstsq(curvature + damping * best.damper, gradient)[0]
-        trial, passes = expand(best.point + step / max(1.0, -step[-1] / (0.9 * sigma))), passes + 1
+        # Shorten a step that would take away more than nine tenths of sigma.
+        step /= max(1.0, -step[-1] / (0.9 * sigma))
+        trial, passes = expand(best.point + step), passes + 1
         if trial.value - best.value < barrier * np.log(trial.point[-1] / sigma):
             best, damping = trial, max(damping / 10, _LEAST_DAMPING)
         else:

@@ -172,7 +172,7 @@ def learning_curve(
 
 
 class OutOfFold(NamedTuple):
-    """A model fitted on all rows, and each row's prediction by the like model that did not see its fold."""
+    """A model fitted on all rows, and each row's prediction by the fit that did not see its fold."""
 
     model: LinearModel
     predictions: DataFrame
@@ -202,12 +202,13 @@ def compare_fold_schemes(
 ) -> DataFrame:
     """Per scheme and occupied fold: its rows ``n``, its held-out ``r2``, and ``n_leaked``.
 
-    A row has leaked if its ``group`` also occurs in another fold, so that the model has seen its like.
+    A row has leaked if its ``group`` also occurs in another fold, so that the model was trained on a twin.
     Rows without a group are left out. One pass summarises every combination of the schemes' folds, and
     a second counts the leaks of all schemes.
     """
     columns, shape = [*features, label], [folds.count for folds in schemes.values()]
     grouped = rows.where(column(group).isNotNull())
+    # Combinations are numbered like the digits of a number, which is the order of np.ndindex.
     combination = F.lit(0)
     for folds in schemes.values():
         combination = combination * folds.count + folds.number

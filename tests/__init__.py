@@ -1,0 +1,5 @@
+"""The brute-force versions solve many small systems, for which extra BLAS threads only compete with Spark."""
+
+import os
+
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

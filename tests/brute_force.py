@@ -7,7 +7,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import pyarrow.parquet as pq
 
 from coldfit.datasets import LABEL
 from coldfit.linalg.elastic_net import minimize_elastic_net
@@ -16,7 +15,7 @@ MISSING = {"", "NA", "N/A", "NaN", "NULL"}
 
 
 def table(data_dir, name):
-    return pq.read_table(f"{data_dir}/{name}.parquet").to_pandas()
+    return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
 def finite_rows(frame, columns):
