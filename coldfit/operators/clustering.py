@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from coldfit.functions.folds import DEFAULT_SEED
 from coldfit.functions.numeric import column, finite_or_null, pack
-from coldfit.sources.scratch import materialize
+from coldfit.sources.scratch import materialize, write_scratch
+
+_MOST_STARTS = 5
 
 
 def cluster_points(
@@ -22,24 +24,33 @@ def cluster_points(
     Returns the points with their ``cluster_no`` and ``squared_distance`` to the mean of its members, and
     the clusters with that ``center``, their ``n`` members and the mean of the members' finite labels.
     """
-    assigned = _assign(materialize(points), coordinates, clusters, seed)
-    summary = materialize(
-        assigned.groupBy("cluster_no").agg(
-            F.array(*(F.avg(column(name)) for name in coordinates)).alias("center"),
-            F.count("*").alias("n"),
-            F.avg(finite_or_null(label)).alias(f"mean_{label}"),
+    for assigned, expected in _attempts(materialize(points), coordinates, clusters, seed):
+        described = write_scratch(
+            assigned.groupBy("cluster_no").agg(
+                F.array(*(F.avg(column(name)) for name in coordinates)).alias("center"),
+                F.count("*").alias("n"),
+                F.avg(finite_or_null(label)).alias(f"mean_{label}"),
+            )
         )
-    )
+        if described.n_rows == expected:
+            break
+    summary = described.table
     gaps = [column(name) - F.col("center")[at] for at, name in enumerate(coordinates)]
     # There is one centre per cluster, however many points there are.
     members = assigned.join(F.broadcast(summary.select("cluster_no", "center")), "cluster_no")
     return members.withColumn("squared_distance", sum(gap * gap for gap in gaps)).drop("center"), summary
 
 
-def _assign(points: DataFrame, coordinates: Sequence[str], clusters: int, seed: int) -> DataFrame:
+def _attempts(
+    points: DataFrame, coordinates: Sequence[str], clusters: int, seed: int
+) -> Iterator[tuple[DataFrame, int]]:
+    """Assigned points and their number of centres. Now and then a centre loses all members and needs a new start."""
     varies = points.agg(*(F.min(column(name)) < F.max(column(name)) for name in coordinates)).first()
     if not any(varies):
-        return points.withColumn("cluster_no", F.lit(0))
+        yield points.withColumn("cluster_no", F.lit(0)), 1
+        return
     vectors = points.withColumn("_point", array_to_vector(pack(coordinates)))
-    kmeans = KMeans(featuresCol="_point", predictionCol="cluster_no", k=clusters, maxIter=200, tol=1e-3, seed=seed)
-    return kmeans.fit(vectors).transform(vectors).drop("_point")
+    kmeans = KMeans(featuresCol="_point", predictionCol="cluster_no", k=clusters, maxIter=200, tol=1e-3)
+    for start in range(_MOST_STARTS):
+        model = kmeans.setSeed(seed + start).fit(vectors)
+        yield model.transform(vectors).drop("_point"), len(model.clusterCenters())

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from coldfit.session import tune_for_wide_rows
+from coldfit.session import expected_cores, tune_for_wide_rows
 from coldfit.sources.files import Files
 
+_BATCH_BYTES_PER_CORE = 2**30
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or as a folder of files."""
@@ -28,13 +30,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow a folder in which Parquet files arrive, or replay a single file, under a declared schema."""
+    """Follow a folder in which Parquet files arrive, or replay a single file, under a declared schema.
+
+    A backlog is worked off in batches that suit the cluster, so that a stop loses little work.
+    """
     tune_for_wide_rows(spark)
     if Files(spark, path).is_file(path):
         # The file source takes a folder or a pattern, so the file is named by a pattern that only it matches.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    batch_bytes = expected_cores(spark) * _BATCH_BYTES_PER_CORE
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**batch_size).parquet(path)
