@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,8 @@ _DELIVERY = "CSV files (a file, folder or pattern), or a .parquet table of their
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line, run the job, and show the start of its main table."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("coldfit").setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate()
     args.run(spark, args).show(args.show, truncate=40)
 

@@ -41,10 +41,8 @@ def minimize_elastic_net(
         if not violated.any():
             return weights
         if not violated[weights != 0].any():
-            entering = violation.argmax()
-            weights[entering] = np.sign(pull[entering]) * violation[entering] / system[entering, entering]
-            pull -= system[entering] * weights[entering]
-        _descend_with_fixed_signs(weights, damped, pull - l1 * np.sign(weights))
+            _admit(weights, system, pull, l1, np.argsort(-violation, kind="stable")[: violated.sum()])
+        _descend(weights, damped, pull - l1 * np.sign(weights))
     raise ConvergenceError(f"The fit with L1 penalty {l1:g} did not converge in {steps} steps.")
 
 
@@ -53,11 +51,24 @@ def _repeats_earlier(gram: np.ndarray) -> np.ndarray:
     return np.triu(np.abs(gram) > (1 - _TOLERANCE) * np.outer(lengths, lengths), k=1).any(axis=0)
 
 
-def _descend_with_fixed_signs(weights: np.ndarray, system: np.ndarray, pull: np.ndarray) -> None:
-    """Move the non-zero weights towards their joint minimum, until the first of them reaches zero."""
+def _admit(weights: np.ndarray, system: np.ndarray, pull: np.ndarray, l1: float, waiting: np.ndarray) -> None:
+    """Give each waiting feature in turn its best weight, if it still outweighs the penalty after those before."""
+    for feature in waiting:
+        if (excess := abs(pull[feature]) - l1) > 0:
+            weights[feature] = np.copysign(excess, pull[feature]) / system[feature, feature]
+            pull -= system[feature] * weights[feature]
+
+
+def _descend(weights: np.ndarray, system: np.ndarray, pull: np.ndarray) -> None:
+    """Move the non-zero weights towards their joint minimum. A weight that reaches zero stops there.
+
+    Going as far as the first such stop always helps. A longer step that drops several at once often helps more.
+    """
     active = np.flatnonzero(weights)
-    step = np.linalg.solve(system[active][:, active], pull[active])
-    shrinking = step * weights[active] < 0
-    to_zero = np.divide(-weights[active], step, out=np.full(len(active), np.inf), where=shrinking)
-    length = min(1.0, to_zero.min())
-    weights[active] = np.where(to_zero <= length, 0.0, weights[active] + length * step)
+    current, curvature = weights[active], system[active][:, active]
+    step = np.linalg.solve(curvature, pull[active])
+    to_zero = np.divide(-current, step, out=np.full(len(active), np.inf), where=step * current < 0)
+    lengths = np.append(np.sort(to_zero[to_zero < 1]), 1.0)[:, None]
+    moves = np.where(to_zero <= lengths, -current, lengths * step)
+    gains = moves @ pull[active] - (moves @ curvature * moves).sum(axis=1) / 2
+    weights[active] += moves[gains.argmax()]

@@ -102,6 +102,7 @@ def ingest(lines: DataFrame, layout: CsvLayout, version: Version, strict_headers
     delivery = Delivery(version.write_table("lines", classified, partition_by=[STATUS]))
     counts = tally.get
     version.save("tally", counts)
+    logger.info("Loaded %d lines and rejected %d in %s/lines", counts[LOADED], counts[REJECTED], version.path)
     if counts["bad_headers"]:
         example = delivery.bad_headers().orderBy("line_id").first()
         message = (

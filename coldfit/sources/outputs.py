@@ -8,6 +8,7 @@ the previous result intact, and nothing that an earlier run wrote is ever remove
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -22,6 +23,8 @@ from coldfit.session import fresh_folder, run_side_by_side, tune_for_wide_rows
 from coldfit.sources.documents import Model, from_document, to_document
 from coldfit.sources.files import Files
 
+logger = logging.getLogger(__name__)
+
 _COMPLETE = "_COMPLETE"
 _SCHEMA = "_schema.json"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
@@ -99,6 +102,7 @@ class Output:
         version = Version(self.spark, f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}")
         yield version
         self._files.create_text(f"{version.path}/{_COMPLETE}", "")
+        logger.info("Published %s", version.path)
 
     def publish_table(self, name: str, table: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Publish a version that holds one table, and return that table."""
@@ -114,6 +118,7 @@ class Output:
         """Publish what ``build`` writes. With ``resume``, a version made from equal ``inputs`` is reused."""
         finished = self.latest() if resume else None
         if finished and finished.has("inputs") and finished.load("inputs") == to_document(inputs):
+            logger.info("Reusing %s", finished.path)
             return finished
         with self.publish() as version:
             build(version)
