@@ -6,6 +6,7 @@ import argparse
 import dataclasses
 import inspect
 import logging
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,47 +115,56 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="coldfit", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="job")
-    output, headers, one, both, roles, tuning, components = (argparse.ArgumentParser(add_help=False) for _ in range(7))
-
-    def command(run: Command, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
-        own = commands.add_parser(run.__name__.lstrip("_"), parents=shared, help=run.__doc__, description=run.__doc__)
-        own.add_argument("--show", type=int, default=20, help="rows of the result to print")
-        own.set_defaults(run=run)
-        return own
-
-    output.add_argument("--output", required=True, help="folder in which each run publishes a new version")
-    headers.add_argument("--strict-headers", action="store_true", help="fail on a header that does not match")
+def _shared_options() -> dict[str, argparse.ArgumentParser]:
+    """Groups of options that several jobs take."""
+    groups: dict[str, argparse.ArgumentParser] = defaultdict(lambda: argparse.ArgumentParser(add_help=False))
+    groups["output"].add_argument("--output", required=True, help="folder in which each run publishes a new version")
+    groups["headers"].add_argument(
+        "--strict-headers", action=argparse.BooleanOptionalAction, default=True, help="fail on a mismatched header"
+    )
+    one, both, roles, tuning = (groups[name] for name in ("delivery", "deliveries", "roles", "tuning"))
     one.add_argument("--input", required=True, help=_DELIVERY)
     one.add_argument("--layout", choices=_LAYOUTS, help="declared columns; inferred from the files if left out")
     one.add_argument("--key", help="without --layout: the integer column that identifies a sample, if any")
     one.add_argument("--text", nargs="*", help="without --layout: the text columns; all others must be numbers")
     both.add_argument("--properties", required=True, help=_DELIVERY)
     both.add_argument("--compositions", required=True, help=_DELIVERY)
-    roles.add_argument("--label", default=Settings.label)
+    roles.add_argument("--label", default=Settings.label, help="the column to explain")
     roles.add_argument("--ignore", nargs="*", default=Settings.ignore, help="further columns that are no features")
     tuning.add_argument("--folds", type=int, default=Settings.folds)
     tuning.add_argument("--reg-params", type=float, nargs="+", default=Settings.reg_params)
     tuning.add_argument("--elastic-net-params", type=float, nargs="+", default=Settings.elastic_net_params)
-    components.add_argument("--components", type=int, default=Settings.components)
-
-    command(_ingest, one, output, headers)
-    command(_validate, both, output)
-    command(_upsert, one, output, headers).add_argument("--stored", required=True, help="Parquet table to merge into")
-    command(_regression, one, output, headers, roles, tuning)
-    command(_components, one, output, headers, roles, components)
-    command(_explore, one, output, headers)
-    resumable = command(_study, both, output, headers, roles, tuning, components)
+    groups["components"].add_argument("--components", type=int, default=Settings.components)
+    return dict(groups)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="coldfit", description=__doc__)
+    commands, shared = parser.add_subparsers(required=True, metavar="job"), _shared_options()
+
+    def command(run: Command, *groups: str) -> argparse.ArgumentParser:
+        parents = [shared[name] for name in groups]
+        own = commands.add_parser(run.__name__.lstrip("_"), parents=parents, help=run.__doc__, description=run.__doc__)
+        own.add_argument("--show", type=int, default=20, help="rows of the result to print")
+        own.set_defaults(run=run)
+        return own
+
+    from_files = ("delivery", "headers", "output")
+    command(_ingest, *from_files)
+    command(_validate, "deliveries", "output")
+    command(_upsert, *from_files).add_argument("--stored", required=True, help="Parquet table to merge into")
+    command(_regression, *from_files, "roles", "tuning")
+    command(_components, *from_files, "roles", "components")
+    command(_explore, *from_files)
+    resumable = command(_study, "deliveries", "headers", "output", "roles", "tuning", "components")
     resumable.add_argument("--afresh", action="store_true", help="run finished stages again")
 
-    train = command(_train, output)
+    train = command(_train, "output")
     train.add_argument("--input", required=True, help="Parquet table of labelled samples")
     train.add_argument("--reg-param", type=float, default=screening.PROPERTY_PENALTY.reg_param)
     train.add_argument("--elastic-net-param", type=float, default=screening.PROPERTY_PENALTY.elastic_net_param)
 
-    screen = command(_screen, output)
+    screen = command(_screen, "output")
     screen.add_argument("--input", required=True, help="Parquet table of candidates")
     screen.add_argument("--model", required=True, help="output folder of a train or regression job")
     screen.add_argument("--length", type=int, default=screening.SHORTLIST_LENGTH, help="length of the shortlist")

@@ -12,10 +12,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from coldfit.functions.folds import DEFAULT_SEED, hashed_folds, seeded_uniform
-from coldfit.functions.numeric import all_finite, column, pack
+from coldfit.functions.folds import DEFAULT_SEED, Folds, hashed_folds, seeded_uniform
+from coldfit.functions.numeric import all_finite, pack
 from coldfit.linalg.arrays import finite_rows, positions_by_code, row_products, to_matrix
 from coldfit.linalg.moments import Moments, leave_one_out, pooled
 from coldfit.operators.moments import Summaries, aggregate_summaries, collect_summaries, table_moments
@@ -70,16 +70,26 @@ def fit_kernel_ridge(
     columns = [*features, label]
     moments = table_moments(rows, columns)
     scaler = Scaler.from_moments(moments.select(features))
-    draw = seeded_uniform(key, seed)
-    # The filter leaves about twice the rows wanted, so that the final choice is among few.
-    likely = rows.where(draw * moments.count < 2 * landmarks).where(all_finite(columns))
-    drawn = likely.orderBy(draw, column(key)).limit(landmarks).select(pack(features)).toArrow()
-    points = np.unique(scaler.z_scores(to_matrix(drawn[0], len(features))), axis=0)
-    model = KernelRidgeModel(scaler, points, gamma or 1 / len(features), np.zeros(len(points)), np.nan, np.nan)
+    drawn = _draw_rows(rows, columns, seeded_uniform(key, seed), landmarks, moments.count)
+    points = np.unique(scaler.z_scores(drawn[:, :-1]), axis=0)
+    unfitted = KernelRidgeModel(scaler, points, gamma or 1 / len(features), np.zeros(len(points)), np.nan, np.nan)
     if not moments.count:
-        return model
+        return unfitted
+    folds = _similarity_moments(rows, columns, unfitted, hashed_folds(key, _FOLDS, seed))
+    return _tune(unfitted, folds, reg_params)
 
-    names = [*map(str, range(len(points))), "label"]
+
+def _draw_rows(rows: DataFrame, columns: Sequence[str], draw: Column, wanted: int, available: int) -> np.ndarray:
+    """The finite rows with the smallest ``draw``. A filter first leaves about twice as many as are wanted."""
+    likely = rows.where(draw * available < 2 * wanted).where(all_finite(columns))
+    return to_matrix(likely.orderBy(draw).limit(wanted).select(pack(columns)).toArrow()[0], len(columns))
+
+
+def _similarity_moments(
+    rows: DataFrame, columns: Sequence[str], model: KernelRidgeModel, folds: Folds
+) -> list[Moments]:
+    """Per fold, the moments of the rows' similarities to the landmarks and of their label."""
+    names = [*map(str, range(len(model.landmarks))), "label"]
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Summaries:
         for batch in batches:
@@ -88,9 +98,13 @@ def fit_kernel_ridge(
                 own = values[members]
                 yield fold, Moments.of(names, np.column_stack([model.similarities(own[:, :-1]), own[:, -1]]))
 
-    packed = rows.select(hashed_folds(key, _FOLDS, seed).number.alias("fold"), pack(columns).alias("values"))
-    folds = collect_summaries(aggregate_summaries(packed, summarize, names), names, _FOLDS)
-    roughness = _gaussian(points, points, model.gamma) + _JITTER * np.eye(len(points))
+    packed = rows.select(folds.number.alias("fold"), pack(columns).alias("values"))
+    return collect_summaries(aggregate_summaries(packed, summarize, names), names, folds.count)
+
+
+def _tune(model: KernelRidgeModel, folds: Sequence[Moments], reg_params: Sequence[float]) -> KernelRidgeModel:
+    """Pick the penalty with the least held-out error, and fit the weights on all folds."""
+    roughness = _gaussian(model.landmarks, model.landmarks, model.gamma) + _JITTER * np.eye(len(model.landmarks))
     splits = [(training, fold) for training, fold in zip(leave_one_out(folds), folds) if training.count and fold.count]
 
     def held_out_error(reg_param: float) -> float:

@@ -10,7 +10,7 @@ import pytest
 
 from coldfit import cli, session
 from coldfit.datasets import CANDIDATES_TABLE, DATASETS, PROPERTIES, read_delivered_lines
-from coldfit.errors import ColumnError
+from coldfit.errors import ColumnError, HeaderError
 from coldfit.jobs import study
 from coldfit.jobs.analyses import Settings, run_exploration
 from coldfit.jobs.deliveries import run_upsert
@@ -143,6 +143,16 @@ def test_command_line_analyses_any_csv_file(spark, tmp_path):
     assert version.table("component_charts").count() == 80
 
 
+def test_command_line_refuses_swapped_columns_unless_told_otherwise(spark, tmp_path):
+    first, second, third, *rest = PROPERTIES.layout.spelled
+    (tmp_path / "swapped.csv").write_text(",".join([first, third, second, *rest]))
+    ingest = ["ingest", "--input", tmp_path / "swapped.csv", "--layout", "properties", "--output", tmp_path / "out"]
+    with pytest.raises(HeaderError, match="material_id"):
+        run(*ingest)
+    run(*ingest, "--no-strict-headers")
+    assert Output(spark, f"{tmp_path}/out").current().load("tally")["bad_headers"] == 1
+
+
 def test_command_line_trains_and_screens_separately(spark, supplied_dir, tmp_path, capsys):
     run("train", "--input", table_path(supplied_dir, PROPERTIES.table), "--output", tmp_path / "model")
     candidates = table_path(supplied_dir, CANDIDATES_TABLE)
