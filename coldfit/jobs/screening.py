@@ -41,5 +41,6 @@ def run_screening(candidates: DataFrame, trained: Output, output: Output, length
             quarantine=first_per_key(candidates.where(~scorable), "candidate_id", [F.col("candidate_id")]),
         )
         best = version.table("predictions").dropna(subset="prediction").orderBy(*best_first).limit(length)
+        # Each task keeps only its own best, so this window sees no more rows than the shortlist has.
         rank = F.row_number().over(Window.orderBy(*best_first)).alias("rank")
         return version.write_table("shortlist", best.select("candidate_id", rank, *details))

@@ -30,6 +30,7 @@ def value_counts(rows: DataFrame, keys: Sequence[str], value: str, *aggregates:
 
 def with_places(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to :func:`value_counts` how many of the group's rows lie ``below`` each value, and their ``total``."""
+    # This window sees one row per range, so it stays small even without keys.
     group = Window.partitionBy(*map(column, keys))
     ranges = (
         counts.groupBy(*map(column, keys), "range")
