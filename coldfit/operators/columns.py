@@ -34,6 +34,15 @@ def other_columns(table: DataFrame, excluded: Sequence[str]) -> list[str]:
     return [name for name in table.columns if name not in excluded]
 
 
+def spare_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that none of the tables uses, in any case of letters."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def select_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Keep the named columns, in the order given."""
     require_columns(table, names)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coldfit.functions.numeric import column
+from coldfit.operators.columns import spare_name
 from coldfit.sources.scratch import Scratch, materialize, write_scratch
 
 BROADCAST_ROWS = 1_000_000
@@ -29,29 +30,32 @@ def join_strategy(measured: Scratch) -> str:
     return "broadcast" if measured.n_rows <= BROADCAST_ROWS and measured.n_bytes <= BROADCAST_BYTES else "merge"
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", size: str | None = None) -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame | Scratch, key: str, how: str = "inner", size: str | None = None
+) -> DataFrame:
     """An inner or left join of ``rows`` to a ``lookup`` that has at most one row per ``key``.
 
-    The lookup is computed once and measured. A small one is broadcast, so ``rows`` are not shuffled.
+    The lookup is written and measured, unless it has been. A small one is broadcast, so ``rows`` are not shuffled.
     Otherwise frequent keys are cut into slices, and their lookup rows are copied to each slice. If the
     lookup already counts each key's rows, naming that column as ``size`` saves counting them again.
     """
-    stored = write_scratch(lookup)
+    stored = lookup if isinstance(lookup, Scratch) else write_scratch(lookup)
     if join_strategy(stored) == "broadcast":
         return rows.join(F.broadcast(stored.table), key, how)
 
+    count, part = (spare_name(stem, rows, stored.table) for stem in ("slices", "slice"))
     sizes = stored.table.select(column(key), column(size)) if size else rows.groupBy(column(key)).count()
-    hot = F.broadcast(materialize(_slices_of_hot_keys(sizes.toDF(key, "_rows"))))
-    slices = F.coalesce("_slices", F.lit(1))
+    hot = F.broadcast(materialize(_slices_of_hot_keys(sizes)).toDF(key, count))
+    slices = F.coalesce(count, F.lit(1))
     # Slicing by the task that read a row parts even exact copies, and a retried task slices as before.
     # Null keys match nothing, so they may go anywhere rather than all to one place.
     source = F.spark_partition_id().cast("long")
     own_slice = F.when(column(key).isNull(), source).otherwise(source % slices)
-    sliced = rows.join(hot, key, "left").withColumn("_slice", own_slice)
-    copied = stored.table.join(hot, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return join_large(sliced.drop("_slices"), copied.drop("_slices"), [key, "_slice"], how).drop("_slice")
+    sliced = rows.join(hot, key, "left").withColumn(part, own_slice)
+    copied = stored.table.join(hot, key, "left").withColumn(part, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return join_large(sliced.drop(count), copied.drop(count), [key, part], how).drop(part)
 
 
 def _slices_of_hot_keys(sizes: DataFrame) -> DataFrame:
-    hot = sizes.where(F.col("_rows") > ROWS_PER_SLICE).orderBy(F.desc("_rows")).limit(MOST_HOT_KEYS)
-    return hot.withColumn("_slices", F.ceil(F.col("_rows") / ROWS_PER_SLICE)).drop("_rows")
+    hot = sizes.toDF("key", "rows").where(F.col("rows") > ROWS_PER_SLICE).orderBy(F.desc("rows")).limit(MOST_HOT_KEYS)
+    return hot.select("key", F.ceil(F.col("rows") / ROWS_PER_SLICE).alias("slices"))

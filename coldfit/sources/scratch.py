@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from coldfit.session import fresh_folder
 from coldfit.sources.files import Files
 
+_owner: ContextVar[ExitStack | None] = ContextVar("scratch_owner", default=None)
+
 
 class Scratch(NamedTuple):
     """A written table, its measured size, and a way to ``discard`` it once nothing will read it again."""
@@ -22,11 +26,16 @@ class Scratch(NamedTuple):
 
 
 def write_scratch(table: DataFrame) -> Scratch:
-    """Compute a table once and read it back. Its files last until the application ends."""
+    """Compute a table once and read it back.
+
+    Its files last until the enclosing :func:`scratch_scope` ends, or without one until the application does.
+    """
     spark = table.sparkSession
     folder = fresh_folder(spark, "scratch")
     files = Files(spark, folder)
     discard = files.create_scratch_folder(folder)
+    if (owner := _owner.get()) is not None:
+        owner.callback(discard)
     written = Observation()
     table.observe(written, F.count("*").alias("rows")).write.parquet(f"{folder}/table")
     stored = spark.read.schema(table.schema).parquet(f"{folder}/table")
@@ -36,3 +45,27 @@ def write_scratch(table: DataFrame) -> Scratch:
 def materialize(table: DataFrame) -> DataFrame:
     """:func:`write_scratch` for callers that need no size."""
     return write_scratch(table).table
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables of a ``with`` block or a decorated function when it ends, even by an error."""
+    with ExitStack() as owner, _owned_by(owner):
+        yield
+
+
+def settle(build: Callable[[], DataFrame]) -> Scratch:
+    """Write the table that ``build`` returns, then discard the scratch tables that it took to get there."""
+    with ExitStack() as owner:
+        with _owned_by(owner):
+            table = build()
+        return write_scratch(table)
+
+
+@contextmanager
+def _owned_by(owner: ExitStack) -> Iterator[None]:
+    earlier = _owner.set(owner)
+    try:
+        yield
+    finally:
+        _owner.reset(earlier)
