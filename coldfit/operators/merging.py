@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldfit.functions.numeric import column
-from coldfit.operators.columns import select_columns
+from coldfit.operators.columns import select_columns, spare_name
 from coldfit.operators.joins import join_strategy
 from coldfit.sources.scratch import write_scratch
 
@@ -20,8 +20,9 @@ def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFra
 
     Spark applies the limit in every task before the shuffle, so a hot key sends one row per task.
     """
-    place = F.row_number().over(Window.partitionBy(column(key)).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    place = spare_name("place", rows)
+    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(column(key)).orderBy(*order)))
+    return numbered.where(F.col(place) == 1).drop(place)
 
 
 def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
