@@ -13,25 +13,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
+from coldfit.llm.batches import map_to_rows
 from coldfit.llm.texts import whole_text
-from coldfit.llm.tokens import Encoder, load_tokenizer
+from coldfit.llm.tokens import ship_encoder
 from coldfit.operators.columns import spare_name
 
 CAPACITY = 2048
 DOCUMENTS_PER_POOL = 2**15
-_PIECES_PER_BATCH, _SEQUENCE_BITS = 2048, 32
-_PIECES = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "copy": pa.int64(),
-        "piece": pa.int32(),
-        "start": pa.int64(),
-        "length": pa.int64(),
-        "ids": pa.binary(),
-    }
-)
+_SEQUENCE_BITS = 32
 
 
 def pack_documents(
@@ -54,22 +44,20 @@ def cut_pieces(
     """
     if capacity < 1:
         raise ValueError("A sequence has to hold at least one token.")
-    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(load_tokenizer(tokenizer_file)))
+    encoder = ship_encoder(docs.sparkSession, tokenizer_file)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = []
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
-            copies = batch["row"].to_numpy() * batch["doc_id"].to_pandas(integer_object_nulls=True).duplicated()
-            for doc_id, copy, ids in zip(batch["doc_id"].to_pylist(), copies, encoder.value.encode(batch["text"])):
-                pieces += [(doc_id, copy, *piece) for piece in _pieces_of(ids, end_id, capacity)]
-                if len(pieces) >= _PIECES_PER_BATCH:
-                    yield _as_batch(pieces)
-                    pieces = []
-        yield _as_batch(pieces)
+            seen = set()
+            encoded = encoder().encode(batch["text"])
+            for doc_id, row, ids in zip(batch["doc_id"].to_pylist(), batch["row"].to_pylist(), encoded):
+                copy = row if doc_id in seen else 0
+                seen.add(doc_id)
+                yield from ((doc_id, copy, *piece) for piece in _pieces_of(ids, end_id, capacity))
 
     row = F.monotonically_increasing_id().alias("row")
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), row)
-    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
+    return map_to_rows(texts, cut, "doc_id long, copy long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, n_documents: int, capacity: int = CAPACITY) -> DataFrame:
@@ -163,7 +151,3 @@ def _pieces_of(ids: np.ndarray, end_id: int, capacity: int) -> Iterator[tuple[in
     for piece, end in enumerate(range(len(ids) % capacity + 1, len(ids) + 2, capacity)):
         yield piece, start, end - start, encoded[4 * start : 4 * end]
         start = end
-
-
-def _as_batch(pieces: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(pieces, pa.struct(_PIECES)))

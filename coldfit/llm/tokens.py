@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from pyspark.sql import SparkSession
+from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from coldfit.llm.texts import cut_at, portions, raw_bytes
@@ -31,6 +32,18 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
+def ship_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], Encoder]:
+    """Send a tokenizer to the executors. In a task, the function returned gives the one encoder of that process."""
+    shipped = spark.sparkContext.broadcast({"tokenizer": load_tokenizer(path)})
+
+    def encoder() -> Encoder:
+        if "encoder" not in shipped.value:
+            shipped.value["encoder"] = Encoder(shipped.value["tokenizer"])
+        return shipped.value["encoder"]
+
+    return encoder
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives, and asks it about each distinct word only once where that is safe.
 
@@ -91,7 +104,7 @@ class Encoder:
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
         return pa.LargeListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
 
-    def _encoding(self, text: str | list[str]):
+    def _encoding(self, text: str | list[str]) -> Encoding:
         return self._tokenizer.encode(text, is_pretokenized=isinstance(text, list), add_special_tokens=False)
 
     def _forget(self) -> None:
