@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from coldfit.llm.embedding_dedup import embedding_groups
+from coldfit.llm.jaccard_join import JaccardJoin, similar_groups
 from coldfit.llm.licenses import scan_licenses
 from coldfit.llm.mixing import plan_mix
 from coldfit.llm.packing import cut_pieces, place_pieces
+from coldfit.llm.quality import fit_quality
 from coldfit.llm.secret_scan import PATTERN_KINDS, find_secrets
 from coldfit.llm.sharding import assign_shards
 from coldfit.llm.texts import whole_text
+from coldfit.llm.toxicity import fit_toxicity
+from coldfit.llm.training import TextModel, in_fold, with_score
 from coldfit.sources.scratch import materialize, settle
 from coldfit.sources.tables import table_path
 
@@ -20,6 +27,26 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link at a Jaccard similarity of 0.85 on 4-word shingles."""
+    return similar_groups(corpus_table(spark, data_dir), JaccardJoin(width=4, similarity=0.85))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and group at a cosine of 0.95, and whether it is the one of its group to keep."""
+    return embedding_groups(corpus_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the fifth that is held out."""
+    return _classified(spark, data_dir, fit_toxicity, held_out=in_fold(5, 0))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that never saw the labels of the third that is held out."""
+    return _classified(spark, data_dir, fit_quality, held_out=in_fold(3, 1))
+
+
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the secrets known by pattern as counts and a digest, and the places of all secrets."""
 
@@ -72,3 +99,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, with sources weighted 5, 2, 1 in turn."""
     plan = settle(lambda: plan_mix(corpus_table(spark, data_dir))).table
     return plan.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
+
+
+def _classified(
+    spark: SparkSession, data_dir: str, fit: Callable[[DataFrame, DataFrame], TextModel], held_out: Column
+) -> DataFrame:
+    docs = corpus_table(spark, data_dir)
+    scored = with_score(docs, fit(docs, corpus_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
