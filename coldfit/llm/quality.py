@@ -1,8 +1,8 @@
 """A quality classifier: a small convolutional network over the bytes of a text, trained in NumPy.
 
 A text is cut into chunks that overlap by a filter's width, so every run of bytes is seen. Bytes are embedded, learned
-filters slide over each chunk, and each filter's strongest response there is kept. A logistic unit then weighs three
-summaries of these over all chunks: their mean, their maximum, and how often a chunk only repeats the one before it.
+filters slide over each chunk, and each filter's strongest response there is kept. A logistic unit then weighs two
+averages over all chunks, which suit texts of any length: of that response, and of whether it repeats the chunk before.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from coldfit.operators.columns import spare_name
 
 EMBEDDING_SIZE, FILTER_WIDTH, N_FILTERS, CHUNK_STRIDE = 4, 6, 32, 32
 _PADDING = 256
+# Every average takes in this many silent chunks, so that a text of a few words is not judged by chance.
+_NEUTRAL_CHUNKS = 8
 _CHUNKS_PER_PRODUCT, _TEXTS_PER_CLASS = 128, 8
 
 
@@ -50,11 +52,8 @@ class QualityModel(NamedTuple):
         """The gradient of the summed cross-entropy with respect to each array, and each text's error."""
         chunks, owners, pooled, peaks, features = run = self._forward(texts, find_peaks=True)
         errors = sigmoid(self._logits(run)) - labels
-        by_mean, by_maximum, _ = np.split(errors[:, None] * self.weights, 3, axis=1)
-        is_top = pooled == np.split(features, 3, axis=1)[1][owners]
-        n_top = np.add.reduceat(is_top, np.searchsorted(owners, np.arange(len(labels))), dtype=int)
-        by_pooled = (by_mean / np.bincount(owners)[:, None])[owners] + (by_maximum / n_top)[owners] * is_top
-        by_pooled *= pooled > 0
+        by_chunk = (errors / (np.bincount(owners) + _NEUTRAL_CHUNKS))[owners]
+        by_pooled = np.outer(by_chunk, self.weights[: len(self.filters)]) * (pooled > 0)
 
         # Only the bytes under a filter's peak have a say. Sum their share per filter, place in it and byte value.
         n_values, (n_filters, width, _) = len(self.embedding), self.filters.shape
@@ -85,10 +84,8 @@ class QualityModel(NamedTuple):
         firsts = np.searchsorted(owners, np.arange(len(texts)))
         repeated = np.abs(pooled - np.roll(pooled, 1, axis=0)) < 1e-5 * pooled
         repeated[firsts] = False
-        means, repeats = (
-            np.add.reduceat(values, firsts, dtype=float) / np.bincount(owners)[:, None] for values in (pooled, repeated)
-        )
-        return _Pass(chunks, owners, pooled, peaks, np.hstack([means, np.maximum.reduceat(pooled, firsts), repeats]))
+        totals = np.add.reduceat(np.hstack([pooled, repeated]), firsts, dtype=float)
+        return _Pass(chunks, owners, pooled, peaks, totals / (np.bincount(owners)[:, None] + _NEUTRAL_CHUNKS))
 
 
 def fit_quality(
@@ -117,7 +114,7 @@ def train_quality(
         embedding=random.normal(0, 0.5, (_PADDING + 1, EMBEDDING_SIZE)).astype(np.float32),
         filters=random.normal(0, 0.2, (N_FILTERS, FILTER_WIDTH, EMBEDDING_SIZE)).astype(np.float32),
         filter_bias=np.zeros(N_FILTERS, np.float32),
-        weights=np.zeros(3 * N_FILTERS),
+        weights=np.zeros(2 * N_FILTERS),
         bias=np.zeros(()),
     )
     classes = [np.flatnonzero(labels == label) for label in np.unique(labels)]

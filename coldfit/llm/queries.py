@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,11 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def equivalent_sql(name: str) -> str:
+    """DuckDB SQL that states the result of the query of this name by brute force."""
+    return (resources.files(__package__) / "sql" / f"{name}.sql").read_text()
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link at a Jaccard similarity of 0.85 on 4-word shingles."""
     return similar_groups(corpus_table(spark, data_dir), JaccardJoin(width=4, similarity=0.85))
