@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 _ROWS_PER_BATCH = 2048
 
 
-def map_to_rows(table: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str) -> DataFrame:
+def map_to_rows(
+    table: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
+) -> DataFrame:
     """``mapInArrow`` for a function that yields tuples. They leave the task in small batches as they are made."""
     layout = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 

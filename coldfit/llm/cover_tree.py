@@ -21,7 +21,7 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
 
 
 def cover(points: np.ndarray, radius: float) -> np.ndarray:
-    """For each point a centre within ``radius``, by index. The centres lie further apart, and the first point is one."""
+    """For each point a centre within ``radius``, by index. Centres lie further apart, and the first point is one."""
     least, owners, left = 1 - radius**2 / 2, np.arange(len(points)), np.arange(len(points))
     while len(left):
         block = left[:_CENTRES_PER_STEP]

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from coldfit.llm.ordering import prefix_sums
 from coldfit.llm.texts import word_count
+from coldfit.operators.columns import select_columns, spare_name
 from coldfit.operators.joins import lookup_join
-from coldfit.sources.scratch import materialize
+from coldfit.sources.scratch import materialize, settle, write_scratch
 
 
 @dataclass(frozen=True)
@@ -47,28 +48,40 @@ def plan_mix(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
     any partitioning. Repeated rows and rows without an id each count as a document. Other columns are ignored, and
     an empty table gives an empty plan.
     """
-    sized = materialize(_sized(docs, F.struct("doc_id"), mixture.seed))
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return _sampled(sized, mixture).select("row.doc_id", "source", "size", "source_size", "target", "copies", taken)
+    return _sampled(docs, mixture).select("doc_id", "source", "size", "source_size", "target", "copies", taken)
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture = Mixture()) -> DataFrame:
-    """The mix itself: every row, with all its columns, as many times as :func:`plan_mix` gives it copies."""
-    chosen = _sampled(_sized(docs, F.struct("*"), mixture.seed), mixture)
-    return chosen.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("row.*")
+    """The mix itself: every row, with all its columns, as many times as :func:`plan_mix` gives it copies.
 
+    The plan is made without the texts and joined back to them. Rows equal in id, text and source share their copies.
+    """
+    draw, copies, n_rows, place = (spare_name(stem, docs) for stem in ("draw", "copies", "rows", "place"))
 
-def _sized(docs: DataFrame, row: Column, seed: int) -> DataFrame:
-    # A join key that is never null, and that sorts as the sources do with null last.
-    stratum = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1"))
-    draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    return docs.select(
-        row.alias("row"), "source", stratum.alias("stratum"), word_count().alias("size"), draw.alias("draw")
-    )
+    def shares() -> DataFrame:
+        totals = _sampled(docs, mixture).groupBy("draw").agg(F.sum("copies"), F.count("*"))
+        return totals.toDF(draw, copies, n_rows).where(F.col(copies) > 0)
+
+    planned, keyed = settle(shares), docs.withColumn(draw, _draw(mixture.seed))
+    rows = lookup_join(keyed, planned._replace(table=planned.table.where(F.col(n_rows) == 1)), draw, size=n_rows)
+    if (shared := write_scratch(planned.table.where(F.col(n_rows) > 1))).n_rows:
+        repeats, _ = prefix_sums(lookup_join(keyed, shared, draw, size=n_rows), [draw], place)
+        own_share = F.floor((F.col(copies) + F.col(place) % F.col(n_rows)) / F.col(n_rows))
+        rows = rows.unionByName(repeats.withColumn(copies, own_share).drop(place))
+    emitted = rows.withColumn(place, F.explode(F.array_repeat(draw, F.col(copies).cast("int"))))
+    return select_columns(emitted, docs.columns)
 
 
-def _sampled(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    placed, _ = prefix_sums(sized, ["stratum", "size", "draw"], "place")
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "text", "source")
+
+
+def _sampled(docs: DataFrame, mixture: Mixture) -> DataFrame:
+    # A join key that is never null, and that sorts as the sources do with null last.
+    stratum = F.coalesce(F.concat(F.lit("0"), F.col("source").cast("string")), F.lit("1")).alias("stratum")
+    sized = docs.select("doc_id", "source", stratum, word_count().alias("size"), _draw(mixture.seed).alias("draw"))
+    placed, _ = prefix_sums(materialize(sized), ["stratum", "size", "draw"], "place")
     sources = placed.groupBy("stratum", "source").agg(
         F.sum("size").alias("source_size"), F.min("place").alias("first_place"), F.count("*").alias("n_rows")
     )

@@ -103,9 +103,9 @@ def _cell_bounds(rows: DataFrame, dimensions: Sequence[str], n_cells: int) -> li
 
 def _cell(value: Column, bounds: Column, bits: int) -> Column:
     """The last cell whose bound the value reaches, by binary search; 0 for null."""
-    strides = F.lit([2**bit for bit in reversed(range(bits))])
+    steps = F.lit([2**bit for bit in reversed(range(bits))])
     return F.aggregate(
-        strides, F.lit(0), lambda cell, stride: cell + F.when(F.get(bounds, cell + stride) <= value, stride).otherwise(0)
+        steps, F.lit(0), lambda cell, step: F.when(F.get(bounds, cell + step) <= value, cell + step).otherwise(cell)
     )
 
 

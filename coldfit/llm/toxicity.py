@@ -124,7 +124,7 @@ def _bags(texts: pa.Array) -> _Bags:
     marked = pc.binary_join_element_wise("<", pc.utf8_lower(vocabulary.cast(pa.string())), ">", "")
     letters = np.frombuffer(raw_bytes(marked)[0].tobytes().decode().encode("utf-32-le"), "<u4").astype(np.uint64)
     lengths = pc.utf8_length(marked).to_numpy()
-    words = np.repeat(np.arange(len(marked)), lengths)
+    words = np.repeat(np.arange(len(marked), dtype=np.int32), lengths)
     letters_left = np.cumsum(lengths)[words] - np.arange(len(letters))
 
     hashes, owners, ngrams = letters, [], []
@@ -132,7 +132,7 @@ def _bags(texts: pa.Array) -> _Bags:
         hashes = hashes * _MULTIPLIER + np.roll(letters, 1 - length)
         if length in NGRAM_LENGTHS:
             owners.append(words[letters_left >= length])
-            ngrams.append((scramble(hashes[letters_left >= length]) >> (64 - BUCKET_BITS)).view(np.int64))
+            ngrams.append((scramble(hashes[letters_left >= length]) >> (64 - BUCKET_BITS)).astype(np.int32))
 
     uses = np.sort(np.repeat(np.arange(len(texts)), np.diff(offsets)) * len(marked) + codes)
     text, text_word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(marked))

@@ -31,7 +31,7 @@ class SampleBound:
     """A model learns from at most this many labelled ``documents``, with at most ``text_bytes`` of text in all."""
 
     documents: int = 10_000
-    text_bytes: int = 32 * 2**20
+    text_bytes: int = 16 * 2**20
 
 
 @scratch_scope()

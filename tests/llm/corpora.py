@@ -13,7 +13,7 @@ DOCUMENTS = pa.schema(
 CLASHING = (
     "size score secrets place count row words tokens term digest task known leader stratum draw copies target weight "
     "shard slot label component_id first piece length offset ids _place _range _base _reader _curve _score _leads "
-    "_slice _slices _pool"
+    "_slice _slices _pool _draw _copies _rows"
 ).split()
 _SYLLABLES = "ka lo mi ne ru sa ti vo be du fe go".split()
 

@@ -28,7 +28,8 @@ def test_signatures_agree_exactly_where_the_lexicon_terms_do(spark, either_path)
     docs = with_clashing_columns(documents(spark, rows))
     lexicon = fit_lexicon(docs, (math.log(3), math.log(len(rows) / 2)))
     prints, texts = fingerprint_texts(docs, lexicon).collect(), {digest(text): text for _, text in rows}
-    assert Counter(row[:3] for row in prints) == Counter((key, len(text or ""), digest(text)) for key, text in set(rows))
+    distinct = Counter((doc_id, len(text or ""), digest(text)) for doc_id, text in set(rows))
+    assert Counter(row[:3] for row in prints) == distinct
 
     counts = Counter(term for _, text in rows for term in terms(text))
     band = spark.createDataFrame([(term,) for term, n in counts.items() if 2 <= n <= len(rows) / 3], "term string")

@@ -60,7 +60,7 @@ def test_every_row_gets_its_places_labels_and_score(spark, either_path):
         score = 1.0 if places else max((match[3] for match in matches), default=0.0)
         expected[doc_id, len(found), tuple(places), tuple(labels), score] += 1
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows))).collect()
-    assert Counter((*row[:2], tuple(map(tuple, row.places)), tuple(row.labels), row.score) for row in scanned) == expected
+    assert Counter((*row[:2], tuple(row.places), tuple(row.labels), row.score) for row in scanned) == expected
 
 
 def test_own_templates_need_no_phrases(spark):

@@ -14,6 +14,7 @@ SOURCES = ["hot"] * 6 + ["Zed", "é", "", None, "a", "b", "🙂", "￮"]
 
 def source_rows():
     rows = [(n, prose(1 + n * 7 % 90, n), SOURCES[n % len(SOURCES)]) for n in range(700)]
+    rows += [(700, "one row many times", "hot")] * 50
     return [*rows, *((*row, "odd") for row in odd_rows()), (800, "", "silent"), (801, "one", "tiny")]
 
 
@@ -43,7 +44,8 @@ def test_each_source_comes_within_a_document_of_its_target(spark, either_path):
     for source, target in exact_targets(sizes).items():
         own, rate = members[source], target / max(sizes[source], 1)
         assert all(row.source_size == sizes[source] and row.target == pytest.approx(float(target)) for row in own)
-        assert all(math.floor(rate) <= row.copies <= math.ceil(rate) and row.taken == row.copies * row.size for row in own)
+        assert all(math.floor(rate) <= row.copies <= math.ceil(rate) for row in own)
+        assert all(row.taken == row.copies * row.size for row in own)
         assert abs(sum(row.copies for row in own) - rate * len(own)) < 1
         assert abs(sum(row.taken for row in own) - target) <= max(row.size for row in own)
 
