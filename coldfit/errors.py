@@ -15,3 +15,7 @@ class FoldError(ValueError):
 
 class ConvergenceError(RuntimeError):
     """An iterative fit used up its steps before it reached the minimum."""
+
+
+class NoRowsError(ValueError):
+    """A model is needed, and there is no usable row to fit it on."""

@@ -9,11 +9,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coldfit.errors import ConvergenceError
 from coldfit.functions.folds import DEFAULT_SEED
 from coldfit.functions.numeric import column, finite_or_null, pack
 from coldfit.sources.scratch import materialize, write_scratch
 
-_MOST_STARTS = 5
+MOST_STARTS, MOST_ITERATIONS = 5, 200
 
 
 def cluster_points(
@@ -23,8 +24,10 @@ def cluster_points(
 
     Returns the points with their ``cluster_no`` and ``squared_distance`` to the mean of its members, and
     the clusters with that ``center``, their ``n`` members and the mean of the members' finite labels.
+    Raises :class:`ConvergenceError` if no start settles with a member in every cluster.
     """
-    for assigned, expected in _attempts(materialize(points), coordinates, clusters, seed):
+    points = materialize(points)
+    for assigned in _settled_attempts(points, coordinates, clusters, seed):
         described = write_scratch(
             assigned.groupBy("cluster_no").agg(
                 F.array(*(F.avg(column(name)) for name in coordinates)).alias("center"),
@@ -32,8 +35,12 @@ def cluster_points(
                 F.avg(finite_or_null(label)).alias(f"mean_{label}"),
             )
         )
-        if described.n_rows == expected:
+        found = described.n_rows
+        if found == clusters or found == points.select(pack(coordinates)).distinct().limit(clusters).count():
             break
+        described.discard()
+    else:
+        raise ConvergenceError(f"None of {MOST_STARTS} starts gave {clusters} clusters in {MOST_ITERATIONS} steps.")
     summary = described.table
     gaps = [column(name) - F.col("center")[at] for at, name in enumerate(coordinates)]
     # There is one centre per cluster, however many points there are.
@@ -41,16 +48,15 @@ def cluster_points(
     return members.withColumn("squared_distance", sum(gap * gap for gap in gaps)).drop("center"), summary
 
 
-def _attempts(
-    points: DataFrame, coordinates: Sequence[str], clusters: int, seed: int
-) -> Iterator[tuple[DataFrame, int]]:
-    """Assigned points and their number of centres. Now and then a centre loses all members and needs a new start."""
+def _settled_attempts(points: DataFrame, coordinates: Sequence[str], clusters: int, seed: int) -> Iterator[DataFrame]:
+    """The assigned points of each start that converges. Now and then a centre loses all its members on the way."""
     varies = points.agg(*(F.min(column(name)) < F.max(column(name)) for name in coordinates)).first()
     if not any(varies):
-        yield points.withColumn("cluster_no", F.lit(0)), 1
+        yield points.withColumn("cluster_no", F.lit(0))
         return
     vectors = points.withColumn("_point", array_to_vector(pack(coordinates)))
-    kmeans = KMeans(featuresCol="_point", predictionCol="cluster_no", k=clusters, maxIter=200, tol=1e-3)
-    for start in range(_MOST_STARTS):
+    kmeans = KMeans(featuresCol="_point", predictionCol="cluster_no", k=clusters, maxIter=MOST_ITERATIONS, tol=1e-3)
+    for start in range(MOST_STARTS):
         model = kmeans.setSeed(seed + start).fit(vectors)
-        yield model.transform(vectors).drop("_point"), len(model.clusterCenters())
+        if model.summary.numIter < MOST_ITERATIONS:
+            yield model.transform(vectors).drop("_point")

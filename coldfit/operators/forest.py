@@ -36,13 +36,14 @@ def fit_forest(
     """
     require_numeric(rows, [*features, label])
     usable = rows.where(all_finite([*features, label]))
-    if usable.isEmpty():
+    n_usable = usable.count()
+    if not n_usable:
         return None
     forest = RandomForestRegressor(
         labelCol=label, numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="sqrt", seed=seed
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol=forest.getFeaturesCol())
     vectors = assembler.transform(usable).select(column(key), column(label), forest.getFeaturesCol())
-    tasks = max(math.ceil(rows.count() / _ROWS_PER_TASK), _FEWEST_TASKS)
+    tasks = max(math.ceil(n_usable / _ROWS_PER_TASK), _FEWEST_TASKS)
     ordered = vectors.repartition(tasks, column(key)).sortWithinPartitions(column(key))
     return PipelineModel([assembler, forest.fit(ordered)])
