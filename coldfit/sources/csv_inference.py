@@ -22,10 +22,13 @@ _TYPES = {"bigint": LongType(), "double": DoubleType(), "string": StringType()}
 def read_csv(spark: SparkSession, path: str, layout: CsvLayout | None = None) -> DataFrame:
     """The well-formed rows of CSV files with headers, under ``layout`` or else an inferred one.
 
-    The files are parsed once. Use :func:`coldfit.sources.csv_ingest.ingest` to keep the other lines as well.
+    The files are parsed once, and one whose header differs is a :class:`HeaderError`. Use
+    :func:`coldfit.sources.csv_ingest.ingest` to keep the other lines as well.
     """
     lines = read_lines(spark, path)
-    return materialize(Delivery(classify_lines(lines, layout or infer_layout(lines))).rows())
+    delivery = Delivery(materialize(classify_lines(lines, layout or infer_layout(lines))))
+    delivery.check_headers(strict=True)
+    return delivery.rows()
 
 
 def infer_layout(lines: DataFrame, key: str | None = None, text: Sequence[str] | None = None) -> CsvLayout:

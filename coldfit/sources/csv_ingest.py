@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from coldfit.errors import ColumnError, HeaderError
 from coldfit.functions import csv_syntax
 from coldfit.functions.numeric import quoted, text_array, text_literal
-from coldfit.sources.csv_lines import LINES_SCHEMA
+from coldfit.sources.csv_lines import LINES_SCHEMA, is_from_files, number_lines
 from coldfit.sources.outputs import Version
 
 logger = logging.getLogger(__name__)
@@ -81,9 +81,30 @@ class Delivery:
         """The header lines that do not match the layout, in the form of :meth:`rejected`."""
         return self._problems(HEADER)
 
+    def check_headers(self, strict: bool) -> None:
+        """Log a header that does not match the layout, or if ``strict`` raise :class:`HeaderError`.
+
+        A real file also has to open with its header. Otherwise its columns may be in any order.
+        """
+        if example := self.bad_headers().orderBy("line_id").first():
+            fault = f"line {example.line_no} of {example.file_name} ({example.bad_column or 'wrong shape'})"
+        elif is_from_files(self.lines) and (example := self._headless_files().orderBy("file_name").first()):
+            fault = f"the opening line of {example.file_name}"
+        else:
+            return
+        message = f"There are headers that do not match the declared columns, first {fault}."
+        if strict:
+            raise HeaderError(message)
+        logger.warning(message)
+
+    def _headless_files(self) -> DataFrame:
+        files = self.lines.where(F.col(STATUS) != BLANK).groupBy("file_name")
+        return files.agg(F.min_by(F.col(STATUS) == HEADER, "line_id").alias("headed")).where(~F.col("headed"))
+
     def _problems(self, status: str) -> DataFrame:
         flagged = self.lines.where((F.col(STATUS) == status) & F.col("line_reason").isNotNull())
-        return flagged.selectExpr(*_ORIGIN, "line_reason AS reason", "line_bad_column AS bad_column", "raw_line")
+        problems = flagged.selectExpr(*_ORIGIN, "line_reason AS reason", "line_bad_column AS bad_column", "raw_line")
+        return number_lines(problems, self.lines)
 
 
 def ingest(lines: DataFrame, layout: CsvLayout, version: Version, strict_headers: bool = False) -> Delivery:
@@ -91,6 +112,7 @@ def ingest(lines: DataFrame, layout: CsvLayout, version: Version, strict_headers
 
     Typed rows land in ``lines/line_status=loaded`` and the quarantine in ``lines/line_status=rejected``.
     A header that does not match the layout is recorded and logged, or with ``strict_headers`` an error.
+    Of real files only the rejected lines are numbered, in a further table ``quarantine``.
     """
     tally = Observation()
     bad_header = (F.col(STATUS) == HEADER) & F.col("line_reason").isNotNull()
@@ -103,15 +125,10 @@ def ingest(lines: DataFrame, layout: CsvLayout, version: Version, strict_headers
     counts = tally.get
     version.save("tally", counts)
     logger.info("Loaded %d lines and rejected %d in %s/lines", counts[LOADED], counts[REJECTED], version.path)
-    if counts["bad_headers"]:
-        example = delivery.bad_headers().orderBy("line_id").first()
-        message = (
-            f"{counts['bad_headers']} header line(s) do not match the declared columns, first line "
-            f"{example.line_no} of {example.file_name} ({example.bad_column or 'wrong shape'})."
-        )
-        if strict_headers:
-            raise HeaderError(message)
-        logger.warning(message)
+    if counts["bad_headers"] or is_from_files(lines):
+        delivery.check_headers(strict_headers)
+    if counts[REJECTED] and is_from_files(lines):
+        version.write_table("quarantine", delivery.rejected())
     return delivery
 
 

@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 
 from coldfit.session import expected_cores, tune_for_wide_rows
 from coldfit.sources.files import Files
-from coldfit.sources.scratch import materialize
 from coldfit.sources.tables import read_parquet
 
 # line_id is unique and rises within a file; line_no counts from 1; raw_line lacks only its line feed.
@@ -21,6 +20,10 @@ LINES_SCHEMA = (
     .add("raw_line", "string")
 )
 
+# Marks the line_no of lines that come straight from files. It is null until number_lines fills it in.
+_FROM_FILES = "from_files"
+# monotonically_increasing_id keeps the reading task above this many bits.
+_TASK_BITS = 33
 _ROW_GROUP_BYTES = 64 * 2**20
 _LEAST_BYTES_PER_TASK = 64 * 2**10
 
@@ -39,43 +42,39 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_file_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Number the lines of the text files at a path or pattern. ``exported_at`` is a file's last change.
+    """The lines of the text files at a path or pattern, as one scan. ``exported_at`` is a file's last change.
 
-    A large file is read in splits by many tasks, none of which knows how many lines precede its own.
-    So the lines are landed once with a position inside their split, and the splits' line counts are
-    then added up. Only that table, with one row per split, is ever put in order.
+    A large file is read in splits by many tasks, in order, none of which knows how many lines precede its own. So
+    ``line_id`` is the task and the place in it, and ``line_no`` is left to :func:`number_lines`.
     """
     tune_for_wide_rows(spark)
-    landed = materialize(
-        spark.read.text(path, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_modification_time").alias("exported_at"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("raw_line"),
-        )
-    )
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    in_delivery = Window.orderBy("exported_at", "file_name", "split")
-    splits = (
-        landed.groupBy("exported_at", "file_name", "split")
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .select(
-            "file_name",
-            "split",
-            (F.sum("lines").over(in_file) - F.col("last_position")).alias("to_line_no"),
-            (F.sum("lines").over(in_delivery) - F.col("last_position")).alias("to_line_id"),
-        )
-    )
-    return landed.join(materialize(splits), ["file_name", "split"]).select(
-        (F.col("position") + F.col("to_line_id")).alias("line_id"),
-        "file_name",
-        (F.col("position") + F.col("to_line_no")).cast("int").alias("line_no"),
-        "exported_at",
-        "raw_line",
+    return spark.read.text(path, lineSep="\n").select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.lit(None).cast("int").alias("line_no", metadata={_FROM_FILES: True}),
+        F.col("_metadata.file_modification_time").alias("exported_at"),
+        F.col("value").alias("raw_line"),
     )
 
 
+def is_from_files(lines: DataFrame) -> bool:
+    """Whether lines, classified or not, were read by :func:`read_file_lines`."""
+    return _FROM_FILES in lines.schema["line_no"].metadata
+
+
+def number_lines(chosen: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give some ``chosen`` lines their ``line_no``. Of all the others only a count per file and task is shuffled."""
+    if not is_from_files(lines):
+        return chosen
+    task = F.shiftright("line_id", _TASK_BITS)
+    by_split = lines.groupBy("file_name", task.alias("_task"))
+    splits = by_split.agg(F.count("*").alias("n"), F.max("line_id").alias("last"))
+    shift = F.sum("n").over(Window.partitionBy("file_name").orderBy("_task")) - F.col("last")
+    shifts = splits.select("file_name", "_task", shift.alias("_shift")).hint("merge")
+    numbered = chosen.withColumn("_task", task).join(shifts, ["file_name", "_task"])
+    return numbered.withColumn("line_no", (F.col("line_id") + F.col("_shift")).cast("int")).select(chosen.columns)
+
+
 def fingerprint(spark: SparkSession, path: str) -> dict[str, object]:
     """A value that changes whenever a file at ``path`` is added, removed or rewritten. No content is read."""
     listing = spark.read.format("binaryFile").load(path)

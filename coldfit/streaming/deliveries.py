@@ -27,6 +27,8 @@ def start_ingest(
     loading = append_to_table(classified, output, "lines", interval, partition_by=[STATUS])
     if interval is None:
         loading.awaitTermination()
+        so_far = output.spark.read.schema(classified.schema).parquet(f"{output.path}/lines")
+        Delivery(so_far).check_headers(strict=False)
     status = F.col(STATUS)
     written = stream_parquet(output.spark, f"{output.path}/lines", classified.schema)
     account = written.groupBy("file_name").agg(
