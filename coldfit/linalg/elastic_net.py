@@ -15,10 +15,16 @@ _DAMPING = 1e-12
 
 
 def minimize_elastic_net(
-    gram: np.ndarray, target: np.ndarray, l1: float, l2: float, start: np.ndarray | None = None
+    gram: np.ndarray,
+    target: np.ndarray,
+    l1: float | np.ndarray,
+    l2: float | np.ndarray,
+    start: np.ndarray | None = None,
 ) -> np.ndarray:
     """Minimise ``w'Gw / 2 - t'w + l1 * |w|_1 + l2 * |w|^2 / 2``. Dropped weights are exactly 0.
 
+    Each penalty is one number, or one per feature.
+
     Gradient and coordinate methods crawl on strongly collinear features. This is an active-set method
     (Osborne, Presnell and Turlach, 2000): for fixed signs the minimum is one linear solve, so it only
     has to find the signs. A ``start`` from a similar problem leaves few of them to find.
@@ -26,11 +32,12 @@ def minimize_elastic_net(
     Of features that repeat one another exactly, a pure lasso could weight any. It weights the first, so
     that the choice never follows ``start``, which may have been fitted on rows that are now held out.
     """
-    system = gram + l2 * np.eye(len(target))
-    if l1 == 0:
-        return np.linalg.solve(system, target) if l2 > _DAMPING else np.linalg.lstsq(system, target)[0]
+    l1, l2 = np.full(len(target), l1), np.full(len(target), l2)
+    system = gram + np.diag(l2)
+    if not l1.any():
+        return np.linalg.solve(system, target) if (l2 > _DAMPING).all() else np.linalg.lstsq(system, target)[0]
 
-    eligible = ~_repeats_earlier(gram) if l2 == 0 else np.ones(len(target), dtype=bool)
+    eligible = np.ones(len(target), dtype=bool) if l2.any() else ~_repeats_earlier(gram)
     weights = np.where(eligible, 0.0 if start is None else start, 0.0)
     damped = system + _DAMPING * np.eye(len(target))
     steps = STEPS_PER_FEATURE * len(target)
@@ -43,7 +50,7 @@ def minimize_elastic_net(
         if not violated[weights != 0].any():
             _admit(weights, system, pull, l1, np.argsort(-violation, kind="stable")[: violated.sum()])
         _descend(weights, damped, pull - l1 * np.sign(weights))
-    raise ConvergenceError(f"The fit with L1 penalty {l1:g} did not converge in {steps} steps.")
+    raise ConvergenceError(f"The fit with L1 penalty {l1.max():g} did not converge in {steps} steps.")
 
 
 def _repeats_earlier(gram: np.ndarray) -> np.ndarray:
@@ -51,10 +58,10 @@ def _repeats_earlier(gram: np.ndarray) -> np.ndarray:
     return np.triu(np.abs(gram) > (1 - _TOLERANCE) * np.outer(lengths, lengths), k=1).any(axis=0)
 
 
-def _admit(weights: np.ndarray, system: np.ndarray, pull: np.ndarray, l1: float, waiting: np.ndarray) -> None:
+def _admit(weights: np.ndarray, system: np.ndarray, pull: np.ndarray, l1: np.ndarray, waiting: np.ndarray) -> None:
     """Give each waiting feature in turn its best weight, if it still outweighs the penalty after those before."""
     for feature in waiting:
-        if (excess := abs(pull[feature]) - l1) > 0:
+        if (excess := abs(pull[feature]) - l1[feature]) > 0:
             weights[feature] = np.copysign(excess, pull[feature]) / system[feature, feature]
             pull -= system[feature] * weights[feature]
 

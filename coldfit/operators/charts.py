@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ STUDY_CHARTS = ((0, 1, 2), (2, 3, 4), (0, 1))
 _SHORTFALL_EXPONENT = 60
 
 
+@dataclass(frozen=True)
+class Chart:
+    """The two or three components on a chart's axes, in order, and the column that colours it, if any."""
+
+    axes: tuple[int, ...]
+    color_by: str | None = None
+
+
 def feature_points(rows: DataFrame, features: Sequence[str], label: str, keep: Sequence[str]) -> DataFrame:
     """One point per row and feature, wherever that feature and the label are both finite."""
     return _feature_label_pairs(rows, features, label, keep).select(
@@ -55,7 +64,7 @@ def feature_density(rows: DataFrame, features: Sequence[str], label: str, bins:
 
 def component_points(
     scores: DataFrame,
-    charts: Sequence[Sequence[int]],
+    charts: Sequence[Chart | Sequence[int]],
     keep: Sequence[str],
     color_by: str | None = None,
     color_range: tuple[float, float] = COLOR_RANGE,
@@ -63,15 +72,17 @@ def component_points(
     """One point per row and chart, each chart naming two or three components, from one pass.
 
     ``z`` is null in a flat chart. ``color`` places the ``color_by`` column on ``color_range``, unclipped.
+    A :class:`Chart` brings its own colour column.
     """
 
-    def point(chart: Sequence[int]) -> Column:
-        coordinates = [*_chart_axes(scores, chart), F.lit(None).cast("double")]
-        name = F.lit("_".join(map(str, chart))).alias("chart")
-        return F.struct(name, *(value.alias(axis) for value, axis in zip(coordinates, AXES)))
+    def point(chart: Chart) -> Column:
+        coordinates = [*_chart_axes(scores, chart.axes), F.lit(None).cast("double")]
+        name = F.lit("_".join(map(str, chart.axes))).alias("chart")
+        color = _color(scores, chart.color_by, color_range).alias("color")
+        return F.struct(name, *(value.alias(axis) for value, axis in zip(coordinates, AXES)), color)
 
-    color = _color(scores, color_by, color_range).alias("color")
-    points = scores.select(*map(column, keep), color, F.inline(F.array(*map(point, charts))))
+    drawn = (chart if isinstance(chart, Chart) else Chart(tuple(chart), color_by) for chart in charts)
+    points = scores.select(*map(column, keep), F.inline(F.array(*map(point, drawn))))
     return points.select("chart", *map(column, keep), *AXES, "color")
 
 

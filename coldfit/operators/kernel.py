@@ -40,6 +40,11 @@ class KernelRidgeModel:
     intercept: float
     reg_param: float
 
+    @property
+    def is_fitted(self) -> bool:
+        """Whether there was any row to learn from."""
+        return len(self.landmarks) > 0
+
     def similarities(self, values: np.ndarray) -> np.ndarray:
         """The kernel between each row of finite feature values and each landmark."""
         return _gaussian(self.scaler.z_scores(values), self.landmarks.reshape(-1, values.shape[1]), self.gamma)

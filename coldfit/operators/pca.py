@@ -1,6 +1,6 @@
-"""Principal components of standardised features.
+"""Principal components of scaled features.
 
-One pass gives the correlation matrix, whose eigenvectors are the components. A second projects
+One pass gives their covariance under any scaling, whose eigenvectors are the components. A second projects
 the rows without a shuffle, so keys and labels stay beside their scores.
 """
 
@@ -36,25 +36,36 @@ class Components:
     """A scaling, unit-length ``loadings`` with one row per component, and all eigenvalues, descending.
 
     Components are numbered from 0, and the largest loading of each is positive. A constant feature has
-    a loading of 0. If fewer features vary than components were asked for, the surplus ones are all 0.
+    a loading of 0. If fewer features vary than components were asked for, the surplus ones are all 0
+    under the standard ``scaling``, and under any other they are the axes of constant features.
     """
 
     scaler: Scaler
     loadings: np.ndarray
     eigenvalues: np.ndarray
+    scaling: str = "standard"
 
     @classmethod
-    def from_moments(cls, moments: Moments, count: int = DEFAULT_COMPONENTS) -> Components:
-        """The leading ``count`` components of already summarised rows."""
+    def from_moments(cls, moments: Moments, count: int = DEFAULT_COMPONENTS, scaling: str = "standard") -> Components:
+        """The leading ``count`` components of already summarised rows, under a method of :meth:`Scaler.scaled`."""
         require_component_count(count, moments.columns)
-        used = np.flatnonzero(moments.varying)
-        values, vectors = np.linalg.eigh(moments.correlation()[np.ix_(used, used)])
+        scaler, used = Scaler.from_moments(moments), np.flatnonzero(moments.varying)
+        spreads = (scaler.std / scaler.units(scaling))[used]
+        values, vectors = np.linalg.eigh(moments.correlation()[np.ix_(used, used)] * np.outer(spreads, spreads))
         eigenvalues = np.zeros(len(moments.columns))
-        eigenvalues[: len(used)] = np.where(values > _NEGLIGIBLE * len(used), values, 0.0)[::-1]
+        eigenvalues[: len(used)] = np.where(values > _NEGLIGIBLE * (spreads @ spreads), values, 0.0)[::-1]
         loadings = np.zeros((count, len(moments.columns)))
         for loading, vector in zip(loadings, vectors.T[::-1]):
             loading[used] = vector * np.sign(vector[magnitudes(vector).argmax()])
-        return cls(Scaler.from_moments(moments), loadings, eigenvalues)
+        if scaling != "standard":
+            for loading, constant in zip(loadings[len(used) :], np.flatnonzero(~moments.varying)):
+                loading[constant] = 1.0
+        return cls(scaler, loadings, eigenvalues, scaling)
+
+    @property
+    def is_fitted(self) -> bool:
+        """Whether there were the two rows that a covariance takes."""
+        return not np.isnan(self.scaler.std).any()
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -73,9 +84,8 @@ class Components:
 
     @property
     def input_weights(self) -> np.ndarray:
-        """The loadings per input unit instead of per standard deviation."""
-        std = self.scaler.std
-        return np.divide(self.loadings, std, out=np.zeros_like(self.loadings), where=std > 0)
+        """The loadings per input unit instead of per scaled unit."""
+        return self.loadings / self.scaler.units(self.scaling)
 
     def transform(self, rows: DataFrame, keep: Sequence[str] | None = None) -> DataFrame:
         """The ``keep`` columns, by default all, and the scores, which are null unless all features are finite.
@@ -97,9 +107,9 @@ class Components:
         variances = self.eigenvalues[: len(self.loadings)]
 
         def measure(values: np.ndarray) -> np.ndarray:
-            z_scores = self.scaler.z_scores(values)
-            squares = row_products(z_scores, self.loadings) ** 2
-            left_over = np.maximum((z_scores**2).sum(axis=1) - squares.sum(axis=1), 0)
+            centered = (values - self.scaler.mean) / self.scaler.units(self.scaling)
+            squares = row_products(centered, self.loadings) ** 2
+            left_over = np.maximum((centered**2).sum(axis=1) - squares.sum(axis=1), 0)
             return np.column_stack([left_over, (squares / np.where(variances > 0, variances, np.inf)).sum(axis=1)])
 
         return project(rows, self.features, measure, ["squared_error", "t_squared"], keep, only_finite=True)
@@ -158,7 +168,7 @@ class Components:
         return report_table(spark, "component int, n bigint, corr double, r2 double", report)
 
     def _scores(self, values: np.ndarray) -> np.ndarray:
-        return row_products(self.scaler.z_scores(values), self.loadings)
+        return row_products(self.scaler.apply(values, self.scaling), self.loadings)
 
 
 def score_name(component: int) -> str:
@@ -172,14 +182,16 @@ def require_component_count(count: int, features: Sequence[str]) -> None:
         raise ValueError(f"{len(features)} features allow 1 to {len(features)} components, not {count}.")
 
 
-def fit_components(rows: DataFrame, features: Sequence[str], count: int = DEFAULT_COMPONENTS) -> Components:
+def fit_components(
+    rows: DataFrame, features: Sequence[str], count: int = DEFAULT_COMPONENTS, scaling: str = "standard"
+) -> Components:
     """Fit on the rows whose features are all finite."""
     require_component_count(count, features)
-    return Components.from_moments(table_moments(rows, features), count)
+    return Components.from_moments(table_moments(rows, features), count, scaling)
 
 
 def fit_components_beside_label(
-    rows: DataFrame, features: Sequence[str], label: str, count: int = DEFAULT_COMPONENTS
+    rows: DataFrame, features: Sequence[str], label: str, count: int = DEFAULT_COMPONENTS, scaling: str = "standard"
 ) -> tuple[Components, Moments]:
     """:func:`fit_components`, and from the same pass a summary of those rows that also have a finite label.
 
@@ -190,7 +202,7 @@ def fit_components_beside_label(
     known = finite_or_null(label)
     marked = rows.withColumns({"_labelled": known.isNotNull().cast("int"), label: F.coalesce(known, F.lit(0))})
     unlabelled, labelled = fold_moments(marked, [*features, label], Folds(F.col("_labelled"), 2))
-    return Components.from_moments((unlabelled + labelled).select(features), count), labelled
+    return Components.from_moments((unlabelled + labelled).select(features), count, scaling), labelled
 
 
 def scores_by_component(scores: DataFrame, keep: Sequence[str], score_names: Sequence[str]) -> DataFrame:

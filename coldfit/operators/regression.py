@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +34,16 @@ from coldfit.sources.local import report_table
 
 @dataclass(frozen=True, order=True)
 class Penalty:
-    """The strength of a penalty and its L1 share: 0 is ridge, 1 is lasso."""
+    """The strength of a penalty and its L1 share: 0 is ridge, 1 is lasso.
+
+    Without ``fit_intercept`` the intercept is held at 0. Without ``standardization`` coefficients are penalised in
+    input units, so ``s`` is 1.
+    """
 
     reg_param: float
     elastic_net_param: float = 0.0
+    fit_intercept: bool = True
+    standardization: bool = True
 
     def __post_init__(self) -> None:
         if not (0 <= self.reg_param < math.inf and 0 <= self.elastic_net_param <= 1):
@@ -84,6 +90,11 @@ class LinearModel:
             feature_high=training.high[:-1],
         )
 
+    @property
+    def is_fitted(self) -> bool:
+        """Whether there was any row to learn from."""
+        return self.n_rows > 0
+
     @property
     def std_coefficients(self) -> np.ndarray:
         """Standard deviations of the label per standard deviation of each feature, so free of units."""
@@ -116,7 +127,8 @@ class LinearModel:
 
     def objective(self, moments: Moments) -> float:
         """The penalised loss on the summarised rows."""
-        weights, share = self.std_coefficients, self.penalty.elastic_net_param
+        weights = self.std_coefficients if self.penalty.standardization else self.coefficients / (self.label_std or 1.0)
+        share = self.penalty.elastic_net_param
         size = share * np.abs(weights).sum() + (1 - share) * (weights @ weights) / 2
         return float(self.mean_squared_error(moments) / 2 + self.penalty.reg_param * self.label_std * size)
 
@@ -144,14 +156,20 @@ def fit_moments(moments: Moments, penalty: Penalty, start: LinearModel | None =
     label_std, coefficients = float(std[-1]), np.zeros(len(std) - 1)
     if label_std and varying[:-1].any():
         used = np.flatnonzero(varying[:-1])
-        correlation = moments.correlation()[used]
-        strength, share = penalty.reg_param / label_std, penalty.elastic_net_param
-        first_guess = None if start is None else start.std_coefficients[used]
-        weights = minimize_elastic_net(
-            correlation[:, used], correlation[:, -1], strength * share, strength * (1 - share), first_guess
-        )
-        coefficients[used] = weights * label_std / std[used]
-    return LinearModel.through_mean(moments, coefficients, penalty)
+        # The solver works in units in which every column has length 1, from its mean or else from 0.
+        at = np.append(used, -1)
+        cosines, units = moments.correlation()[np.ix_(at, at)], std[at]
+        if not penalty.fit_intercept:
+            mean, units = moments.mean[at], np.hypot(std[at], moments.mean[at])
+            cosines = (cosines * np.outer(std[at], std[at]) + np.outer(mean, mean)) / np.outer(units, units)
+        scale = (std[used] if penalty.standardization else 1.0) / units[:-1]
+        l1 = penalty.reg_param * penalty.elastic_net_param * scale / units[-1]
+        l2 = penalty.reg_param * (1 - penalty.elastic_net_param) * scale**2 / label_std
+        first_guess = None if start is None else start.coefficients[used] * units[:-1] / units[-1]
+        weights = minimize_elastic_net(cosines[:-1, :-1], cosines[:-1, -1], l1, l2, first_guess)
+        coefficients[used] = weights * units[-1] / units[:-1]
+    model = LinearModel.through_mean(moments, coefficients, penalty)
+    return model if penalty.fit_intercept or not moments.count else replace(model, intercept=0.0)
 
 
 def fit_linear(

@@ -27,7 +27,7 @@ from coldfit.linalg.moments import Moments
 from coldfit.operators.moments import Summaries, aggregate_summaries, collect_summaries, table_moments
 from coldfit.operators.regression import LinearModel, Penalty, fit_moments
 
-# The fit ends about this close to the minimum, relative to the objective.
+# By default the fit ends about this close to the minimum, relative to the objective.
 TOLERANCE = 1e-5
 
 _LEAST_DAMPING = 1e-6
@@ -59,6 +59,7 @@ def fit_huber(
     reg_param: float = 0.001,
     epsilon: float = 1.35,
     most_passes: int = 300,
+    tolerance: float = TOLERANCE,
 ) -> HuberFit:
     """Fit on the rows whose features and label are all finite, or raise :class:`ConvergenceError`."""
     if epsilon <= 1:
@@ -79,6 +80,7 @@ def fit_huber(
         lambda point: _expand(packed, moments, point, reg_param, epsilon),
         np.append(start.coefficients[used] * std, [0.0, sigma]),
         most_passes,
+        tolerance,
     )
     coefficients = np.zeros(len(features))
     coefficients[used] = best.point[:-2] / std
@@ -120,7 +122,9 @@ def _expand(packed: DataFrame, moments: Moments, point: np.ndarray, reg_param: f
     return _Expansion(point, float(value), gradient, inner / sigma + np.diag(ridge), damper / sigma)
 
 
-def _minimize(expand: Callable[[np.ndarray], _Expansion], start: np.ndarray, most_passes: int) -> _Expansion:
+def _minimize(
+    expand: Callable[[np.ndarray], _Expansion], start: np.ndarray, most_passes: int, tolerance: float
+) -> _Expansion:
     """Damped Newton steps. A vanishing logarithmic barrier keeps sigma from collapsing too early."""
     best, passes = expand(start), 1
     damping, barrier = 0.01, 0.01 * best.value
@@ -131,7 +135,7 @@ def _minimize(expand: Callable[[np.ndarray], _Expansion], start: np.ndarray, mos
         # What a full Newton step would gain. Once that is below the barrier's own effect, lower the barrier.
         attainable = gradient @ np.linalg.lstsq(curvature + _LEAST_DAMPING * best.damper, gradient)[0] / 2
         if attainable < barrier:
-            if barrier < TOLERANCE * max(best.value, TOLERANCE * start[-1]):
+            if barrier < max(tolerance * best.value, TOLERANCE**2 * start[-1]):
                 return best
             barrier /= 10
             continue

@@ -7,12 +7,15 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coldfit.functions.numeric import rescaled
 from coldfit.linalg.moments import Moments
-from coldfit.operators.columns import require_numeric
+from coldfit.operators.columns import require_numeric, spare_name
 from coldfit.operators.moments import table_moments
 
+SCALING_METHODS = ("standard", "centered", "scaled", "min_max")
+
 
 @dataclass(frozen=True, eq=False)
 class Scaler:
@@ -46,6 +49,29 @@ class Scaler:
         ``min_max``   ``(x - low) / (high - low)``      0.5
         ============  ================================  ================
         """
+        return rescaled(self.features, *self._rule(method))
+
+    def units(self, method: str) -> np.ndarray:
+        """What a method divides each feature by; infinite for a constant feature, which then never varies."""
+        return np.where(self.std > 0, self._rule(method)[1], np.inf)
+
+    def apply(self, values: np.ndarray, method: str) -> np.ndarray:
+        """:meth:`scaled` for a matrix of feature values inside a task."""
+        origins, _, flat = self._rule(method)
+        return (values - origins) / self.units(method) + np.where(self.std > 0, 0.0, flat)
+
+    def transform(self, rows: DataFrame, method: str = "standard", output: str = "scaled_features") -> DataFrame:
+        """Add :meth:`scaled` as a column. Features are matched by name."""
+        require_numeric(rows, self.features)
+        return rows.withColumn(output, self.scaled(method))
+
+    def rescale_columns(self, rows: DataFrame, method: str = "standard") -> DataFrame:
+        """Replace each feature by its scaled value."""
+        packed = spare_name("scaled", rows)
+        scaled = {name: F.col(packed)[position] for position, name in enumerate(self.features)}
+        return self.transform(rows, method, packed).withColumns(scaled).drop(packed)
+
+    def _rule(self, method: str) -> tuple[np.ndarray, np.ndarray, float]:
         rules = {
             "standard": (self.mean, self.std, 0.0),
             "centered": (self.mean, np.ones(len(self.features)), 0.0),
@@ -53,13 +79,8 @@ class Scaler:
             "min_max": (self.low, self.high - self.low, 0.5),
         }
         if method not in rules:
-            raise ValueError(f"Unknown scaling method {method!r}; choose one of {', '.join(rules)}.")
-        return rescaled(self.features, *rules[method])
-
-    def transform(self, rows: DataFrame, method: str = "standard", output: str = "scaled_features") -> DataFrame:
-        """Add :meth:`scaled` as a column. Features are matched by name."""
-        require_numeric(rows, self.features)
-        return rows.withColumn(output, self.scaled(method))
+            raise ValueError(f"Unknown scaling method {method!r}; choose one of {', '.join(SCALING_METHODS)}.")
+        return rules[method]
 
 
 def fit_scaler(rows: DataFrame, features: Sequence[str]) -> Scaler:

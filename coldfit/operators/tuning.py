@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import numpy as np
@@ -34,9 +34,12 @@ STUDY_REG_PARAMS = (0.001, 0.01, 0.1, 0.5, 1.0)
 def penalty_grid(
     reg_params: Iterable[float] = DEFAULT_REG_PARAMS,
     elastic_net_params: Sequence[float] = DEFAULT_ELASTIC_NET_PARAMS,
+    fit_intercept: bool = True,
+    standardization: bool = True,
 ) -> tuple[Penalty, ...]:
     """Every combination of a strength and an L1 share."""
-    return tuple(Penalty(float(strength), float(share)) for strength in reg_params for share in elastic_net_params)
+    points = product(reg_params, elastic_net_params)
+    return tuple(Penalty(float(strength), float(share), fit_intercept, standardization) for strength, share in points)
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,12 +57,13 @@ class GridSearch:
 
     def score_table(self, spark: SparkSession) -> DataFrame:
         """One row per penalty with the mean, worst and best R² of its folds."""
+        best = self.model.penalty if self.model.is_fitted else None
         return report_table(
             spark,
             "reg_param double, elastic_net_param double, mean_r2 double, min_r2 double, max_r2 double, "
             "is_best boolean",
             [
-                (point.reg_param, point.elastic_net_param, r2.mean(), r2.min(), r2.max(), point == self.model.penalty)
+                (point.reg_param, point.elastic_net_param, r2.mean(), r2.min(), r2.max(), point == best)
                 for point, r2 in zip(self.grid, self.fold_r2)
             ],
         )
@@ -67,6 +71,9 @@ class GridSearch:
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
         """The winner's coefficients with their ``rank`` by magnitude, its penalty and its ``mean_r2``."""
         table = self.model.coefficient_table(spark, tie_decimals=None).withColumnRenamed("raw_rank", "rank")
+        # Without rows nothing was scored, and so no penalty has won.
+        unknown = dict.fromkeys(["reg_param", "elastic_net_param"], known_or_null(np.nan))
+        table = table if self.model.is_fitted else table.withColumns(unknown)
         return table.withColumn("mean_r2", known_or_null(self.mean_r2))
 
 

@@ -32,7 +32,7 @@ def from_document(kind: type[Model], document: Any) -> Model:
         if document.get("kind") != kind.__name__:
             raise ValueError(f"Expected a saved {kind.__name__}, found {document.get('kind')}.")
         hints = typing.get_type_hints(kind)
-        return kind(**{name: from_document(hint, document[name]) for name, hint in hints.items()})
+        return kind(**{name: from_document(hint, document[name]) for name, hint in hints.items() if name in document})
     if kind is np.ndarray:
         return np.array(document, dtype=float)
     if typing.get_origin(kind) is tuple:
