@@ -22,6 +22,7 @@ from coldfit.functions.numeric import quoted
 from coldfit.session import fresh_folder, run_side_by_side, tune_for_wide_rows
 from coldfit.sources.documents import Model, from_document, to_document
 from coldfit.sources.files import Files
+from coldfit.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -95,12 +96,16 @@ class Output:
         return Output(self.spark, f"{self.path}/{name}")
 
     @contextmanager
-    def publish(self) -> Iterator[Version]:
-        """Open a new version. It becomes visible only if the ``with`` block finishes."""
-        names = self._version_names()
+    def publish(self, after: Version | None = None) -> Iterator[Version]:
+        """Open a new version. It becomes visible only if the ``with`` block finishes, whose scratch tables then go.
+
+        Naming the newest version as ``after`` saves listing the folder.
+        """
+        names = [after.name] if after else self._version_names()
         number = int(_VERSION_NAME.fullmatch(names[-1]).group(1)) + 1 if names else 1
-        version = Version(self.spark, f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}")
-        yield version
+        version = self.version(f"v{number:08d}-{uuid.uuid4().hex[:8]}")
+        with scratch_scope():
+            yield version
         self._files.create_text(f"{version.path}/{_COMPLETE}", "")
         logger.info("Published %s", version.path)
 
@@ -110,7 +115,10 @@ class Output:
             return version.write_table(name, table, partition_by)
 
     def publish_model(self, model: Any) -> None:
-        """Publish a version that holds one fitted model."""
+        """Publish a version that holds one model, unless that had no rows to learn from."""
+        if not getattr(model, "is_fitted", True):
+            logger.warning("The new model has no training rows, so %s is left as it is.", self.path)
+            return
         with self.publish() as version:
             version.save("model", model)
 
@@ -125,11 +133,15 @@ class Output:
             version.save("inputs", inputs)
         return version
 
+    def version(self, name: str) -> Version:
+        """The version of that name."""
+        return Version(self.spark, f"{self.path}/{name}")
+
     def versions(self) -> Iterator[Version]:
         """The complete versions, newest first."""
         for name in reversed(self._version_names()):
             if self._files.exists(f"{self.path}/{name}/{_COMPLETE}"):
-                yield Version(self.spark, f"{self.path}/{name}")
+                yield self.version(name)
 
     def latest(self) -> Version | None:
         """The newest complete version, if there is one."""
