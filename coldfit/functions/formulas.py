@@ -1,28 +1,79 @@
-"""Chemical formulas as people type them, such as ``YBa2Cu3O7-x`` or ``Dy₀.₅Ba₁, "annealed"``."""
+"""Chemical formulas as people type them, such as ``YBa2Cu3O7-x``, ``Ba(OH)2`` or ``dy₀.₅ba₁, "annealed"``."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+READ, MISSING, UNREADABLE, AMBIGUOUS = "read", "missing", "unreadable", "ambiguous"
+
+_PLAIN_DIGITS = str.maketrans("₀₁₂₃₄₅₆₇₈₉", "0123456789")
+# An open amount after the last quantity, as in O7-δ.
+_OPEN_TERM = r"(?<=[0-9])[+-][δxyzXYZ]\Z"
+_STEP = r"\(|([A-Za-z]+|\))([0-9]+(?:\.[0-9]+)?)?"
+_READING = pa.struct({"status": pa.string(), "quantities": pa.list_(pa.float64())})
+
+
+def read_formula(text: Column, symbols: Sequence[str]) -> Column:
+    """The ``status`` of a typed formula and, if it has exactly one reading, the ``quantities`` of the ``symbols``.
+
+    Only a remark (after a comma, or in brackets after a space) and a final open term are set aside. All the rest has
+    to divide into symbols and bracketed groups, each with an optional multiplier, or else it is unreadable. Case is
+    ignored only if there are no capitals, which can leave a formula ambiguous: ``yb6`` may be Yb₆ or YB₆.
+    """
+
+    def read(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode(null_encoding="encode")
+        readings = [_reading(own, symbols) for own in distinct.dictionary.to_pylist()]
+        return pa.array(readings, _READING).take(distinct.indices)
 
-_SUBSCRIPT_DIGITS, _DIGITS = "₀₁₂₃₄₅₆₇₈₉", "0123456789"
-# A formula ends at a remark or at an open oxygen term such as "-δ" or "+x".
-_FORMULA = r"\A\s*([A-Za-z][A-Za-z0-9.]*+)\s*(?:[,+-]|\z)"
-# A symbol and its quantity. In lower case only a following number tells where a symbol ends.
-_TERM = r"([A-Z][a-z]?+|[a-z]{1,2}+(?=[0-9]))((?:[0-9]++(?:\.[0-9]++)?+)?+)"
+    return F.arrow_udf(read, from_arrow_type(_READING))(F.make_valid_utf8(text))
 
 
-def bare_formula(text: Column) -> Column:
-    """The formula in a text with plain digits and nothing around it, or null if it cannot be read."""
-    formula = F.regexp_extract(F.translate(text, _SUBSCRIPT_DIGITS, _DIGITS), _FORMULA, 1)
-    return F.regexp_substr(formula, F.lit(rf"\A(?:{_TERM})++\z"))
+def _reading(text: str | None, symbols: Sequence[str]) -> tuple[str, np.ndarray | None]:
+    if text is None:
+        return MISSING, None
+    formula = _without_remarks(text)
+    steps = list(re.finditer(_STEP, formula))
+    if not steps or sum(len(step[0]) for step in steps) < len(formula) or "()" in formula:
+        return UNREADABLE, None
+    places = {symbol.lower() if formula.islower() else symbol: at for at, symbol in enumerate(symbols)}
+    open_groups, ambiguous = [np.zeros(len(symbols))], False
+    for step in steps:
+        multiplier = float(step[2] or 1)
+        if step[0] == "(":
+            open_groups.append(np.zeros(len(symbols)))
+        elif step[1] == ")" and len(open_groups) > 1:
+            closed = open_groups.pop()
+            open_groups[-1] += closed * multiplier
+        elif splits := _two_splits(step[1], places):
+            np.add.at(open_groups[-1], splits[0], [1.0] * (len(splits[0]) - 1) + [multiplier])
+            ambiguous |= len(splits) > 1
+        else:
+            return UNREADABLE, None
+    if len(open_groups) > 1 or not np.isfinite(open_groups[0]).all():
+        return UNREADABLE, None
+    return (AMBIGUOUS, None) if ambiguous else (READ, open_groups[0])
 
 
-def formula_terms(formula: Column) -> Column:
-    """The terms of a :func:`bare_formula`, each a lower-case ``symbol`` and a ``quantity`` that defaults to 1."""
+def _without_remarks(text: str) -> str:
+    text = text.translate(_PLAIN_DIGITS).strip(" ")
+    if text.endswith(")"):
+        text = text.partition(" (")[0]
+    return re.sub(_OPEN_TERM, "", text.partition(", ")[0].strip(" "))
 
-    def term(symbol: Column, number: Column) -> Column:
-        quantity = F.when(number == "", 1.0).otherwise(number.cast("double"))
-        return F.struct(F.lower(symbol).alias("symbol"), quantity.alias("quantity"))
 
-    return F.zip_with(*(F.regexp_extract_all(formula, F.lit(_TERM), part) for part in (1, 2)), term)
+def _two_splits(letters: str, places: Mapping[str, int]) -> list[list[int]]:
+    """Up to two ways to divide letters into symbols of one or two letters, which is enough to tell if there is one."""
+    before_last, last = [], [[]]
+    for end in range(1, len(letters) + 1):
+        endings = ((last, letters[end - 1 : end]), (before_last, letters[end - 2 : end]))
+        longer = [[*split, places[symbol]] for splits, symbol in endings if symbol in places for split in splits]
+        before_last, last = last, longer[:2]
+    return last

@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldfit.functions.numeric import column
+from coldfit.functions.numeric import column, is_finite, name_at, quoted
 from coldfit.sources.scratch import materialize
 
 
@@ -70,6 +70,31 @@ def exact_quantiles(
     return with_places(counts, keys).groupBy(*map(column, keys)).agg(F.sum("n").alias("n"), *wanted, *aggregates)
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group without a null key: the number ``n`` of its finite values and their ``median``."""
+    usable = rows.where(is_finite(value)).dropna(subset=[quoted(key) for key in keys])
+    return exact_quantiles(value_counts(usable, keys, value), keys, {"median": 0.5})
+
+
+def separation(rows: DataFrame, keys: Sequence[str], value: str, classes: Mapping[str, Column]) -> DataFrame:
+    """Per group and named ``class``: its ``n_members``, their ``mean`` value, and the exact ``auc``.
+
+    That is the share of all pairs of a member and another row in which the member has the higher value, with ties
+    counting half. It follows from the members' ranks. Mean and share are null unless there is such a pair.
+    """
+    members = F.array(*(F.count_if(belongs) for belongs in classes.values())).alias("members")
+    placed = with_places(value_counts(rows, keys, value, members), keys)
+    own = placed.select("*", F.posexplode("members").alias("position", "own"))
+    n_members = F.sum("own")
+    pairs = n_members.cast("double") * (F.max("total") - n_members)
+    wins = F.sum(F.col("own") * (F.col("below") + F.col("n") / 2)) - n_members * (n_members / 2)
+    return own.groupBy(*map(column, keys), name_at(list(classes), F.col("position")).alias("class")).agg(
+        n_members.alias("n_members"),
+        F.when(pairs > 0, F.sum(F.col("own") * F.col("value")) / n_members).alias("mean"),
+        F.try_divide(wins, pairs).alias("auc"),
+    )
+
+
 def centered_ranks(rows: DataFrame, value: str) -> DataFrame:
     """Each distinct ``value``, its count ``n`` and its average ``rank`` less the mean rank of all rows."""
     rank = F.col("below") + (F.col("n") - F.col("total")) / 2

@@ -17,6 +17,7 @@ from coldfit.datasets import (
 from coldfit.functions.numeric import all_finite
 from coldfit.operators import boxplot, charts, collinearity, profiling
 from coldfit.operators.columns import select_columns
+from coldfit.operators.elements import frequent_sets
 from coldfit.operators.pca import fit_components, fit_components_beside_label
 from coldfit.operators.rank_correlation import label_correlations
 from coldfit.sources.scratch import materialize
@@ -74,6 +75,12 @@ def element_label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def frequent_element_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two to four elements that at least 1% of the samples contain together, with their lift and mean label."""
+    found = frequent_sets(*read_samples(spark, data_dir, COMPOSITIONS), LABEL, percent=1, largest=4)
+    return found.withColumnRenamed("mean_label", "mean_temp")
+
+
 def repeat_measurement_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much critical temperature varies among samples of one material, which no model of it can explain."""
     spread = profiling.spread_within_groups(_properties(spark, data_dir), "material_id", LABEL)

@@ -10,6 +10,7 @@ from coldfit.datasets import (
     CHARTED_FEATURES,
     COMPOSITIONS,
     ELEMENT_COUNT,
+    ELEMENTS_TABLE,
     KEY,
     LABEL,
     PROPERTIES,
@@ -18,9 +19,11 @@ from coldfit.datasets import (
 )
 from coldfit.functions.numeric import all_finite, finite_or_null, name_at, pack
 from coldfit.operators import columns, profiling
+from coldfit.operators.elements import derive_statistics
 from coldfit.operators.scaling import fit_scaler
 from coldfit.operators.vectors import assemble, sparse_parts
 from coldfit.sources.outputs import Output
+from coldfit.sources.tables import read_table
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +96,10 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketched quartiles and outer percentiles of every property feature, for robust scaling and chart ranges."""
     rows, features = read_samples(spark, data_dir, PROPERTIES)
     return profiling.approximate_quantiles(rows, features, percents=[1, 25, 50, 75, 99])
+
+
+def derive_element_statistics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a new family of property features: ten statistics of the atomic number over each sample's elements."""
+    rows, elements = read_samples(spark, data_dir, COMPOSITIONS)
+    derived = derive_statistics(rows, elements, read_table(spark, data_dir, ELEMENTS_TABLE), "atomic_number", [KEY])
+    return Output.at(spark, output, "element-statistics").publish_table("features", derived)

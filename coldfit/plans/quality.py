@@ -1,9 +1,7 @@
-"""Checks of the tables against one another and against themselves, to run before trusting a model."""
+"""Checks of the tables against one another and against themselves, and repairs, to run before trusting a model."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,26 +9,22 @@ from coldfit.datasets import (
     COMPOSITIONS,
     DATASETS,
     ELEMENT_COUNT,
-    ELEMENT_PREFIX,
+    ELEMENT_SYMBOLS,
     KEY,
     LABEL,
     PROPERTIES,
     READINGS_TABLE,
     read_samples,
 )
-from coldfit.functions.formulas import bare_formula, formula_terms
-from coldfit.functions.numeric import (
-    all_finite,
-    finite_or_null,
-    is_finite,
-    name_at,
-    nonzero_positions,
-    pack,
-    positive_positions,
-)
+from coldfit.functions.formulas import READ, read_formula
+from coldfit.functions.numeric import all_finite, finite_or_null, is_finite, name_at, pack, positive_positions
+from coldfit.jobs.cleaning import run_imputation, run_label_repair
 from coldfit.operators.columns import stack_tables
 from coldfit.operators.joins import join_large
 from coldfit.operators.profiling import profile_columns
+from coldfit.operators.quantiles import exact_medians
+from coldfit.sources.outputs import Output
+from coldfit.sources.scratch import materialize
 from coldfit.sources.tables import read_table
 
 # A formula's quantity and the stored one agree if they are this close.
@@ -69,40 +63,35 @@ def table_alignment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def formula_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where an element column disagrees with the sample's typed formula: the ``stated`` and the ``stored`` quantity.
 
-    A stored quantity that is not finite comes back as null, so ``stated`` is also the value to repair it
-    with. Samples without a readable formula are left out.
+    Such a row has the ``status`` differs. A stored quantity that is not finite comes back as null, so ``stated`` is
+    also the value to repair it with. A formula that is missing, unreadable or ambiguous gives one row with that status
+    and nothing to repair.
     """
-    rows, elements = read_samples(spark, data_dir, COMPOSITIONS)
-
-    def entry(feature: Column, quantity: Column) -> Column:
-        return F.struct(feature.alias("feature"), quantity.alias("quantity"))
-
-    terms = formula_terms(F.col("formula"))
-    stated = F.transform(terms, lambda term: entry(F.concat(F.lit(ELEMENT_PREFIX), term["symbol"]), term["quantity"]))
-    stored = F.transform("filled", lambda at: entry(name_at(elements, at), F.col("quantities")[at]))
-    # Only the few samples whose two lists are not simply equal are taken apart and shuffled.
-    entries = F.when(~F.sort_array("stated").eqNullSafe(F.sort_array("stored")), F.concat("stated", "stored"))
-    is_stated, quantity = F.col("place") < F.col("n_stated"), F.coalesce("entry.quantity", F.lit(math.nan))
-    return (
-        rows.withColumns({"quantities": pack(elements), "filled": nonzero_positions(elements)})
-        .select(KEY, "quantities", "filled", bare_formula(F.col("material")).alias("formula"))
-        .select(KEY, stated.alias("stated"), stored.alias("stored"))
-        .select(KEY, F.array_size("stated").alias("n_stated"), F.posexplode(entries).alias("place", "entry"))
-        .groupBy(KEY, "entry.feature")
-        .agg(
-            F.sum(F.when(is_stated, quantity).otherwise(0.0)).alias("stated"),
-            F.sum(F.when(is_stated, 0.0).otherwise(quantity)).alias("stored"),
-        )
-        .where(~(F.abs(F.col("stated") - F.col("stored")) <= QUANTITY_TOLERANCE))
-        .withColumn("stored", finite_or_null("stored"))
-    )
+    rows, elements = read_table(spark, data_dir, COMPOSITIONS.table), COMPOSITIONS.features
+    reading = read_formula(F.col("material"), ELEMENT_SYMBOLS).alias("reading")
+    status, stated, stored = F.col("reading.status"), F.col("reading.quantities"), F.col("stored")
+
+    def if_differing(quantity: Column, at: Column) -> Column:
+        return F.when(F.abs(quantity - stored[at]) <= QUANTITY_TOLERANCE, None).otherwise(at)
+
+    # Only the few samples whose two lists are not simply equal are taken apart.
+    differing = F.array_compact(F.transform(stated, if_differing))
+    positions = F.when(status != READ, F.array(F.lit(None).cast("int"))).when(~stated.eqNullSafe(stored), differing)
+    found = rows.select(KEY, reading, pack(elements).alias("stored")).withColumn("at", F.explode(positions))
+    return found.select(
+        KEY,
+        F.when(status == READ, "differs").otherwise(status).alias("status"),
+        name_at(elements, F.col("at")).alias("feature"),
+        F.get(stated, "at").alias("stated"),
+        F.get(stored, "at").alias("stored"),
+    ).withColumn("stored", finite_or_null("stored"))
 
 
 def lab_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each laboratory reads above the stored labels, with the standard error of that ``mean_offset``.
+    """How far each laboratory reads above the stored labels: the mean with its standard error, and the median.
 
     Readings are averaged per sample first. So a calibration sample counts once like any other, and reaches
-    the join as one row per laboratory.
+    the join as one row per laboratory. A mistyped stored label moves the mean, but hardly the ``median_offset``.
     """
     readings = read_table(spark, data_dir, READINGS_TABLE).where(is_finite(LABEL))
     per_sample = (
@@ -113,14 +102,25 @@ def lab_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("readings"), F.avg(LABEL).alias("read"))
     )
     labels = read_table(spark, data_dir, PROPERTIES.table).where(is_finite(LABEL)).select(KEY, LABEL)
-    offset = F.col("read") - F.col(LABEL)
-    return (
-        join_large(per_sample, labels, KEY)
-        .groupBy("lab_id")
-        .agg(
-            F.sum("readings").alias("n_readings"),
-            F.count("*").alias("n_samples"),
-            F.avg(offset).alias("mean_offset"),
-            (F.stddev_samp(offset) / F.sqrt(F.count("*"))).alias("std_error"),
-        )
+    paired = join_large(per_sample, labels, KEY)
+    offsets = materialize(paired.select("lab_id", "readings", (F.col("read") - F.col(LABEL)).alias("offset")))
+    means = offsets.groupBy("lab_id").agg(
+        F.sum("readings").alias("n_readings"),
+        F.count("*").alias("n_samples"),
+        F.avg("offset").alias("mean_offset"),
+        (F.stddev_samp("offset") / F.sqrt(F.count("*"))).alias("std_error"),
     )
+    medians = exact_medians(offsets, ["lab_id"], "offset").select("lab_id", F.col("median").alias("median_offset"))
+    return join_large(means, medians, "lab_id")
+
+
+def impute_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Complete the property table with medians of the same material, or else of all samples; one row per gap."""
+    samples = read_table(spark, data_dir, PROPERTIES.table)
+    return run_imputation(samples, Output.at(spark, output, "imputation")).table("replacements")
+
+
+def label_repair_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fill missing labels and correct far too large ones from the laboratories' readings; each sample's outcome."""
+    samples, readings = (read_table(spark, data_dir, name) for name in (PROPERTIES.table, READINGS_TABLE))
+    return run_label_repair(samples, readings, Output.at(spark, output, "label-repair")).table("review")

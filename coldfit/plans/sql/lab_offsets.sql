@@ -9,6 +9,7 @@ SELECT lab_id,
        CAST(sum(readings) AS BIGINT) AS n_readings,
        count(*) AS n_samples,
        avg(gap) AS mean_offset,
-       stddev_samp(gap) / sqrt(count(*)) AS std_error
+       stddev_samp(gap) / sqrt(count(*)) AS std_error,
+       median(gap) AS median_offset
 FROM per_sample
 GROUP BY lab_id
