@@ -16,16 +16,17 @@ from coldfit.datasets import (
     PROPERTIES,
     READINGS_SCHEMA,
     READINGS_TABLE,
+    read_samples,
 )
 from coldfit.functions.numeric import known_or_null
-from coldfit.jobs.screening import run_training
+from coldfit.jobs.screening import PROPERTY_PENALTY
 from coldfit.linalg.moments import Moments
 from coldfit.operators.pca import DEFAULT_COMPONENTS, Components
-from coldfit.operators.regression import LinearModel
+from coldfit.operators.regression import LinearModel, fit_linear
 from coldfit.plans.regression import READABLE_RIDGE
 from coldfit.sources.csv_lines import LINES_SCHEMA
 from coldfit.sources.outputs import Output
-from coldfit.sources.tables import read_table, stream_parquet, table_path
+from coldfit.sources.tables import stream_parquet, table_path
 from coldfit.streaming import deliveries, models, readings
 
 
@@ -40,11 +41,9 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = N
 
 def stream_candidate_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each arriving candidate exactly once with the saved property model, which the first run trains."""
-    folder = Output.at(spark, output, "stream-scoring")
-    if (folder / "model").latest() is None:
-        run_training(read_table(spark, data_dir, PROPERTIES.table), folder / "model")
+    model, folder = _fixed_model(spark, data_dir, Output.at(spark, output, "stream-scoring"))
     candidates = _stream(spark, data_dir, CANDIDATES_TABLE, CANDIDATES_SCHEMA)
-    models.start_scoring(candidates, folder / "model", folder).awaitTermination()
+    models.start_scoring(candidates, model, folder).awaitTermination()
     return models.read_predictions(folder)
 
 
@@ -57,11 +56,8 @@ def stream_label_upsert(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_daily_model_error(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The property model's error per day against arriving readings. The first run trains and fixes the model."""
-    folder = Output.at(spark, output, "stream-errors")
-    samples = read_table(spark, data_dir, PROPERTIES.table)
-    if (folder / "model").latest() is None:
-        run_training(samples, folder / "model")
-    predictions = (folder / "model").current().load("model", LinearModel).transform(samples)
+    model, folder = _fixed_model(spark, data_dir, Output.at(spark, output, "stream-errors"))
+    predictions = readings.fix_predictions(model, table_path(data_dir, PROPERTIES.table), folder / "predictions")
     arriving = _stream(spark, data_dir, READINGS_TABLE, READINGS_SCHEMA)
     readings.start_daily_error(arriving, predictions, folder).awaitTermination()
     return readings.read_daily_error(folder)
@@ -87,5 +83,20 @@ def stream_pca_refresh(spark: SparkSession, data_dir: str, output: str | None =
     return loadings.select("component", "feature", "feature_mean", "feature_stddev", "loading", "explained_ratio")
 
 
+def _fixed_model(spark: SparkSession, data_dir: str, folder: Output) -> tuple[LinearModel, Output]:
+    """The model saved in a stream's folder, trained first if there is none, and the folder to run in.
+
+    Without samples to train on, the run takes a folder of its own. The stream's checkpoint then stays where it is, and
+    a later run that can train scores all that has arrived.
+    """
+    trained = folder / "model"
+    if trained.latest() is None:
+        model = fit_linear(*read_samples(spark, data_dir, PROPERTIES), LABEL, PROPERTY_PENALTY)
+        trained.publish_model(model)
+        if not model.is_fitted:
+            return model, Output.at(spark, None, "stream-without-model")
+    return trained.current().load("model", LinearModel), folder
+
+
 def _stream(spark: SparkSession, data_dir: str, table: str, schema: StructType) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, table), schema)

@@ -42,10 +42,9 @@ def start_component_refresh(
 
 
 def start_scoring(
-    candidates: DataFrame, trained: Output, output: Output, interval: str | None = None
+    candidates: DataFrame, model: LinearModel, output: Output, interval: str | None = None
 ) -> StreamingQuery:
-    """Append one row per ``candidate_id`` to ``predictions``, with the model that ``trained`` holds at the start."""
-    model = trained.current().load("model", LinearModel)
+    """Append one row per ``candidate_id`` to ``predictions``."""
     scored = model.transform(candidates).select("candidate_id", "submitted_at", "material", "prediction")
     distinct = drop_nearby_copies(scored, "candidate_id").dropDuplicates(["candidate_id"])
     return append_to_table(distinct, output, "predictions", interval)

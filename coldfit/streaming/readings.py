@@ -10,8 +10,11 @@ from coldfit.datasets import KEY, LABEL
 from coldfit.functions.numeric import is_finite
 from coldfit.operators.joins import join_strategy
 from coldfit.operators.merging import drop_nearby_copies
+from coldfit.operators.regression import LinearModel
+from coldfit.sources.csv_lines import fingerprint
 from coldfit.sources.outputs import Output, Version
 from coldfit.sources.scratch import materialize, write_scratch
+from coldfit.sources.tables import read_parquet
 from coldfit.streaming.sinks import publish_each_batch, read_keyed_table, upsert_into_table
 
 _MICROSECONDS_PER_DAY = 24 * 60 * 60 * 10**6
@@ -33,15 +36,26 @@ def read_labels(output: Output) -> DataFrame:
     return read_keyed_table(output, KEY)
 
 
+def fix_predictions(model: LinearModel, samples_path: str, output: Output) -> DataFrame:
+    """Each stored sample's prediction, in order of id. They are computed once per model and state of the files."""
+
+    def score(version: Version) -> None:
+        scored = materialize(model.transform(read_parquet(output.spark, samples_path)).select(KEY, "prediction"))
+        version.write_table("predictions", scored.orderBy(KEY))
+
+    inputs = {"model": model, **fingerprint(output.spark, samples_path)}
+    return output.stage(inputs, score, resume=True).table("predictions")
+
+
 def start_daily_error(
     readings: DataFrame, predictions: DataFrame, output: Output, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the error of fixed ``predictions``, one per sample, for each UTC day on which readings were taken.
 
     A late reading corrects the day on which it was measured. A batch is reduced to one row per sample
-    and day before it meets the predictions, so a much-read sample weighs on no single task.
+    and day before it meets the predictions, so a much-read sample weighs on no single task. The
+    predictions are read in every batch, and only within its range of ids: pass a table of :func:`fix_predictions`.
     """
-    predicted = materialize(predictions.select(KEY, "prediction")).dropna()
     measured, received = F.unix_micros("measured_at"), F.unix_micros("received_at")
     day = F.date_from_unix_date(F.floor(measured / _MICROSECONDS_PER_DAY).cast("int")).alias("measured_day")
     bias = F.col("mean") - F.col("prediction")
@@ -60,7 +74,8 @@ def start_daily_error(
             F.var_pop(LABEL).alias("variance"),
         )
         reduced = write_scratch(per_sample)
-        matched = reduced.table.hint(join_strategy(reduced)).join(predicted, KEY)
+        in_range = F.col(KEY).between(*reduced.table.agg(F.min(KEY), F.max(KEY)).first())
+        matched = reduced.table.hint(join_strategy(reduced)).join(predictions.where(in_range).dropna(), KEY)
         parts = matched.select("measured_day", *(total.alias(name) for name, total in totals.items()))
         if previous:
             parts = parts.unionByName(previous.table("daily").select(*parts.columns))
@@ -70,7 +85,6 @@ def start_daily_error(
             "rmse": F.sqrt(F.col("squared_error_sum") / F.col("n_readings")),
         }
         version.write_table("daily", daily.withColumns(averages))
-        reduced.discard()
 
     return publish_each_batch(_usable(readings), output, write, interval)
 

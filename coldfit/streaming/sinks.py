@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from coldfit.operators.joins import join_strategy
 from coldfit.operators.merging import first_per_key
 from coldfit.session import expected_cores, temporary_defaults
 from coldfit.sources.outputs import Output, Version
+from coldfit.sources.scratch import write_scratch
 
-# A keyed table is rewritten in full once in this many batches.
-BATCHES_PER_SNAPSHOT = 16
+# A keyed table is rewritten in full once its changes amount to this share of its rows.
+CHANGES_PER_SNAPSHOT = 0.25
+# Until then the changes are merged with one another whenever there are this many layers of them.
+MOST_LAYERS = 16
 
 _FEWEST_STATE_PARTITIONS = 8
 _STATE_ON_DISK = {
@@ -60,7 +64,7 @@ def publish_each_batch(
             # Stateful steps upstream save their state only when the batch runs.
             batch.write.format("noop").mode("append").save()
             return
-        with output.publish() as version:
+        with output.publish(after=previous) as version:
             write(batch, previous, version)
             version.save("batch", {"id": batch_id})
         previous = version
@@ -71,44 +75,41 @@ def publish_each_batch(
 def upsert_into_table(updates: DataFrame, output: Output, key: str, interval: str | None = None) -> StreamingQuery:
     """Keep a table with one row per ``key`` from a streaming aggregate; read it with :func:`read_keyed_table`.
 
-    A batch writes only the rows that it changed. Now and then they are folded into a full snapshot.
+    A batch writes only the rows that it changed. They are folded into the snapshot when they are many compared with
+    it, so the rewriting stays in proportion to the changes. Each version names the versions that hold its ``layers``.
     """
     if output.latest() is None:
         with output.publish() as empty:
-            empty.declare_table("snapshot", updates.schema)
+            empty.declare_table("rows", updates.schema)
+            empty.save("layers", {empty.name: 0})
             empty.save("batch", {"id": -1})
 
-    def write(changes: DataFrame, previous: Version, version: Version) -> None:
-        batch_id = previous.load("batch")["id"] + 1
-        if batch_id % BATCHES_PER_SNAPSHOT:
-            version.write_table("changes", changes)
-        else:
-            earlier = _layers(output) if batch_id else []
-            version.write_table("snapshot", _newest_rows([changes, *earlier], key))
+    def write(batch: DataFrame, previous: Version, version: Version) -> None:
+        fresh, layers = write_scratch(batch), previous.load("layers")
+        snapshot, *changes = layers
+        table, older = fresh.table, (output.version(name).table("rows") for name in changes)
+        if fresh.n_rows + sum(layers[name] for name in changes) > CHANGES_PER_SNAPSHOT * layers[snapshot]:
+            table, layers = _newest_rows([output.version(snapshot).table("rows"), *older, table], key), {}
+        elif len(changes) >= MOST_LAYERS:
+            table, layers = _newest_rows([*older, table], key), {snapshot: layers[snapshot]}
+        version.save("layers", {**layers, version.name: version.write_table("rows", table).count()})
 
     return publish_each_batch(updates, output, write, interval, output_mode="update")
 
 
 def read_keyed_table(output: Output, key: str) -> DataFrame:
-    """The current rows of a table that :func:`upsert_into_table` keeps."""
-    return _newest_rows(_layers(output), key)
-
-
-def _layers(output: Output) -> list[DataFrame]:
-    """The changes since the last snapshot, newest first, and then that snapshot."""
-    layers = []
-    for version in output.versions():
-        if version.has("snapshot"):
-            return [*layers, version.table("snapshot")]
-        layers.append(version.table("changes"))
-    raise FileNotFoundError(f"There is no keyed table in {output.path}.")
+    """The current rows of a table that :func:`upsert_into_table` keeps. Few changes leave the snapshot unshuffled."""
+    snapshot, *changes = (output.version(name).table("rows") for name in output.current().load("layers"))
+    if not changes:
+        return snapshot
+    newest = write_scratch(_newest_rows(changes, key))
+    unchanged = snapshot.join(newest.table.select(key).hint(join_strategy(newest)), key, "left_anti")
+    return unchanged.unionByName(newest.table)
 
 
 def _newest_rows(layers: Sequence[DataFrame], key: str) -> DataFrame:
-    if len(layers) == 1:
-        return layers[0]
-    aged = reduce(DataFrame.unionByName, (layer.withColumn("_age", F.lit(age)) for age, layer in enumerate(layers)))
-    return first_per_key(aged, key, [F.col("_age")]).drop("_age")
+    stacked = reduce(DataFrame.unionByName, (layer.withColumn("_layer", F.lit(at)) for at, layer in enumerate(layers)))
+    return first_per_key(stacked, key, [F.desc("_layer")]).drop("_layer")
 
 
 def _start(writer: DataStreamWriter, output: Output, interval: str | None) -> StreamingQuery:

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from coldfit.datasets import CANDIDATES_TABLE, COMPOSITIONS, LABEL, PROPERTIES, READINGS_TABLE
+from coldfit.datasets import CANDIDATES_TABLE, COMPOSITIONS, LABEL, PROPERTIES, READINGS_SCHEMA, READINGS_TABLE
 from coldfit.operators.regression import LinearModel, Penalty
 from coldfit.plans import streams
 from coldfit.sources.csv_lines import LINES_SCHEMA
@@ -16,7 +16,8 @@ from coldfit.sources.outputs import Output, Version
 from coldfit.sources.tables import stream_parquet, table_path
 from coldfit.streaming import deliveries, models, sinks
 from tests import brute_force as brute
-from tests.comparing import assert_rows
+from tests.awkward_data import START, write_files
+from tests.comparing import assert_rows, plan_of
 
 
 def expected_account(data_dir):
@@ -97,8 +98,7 @@ def test_stream_over_a_single_file(spark, supplied_dir, query, table, expected,
 
 
 @each_stream
-def test_stream_survives_stops_and_replays(spark, awkward_dir, tmp_path, monkeypatch, query, table, expected, keys):
-    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
+def test_stream_survives_stops_and_replays(spark, awkward_dir, tmp_path, query, table, expected, keys):
     data, output = tmp_path / "data", tmp_path / "output"
     shutil.copytree(awkward_dir, data, ignore=shutil.ignore_patterns(f"{table}.parquet"))
     inbox = Path(table_path(data, table))
@@ -155,3 +155,23 @@ def test_running_ingest_follows_an_empty_folder_and_its_account_matches_its_tabl
     expected, delivery = expected_account(awkward_dir), deliveries.read_delivery(output)
     assert_rows(deliveries.read_account(output), expected)
     assert [delivery.rows().count(), delivery.rejected().count()] == expected[["n_loaded", "n_rejected"]].sum().tolist()
+
+
+def test_small_batches_leave_the_snapshot_alone_until_they_add_up(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(sinks, "MOST_LAYERS", 1)
+    output, layers = Output(spark, f"{tmp_path}/labels"), []
+    for batch, samples in enumerate([range(100), range(3), range(2, 5), range(90, 130)]):
+        readings = [[1000 * batch + key, key, 1, START, START, float(batch), None] for key in samples]
+        write_files(tmp_path, READINGS_TABLE, READINGS_SCHEMA, readings, files=1)
+        labels = streams.stream_label_upsert(spark, str(tmp_path), output.path)
+        assert ") Exchange" not in plan_of(labels, capsys)
+        assert_rows(labels, expected_labels(tmp_path))
+        layers.append(list(output.current().load("layers").values()))
+    assert layers == [[100], [100, 3], [100, 5], [130]]
+
+
+def test_a_restart_on_unchanged_samples_scores_nothing_again(spark, supplied_dir, tmp_path, monkeypatch):
+    streams.stream_daily_model_error(spark, supplied_dir, str(tmp_path))
+    monkeypatch.delattr(LinearModel, "transform")
+    restarted = streams.stream_daily_model_error(spark, supplied_dir, str(tmp_path))
+    assert_rows(restarted, expected_daily_error(supplied_dir))
