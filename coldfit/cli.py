@@ -12,14 +12,17 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coldfit import plans
-from coldfit.datasets import COMPOSITIONS, DATASETS, PROPERTIES, Dataset
+from coldfit.datasets import CHARTED_FEATURES, COMPOSITIONS, DATASETS, ELEMENT_COUNT, PROPERTIES, Dataset
 from coldfit.jobs import analyses, deliveries, screening, study
 from coldfit.jobs.analyses import Settings
+from coldfit.operators.charts import Chart
 from coldfit.operators.regression import Penalty
+from coldfit.operators.scaling import SCALING_METHODS
 from coldfit.sources.csv_inference import infer_layout
 from coldfit.sources.csv_ingest import CsvLayout
 from coldfit.sources.csv_lines import read_lines
 from coldfit.sources.outputs import Output
+from coldfit.sources.scratch import scratch_scope
 from coldfit.sources.tables import read_parquet
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
@@ -34,7 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("coldfit").setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate()
-    args.run(spark, args).show(args.show, truncate=40)
+    with scratch_scope():
+        args.run(spark, args).show(args.show, truncate=40)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -68,9 +72,10 @@ def _components(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the tables behind the exploratory charts of property files."""
-    output = Output(spark, args.output)
-    version = analyses.run_exploration(*_delivery(spark, args), output, strict_headers=args.strict_headers)
+    """Write the tables behind correlation, box and scatter charts."""
+    output, families = Output(spark, args.output), dict(args.family or analyses.EXPLORED_FAMILIES)
+    roles = {"label": args.label, "group": args.group, "charted": args.scatter}
+    version = analyses.run_exploration(*_delivery(spark, args), output, families, args.strict_headers, **roles)
     return version.table("box_stats")
 
 
@@ -86,6 +91,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return model.coefficient_table(spark).orderBy("std_rank")
 
 
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge CSV files into a copy of a stored table, retrain, and serve whichever model does better."""
+    stored, output = read_parquet(spark, args.stored), Output(spark, args.output)
+    return screening.run_retraining(stored, *_delivery(spark, args), output, strict_headers=args.strict_headers)
+
+
 def _screen(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score candidates with a saved model, and shortlist the most promising."""
     candidates, trained = read_parquet(spark, args.input), Output(spark, args.model)
@@ -115,6 +126,16 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings(**{name: tuple(value) if isinstance(value, list) else value for name, value in given.items()})
 
 
+def _chart(text: str) -> Chart:
+    axes, _, color_by = text.partition(":")
+    return Chart(tuple(map(int, axes.split(","))), color_by or None)
+
+
+def _family(text: str) -> tuple[str, list[str]]:
+    name, columns = text.split("=", 1)
+    return name, columns.split(",")
+
+
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
     """Groups of options that several jobs take."""
     groups: dict[str, argparse.ArgumentParser] = defaultdict(lambda: argparse.ArgumentParser(add_help=False))
@@ -134,7 +155,12 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     tuning.add_argument("--folds", type=int, default=Settings.folds)
     tuning.add_argument("--reg-params", type=float, nargs="+", default=Settings.reg_params)
     tuning.add_argument("--elastic-net-params", type=float, nargs="+", default=Settings.elastic_net_params)
-    groups["components"].add_argument("--components", type=int, default=Settings.components)
+    for option in ("--fit-intercept", "--standardization"):
+        tuning.add_argument(option, action=argparse.BooleanOptionalAction, default=True)
+    axes = groups["components"]
+    axes.add_argument("--components", type=int, default=Settings.components)
+    axes.add_argument("--scaling", choices=SCALING_METHODS, default=Settings.scaling)
+    axes.add_argument("--charts", type=_chart, nargs="+", metavar="AXES[:COLOUR]", help="for example 4,0,2:mass 3,1")
     return dict(groups)
 
 
@@ -155,7 +181,12 @@ def _parser() -> argparse.ArgumentParser:
     command(_upsert, *from_files).add_argument("--stored", required=True, help="Parquet table to merge into")
     command(_regression, *from_files, "roles", "tuning")
     command(_components, *from_files, "roles", "components")
-    command(_explore, *from_files)
+    command(_retrain, *from_files).add_argument("--stored", required=True, help="Parquet table of the earlier samples")
+    explore = command(_explore, *from_files)
+    explore.add_argument("--label", default=Settings.label, help="the column to explain")
+    explore.add_argument("--group", default=ELEMENT_COUNT, help="the column whose values each get a box")
+    explore.add_argument("--scatter", nargs="+", default=CHARTED_FEATURES, help="columns to chart against the label")
+    explore.add_argument("--family", type=_family, nargs="+", metavar="NAME=A,B", help="columns to correlate")
     resumable = command(_study, "deliveries", "headers", "output", "roles", "tuning", "components")
     resumable.add_argument("--afresh", action="store_true", help="run finished stages again")
 

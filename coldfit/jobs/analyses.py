@@ -1,20 +1,26 @@
 """The three analyses, each from raw CSV lines to one published version.
 
-Every version also holds the ingested ``lines``, among them the quarantine.
+A version made from lines also holds the ingested ``lines``, among them the quarantine.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from coldfit.datasets import CHARTED_FEATURES, ELEMENT_COUNT, LABEL, PROPERTY_FAMILIES, feature_names
-from coldfit.functions.folds import DEFAULT_FOLDS, hashed_folds, modulo_folds
+from coldfit.errors import ColumnError
+from coldfit.functions.folds import DEFAULT_FOLDS, Folds, hashed_folds, modulo_folds
+from coldfit.functions.numeric import pack
 from coldfit.operators import boxplot, charts, pca
+from coldfit.operators.charts import Chart
 from coldfit.operators.collinearity import correlation_matrix
 from coldfit.operators.columns import select_columns, stack_tables
+from coldfit.operators.estimators import cross_validate_regressor
+from coldfit.operators.regression import LinearModel
 from coldfit.operators.tuning import DEFAULT_ELASTIC_NET_PARAMS, STUDY_REG_PARAMS, cross_validate, penalty_grid
 from coldfit.session import run_side_by_side
 from coldfit.sources.csv_ingest import CsvLayout, Delivery, ingest
@@ -28,7 +34,8 @@ EXPLORED_FAMILIES = {name: PROPERTY_FAMILIES[name] for name in ("atomic_mass", "
 class Settings:
     """What the regression and component analyses can be told. The defaults are the study's.
 
-    Every column is a feature except the ids, the formula, the ``label`` and those to ``ignore``.
+    Every column is a feature except the ids, the formula, the ``label`` and those to ``ignore``. Without
+    ``charts``, the study's are drawn as far as their components are fitted, coloured by the label.
     """
 
     label: str = LABEL
@@ -36,13 +43,28 @@ class Settings:
     folds: int = DEFAULT_FOLDS
     reg_params: tuple[float, ...] = STUDY_REG_PARAMS
     elastic_net_params: tuple[float, ...] = DEFAULT_ELASTIC_NET_PARAMS
+    fit_intercept: bool = True
+    standardization: bool = True
     components: int = pca.DEFAULT_COMPONENTS
+    scaling: str = "standard"
+    charts: tuple[Chart, ...] | None = None
     strict_headers: bool = False
 
     def features(self, layout: CsvLayout) -> list[str]:
         """The features among a layout's columns."""
         return feature_names(layout.schema.names, [self.label, *self.ignore, *filter(None, [layout.key])])
 
+    def component_charts(self, layout: CsvLayout) -> list[Chart]:
+        """The charts to draw. One that names an unknown column or no two or three fitted components is refused."""
+        if self.charts is None:
+            return [Chart(axes, self.label) for axes in charts.STUDY_CHARTS if max(axes) < self.components]
+        for chart in self.charts:
+            if len(chart.axes) not in (2, 3) or not set(chart.axes) <= set(range(self.components)):
+                raise ValueError(f"A chart needs two or three fitted components, not {chart.axes}.")
+            if chart.color_by not in (None, *layout.schema.names):
+                raise ColumnError(f"Unknown colour column: {chart.color_by}")
+        return list(self.charts)
+
 
 def run_regression(lines: DataFrame, layout: CsvLayout, output: Output, settings: Settings = Settings()) -> Version:
     """Ingest a delivery and publish :func:`write_regression` of it."""
@@ -51,8 +73,29 @@ def run_regression(lines: DataFrame, layout: CsvLayout, output: Output, settings
     return version
 
 
+def run_own_regression(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    scaling: str,
+    regressor: Callable[..., LinearModel],
+    grid: Sequence[Mapping[str, Any]],
+    folds: Folds,
+    output: Output,
+) -> Version:
+    """Tune a caller's regressor on typed rows; publish the ``model``, ``grid_scores`` and ranked ``coefficients``."""
+    search = cross_validate_regressor(rows, features, label, scaling, regressor, grid, folds)
+    with output.publish() as version:
+        version.save("model", search.model)
+        version.write_tables(
+            grid_scores=search.score_table(output.spark), coefficients=search.coefficient_table(output.spark)
+        )
+    return version
+
+
 def run_components(lines: DataFrame, layout: CsvLayout, output: Output, settings: Settings = Settings()) -> Version:
     """Ingest a delivery and publish :func:`write_components` of it."""
+    settings.component_charts(layout)
     with output.publish() as version:
         write_components(ingest(lines, layout, version, settings.strict_headers), layout, version, settings)
     return version
@@ -61,11 +104,14 @@ def run_components(lines: DataFrame, layout: CsvLayout, output: Output, settings
 def write_regression(delivery: Delivery, layout: CsvLayout, version: Version, settings: Settings) -> None:
     """Tune a linear model and write the ``model``, all ``grid_scores``, the ranked ``coefficients`` and a ``summary``.
 
-    Folds follow the key, so that restated samples stay together. Without a key, lines are dealt at random.
+    Folds follow the key, so that restated samples stay together. Without a key, they follow a hash of the values.
     """
-    folds = modulo_folds(layout.key, settings.folds) if layout.key else hashed_folds("line_id", settings.folds)
-    grid = penalty_grid(settings.reg_params, settings.elastic_net_params)
-    search = cross_validate(delivery.rows(with_origin=True), settings.features(layout), settings.label, folds, grid)
+    features = settings.features(layout)
+    by_value = hashed_folds(pack([*features, settings.label]), settings.folds)
+    folds = modulo_folds(layout.key, settings.folds) if layout.key else by_value
+    options = (settings.fit_intercept, settings.standardization)
+    grid = penalty_grid(settings.reg_params, settings.elastic_net_params, *options)
+    search = cross_validate(delivery.rows(), features, settings.label, folds, grid)
     version.save("model", search.model)
     version.save("summary", {"n_rows": search.model.n_rows, **vars(search.model.penalty), "mean_r2": search.mean_r2})
     version.write_tables(
@@ -77,20 +123,24 @@ def write_components(delivery: Delivery, layout: CsvLayout, version: Version, se
     """Fit principal components and write the ``model``, its reports, the ``scores`` and their charts.
 
     The reports are ``variance``, ranked ``loadings`` and a ``summary``. The charts are
-    ``component_charts``, as far as their components were fitted, and ``label_chart``.
+    ``component_charts`` and ``label_chart``.
     """
     rows, key, label = delivery.rows(with_origin=True), layout.key or "line_id", settings.label
-    model, labelled = pca.fit_components_beside_label(rows, settings.features(layout), label, settings.components)
-    version.save("model", model)
+    features, drawn = settings.features(layout), settings.component_charts(layout)
+    model, labelled = pca.fit_components_beside_label(rows, features, label, settings.components, settings.scaling)
+    if model.is_fitted:
+        version.save("model", model)
     version.save("summary", {"explained_variance": model.explained_ratios.sum()})
-    scores = version.write_table("scores", model.scores(rows, [key, label]).select(key, *model.score_names, label))
+    beside = [name for name in dict.fromkeys([label, *(chart.color_by for chart in drawn)]) if name not in (None, key)]
+    scored = select_columns(model.scores(rows, [key, *beside]), [key, *model.score_names, *beside])
+    scores = version.write_table("scores", scored)
     tables = {
         "variance": model.variance_table(version.spark),
         "loadings": model.loading_table(version.spark),
         "label_chart": charts.component_label_points(scores, 0, label, [key], (labelled.low[-1], labelled.high[-1])),
     }
-    if drawable := [chart for chart in charts.STUDY_CHARTS if max(chart) < settings.components]:
-        tables["component_charts"] = charts.component_points(scores, drawable, [key], color_by=label)
+    if drawn:
+        tables["component_charts"] = charts.component_points(scores, drawn, [key])
     version.write_tables(**tables)
 
 
@@ -100,13 +150,17 @@ def run_exploration(
     output: Output,
     families: Mapping[str, Sequence[str]] = EXPLORED_FAMILIES,
     strict_headers: bool = False,
+    label: str = LABEL,
+    group: str = ELEMENT_COUNT,
+    charted: Sequence[str] = tuple(CHARTED_FEATURES),
 ) -> Version:
-    """Ingest a property delivery and publish the tables behind its exploratory charts.
+    """Ingest a delivery and publish the tables behind its exploratory charts. The defaults suit property files.
 
-    They are each family's ``correlations``, the ``box_stats`` and ``box_outliers`` of the label per
-    number of elements, and ``scatters`` of the label, with one folder per charted feature.
+    They are each family's ``correlations``, the ``box_stats`` and ``box_outliers`` of the ``label`` per ``group``,
+    and ``scatters`` of the label, with one folder per ``charted`` feature. Columns are named in lower case.
     """
-    layout = layout.in_lower_case()
+    layout, label, group = layout.in_lower_case(), label.lower(), group.lower()
+    families = {family: [name.lower() for name in columns] for family, columns in families.items()}
     key = layout.key or "line_id"
     with output.publish() as version:
         rows = ingest(lines, layout, version, strict_headers).rows(with_origin=True)
@@ -116,12 +170,12 @@ def run_exploration(
             version.write_table("correlations", stack_tables("family", matrices).coalesce(1))
 
         def box_plot() -> None:
-            stats = version.write_table("box_stats", boxplot.box_stats(rows, ELEMENT_COUNT, LABEL))
-            plotted = select_columns(rows, [key, ELEMENT_COUNT, LABEL])
-            version.write_table("box_outliers", boxplot.box_outliers(plotted, ELEMENT_COUNT, LABEL, stats))
+            stats = version.write_table("box_stats", boxplot.box_stats(rows, group, label))
+            plotted = select_columns(rows, [key, group, label])
+            version.write_table("box_outliers", boxplot.box_outliers(plotted, group, label, stats))
 
         def scatters() -> None:
-            points = charts.feature_points(rows, CHARTED_FEATURES, LABEL, [key])
+            points = charts.feature_points(rows, [name.lower() for name in charted], label, [key])
             version.write_table("scatters", points, partition_by=["feature"])
 
         run_side_by_side(version.spark, lambda write: write(), [correlations, box_plot, scatters])

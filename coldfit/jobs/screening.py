@@ -1,15 +1,25 @@
-"""Training the property model, and shortlisting unmeasured candidates with a saved one."""
+"""Training and retraining the property model, and assessing unmeasured candidates."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coldfit.datasets import LABEL, feature_names
+from coldfit.datasets import COMPOSITIONS, ELEMENT_SYMBOLS, KEY, LABEL, feature_names
+from coldfit.errors import NoRowsError
+from coldfit.functions.folds import modulo_folds
+from coldfit.functions.formulas import READ, read_formula
 from coldfit.functions.numeric import all_finite
+from coldfit.jobs.deliveries import run_upsert
+from coldfit.linalg.moments import pooled
+from coldfit.operators.elements import compare_with_measured
 from coldfit.operators.merging import first_per_key
-from coldfit.operators.regression import LinearModel, Penalty, fit_linear
-from coldfit.sources.outputs import Output
+from coldfit.operators.moments import fold_moments
+from coldfit.operators.regression import LinearModel, Penalty, fit_linear, fit_moments
+from coldfit.sources.csv_ingest import CsvLayout
+from coldfit.sources.local import report_table
+from coldfit.sources.outputs import Output, Version
+from coldfit.sources.scratch import materialize
 
 # The penalties that suit each data set: a light ridge for the collinear properties, a lasso for elements.
 PROPERTY_PENALTY = Penalty(0.001)
@@ -18,19 +28,79 @@ SHORTLIST_LENGTH = 100
 
 
 def run_training(samples: DataFrame, output: Output, penalty: Penalty = PROPERTY_PENALTY) -> LinearModel:
-    """Fit the label on all features and publish the ``model``, with its feature names and training ranges."""
+    """Fit the label on all features and publish the ``model``, with its feature names and training ranges.
+
+    Without a usable sample this is a :class:`NoRowsError`, and any earlier model stays current.
+    """
     model = fit_linear(samples, feature_names(samples.columns), LABEL, penalty)
+    if not model.is_fitted:
+        raise NoRowsError("No sample has finite features and a finite label, so there is nothing to train on.")
     output.publish_model(model)
     return model
 
 
-def run_screening(candidates: DataFrame, trained: Output, output: Output, length: int = SHORTLIST_LENGTH) -> DataFrame:
-    """Score each candidate once with the model published in ``trained``, and return the ``shortlist``.
+def run_retraining(
+    stored: DataFrame,
+    lines: DataFrame,
+    layout: CsvLayout,
+    output: Output,
+    penalty: Penalty = PROPERTY_PENALTY,
+    strict_headers: bool = False,
+) -> DataFrame:
+    """Merge a delivery, and put the retrained model into service only if it beats one of the stored samples alone.
+
+    Both leave out the ids divisible by five and are judged on those of the merged table. ``output`` gets the folders
+    ``delivery``, ``trial`` with both models and the returned ``comparison``, and last ``model``, which scoring loads.
+    """
+    merged = run_upsert(stored, lines, layout, output / "delivery", strict_headers)
+    columns, folds = [*feature_names(layout.schema.names), LABEL], modulo_folds(KEY)
+    (_, *before), (holdout, *after) = (fold_moments(table, columns, folds) for table in (stored, merged))
+    models = {"earlier": fit_moments(pooled(before), penalty), "retrained": fit_moments(pooled(after), penalty)}
+    rmse = {name: model.mean_squared_error(holdout) ** 0.5 for name, model in models.items()}
+    fitted = [name for name, model in models.items() if model.is_fitted]
+    chosen = "retrained" if rmse["retrained"] < rmse["earlier"] else next(iter(fitted), None)
+
+    report = [(name, model.n_rows, holdout.count, rmse[name], name == chosen) for name, model in models.items()]
+    schema = "model string, n_train bigint, n_holdout bigint, rmse double, is_current boolean"
+    with (output / "trial").publish() as trial:
+        for name in fitted:
+            trial.save(name, models[name])
+        comparison = trial.write_table("comparison", report_table(output.spark, schema, report))
+    if chosen:
+        (output / "model").publish_model(models[chosen])
+    return comparison
+
+
+def run_novelty(candidates: DataFrame, measured: DataFrame, output: Output) -> Version:
+    """Publish the element ``quantities`` of the candidates' formulas and their ``comparison`` with measured samples.
+
+    Candidates whose formula is missing, unreadable or ambiguous go to a ``quarantine``, and compare as null.
+    """
+    elements = COMPOSITIONS.features
+    with output.publish() as version:
+        distinct = candidates.select("candidate_id", "material").distinct()
+        read = materialize(distinct.withColumn("reading", read_formula(F.col("material"), ELEMENT_SYMBOLS)))
+        is_read = F.col("reading.status") == READ
+        unpacked = (f"reading.quantities[{position}] AS {name}" for position, name in enumerate(elements))
+        version.write_tables(
+            quantities=read.where(is_read).selectExpr("candidate_id", *unpacked),
+            quarantine=read.where(~is_read).select("candidate_id", "material", "reading.status"),
+        )
+        compared = compare_with_measured(version.table("quantities"), measured, elements, LABEL, "candidate_id")
+        everyone = compared.unionByName(version.table("quarantine").select("candidate_id"), allowMissingColumns=True)
+        version.write_table("comparison", everyone.withColumnRenamed("best_label", "best_temp"))
+    return version
+
+
+def run_screening(
+    candidates: DataFrame, trained: Output | LinearModel, output: Output, length: int = SHORTLIST_LENGTH
+) -> DataFrame:
+    """Score each candidate once with a model, or the one published in ``trained``, and return the ``shortlist``.
 
     All ``predictions`` are published with it, and a ``quarantine`` of the candidates that have a feature
     which is not finite. ``n_outside`` counts the features on which the model has to extrapolate.
     """
-    model = trained.current().load("model", LinearModel)
+    model = trained.current().load("model", LinearModel) if isinstance(trained, Output) else trained
     scorable = all_finite(model.features)
     scored = model.transform(candidates).where(scorable).withColumn("n_outside", model.features_outside_training())
     details = ["material", "prediction", "n_outside"]

@@ -14,6 +14,7 @@ from coldfit.sources.csv_lines import fingerprint, read_lines
 from coldfit.sources.local import report_table
 from coldfit.sources.outputs import Output
 
+_FIT_OPTIONS = ("fit_intercept", "standardization")
 _HEADLINES = {
     "dataset": "string",
     "n_rows": "bigint",
@@ -50,8 +51,8 @@ def _study(dataset: Dataset, path: str, folder: Output, settings: Settings, resu
     )
     delivery = Delivery(loaded.table("lines"))
     stages = {
-        "regression": (write_regression, ["folds", "reg_params", "elastic_net_params"]),
-        "components": (write_components, ["components"]),
+        "regression": (write_regression, ["folds", "reg_params", "elastic_net_params", *_FIT_OPTIONS]),
+        "components": (write_components, ["components", "scaling", "charts"]),
     }
 
     def analyse(stage: str) -> dict[str, object]:

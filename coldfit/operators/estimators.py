@@ -1,10 +1,11 @@
-"""Cross-validation of a caller's own Spark ML stages, for models that the one-pass search does not cover."""
+"""Cross-validation of a caller's own stages and regressors, for models that the one-pass search does not cover."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Any
+from itertools import product
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -13,13 +14,19 @@ from pyspark.ml.param import Param
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldfit.errors import FoldError
+from coldfit.errors import FoldError, NoRowsError
 from coldfit.functions.folds import Folds
-from coldfit.functions.numeric import column, r_squared
+from coldfit.functions.numeric import all_finite, column, r_squared
+from coldfit.linalg.ranking import magnitude_ranks
 from coldfit.operators.columns import require_numeric, select_columns
+from coldfit.operators.moments import fold_moments
+from coldfit.operators.regression import LinearModel
+from coldfit.operators.scaling import Scaler, fit_scaler
+from coldfit.operators.tuning import require_scorable
 from coldfit.operators.vectors import fit_stages
 from coldfit.session import run_side_by_side
-from coldfit.sources.local import report_table
+from coldfit.sources.local import from_local, report_table
+from coldfit.sources.scratch import materialize, scratch_scope
 
 
 @dataclass(frozen=True, eq=False)
@@ -31,14 +38,90 @@ class EstimatorSearch:
     model: PipelineModel
 
     def score_table(self, spark: SparkSession) -> DataFrame:
-        """One row per grid point with the mean, worst and best R² of its folds."""
-        best = self.fold_r2.mean(axis=1).argmax()
-        described = [", ".join(f"{param.name}={value}" for param, value in point.items()) for point in self.grid]
-        report = [(described[at], r2.mean(), r2.min(), r2.max(), at == best) for at, r2 in enumerate(self.fold_r2)]
-        schema = "parameters string, mean_r2 double, min_r2 double, max_r2 double, is_best boolean"
-        return report_table(spark, schema, report)
+        """One row per grid point: a typed column per parameter, and the mean, worst and best R² of its folds."""
+        named = [{param.name: value for param, value in point.items()} for point in self.grid]
+        return _score_table(spark, named, self.fold_r2)
 
+    def coefficient_table(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
+        """The coefficients of a linear winner on the prepared ``features``, ranked by magnitude."""
+        winner = self.model.stages[-1]
+        if len(getattr(winner, "coefficients", ())) != len(features):
+            raise ValueError(f"{type(winner).__name__} does not have one coefficient for each of the features.")
+        coefficients = winner.coefficients.toArray()
+        ranked = zip(features, coefficients, magnitude_ranks(coefficients, decimals=None))
+        schema = "feature string, coefficient double, rank int, intercept double"
+        return report_table(spark, schema, [(*own, winner.intercept) for own in ranked])
 
+
+@dataclass(frozen=True, eq=False)
+class ScaledModel:
+    """A linear model of features that are first put through a ``scaling`` method of :class:`Scaler`."""
+
+    scaler: Scaler
+    scaling: str
+    linear: LinearModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The rows with their features scaled, and the ``prediction``."""
+        return self.linear.transform(self.scaler.rescale_columns(rows, self.scaling))
+
+
+class RegressorSearch(NamedTuple):
+    """Held-out R² per grid point (rows of ``fold_r2``) and fold, and the winner refitted on all rows."""
+
+    grid: Sequence[Mapping[str, Any]]
+    fold_r2: np.ndarray
+    model: ScaledModel
+
+    def score_table(self, spark: SparkSession) -> DataFrame:
+        """One row per grid point: a typed column per parameter, and the mean, worst and best R² of its folds."""
+        return _score_table(spark, self.grid, self.fold_r2)
+
+    def coefficient_table(self, spark: SparkSession) -> DataFrame:
+        """The winner's coefficients on the scaled features, ranked by magnitude, with its parameters and score."""
+        scores = self.fold_r2.mean(axis=1)
+        shared = {**self.grid[scores.argmax()], "mean_r2": float(scores.max())}
+        table = self.model.linear.coefficient_table(spark, tie_decimals=None)
+        ranked = table.select("feature", "coefficient", F.col("raw_rank").alias("rank"), "intercept")
+        return ranked.withColumns({name: F.lit(value) for name, value in shared.items()})
+
+
+@scratch_scope()
+def cross_validate_regressor(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    scaling: str,
+    regressor: Callable[..., LinearModel],
+    grid: Sequence[Mapping[str, Any]],
+    folds: Folds,
+    parallelism: int = 8,
+) -> RegressorSearch:
+    """Tune any function ``regressor(rows, features, label, **point)`` on scaled features; the first best point wins.
+
+    The usable rows are scaled and written once, with only the columns in use, and all fits read that table.
+    Without any such row this is a :class:`NoRowsError`.
+    """
+    require_numeric(rows, [*features, label])
+    usable = rows.where(all_finite([*features, label])).withColumn("_fold", folds.number)
+    scaler = fit_scaler(usable, features)
+    scaled = materialize(scaler.rescale_columns(select_columns(usable, [*features, label, "_fold"]), scaling))
+    held_out = fold_moments(scaled, [*features, label], Folds(F.col("_fold"), folds.count))
+    if not any(part.count for part in held_out):
+        raise NoRowsError("No row has finite features and a finite label.")
+    require_scorable(held_out)
+
+    def score(trial: tuple[Mapping[str, Any], int]) -> float:
+        point, fold = trial
+        return regressor(scaled.where(F.col("_fold") != fold), features, label, **point).r2(held_out[fold])
+
+    scores = run_side_by_side(rows.sparkSession, score, product(grid, range(folds.count)), parallelism)
+    fold_r2 = np.reshape(scores, (len(grid), folds.count))
+    winner = regressor(scaled, features, label, **grid[fold_r2.mean(axis=1).argmax()])
+    return RegressorSearch(grid, fold_r2, ScaledModel(scaler, scaling, winner))
+
+
+@scratch_scope()
 def cross_validate_estimator(
     rows: DataFrame,
     preparation: Sequence[Estimator | Transformer],
@@ -53,22 +136,19 @@ def cross_validate_estimator(
     ``grid`` holds parameter maps of the regressor, and the first best one wins. Spark's
     ``CrossValidator`` would fit the preparation and run an evaluation for every grid point. Here the
     preparation is fitted once per fold, on its training rows only, and one pass scores all its models.
-    Up to ``parallelism`` folds run at once, each with its prepared training rows cached.
+    The source is read once, into a table that all folds share, so pass only the columns in use. Up to
+    ``parallelism`` folds run at once.
     """
     require_numeric(rows, [label])
     if not grid or any(param.parent != regressor.uid for point in grid for param in point):
         raise ValueError("The grid must hold at least one point, and parameters of the regressor only.")
     regressor = regressor.copy().setLabelCol(label)
-    numbered = rows.withColumn("_fold", folds.number)
+    numbered = materialize(rows.withColumn("_fold", folds.number))
 
     def score_fold(fold: int) -> list[float]:
         training, held_out = (numbered.where(side) for side in (F.col("_fold") != fold, F.col("_fold") == fold))
         prepare = fit_stages(training, *preparation)
-        prepared = select_columns(prepare.transform(training), _inputs_of(regressor)).persist()
-        try:
-            models = [regressor.copy(point).fit(prepared) for point in grid]
-        finally:
-            prepared.unpersist()
+        models = [regressor.copy(point).fit(prepare.transform(training)) for point in grid]
         scored = prepare.transform(held_out)
         for at, model in enumerate(models):
             scored = model.setPredictionCol(f"_prediction{at}").transform(scored)
@@ -78,7 +158,7 @@ def cross_validate_estimator(
     _require_scorable(numbered, label, folds.count)
     fold_r2 = np.array(run_side_by_side(rows.sparkSession, score_fold, range(folds.count), parallelism), float).T
     winner = regressor.copy(grid[fold_r2.mean(axis=1).argmax()])
-    return EstimatorSearch(grid, fold_r2, fit_stages(rows, *preparation, winner))
+    return EstimatorSearch(grid, fold_r2, fit_stages(numbered, *preparation, winner))
 
 
 def _require_scorable(numbered: DataFrame, label: str, count: int) -> None:
@@ -88,7 +168,8 @@ def _require_scorable(numbered: DataFrame, label: str, count: int) -> None:
             raise FoldError(f"Fold {fold} of {count} is empty or has a constant label, so its R2 is undefined.")
 
 
-def _inputs_of(regressor: Predictor) -> list[str]:
-    """The columns that a regressor reads while it is fitted."""
-    roles = ("featuresCol", "labelCol", "weightCol", "offsetCol", "censorCol", "validationIndicatorCol")
-    return [regressor.getOrDefault(role) for role in roles if regressor.hasParam(role) and regressor.isDefined(role)]
+def _score_table(spark: SparkSession, grid: Sequence[Mapping[str, Any]], fold_r2: np.ndarray) -> DataFrame:
+    parameters = {name: [point.get(name) for point in grid] for own in grid for name in own}
+    means = fold_r2.mean(axis=1)
+    scores = {"mean_r2": means, "min_r2": fold_r2.min(axis=1), "max_r2": fold_r2.max(axis=1)}
+    return from_local(spark, {**parameters, **scores, "is_best": np.arange(len(grid)) == means.argmax()})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from coldfit.functions.numeric import column, is_finite, name_at, pack, positive_positions, r_squared
-from coldfit.linalg.arrays import finite_rows, smallest_per_row
+from coldfit.linalg.arrays import finite_rows, row_products, smallest_per_row
 from coldfit.linalg.ranking import magnitudes
 from coldfit.operators.columns import require_numeric
 from coldfit.operators.joins import join_large
+from coldfit.operators.moments import table_moments
+from coldfit.operators.projection import project
 from coldfit.operators.quantiles import exact_quantiles, value_counts
-from coldfit.operators.regression import LinearModel
+from coldfit.operators.regression import LinearModel, Penalty, fit_moments
+from coldfit.sources.scratch import materialize, scratch_scope
 
 
 def score_subsets(
@@ -40,16 +44,71 @@ def score_subsets(
     return totals.select(F.inline("subsets"))
 
 
-def residual_bounds(residuals: DataFrame, coverage: float, resolution: float = 0.01) -> tuple[float, float]:
-    """The central range that holds a ``coverage`` share of the ``residual`` column; NaN if it has no values.
+class ResidualBounds(NamedTuple):
+    """Bands of predictions by their ``starts``, how far ``below`` and ``above`` labels lie, and the least label."""
 
-    Added to a prediction, bounds from held-out residuals give an interval that assumes no bell curve.
-    Residuals are counted in steps of ``resolution``, so that few distinct values are shuffled.
+    starts: list[float]
+    below: list[float]
+    above: list[float]
+    least_label: float | None
+
+    def transform(self, scored: DataFrame) -> DataFrame:
+        """Add the interval from ``low`` to ``high`` around each ``prediction``; null without one, or without bands."""
+        prediction = F.col("prediction")
+        starts, below, above = (F.lit(values).cast("array<double>") for values in self[:3])
+        band = F.greatest(F.size(F.filter(starts, lambda start: start <= prediction)) - 1, F.lit(0))
+
+        def bound(offsets: Column) -> Column:
+            value = prediction + F.get(offsets, band)
+            return F.when(value < self.least_label, self.least_label).otherwise(value)
+
+        return scored.withColumns({"low": bound(below), "high": bound(above)})
+
+
+@scratch_scope()
+def residual_bounds(held_out: DataFrame, coverage: float, bands: int = 20) -> ResidualBounds:
+    """For equally full bands of ``prediction``, the central range that holds a ``coverage`` share of the ``residual``.
+
+    Errors grow with the prediction, so one range for all would be too wide at the bottom and too narrow at the top.
+    Quantiles of held-out residuals assume no bell curve, and no interval reaches below the least label seen.
+    """
+    prediction = F.col("prediction")
+    usable = materialize(held_out.where(is_finite("residual")).select(prediction, "residual"))
+    shares = {f"cut_{band}": band / bands for band in range(bands)}
+    _, *cuts = exact_quantiles(value_counts(usable, [], "prediction"), [], shares).first()
+    start = F.array_max(F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut <= prediction))
+
+    least = F.min(prediction + F.col("residual")).alias("least")
+    counts = value_counts(usable.withColumn("start", start), ["start"], "residual", least)
+    tails = {"below": (1 - coverage) / 2, "above": (1 + coverage) / 2}
+    found = sorted(exact_quantiles(counts, ["start"], tails, F.min("least").alias("least")).collect())
+    per_band = ([band[name] for band in found] for name in ("start", *tails))
+    return ResidualBounds(*per_band, min((band.least for band in found), default=None))
+
+
+def influence(rows: DataFrame, features: Sequence[str], label: str, key: str, reg_param: float) -> DataFrame:
+    """Each usable row's ``residual`` under a ridge fit, its ``leverage`` on its own prediction, and ``cooks_distance``.
+
+    The hat matrix is never formed: its diagonal and its trace follow from the features' correlations. A constant
+    label gives no rows.
     """
-    steps = residuals.where(is_finite("residual")).select(F.rint(F.col("residual") / resolution).alias("step"))
-    tails = {"low": (1 - coverage) / 2, "high": (1 + coverage) / 2}
-    found = exact_quantiles(value_counts(steps, [], "step"), [], tails).first()
-    return (found.low * resolution, found.high * resolution) if found.n else (math.nan, math.nan)
+    moments = table_moments(rows, [*features, label])
+    model, n, used = fit_moments(moments, Penalty(reg_param)), moments.count, np.flatnonzero(moments.varying[:-1])
+    variances, axes = np.linalg.eigh(moments.correlation()[np.ix_(used, used)])
+    damped = np.maximum(variances, 0) + reg_param / (model.label_std or 1)
+    whitening = (axes / np.sqrt(damped)).T / model.feature_std[used]
+    degrees = 1 + (np.maximum(variances, 0) / damped).sum()
+    noise = model.mean_squared_error(moments) * n / (n - degrees) if model.label_std else math.nan
+
+    def measure(values: np.ndarray) -> np.ndarray:
+        residual = values[:, -1] - row_products(values[:, :-1], model.coefficients[None])[:, 0] - model.intercept
+        whitened = row_products((values[:, :-1] - model.feature_mean).take(used, axis=1), whitening)
+        leverage = (1 + (whitened**2).sum(axis=1)) / n
+        return np.column_stack([residual, leverage, residual**2 * leverage / (degrees * noise * (1 - leverage) ** 2)])
+
+    outputs = ["residual", "leverage", "cooks_distance"]
+    judged = rows if model.label_std else rows.limit(0)
+    return project(judged, [*features, label], measure, outputs, [key], only_finite=True)
 
 
 def residuals_by_presence(

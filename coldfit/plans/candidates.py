@@ -8,40 +8,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coldfit.datasets import CANDIDATES_TABLE, KEY, LABEL, PROPERTIES, read_samples
+from coldfit.datasets import CANDIDATES_TABLE, COMPOSITIONS, KEY, LABEL, PROPERTIES, read_samples
 from coldfit.functions.folds import modulo_folds
-from coldfit.functions.numeric import known_or_null, pack
-from coldfit.jobs.screening import PROPERTY_PENALTY, run_screening, run_training
+from coldfit.functions.numeric import pack
+from coldfit.jobs.screening import PROPERTY_PENALTY, run_novelty, run_screening
 from coldfit.operators.columns import select_columns
 from coldfit.operators.drift import feature_drift
 from coldfit.operators.evaluation import residual_bounds
 from coldfit.operators.merging import first_per_key
 from coldfit.operators.neighbours import nearest_neighbours
 from coldfit.operators.pca import Components, fit_components
+from coldfit.operators.regression import fit_linear
 from coldfit.operators.tuning import fit_out_of_fold
 from coldfit.sources.outputs import Output
 from coldfit.sources.tables import read_table
 
 
 def candidate_screening_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save the property model, then load it to shortlist the hundred most promising candidates."""
+    """Train and save the property model, then load it to shortlist the hundred most promising candidates.
+
+    Without samples to train on, an earlier model in ``output`` is used, or else nobody is shortlisted.
+    """
     folder = Output.at(spark, output, "screening")
-    run_training(read_table(spark, data_dir, PROPERTIES.table), folder / "model")
-    return run_screening(read_table(spark, data_dir, CANDIDATES_TABLE), folder / "model", folder / "candidates")
+    trained, model = folder / "model", fit_linear(*read_samples(spark, data_dir, PROPERTIES), LABEL, PROPERTY_PENALTY)
+    trained.publish_model(model)
+    candidates = read_table(spark, data_dir, CANDIDATES_TABLE)
+    return run_screening(candidates, trained if trained.latest() else model, folder / "candidates")
+
+
+def candidate_novelty_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Read each candidate's formula, and tell how often its elements, and its very quantities, were measured."""
+    candidates, measured = (read_table(spark, data_dir, name) for name in (CANDIDATES_TABLE, COMPOSITIONS.table))
+    return run_novelty(candidates, measured, Output.at(spark, output, "novelty")).table("comparison")
 
 
 def candidate_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each candidate's prediction, and the range ``low`` to ``high`` in which nine in ten like it would be measured.
 
-    The range comes from the property model's out-of-fold errors. All three are null unless every feature is finite.
+    The range comes from the property model's out-of-fold errors on samples with a similar prediction. All three are
+    null unless every feature is finite.
     """
     rows, features = read_samples(spark, data_dir, PROPERTIES)
     fitted = fit_out_of_fold(rows, features, LABEL, modulo_folds(KEY), PROPERTY_PENALTY)
-    below, above = residual_bounds(fitted.predictions, coverage=0.9)
     scored = fitted.model.transform(read_table(spark, data_dir, CANDIDATES_TABLE)).select("candidate_id", "prediction")
-    prediction = F.col("prediction")
-    bounds = {"low": prediction + known_or_null(below), "high": prediction + known_or_null(above)}
-    return scored.dropDuplicates(["candidate_id"]).withColumns(bounds)
+    return residual_bounds(fitted.predictions, coverage=0.9).transform(scored.dropDuplicates(["candidate_id"]))
 
 
 def pca_project_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

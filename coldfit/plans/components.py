@@ -6,6 +6,7 @@ A fit uses the rows whose features are all finite, whatever their label.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +28,22 @@ from coldfit.functions.numeric import all_finite, column, finite_or_null
 from coldfit.operators.clustering import cluster_points
 from coldfit.operators.columns import stack_tables
 from coldfit.operators.joins import lookup_join
-from coldfit.operators.pca import fit_components, fit_components_beside_label, scores_by_component
+from coldfit.operators.moments import table_moments
+from coldfit.operators.pca import Components, fit_components, fit_components_beside_label, scores_by_component
+from coldfit.operators.quantiles import separation
 from coldfit.session import run_side_by_side
 from coldfit.sources.local import report_table
 from coldfit.sources.outputs import Output
+from coldfit.sources.scratch import scratch_scope
 from coldfit.sources.tables import read_table
 
+# Well-known families of superconductors, by the elements that their members contain.
+MATERIAL_FAMILIES = {
+    "cuprate": "el_o > 0 AND el_cu > 0",
+    "iron_based": "el_as > 0 AND el_fe > 0",
+    "fullerene": "el_c > 0 AND (el_k > 0 OR el_rb > 0)",
+}
+
 
 def pca_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Fit and save the composition components; every loading with the scaling that it applies to."""
@@ -48,6 +59,22 @@ def pca_loadings_ranked(spark: SparkSession, data_dir: str, output: str | None =
     return components.loading_table(spark).select("component", "feature", "loading", "rank")
 
 
+def pca_custom_scaling(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit and save the composition components of centred and of zero-to-one values; their ranked loadings.
+
+    Both scalings come from one pass over the rows.
+    """
+    moments, folder = table_moments(*read_samples(spark, data_dir, COMPOSITIONS)), Output.at(spark, output, "scalings")
+    tables = {}
+    for scaling in ("centered", "min_max"):
+        components = Components.from_moments(moments, scaling=scaling)
+        (folder / scaling).publish_model(components)
+        eigenvalue = F.get(F.lit(components.eigenvalues), "component").alias("eigenvalue")
+        loadings = components.loading_table(spark).where(F.lit(components.is_fitted))
+        tables[scaling] = loadings.select("component", "feature", "loading", "rank", eigenvalue, "explained_ratio")
+    return stack_tables("scaling", tables)
+
+
 def pca_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each sample's scores on the composition components, with its formula and label on the row."""
     rows, features = read_samples(spark, data_dir, COMPOSITIONS)
@@ -107,6 +134,20 @@ def pca_top_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pca_family_separation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each composition component sets cuprates, iron-based materials and fullerenes apart, by exact AUC."""
+    rows, features = read_samples(spark, data_dir, COMPOSITIONS)
+    components, families = fit_components(rows, features), list(MATERIAL_FAMILIES)
+    marked = rows.withColumns({family: F.expr(rule) for family, rule in MATERIAL_FAMILIES.items()})
+    scores = scores_by_component(components.scores(marked, families), families, components.score_names)
+    with scratch_scope():
+        measured = separation(scores, ["component"], "score", {family: F.col(family) for family in families})
+        found = {(family, component): rest for component, family, *rest in measured.collect()}
+    pairs = product(families, range(len(components.loadings)))
+    schema = "family string, component int, n_members bigint, mean_score double, auc double"
+    return report_table(spark, schema, [(*pair, *found.get(pair, (0, None, None))) for pair in pairs])
+
+
 def pca_property_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each atomic property's share in each component, which tells structural components from thermal ones."""
     components = fit_components(*read_samples(spark, data_dir, PROPERTIES))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from coldfit.datasets import COMPOSITIONS, ELEMENT_COUNT, KEY, LABEL, PROPERTIES, Dataset, read_samples
 from coldfit.functions.numeric import finite_or_null, is_finite, known_or_null
-from coldfit.jobs.screening import COMPOSITION_PENALTY, PROPERTY_PENALTY, run_training
+from coldfit.jobs.screening import COMPOSITION_PENALTY, PROPERTY_PENALTY
 from coldfit.operators.bootstrap import bootstrap_errors
-from coldfit.operators.evaluation import top_contributions
+from coldfit.operators.evaluation import influence, top_contributions
 from coldfit.operators.regression import Penalty, fit_linear, fit_per_group, penalty_path, with_balancing_weight
 from coldfit.operators.robust import fit_huber
 from coldfit.operators.selection import forward_selection
@@ -100,6 +100,12 @@ def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_contributions(rows.where(is_finite(LABEL)), model, KEY, top=3)
 
 
+def sample_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each sample sways the property model: its residual, its leverage and Cook's distance."""
+    return influence(*read_samples(spark, data_dir, PROPERTIES), LABEL, KEY, PROPERTY_PENALTY.reg_param)
+
+
 def _saved_fit(spark: SparkSession, data_dir: str, dataset: Dataset, penalty: Penalty, output: Output) -> DataFrame:
-    model = run_training(read_samples(spark, data_dir, dataset).rows, output, penalty)
+    model = fit_linear(*read_samples(spark, data_dir, dataset), LABEL, penalty)
+    output.publish_model(model)
     return model.coefficient_table(spark).select("feature", "coefficient", "std_coefficient", "intercept", "n_rows")

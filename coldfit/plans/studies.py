@@ -2,13 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from coldfit.datasets import COMPOSITIONS, DATASETS, PROPERTIES, Dataset, read_delivered_lines
-from coldfit.jobs.analyses import run_components, run_exploration, run_regression
+from coldfit.datasets import (
+    CHARTED_FEATURES,
+    COMPOSITIONS,
+    DATASETS,
+    ELEMENT_COUNT,
+    KEY,
+    LABEL,
+    PROPERTIES,
+    Dataset,
+    read_delivered_lines,
+)
+from coldfit.errors import NoRowsError
+from coldfit.functions.folds import modulo_folds
+from coldfit.jobs.analyses import Settings, run_components, run_exploration, run_own_regression, run_regression
+from coldfit.jobs.screening import run_retraining
 from coldfit.jobs.study import run_study
+from coldfit.operators.charts import Chart
+from coldfit.operators.regression import LinearModel
+from coldfit.operators.robust import fit_huber
+from coldfit.operators.tuning import DEFAULT_REG_PARAMS
+from coldfit.sources.local import report_table
 from coldfit.sources.outputs import Output, Version
-from coldfit.sources.tables import table_path
+from coldfit.sources.tables import read_table, table_path
 
 
 def property_regression_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,6 +64,37 @@ def full_study_job(spark: SparkSession, data_dir: str, output: str | None = None
     return run_study(sources, Output.at(spark, output, "study"))
 
 
+def custom_regression_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tune and save a Huber model of nine chosen columns scaled from 0 to 1; its ranked coefficients."""
+
+    def huber(rows: DataFrame, features: Sequence[str], label: str, reg_param: float) -> LinearModel:
+        return fit_huber(rows, features, label, reg_param, tolerance=0).model
+
+    samples, chosen = read_table(spark, data_dir, PROPERTIES.table), [ELEMENT_COUNT, *CHARTED_FEATURES]
+    grid, folder = [{"reg_param": strength} for strength in DEFAULT_REG_PARAMS], Output.at(spark, output, "own-model")
+    try:
+        version = run_own_regression(samples, chosen, LABEL, "min_max", huber, grid, modulo_folds(KEY), folder)
+    except NoRowsError:
+        schema = "feature string, coefficient double, rank int, intercept double, reg_param double, mean_r2 double"
+        return report_table(spark, schema, [])
+    return version.table("coefficients")
+
+
+def custom_pca_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Components of the delivered properties scaled from 0 to 1, charted on chosen axes and coloured by mass."""
+    settings = Settings(scaling="min_max", charts=(Chart((4, 0, 2), "wtd_mean_atomic_mass"), Chart((3, 1))))
+    lines = read_delivered_lines(spark, data_dir, PROPERTIES)
+    version = run_components(lines, PROPERTIES.layout, Output.at(spark, output, "own-components"), settings)
+    points = version.table("component_charts")
+    return points if version.has("model") else points.limit(0)
+
+
+def model_retraining_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain the property model after a delivery, and serve it only if it beats the earlier one on the holdout."""
+    stored, lines = read_table(spark, data_dir, PROPERTIES.table), read_delivered_lines(spark, data_dir, PROPERTIES)
+    return run_retraining(stored, lines, PROPERTIES.layout, Output.at(spark, output, "retraining"))
+
+
 def _tuned_coefficients(spark: SparkSession, data_dir: str, dataset: Dataset, output: str | None) -> DataFrame:
     lines = read_delivered_lines(spark, data_dir, dataset)
     version = run_regression(lines, dataset.layout, Output.at(spark, output, f"{dataset.name}-regression"))

@@ -5,6 +5,9 @@ Folds are ``sample_id`` modulo 5 unless said otherwise, and the holdout is fold
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import product
+
 from pyspark.ml.feature import MinMaxScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.ml.tuning import ParamGridBuilder
@@ -21,6 +24,7 @@ from coldfit.datasets import (
     PROPERTY_FAMILIES,
     read_samples,
 )
+from coldfit.errors import NoRowsError
 from coldfit.functions.folds import hashed_folds, modulo_folds
 from coldfit.functions.numeric import all_finite
 from coldfit.jobs.screening import PROPERTY_PENALTY
@@ -29,6 +33,7 @@ from coldfit.operators.columns import select_columns
 from coldfit.operators.forest import fit_forest
 from coldfit.operators.joins import join_large
 from coldfit.operators.kernel import fit_kernel_ridge
+from coldfit.operators.moments import fold_moments
 from coldfit.operators.regression import fit_linear
 from coldfit.operators.selection import component_regression
 from coldfit.sources.outputs import Output
@@ -68,10 +73,30 @@ def cv_best_model(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def cv_regressor_options(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Tune and save the composition model with and without an intercept, and with a standardised or a raw penalty.
+
+    All four searches share one pass over the rows.
+    """
+    rows, features = read_samples(spark, data_dir, COMPOSITIONS)
+    parts, folder = fold_moments(rows, [*features, LABEL], modulo_folds(KEY)), Output.at(spark, output, "fit-options")
+    tuning.require_scorable(parts, allow_no_rows=True)
+    tables = []
+    for fit_intercept, standardization in product((True, False), repeat=2):
+        options = {"fit_intercept": fit_intercept, "standardization": standardization}
+        search = tuning.search_grid(parts, tuning.penalty_grid(**options))
+        (folder / "-".join(name if on else f"no_{name}" for name, on in options.items())).publish_model(search.model)
+        table = search.coefficient_table(spark).where(F.lit(search.model.is_fitted))
+        reported = ["feature", "coefficient", "intercept", "reg_param", "elastic_net_param", "mean_r2"]
+        tables.append(table.select(*(F.lit(on).alias(name) for name, on in options.items()), *reported))
+    return reduce(DataFrame.union, tables)
+
+
 def cv_custom_estimator(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Tune, refit and save a model made of stock Spark ML stages; one row of R² scores per penalty.
 
     The stages are a caller's own choice: the nine charted columns, scaled from 0 to 1, and a regressor.
+    The winner's ranked ``coefficients`` are written beside it.
     """
     features = [*CHARTED_FEATURES, ELEMENT_COUNT]
     rows = read_samples(spark, data_dir, PROPERTIES).rows
@@ -87,10 +112,10 @@ def cv_custom_estimator(spark: SparkSession, data_dir: str, output: str | None =
         .addGrid(regressor.elasticNetParam, [0.0, 1.0])
         .build()
     )
-    folds = modulo_folds(KEY)
-    search = estimators.cross_validate_estimator(usable, preparation, regressor, grid, LABEL, folds, folds.count)
+    search = estimators.cross_validate_estimator(usable, preparation, regressor, grid, LABEL, modulo_folds(KEY), 2)
     with Output.at(spark, output, "custom-estimator").publish() as version:
         search.model.save(f"{version.path}/model")
+        version.write_table("coefficients", search.coefficient_table(spark, features))
         return version.write_table("grid_scores", search.score_table(spark))
 
 
@@ -142,8 +167,11 @@ def kernel_ridge_holdout(spark: SparkSession, data_dir: str, output: str | None
     """Holdout predictions of a saved Gaussian-kernel model, which captures effects that a linear one misses."""
     rows, features = read_samples(spark, data_dir, PROPERTIES)
     model = fit_kernel_ridge(rows.where(~_held_out()), features, LABEL, KEY)
+    holdout = rows.where(_held_out() & all_finite([*features, LABEL]))
+    if not model.is_fitted:
+        return _without_model(holdout)
     Output.at(spark, output, "kernel-ridge").publish_model(model)
-    return model.transform(rows.where(_held_out() & all_finite([*features, LABEL])), keep=[KEY, LABEL])
+    return model.transform(holdout, keep=[KEY, LABEL])
 
 
 def tree_ensemble_holdout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -152,7 +180,7 @@ def tree_ensemble_holdout(spark: SparkSession, data_dir: str, output: str | None
     holdout = rows.where(_held_out() & all_finite([*features, LABEL]))
     forest = fit_forest(rows.where(~_held_out()), features, LABEL, KEY)
     if forest is None:
-        return holdout.select(KEY, LABEL, F.lit(None).cast("double").alias("prediction"))
+        return _without_model(holdout)
     with Output.at(spark, output, "forest").publish() as version:
         forest.save(f"{version.path}/model")
     return forest.transform(holdout).select(KEY, LABEL, "prediction")
@@ -160,3 +188,9 @@ def tree_ensemble_holdout(spark: SparkSession, data_dir: str, output: str | None
 
 def _held_out() -> Column:
     return modulo_folds(KEY).number == 0
+
+
+def _without_model(holdout: DataFrame) -> DataFrame:
+    if not holdout.isEmpty():
+        raise NoRowsError("There are held-out samples to predict, but no other samples to train on.")
+    return holdout.select(KEY, LABEL, F.lit(None).cast("double").alias("prediction"))

@@ -101,7 +101,11 @@ def huber_objective(x, y, coefficients, intercept, sigma, strength=0.001):
 
 
 def huber_minimum(x, y, strength=0.001):
-    """The objective after many steps of iteratively reweighted least squares."""
+    return huber_objective(x, y, *huber_fit(x, y, strength), strength)
+
+
+def huber_fit(x, y, strength):
+    """Coefficients, intercept and sigma after many steps of iteratively reweighted least squares."""
     scale = np.where(np.ptp(x, axis=0) > 0, x.std(axis=0, ddof=1), np.inf)
     design = np.column_stack([(x - x.mean(axis=0)) / scale, np.ones(len(y))])
     ridge, weights, sigma = np.diag([strength] * x.shape[1] + [0]) * len(y), np.ones(len(y)), y.std()
@@ -110,7 +114,7 @@ def huber_minimum(x, y, strength=0.001):
         residuals = np.abs(y - design @ slopes)
         sigma = np.sqrt(np.mean(np.minimum(residuals, 1.35 * sigma) ** 2))
         weights = 1.35 * sigma / np.maximum(residuals, 1.35 * sigma)
-    return huber_objective(x - x.mean(axis=0), y, slopes[:-1] / scale, slopes[-1], sigma, strength)
+    return slopes[:-1] / scale, slopes[-1] - x.mean(axis=0) @ (slopes[:-1] / scale), sigma
 
 
 class Axes(NamedTuple):

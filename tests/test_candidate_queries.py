@@ -1,13 +1,17 @@
 """The candidate queries against brute force."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 
 from coldfit.datasets import CANDIDATES_TABLE, LABEL, PROPERTIES
+from coldfit.operators.evaluation import residual_bounds
 from coldfit.plans import candidates
+from coldfit.sources.local import from_local
 from coldfit.sources.outputs import Output
 from tests import brute_force as brute
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, to_pandas
 
 FEATURES = PROPERTIES.features
 
@@ -30,16 +34,31 @@ def test_screening_shortlists_writes_and_quarantines(spark, data_dir, tmp_path):
     assert_rows(version.table("quarantine").select("candidate_id"), {"candidate_id": quarantined})
 
 
-def test_intervals_span_the_central_out_of_fold_errors(spark, data_dir):
+def test_intervals_surround_each_scorable_candidate(spark, data_dir):
     rows = brute.labelled(data_dir, PROPERTIES)
-    errors = pd.concat(
-        own[LABEL] - brute.fit(rows.drop(own.index), FEATURES, 0.001).predict(own)
+    result = candidates.candidate_prediction_intervals(spark, data_dir)
+    expected = submitted(data_dir).assign(prediction=brute.fit(rows, FEATURES, 0.001).predict(submitted(data_dir)))
+    assert_rows(result.select("candidate_id", "prediction"), expected)
+    found = to_pandas(result)
+    assert found["low"].between(rows[LABEL].min() - 1e-9, found["high"]).equals(found["prediction"].notna())
+
+
+def test_intervals_hold_in_every_fifth_of_the_predictions_and_in_any_unit(spark, supplied_dir):
+    rows = brute.labelled(Path(supplied_dir).with_name("sf0.1"), PROPERTIES)
+    scored = pd.concat(
+        own[["sample_id", LABEL]].assign(prediction=brute.fit(rows.drop(own.index), FEATURES, 0.001).predict(own))
         for _, own in rows.groupby(rows["sample_id"] % 5)
     )
-    below, above = errors.round(2).quantile([0.05, 0.95])
-    predictions = brute.fit(rows, FEATURES, 0.001).predict(submitted(data_dir))
-    expected = submitted(data_dir).assign(prediction=predictions, low=predictions + below, high=predictions + above)
-    assert_rows(candidates.candidate_prediction_intervals(spark, data_dir), expected)
+    setting = scored.assign(residual=scored[LABEL] - scored["prediction"]).sample(frac=0.5, random_state=0)
+    bounds = residual_bounds(from_local(spark, setting), 0.9)
+    judged = to_pandas(bounds.transform(from_local(spark, scored.drop(setting.index))))
+    fifth = pd.qcut(judged["prediction"].rank(method="first"), 5, labels=False)
+    covered = judged[LABEL].between(judged["low"], judged["high"])
+    assert covered.groupby(fifth).mean().between(0.85, 0.95).all()
+    assert 0.85 <= covered[judged["prediction"].rank(pct=True) > 0.95].mean() <= 0.95
+
+    smaller = residual_bounds(from_local(spark, setting.assign(residual=setting["residual"] / 1000)), 0.9)
+    np.testing.assert_allclose([smaller.below, smaller.above], np.divide([bounds.below, bounds.above], 1000))
 
 
 def test_candidates_are_projected_with_the_measured_scaling(spark, data_dir):

@@ -1,63 +1,97 @@
-"""Reading typed formulas, and checking the element columns against them. The formulas here are made up."""
+"""Reading typed formulas, and comparing them with element columns. The formulas here are made up."""
 
 import math
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from coldfit.datasets import COMPOSITIONS
-from coldfit.functions.formulas import bare_formula, formula_terms
-from coldfit.plans import quality
+from coldfit.datasets import CANDIDATES_SCHEMA, CANDIDATES_TABLE, COMPOSITIONS, ELEMENT_SYMBOLS, PROPERTIES
+from coldfit.functions.formulas import read_formula
+from coldfit.plans import candidates, quality
 from coldfit.sources.local import from_local
+from coldfit.sources.outputs import Output
 from tests import brute_force as brute
-from tests.awkward_data import write_files
+from tests.awkward_data import START, write_files
 from tests.comparing import to_pandas
 
 
-def test_terms_of_typed_formulas(spark):
+def sample(key, formula, label=None, **quantities):
+    return [key, *(quantities.get(name, 0.0) for name in COMPOSITIONS.features), label, formula]
+
+
+def test_formulas_are_read_whole_or_not_at_all(spark):
     cases = {
-        "YBa2Cu3O6.95": [("y", 1), ("ba", 2), ("cu", 3), ("o", 6.95)],
-        "  CoO-δ": [("co", 1), ("o", 1)],
-        "CO+x": [("c", 1), ("o", 1)],
-        'Dy₀.₅₂O₇, "annealed in O2"' + "!" * 50_000: [("dy", 0.52), ("o", 7)],
-        "si1.02cr3 ": [("si", 1.02), ("cr", 3)],
-        "sico": None,
-        "Ba(OH)2": None,
-        "Cu1.2.3": None,
-        "": None,
-        None: None,
+        "YBa2Cu3O6.95": {"Y": 1, "Ba": 2, "Cu": 3, "O": 6.95},
+        "  CoO2-δ": {"Co": 1, "O": 2},
+        "CO2+x": {"C": 1, "O": 2},
+        'Dy₀.₅₂O₇, "annealed in O2"' + "!" * 50_000: {"Dy": 0.52, "O": 7},
+        "Eu0.8As1.75 (cracked, then (re)made)": {"Eu": 0.8, "As": 1.75},
+        "Ba(OH)2": {"Ba": 1, "O": 2, "H": 2},
+        "K(Fe(CN)6)0.5C": {"K": 1, "Fe": 0.5, "C": 4, "N": 3},
+        "mgb2 ": {"Mg": 1, "B": 2},
+        **dict.fromkeys(["yb6", "sico", "si1.02cr3"], "ambiguous"),
+        **dict.fromkeys(["La2-xSrxCuO4", "Nb-Ti", "Cu1.2.3", "", "Zz2", "coq"], "unreadable"),
+        **dict.fromkeys(["(Cu", "Cu)", "Cu()", "2Cu"], "unreadable"),
+        None: "missing",
     }
-    found = from_local(spark, {"text": list(cases)}).select(formula_terms(bare_formula(F.col("text"))))
-    assert [row[0] for row in found.collect()] == list(cases.values())
+    found = from_local(spark, {"text": list(cases)}).select(read_formula(F.col("text"), ELEMENT_SYMBOLS))
+    for ((status, quantities),), expected in zip(found.collect(), cases.values()):
+        named = {symbol: amount for symbol, amount in zip(ELEMENT_SYMBOLS, quantities or []) if amount}
+        assert (named if status == "read" else status) == expected
 
 
 def test_each_kind_of_mismatch(spark, tmp_path):
-    def sample(key, formula, **quantities):
-        return [key, *(quantities.get(name, 0.0) for name in COMPOSITIONS.features), None, formula]
-
     rows = [
         sample(1, "CH3COOH", el_c=2.0, el_h=4.0, el_o=2.0),
         sample(2, "Nb3Sn", el_nb=30.0, el_ge=1.0),
-        sample(3, "MgB2", el_mg=None, el_b=2.0, el_he=math.inf),
-        sample(4, "Zz2"),
-        sample(5, "?", el_c=math.nan),
+        sample(3, "mgb2", el_mg=None, el_b=2.0, el_he=math.inf),
+        sample(4, "Nb-Ti", el_nb=1.0, el_ti=1.0),
+        sample(5, None, el_c=math.nan),
+        sample(6, "yb6", el_y=1.0, el_b=6.0),
     ]
     write_files(tmp_path, COMPOSITIONS.table, COMPOSITIONS.layout.schema, rows)
     assert sorted(quality.formula_mismatches(spark, str(tmp_path)).collect()) == [
-        (2, "el_ge", 0, 1),
-        (2, "el_nb", 3, 30),
-        (2, "el_sn", 1, 0),
-        (3, "el_he", 0, None),
-        (3, "el_mg", 1, None),
-        (4, "el_zz", 2, 0),
+        (2, "differs", "el_ge", 0, 1),
+        (2, "differs", "el_nb", 3, 30),
+        (2, "differs", "el_sn", 1, 0),
+        (3, "differs", "el_he", 0, None),
+        (3, "differs", "el_mg", 1, None),
+        (4, "unreadable", None, None, None),
+        (5, "missing", None, None, None),
+        (6, "ambiguous", None, None, None),
     ]
 
 
-def test_formulas_fill_every_gap_in_the_supplied_quantities(spark, supplied_dir):
-    rows = brute.table(supplied_dir, COMPOSITIONS.table).dropna(subset="material")
-    gaps = np.argwhere(~np.isfinite(rows[COMPOSITIONS.features].to_numpy()))
+def test_every_supplied_gap_is_filled_or_reported_and_no_sound_quantity_is_touched(spark, supplied_dir):
+    rows = brute.table(supplied_dir, COMPOSITIONS.table)
     found = to_pandas(quality.formula_mismatches(spark, supplied_dir))
-    assert len(gaps) and found["stored"].isna().all()
-    assert set(zip(found["sample_id"], found["feature"])) == {
+    repairs, unread = found[found["status"] == "differs"], found[found["status"] != "differs"]
+    rows = rows[~rows["sample_id"].isin(unread["sample_id"])]
+    gaps = np.argwhere(~np.isfinite(rows[COMPOSITIONS.features].to_numpy()))
+    assert len(gaps) and found["stored"].isna().all() and len(unread) < 0.03 * len(rows)
+    assert set(zip(repairs["sample_id"], repairs["feature"])) == {
         (rows["sample_id"].iloc[row], COMPOSITIONS.features[at]) for row, at in gaps
     }
+
+
+def test_candidates_are_compared_with_the_measured_samples(spark, as_if_large, tmp_path):
+    measured = [
+        sample(1, "", 39.0, el_mg=1.0, el_b=2.0),
+        sample(2, "", math.inf, el_mg=1.0000004, el_b=2.0),
+        sample(3, "", 41.0, el_mg=1.0, el_b=2.1),
+        sample(4, "", 20.0, el_mg=1.0, el_b=2.0, el_c=-1.0),
+        sample(5, "", 99.0, el_mg=1.0, el_b=2.0, el_c=math.nan),
+        sample(6, "", None, el_nb=3.0),
+    ]
+    typed = [*enumerate(["MgB₂", "B4Mg", "Nb3", "MgB2C", "yb6", None, " what? "]), (0, "MgB₂")]
+    write_files(tmp_path, COMPOSITIONS.table, COMPOSITIONS.layout.schema, measured)
+    blanks = [None] * len(PROPERTIES.features)
+    write_files(tmp_path, CANDIDATES_TABLE, CANDIDATES_SCHEMA, [[key, START, text, *blanks] for key, text in typed])
+
+    found = sorted(candidates.candidate_novelty_job(spark, str(tmp_path), f"{tmp_path}/out").collect())
+    assert [row[2:] for row in found] == [(4, 41, 2), (4, 41, 0), (1, None, 1), (0, None, 0), *[(None,) * 3] * 3]
+    assert found[0].quantities == measured[0][1:-2] and found[4].quantities is None
+    version = Output(spark, f"{tmp_path}/out").current()
+    assert version.table("quantities").columns == ["candidate_id", *COMPOSITIONS.features]
+    quarantined = [(4, "yb6", "ambiguous"), (5, None, "missing"), (6, " what? ", "unreadable")]
+    assert sorted(version.table("quarantine").collect()) == quarantined

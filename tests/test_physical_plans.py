@@ -18,7 +18,9 @@ def shuffles(plan):
     [
         preparation.assemble_features,
         preparation.scale_features,
+        quality.formula_mismatches,
         regression.prediction_contributions,
+        regression.sample_influence,
         validation.out_of_fold_predictions,
         components.pca_reconstruction_error,
         exploration.box_outliers,
@@ -35,7 +37,6 @@ def test_row_by_row_results_need_no_shuffle(spark, supplied_dir, capsys, query):
     "query",
     [
         quality.table_alignment_check,
-        quality.formula_mismatches,
         regression.ridge_per_element_count,
         validation.residuals_by_element,
         components.attach_label,

@@ -131,3 +131,14 @@ def test_prediction_contributions(spark, data_dir):
     ]
     result = regression.prediction_contributions(spark, data_dir)
     assert_rows(result, pd.DataFrame(expected, columns=result.columns), ["sample_id", "rank"])
+
+
+def test_influence_follows_from_the_hat_matrix(spark, data_dir):
+    rows = brute.labelled(data_dir, PROPERTIES)
+    x, y = rows[PROPERTIES.features].to_numpy(float), rows[LABEL].to_numpy()
+    z = (x - x.mean(axis=0))[:, brute.spread(x) > 0] / brute.spread(x)[brute.spread(x) > 0]
+    hat = 1 / len(y) + z @ np.linalg.solve(z.T @ z + len(y) * 0.001 / y.std() * np.eye(z.shape[1]), z.T)
+    residual, leverage, degrees = y - hat @ y, np.diag(hat), np.trace(hat)
+    distance = residual**2 * leverage / (degrees * (residual @ residual) / (len(y) - degrees) * (1 - leverage) ** 2)
+    expected = rows.assign(residual=residual, leverage=leverage, cooks_distance=distance)
+    assert_rows(regression.sample_influence(spark, data_dir), expected, tolerance=1e-5)

@@ -83,7 +83,7 @@ def test_custom_estimator_is_tuned_refitted_and_saved(spark, supplied_dir, tmp_p
     features = [*CHARTED_FEATURES, "number_of_elements"]
     rows = brute.finite_rows(brute.table(supplied_dir, PROPERTIES.table), [*features, LABEL])
     scores = to_pandas(validation.cv_custom_estimator(spark, supplied_dir, str(tmp_path)))
-    points = [[float(part.split("=")[1]) for part in text.split(", ")] for text in scores["parameters"]]
+    points = scores[["regParam", "elasticNetParam"]].values.tolist()
     expected = [np.mean(brute.fold_scores(rows, features, *point)) for point in points]
     np.testing.assert_allclose(scores["mean_r2"], expected, atol=1e-4)
     assert scores["is_best"].tolist() == (scores["mean_r2"] == scores["mean_r2"].max()).tolist()
@@ -91,6 +91,9 @@ def test_custom_estimator_is_tuned_refitted_and_saved(spark, supplied_dir, tmp_p
     assembler, _, regressor = PipelineModel.load(f"{Output(spark, str(tmp_path)).current().path}/model").stages
     assert assembler.getInputCols() == features
     assert [regressor.getRegParam(), regressor.getElasticNetParam()] == points[scores["mean_r2"].argmax()]
+    coefficients = regressor.coefficients.toArray()
+    ranked = {"feature": features, "coefficient": coefficients, "rank": brute.ranks(coefficients)}
+    assert_rows(Output(spark, str(tmp_path)).current().table("coefficients").drop("intercept"), ranked)
 
 
 def test_nested_validation(spark, data_dir):
