@@ -77,6 +77,8 @@ class Encoder:
         data, offsets = raw_bytes(texts)
         visible = np.pad((data > 0x20) & (data < 0x7F), 1)
         opens = (data == 0x20) & (visible[:-2] | visible[2:])
+        # White space at the end of a text stays together, however the next text begins.
+        opens[offsets[offsets > 0] - 1] = False
         opens[offsets[offsets < len(data)]] = True
         starts = np.flatnonzero(opens)
         words, codes = cut_at(data, starts)
