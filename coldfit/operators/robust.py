@@ -59,9 +59,12 @@ def fit_huber(
     reg_param: float = 0.001,
     epsilon: float = 1.35,
     most_passes: int = 300,
-    tolerance: float = TOLERANCE,
+    precise: bool = False,
 ) -> HuberFit:
-    """Fit on the rows whose features and label are all finite, or raise :class:`ConvergenceError`."""
+    """Fit on the rows whose features and label are all finite, or raise :class:`ConvergenceError`.
+
+    A ``precise`` fit takes a few more passes, until the coefficients have settled and not only the objective.
+    """
     if epsilon <= 1:
         raise ValueError(f"epsilon must be above 1, got {epsilon}.")
     moments = table_moments(rows, [*features, label])
@@ -80,7 +83,7 @@ def fit_huber(
         lambda point: _expand(packed, moments, point, reg_param, epsilon),
         np.append(start.coefficients[used] * std, [0.0, sigma]),
         most_passes,
-        tolerance,
+        precise,
     )
     coefficients = np.zeros(len(features))
     coefficients[used] = best.point[:-2] / std
@@ -123,7 +126,7 @@ def _expand(packed: DataFrame, moments: Moments, point: np.ndarray, reg_param: f
 
 
 def _minimize(
-    expand: Callable[[np.ndarray], _Expansion], start: np.ndarray, most_passes: int, tolerance: float
+    expand: Callable[[np.ndarray], _Expansion], start: np.ndarray, most_passes: int, precise: bool
 ) -> _Expansion:
     """Damped Newton steps. A vanishing logarithmic barrier keeps sigma from collapsing too early."""
     best, passes = expand(start), 1
@@ -135,8 +138,8 @@ def _minimize(
         # What a full Newton step would gain. Once that is below the barrier's own effect, lower the barrier.
         attainable = gradient @ np.linalg.lstsq(curvature + _LEAST_DAMPING * best.damper, gradient)[0] / 2
         if attainable < barrier:
-            if barrier < max(tolerance * best.value, TOLERANCE**2 * start[-1]):
-                return best
+            if barrier < TOLERANCE * max(0 if precise else best.value, TOLERANCE * start[-1]):
+                return _polish(expand, best) if precise else best
             barrier /= 10
             continue
         if passes >= most_passes:
@@ -149,3 +152,12 @@ def _minimize(
             best, damping = trial, max(damping / 10, _LEAST_DAMPING)
         else:
             damping = max(damping * 10, 0.01)
+
+
+def _polish(expand: Callable[[np.ndarray], _Expansion], best: _Expansion) -> _Expansion:
+    """A last Newton step without damping or barrier, unless it would do harm."""
+    point = best.point - np.linalg.lstsq(best.curvature, best.gradient)[0]
+    if point[-1] < best.point[-1] / 2:
+        return best
+    trial = expand(point)
+    return trial if trial.value <= best.value * (1 + TOLERANCE**2) else best

@@ -68,7 +68,7 @@ def custom_regression_job(spark: SparkSession, data_dir: str, output: str | None
     """Tune and save a Huber model of nine chosen columns scaled from 0 to 1; its ranked coefficients."""
 
     def huber(rows: DataFrame, features: Sequence[str], label: str, reg_param: float) -> LinearModel:
-        return fit_huber(rows, features, label, reg_param, tolerance=0).model
+        return fit_huber(rows, features, label, reg_param, precise=True).model
 
     samples, chosen = read_table(spark, data_dir, PROPERTIES.table), [ELEMENT_COUNT, *CHARTED_FEATURES]
     grid, folder = [{"reg_param": strength} for strength in DEFAULT_REG_PARAMS], Output.at(spark, output, "own-model")
