@@ -57,8 +57,9 @@ def candidate_prediction_intervals(spark: SparkSession, data_dir: str) -> DataFr
 def pca_project_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each candidate's place on the measured samples' component map, from the saved scaling and components."""
     saved = Output.at(spark, output, "component-map")
-    saved.publish_model(fit_components(*read_samples(spark, data_dir, PROPERTIES)))
-    components = saved.current().load("model", Components)
+    fitted = fit_components(*read_samples(spark, data_dir, PROPERTIES))
+    saved.publish_model(fitted)
+    components = saved.current().load("model", Components) if saved.latest() else fitted
     placed = components.transform(read_table(spark, data_dir, CANDIDATES_TABLE), keep=["candidate_id"])
     return placed.dropDuplicates(["candidate_id"])
 
