@@ -22,8 +22,9 @@ from coldfit.llm.texts import whole_text
 from coldfit.operators.joins import lookup_join
 from coldfit.sources.local import report_table
 
-# Digits, ASCII letters and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of digits, ASCII letters and anything beyond ASCII. The other characters are listed one by one, because
+# Java looks such a class up in a table, where every range or negation costs a call.
+_SEPARATOR = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]"
 _INDEX = "stride int, token string, template_place int, template int, label string, wanted array<string>, needed int"
 
 
@@ -94,12 +95,12 @@ def matching_blocks(
 def _tokenized(docs: DataFrame) -> DataFrame:
     # Lower-casing beyond A-Z keeps every word boundary, and only the Kelvin sign would turn into plain ASCII by it.
     lowered = F.lower(F.replace(whole_text(), F.lit("\N{KELVIN SIGN}"), F.lit("\N{REPLACEMENT CHARACTER}")))
-    words = F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    words = F.array_remove(F.split(lowered, _SEPARATOR), "")
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), words.alias("words"))
 
 
 def _words(wording: str) -> list[str]:
-    if words := re.findall(_WORD, wording.lower()):
+    if words := [word for word in re.split(_SEPARATOR, wording.lower()) if word]:
         return words
     raise ValueError(f"A template or phrase needs at least one word: {wording!r}")
 
@@ -112,7 +113,8 @@ def _in_frequency_order(
         raise ValueError("A scan needs templates, and a containment above 0 and at most 1.")
     worded = [(label, _words(text)) for label, text in templates]
     known = sorted({word for _, words in worded for word in words})
-    uses = _tokenized(docs).select(F.explode("words").alias("word")).where(F.col("word").isin(known))
+    listed = F.broadcast(report_table(docs.sparkSession, "word string", zip(known)))
+    uses = _tokenized(docs).select(F.explode_outer("words").alias("word")).join(listed, "word", "left_semi")
     counts = dict(uses.groupBy("word").count().collect())
     vocabulary = sorted(known, key=lambda word: counts.get(word, 0))
 
@@ -156,7 +158,7 @@ def _phrase_places(words: Column, phrases: Mapping[str, str]) -> Column:
     def places_of(phrase: list[str], label: str) -> Column:
         starts = F.sequence(F.lit(0), F.size(words) - 1)
         hits = F.filter(starts, lambda start: F.slice(words, start + 1, len(phrase)) == F.lit(phrase))
-        places = F.transform(hits, lambda start: F.struct(start.cast("long").alias("word"), F.lit(label).alias("label")))
+        places = F.transform(hits, lambda at: F.struct(at.cast("long").alias("word"), F.lit(label).alias("label")))
         return F.when(F.array_contains(words, max(phrase, key=len)), places).otherwise(none)
 
     return F.sort_array(F.concat(none, *(places_of(_words(phrase), label) for phrase, label in phrases.items())))
