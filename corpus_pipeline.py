@@ -18,8 +18,12 @@ from coldfit.llm.quality import fit_quality, keep_good_documents
 from coldfit.llm.queries import corpus_table
 from coldfit.llm.secret_scan import redact_secrets
 from coldfit.llm.training import in_fold
+from coldfit.session import apply_defaults
 from coldfit.sources.scratch import settle
 
+# Unless the caller has chosen otherwise, texts reach Python in small batches. They lie outside an executor's heap.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, and those without text.
@@ -27,6 +31,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     It learns from the ``labels`` table, less the third that is held out to judge it. Without labels it rejects no text.
     Each row is judged by its whole text alone, so repeats share one fate and ids may be null.
     """
+    apply_defaults(spark, SMALL_BATCHES)
     labels = corpus_table(spark, sf_dir, "labels").where(~in_fold(3, 1))
     return keep_good_documents(docs, fit_quality(docs, labels))
 
@@ -36,11 +41,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     One of several rows with that id stays. Documents without words or without an id are groups of their own.
     """
+    apply_defaults(spark, SMALL_BATCHES)
     return drop_near_duplicates(docs, JaccardJoin(width=5, similarity=0.8))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a mark, and count ``n_chars`` anew. All rows stay, and a null text stays null."""
+    apply_defaults(spark, SMALL_BATCHES)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -57,6 +64,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     Every row is packed whole, repeats included, and a null text is the end token alone.
     """
+    apply_defaults(spark, SMALL_BATCHES)
     return pack_documents(docs)
 
 
