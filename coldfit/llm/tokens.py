@@ -16,7 +16,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from coldfit.llm.texts import cut_at, portions, raw_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
 _PORTION_BYTES, _WORDS_PER_CALL = 2**23, 1_000
 
 
@@ -47,8 +47,8 @@ def ship_encoder(spark: SparkSession, path: str | None = None) -> Callable[[], E
 class Encoder:
     """Gives the ids that the tokenizer gives, and asks it about each distinct word only once where that is safe.
 
-    A byte-level tokenizer never merges across the start of a space that touches a visible ASCII character. Texts are
-    cut there, and the ids of the parts are remembered. Any other tokenizer is handed the whole texts.
+    For a byte-level tokenizer, texts are cut at places that it never merges across, and the ids of the parts are
+    remembered. Any other tokenizer is handed the whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -62,7 +62,7 @@ class Encoder:
             and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
         )
         self._added = [token.content for token in added]
-        self._forget()
+        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, without special tokens around them."""
@@ -75,12 +75,7 @@ class Encoder:
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, offsets = raw_bytes(texts)
-        visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-        opens = (data == 0x20) & (visible[:-2] | visible[2:])
-        # White space at the end of a text stays together, however the next text begins.
-        opens[offsets[offsets > 0] - 1] = False
-        opens[offsets[offsets < len(data)]] = True
-        starts = np.flatnonzero(opens)
+        starts = _sure_boundaries(data, offsets)
         words, codes = cut_at(data, starts)
         per_word = self._ids_of(words).take(codes)
         ids, bounds = per_word.values.to_numpy(), per_word.offsets.to_numpy()[np.searchsorted(starts, offsets)]
@@ -88,7 +83,8 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         if len(self._words) > REMEMBERED_WORDS:
-            self._forget()
+            # The words met first are the frequent ones.
+            self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
         asked = pc.index_in(self._words, words)
         places = np.full(len(words), -1)
         places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
@@ -109,5 +105,18 @@ class Encoder:
     def _encoding(self, text: str | list[str]) -> Encoding:
         return self._tokenizer.encode(text, is_pretokenized=isinstance(text, list), add_special_tokens=False)
 
-    def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.large_list(pa.uint32()))
+
+def _sure_boundaries(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where a text starts, or the byte-level split pattern starts afresh whatever lies further to either side."""
+    visible = (data > 0x20) & (data < 0x7F)
+    alphanumeric = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+    line_feed = data == 0x0A
+    blank = line_feed | (data == 0x20)
+    opens = np.zeros(len(data), bool)
+    opens[:-1] = blank[:-1] & visible[1:]
+    # White space at the end of a text stays together, however the next text begins.
+    opens[offsets[offsets > 0] - 1] = False
+    opens[1:] |= visible[:-1] & blank[1:]
+    opens[1:] |= visible[1:] & (line_feed[:-1] | alphanumeric[:-1] & ~alphanumeric[1:])
+    opens[offsets[offsets < len(data)]] = True
+    return np.flatnonzero(opens)
