@@ -23,6 +23,8 @@ EMBEDDING_SIZE, FILTER_WIDTH, N_FILTERS, CHUNK_STRIDE = 4, 6, 32, 32
 _PADDING = 256
 # Every average takes in this many silent chunks, so that a text of a few words is not judged by chance.
 _NEUTRAL_CHUNKS = 8
+# A repeat counts about as much as a strong response, so that both kinds of average are learned at the same pace.
+_REPEAT_STRENGTH = np.float32(5)
 _CHUNKS_PER_PRODUCT, _TEXTS_PER_CLASS = 128, 8
 
 
@@ -84,7 +86,7 @@ class QualityModel(NamedTuple):
         firsts = np.searchsorted(owners, np.arange(len(texts)))
         repeated = np.abs(pooled - np.roll(pooled, 1, axis=0)) < 1e-5 * pooled
         repeated[firsts] = False
-        totals = np.add.reduceat(np.hstack([pooled, repeated]), firsts, dtype=float)
+        totals = np.add.reduceat(np.hstack([pooled, repeated * _REPEAT_STRENGTH]), firsts, dtype=float)
         return _Pass(chunks, owners, pooled, peaks, totals / (np.bincount(owners)[:, None] + _NEUTRAL_CHUNKS))
 
 
