@@ -9,6 +9,7 @@ import pandas as pd
 from coldfit.datasets import COMPOSITIONS, ELEMENTS_TABLE, LABEL
 from coldfit.plans import components, exploration, preparation
 from tests import brute_force as brute
+from tests.awkward_data import write_files
 from tests.comparing import assert_rows
 
 ELEMENTS = COMPOSITIONS.features
@@ -32,7 +33,22 @@ def test_statistics_of_the_atomic_number(spark, data_dir):
     assert_rows(result, pd.DataFrame(expected, columns=result.columns))
 
 
-def test_frequent_sets(spark, data_dir):
+def test_frequent_sets_of_the_supplied_samples(spark, supplied_dir):
+    assert_frequent_sets(spark, supplied_dir)
+
+
+def test_frequent_sets_at_the_threshold_and_among_odd_rows(spark, as_if_large, tmp_path):
+    # Of the 200 finite rows, two are exactly 1% and one is too few.
+    amounts = [*[[1, 2]] * 150, *[[0, 1, -1, 3]] * 40, *[[]] * 7, *[[1] * 5] * 2, [0] * 5 + [1, 1], [1, 1, None]]
+    rows = [
+        [key, *own, *[0] * (len(ELEMENTS) - len(own)), [float(key), None, np.inf][key % 3], ""]
+        for key, own in enumerate(amounts)
+    ]
+    write_files(tmp_path, COMPOSITIONS.table, COMPOSITIONS.layout.schema, rows)
+    assert_frequent_sets(spark, str(tmp_path))
+
+
+def assert_frequent_sets(spark, data_dir):
     rows, labels = brute.complete(data_dir, COMPOSITIONS), defaultdict(list)
     present = rows[ELEMENTS].to_numpy() > 0
     for own, label in zip(present, brute.finite_or_nan(rows[LABEL])):
