@@ -12,7 +12,9 @@ import numpy as np
 
 # Bounds keep this distance from the threshold, so that rounding never decides a pair in place of its own cosine.
 SLACK = 1e-6
-_CENTRES_PER_STEP, _PAIRS_PER_STEP = 256, 2**18
+_CENTRES_PER_STEP, _PAIRS_PER_STEP = 256, 2**19
+# Single precision tells distances apart well enough to form balls of this radius, which are then measured in full.
+_COARSE_RADIUS = 1 / 16
 
 
 def chord(cosine: np.ndarray | float) -> np.ndarray:
@@ -23,18 +25,20 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
 def cover(points: np.ndarray, radius: float) -> np.ndarray:
     """For each point a centre within ``radius``, by index. Centres lie further apart, and the first point is one."""
     least, owners, left = 1 - radius**2 / 2, np.arange(len(points)), np.arange(len(points))
+    points = points.astype(np.float32) if radius >= _COARSE_RADIUS else points
     while len(left):
-        block = left[:_CENTRES_PER_STEP]
-        covers = np.triu(points[block] @ points[block].T >= least, 1)
+        block, rest = np.split(points, [_CENTRES_PER_STEP])
+        covers = np.triu(block @ block.T >= least, 1)
         chosen = np.ones(len(block), bool)
         for index in np.flatnonzero(covers.any(axis=1)):
             if chosen[index]:
+                owners[left[: len(block)][chosen & covers[index]]] = left[index]
                 chosen &= ~covers[index]
-        centres, left = block[chosen], np.concatenate([block[~chosen], left[len(block) :]])
-        cosines = points[left] @ points[centres].T
-        covered = cosines.max(axis=1) >= least
-        owners[left[covered]] = centres[cosines[covered].argmax(axis=1)]
-        left = left[~covered]
+        centres, left = left[: len(block)][chosen], left[len(block) :]
+        cosines = block[chosen] @ rest.T
+        covered = cosines.max(axis=0) >= least
+        owners[left[covered]] = centres[cosines[:, covered].argmax(axis=0)]
+        left, points = left[~covered], rest[~covered]
     return owners
 
 
@@ -48,7 +52,7 @@ class CoverTree:
         radii = [0.0] * len(points)
         self.root = self._grow(np.arange(len(points)), 2.0, radii)
         self.radii = np.array(radii)
-        self.centres = np.array([*range(len(points)), *(members[0] for members in self.members.values())])
+        self.centres = np.append(np.arange(len(points)), [members[0] for members in self.members.values()])
 
     def totals(self, weights: np.ndarray) -> np.ndarray:
         """For each node, the summed weights of its points."""
@@ -80,23 +84,27 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
     """Pairs of nodes that together hold each pair of points with at least this cosine once, and no other pair.
 
     Two balls are dropped if even their nearest points would be too far apart, and reported whole if even their
-    farthest are close. Otherwise the larger is opened. Many pairs are decided at once, by one matrix product.
+    farthest are close. Otherwise the larger is opened.
     """
     reach = chord(threshold)
+    rows_of, columns_of = _bounding_factors(left, right, reach)
     pending = [(np.array([left.root]), np.array([right.root]))]
     while pending:
         ones, others = pending.pop()
         if len(ones) > 1 and len(ones) * len(others) > _PAIRS_PER_STEP:
             pending += [(half, others) for half in np.array_split(ones, 2)]
             continue
-        cosines = left.points[left.centres[ones]] @ right.points[right.centres[others]].T
-        farthest = (left.radii[ones, None] + (reach + SLACK)) + right.radii[others]
-        rows, columns = np.nonzero(farthest * farthest / 2 + cosines >= 1)
+        rows, columns = np.divmod(np.flatnonzero(rows_of[ones] @ columns_of[others].T >= 1), len(others))
+        if not len(rows):
+            continue
 
-        ones, others, cosines = ones[rows], others[columns], cosines[rows, columns]
+        ones, others = ones[rows], others[columns]
         spread = left.radii[ones] + right.radii[others]
-        close = np.where(spread == 0, cosines >= threshold, chord(cosines) + spread < reach - SLACK)
+        close = spread < reach
         if close.any():
+            cosines = _exact_cosines(left, ones[close], right, others[close])
+            whole = chord(cosines) + spread[close] < reach - SLACK
+            close[close] = np.where(spread[close] == 0, cosines >= threshold, whole)
             yield ones[close], others[close]
         undecided, left_is_larger = ~close & (spread > 0), left.radii[ones] >= right.radii[others]
         for node, partners in _partners(ones, others, undecided & left_is_larger):
@@ -105,6 +113,24 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
             pending.append((partners, right.children[node]))
 
 
+def _bounding_factors(left: CoverTree, right: CoverTree, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """A row per node of each tree, such that the product of two rows is below 1 only if their balls are out of reach.
+
+    With ``a`` and ``b`` the two radii, each plus half the reach, the centres may lie ``a + b`` apart: their cosine plus
+    ``(a + b)² / 2`` is at least 1. That sum is one product in single precision, padded by more than it can be off.
+    """
+    a, b = left.radii + reach / 2, right.radii + reach / 2
+    padding = 16 * (left.points.shape[1] + 3) * np.finfo(np.float32).eps
+    rows = np.column_stack([left.points[left.centres], a, a * a / 2 + padding, np.ones(len(a))])
+    columns = np.column_stack([right.points[right.centres], b, np.ones(len(b)), b * b / 2])
+    return rows.astype(np.float32), columns.astype(np.float32)
+
+
+def _exact_cosines(left: CoverTree, ones: np.ndarray, right: CoverTree, others: np.ndarray) -> np.ndarray:
+    (ones, rows), (others, columns) = (np.unique(nodes, return_inverse=True) for nodes in (ones, others))
+    return (left.points[left.centres[ones]] @ right.points[right.centres[others]].T)[rows, columns]
+
+
 def _partners(nodes: np.ndarray, others: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     if chosen.any():
         order = np.flatnonzero(chosen)[np.argsort(nodes[chosen])]
