@@ -72,6 +72,7 @@ class Encoder:
                 yield from self._encode_by_word(portion)
             else:
                 yield from (np.array(self._encoding(text).ids, np.uint32) for text in portion.to_pylist())
+        pa.default_memory_pool().release_unused()
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, offsets = raw_bytes(texts)

@@ -22,7 +22,7 @@ from coldfit.session import apply_defaults
 from coldfit.sources.scratch import settle
 
 # Unless the caller has chosen otherwise, texts reach Python in small batches. They lie outside an executor's heap.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
