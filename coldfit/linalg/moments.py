@@ -41,6 +41,8 @@ class Moments:
         # Clipping makes the mean of a constant column exact, and so its scatter exactly zero.
         mean = np.clip(np.average(values, axis=0, weights=weights), low, high)
         centered = values - mean
+        # Summing values far from zero loses digits, which the mean of the remainders restores.
+        mean = np.clip(mean + np.average(centered, axis=0, weights=weights), low, high)
         if weights is not None:
             centered *= np.sqrt(weights)[:, None]
         weight = len(values) if weights is None else weights.sum()

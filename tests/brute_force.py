@@ -66,6 +66,8 @@ def fit(rows, features, strength, share=0.0, weights=None):
     x, y = rows[list(features)].to_numpy(float), rows[LABEL].to_numpy(float)
     weights = np.full(len(y), 1 / len(y)) if weights is None else np.asarray(weights) / np.sum(weights)
     x_mean, y_mean, used = weights @ x, weights @ y, np.ptp(x, axis=0) > 0
+    # A second pass takes the rounding out of means far from zero, which would otherwise end up in the intercept.
+    x_mean += weights @ (x - x_mean)
     coefficients = np.zeros(len(features))
     if np.ptp(y) and used.any():
         x_std, y_std = np.sqrt(weights @ (x - x_mean) ** 2)[used], np.sqrt(weights @ (y - y_mean) ** 2)

@@ -76,3 +76,9 @@ def test_tree_reaches_every_box_that_holds_a_point_within_the_radius(rng, depth,
         visited = [home, *boxes[owners == at]]
         assert len(visited) == len(set(visited))
         assert set(tree.home(points[np.linalg.norm(points - seeker, axis=1) <= radius])) <= set(visited)
+
+
+def test_means_far_from_zero_keep_their_last_digits():
+    values = 1e6 + np.random.default_rng(0).normal(size=(10_000, 4))
+    exact = 1e6 + (values - 1e6).mean(axis=0)
+    assert np.abs(Moments.of(list("abcd"), values).mean - exact).max() <= np.spacing(1e6)
