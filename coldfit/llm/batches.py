@@ -1,4 +1,4 @@
-"""Running a Python generator of rows over the Arrow batches of each partition."""
+"""Running Python over the Arrow batches of each partition, without leaving memory behind."""
 
 from __future__ import annotations
 
@@ -10,13 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_ROWS_PER_BATCH = 2048
+_ROWS_PER_BATCH = 512
+
+
+def map_batches(
+    table: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` that hands freed memory back to the system before and after each task.
+
+    A Python worker outlives its tasks, and its allocators keep what they once needed. Over a job of many steps, it
+    would hold the peaks of all of them, outside the executor's heap.
+    """
+
+    def tidily(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from make(batches)
+        release_memory()
+
+    return table.mapInArrow(tidily, schema)
+
+
+def release_memory() -> None:
+    """Return the free pages of Arrow's allocator, and those of the C library's, which serves NumPy and tokenizers."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def map_to_rows(
     table: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields tuples. They leave the task in small batches as they are made."""
+    """:func:`map_batches` for a function that yields tuples. They leave the task in small batches as they are made."""
     layout = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -24,4 +47,4 @@ def map_to_rows(
         while some := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_struct_array(pa.array(some, layout))
 
-    return table.mapInArrow(in_batches, schema)
+    return map_batches(table, in_batches, schema)

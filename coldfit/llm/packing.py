@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coldfit.llm.batches import map_to_rows
+from coldfit.llm.batches import map_batches, map_to_rows
 from coldfit.llm.texts import whole_text
 from coldfit.llm.tokens import ship_encoder
 from coldfit.operators.columns import spare_name
@@ -82,7 +82,7 @@ def place_pieces(pieces: DataFrame, n_documents: int, capacity: int = CAPACITY)
             yield batch.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
 
     zero = F.lit(0).cast("long")
-    return ordered.mapInArrow(place, ordered.withColumns({"sequence_id": zero, "offset": zero}).schema).drop(pool)
+    return map_batches(ordered, place, ordered.withColumns({"sequence_id": zero, "offset": zero}).schema).drop(pool)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:

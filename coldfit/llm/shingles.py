@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
+from coldfit.llm.batches import map_batches
 from coldfit.llm.texts import portions, split_words
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -59,9 +60,9 @@ def shingle_frequencies(texts: DataFrame, width: int, bits: int) -> np.ndarray:
         yield as_batch(stripes)
 
     layout = "stripe int, counts binary"
-    counted = texts.select("text").mapInArrow(count, layout)
+    counted = map_batches(texts.select("text"), count, layout)
     totals = np.zeros((2**bits // stripe_length, stripe_length), np.float32)
-    for stripe, counts in counted.repartition("stripe").mapInArrow(add_up, layout).collect():
+    for stripe, counts in map_batches(counted.repartition("stripe"), add_up, layout).collect():
         totals[stripe] = unpack_counts(counts, stripe_length)
     return totals.ravel()
 

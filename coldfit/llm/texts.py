@@ -41,7 +41,7 @@ def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def portions(texts: pa.Array, n_bytes: int = 2**22) -> Iterator[pa.Array]:
+def portions(texts: pa.Array, n_bytes: int = 2**20) -> Iterator[pa.Array]:
     """Consecutive runs of whole texts of about ``n_bytes``, which bounds the working arrays of a task."""
     _, offsets = raw_bytes(texts)
     _, firsts = np.unique(offsets[:-1] // n_bytes, return_index=True)

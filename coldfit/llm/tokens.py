@@ -13,10 +13,12 @@ from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from coldfit.llm.batches import release_memory
 from coldfit.llm.texts import cut_at, portions, raw_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 2_000_000
+# About 40 MB in each process. A forgotten word is asked about again, so this changes no id.
+REMEMBERED_WORDS = 1_000_000
 _PORTION_BYTES, _WORDS_PER_CALL = 2**23, 1_000
 
 
@@ -72,7 +74,7 @@ class Encoder:
                 yield from self._encode_by_word(portion)
             else:
                 yield from (np.array(self._encoding(text).ids, np.uint32) for text in portion.to_pylist())
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, offsets = raw_bytes(texts)

@@ -1,4 +1,4 @@
-"""Words, prefix sums and connected components."""
+"""Words, batches, prefix sums and connected components."""
 
 import random
 import re
@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coldfit.llm.batches import map_to_rows
 from coldfit.llm.components import connected_components, unite
 from coldfit.llm.ordering import prefix_sums
 from coldfit.llm.texts import portions, split_words
@@ -53,3 +54,11 @@ def test_equal_rows_spread_over_ranges(spark, as_if_large):
     placed, _ = prefix_sums(spark.range(0, 800, numPartitions=16).select(F.lit(1).alias("key")), ["key"], "place")
     assert sorted(row.place for row in placed.collect()) == list(range(800))
     assert len(placed.inputFiles()) >= 6
+
+
+def test_generated_rows_all_arrive_over_many_batches_and_empty_tasks(spark):
+    def count_up(batches):
+        return ((key, number) for batch in batches for key in batch["id"].to_pylist() for number in range(1_300))
+
+    made = map_to_rows(spark.range(0, 2, 1, 4), count_up, "key long, number long")
+    assert sorted(map(tuple, made.collect())) == [(key, number) for key in range(2) for number in range(1_300)]
