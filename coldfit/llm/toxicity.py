@@ -1,6 +1,6 @@
 """A toxicity classifier: subword embeddings averaged into a linear softmax, trained jointly in NumPy.
 
-A word is the bag of its character n-grams, and a text is the bag of its distinct words' n-grams (Joulin et al., 2017).
+A word is the bag of its character n-grams, and a text is the bag of all its words' n-grams (Joulin et al., 2017).
 A misspelling that was never seen shares most n-grams, and so their vectors, with the word that it imitates.
 
 A few words make a text toxic, while its thousands of other n-grams invite learning by heart. Each n-gram's vector
@@ -28,36 +28,38 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class _Bags(NamedTuple):
-    """Texts by n-grams, as two sparse matrices: which text has which word, and which word has which n-gram."""
+    """Texts by n-grams, as two sparse matrices: how often each text has each word, and which word has which n-gram."""
 
     n_texts: int
     n_words: int
     text: np.ndarray
     text_word: np.ndarray
+    occurrences: np.ndarray
     word: np.ndarray
     word_ngram: np.ndarray
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of its n-grams' values."""
         per_word = np.bincount(self.word, values[self.word_ngram], self.n_words)
-        return np.bincount(self.text, per_word[self.text_word], self.n_texts)
+        return np.bincount(self.text, per_word[self.text_word] * self.occurrences, self.n_texts)
 
     def per_ngram(self, values: np.ndarray, n_ngrams: int) -> np.ndarray:
-        """For each n-gram, the sum of the values of the texts that use it."""
-        per_word = np.bincount(self.text_word, values[self.text], self.n_words)
+        """For each n-gram, the sum of the values of the texts that use it, once for each use."""
+        per_word = np.bincount(self.text_word, values[self.text] * self.occurrences, self.n_words)
         return np.bincount(self.word_ngram, per_word[self.word], n_ngrams)
 
     def sizes(self) -> np.ndarray:
         """How many vectors each text's average has."""
         per_word = np.bincount(self.word, minlength=self.n_words)
-        return np.bincount(self.text, per_word[self.text_word], self.n_texts) + _NEUTRAL_NGRAMS
+        return np.bincount(self.text, per_word[self.text_word] * self.occurrences, self.n_texts) + _NEUTRAL_NGRAMS
 
     def restricted(self, buckets: np.ndarray) -> _Bags:
         """Only the n-grams in the sorted ``buckets``, numbered by their place there."""
         kept = np.isin(self.word_ngram, buckets, kind="table")
         used = np.isin(self.text_word, self.word[kept], kind="table")
         places = np.searchsorted(buckets, self.word_ngram[kept])
-        return _Bags(self.n_texts, self.n_words, self.text[used], self.text_word[used], self.word[kept], places)
+        uses = self.text[used], self.text_word[used], self.occurrences[used]
+        return _Bags(self.n_texts, self.n_words, *uses, self.word[kept], places)
 
 
 class ToxicityModel(NamedTuple):
@@ -134,6 +136,7 @@ def _bags(texts: pa.Array) -> _Bags:
             owners.append(words[letters_left >= length])
             ngrams.append((scramble(hashes[letters_left >= length]) >> (64 - BUCKET_BITS)).astype(np.int32))
 
-    uses = np.sort(np.repeat(np.arange(len(texts)), np.diff(offsets)) * len(marked) + codes)
-    text, text_word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(marked))
-    return _Bags(len(texts), len(marked), text, text_word, np.concatenate(owners), np.concatenate(ngrams))
+    uses = np.repeat(np.arange(len(texts)), np.diff(offsets)) * len(marked) + codes
+    pairs, occurrences = np.unique(uses, return_counts=True)
+    text, text_word = np.divmod(pairs, len(marked))
+    return _Bags(len(texts), len(marked), text, text_word, occurrences, np.concatenate(owners), np.concatenate(ngrams))

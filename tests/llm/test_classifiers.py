@@ -61,6 +61,14 @@ def test_the_end_of_a_long_text_counts(toxicity, quality):
     assert insulted > clean and good > 0.5 > spoiled
 
 
+@pytest.mark.parametrize("n_words", [5_000, 20_000])
+def test_a_steady_rate_of_insults_is_toxic_at_any_length(toxicity, n_words):
+    clean = prose(n_words, 1)
+    insulted = [INSULTS[place // 60 % 3] if place % 60 == 0 else word for place, word in enumerate(clean.split())]
+    low, high = toxicity.probabilities(pa.array([clean, " ".join(insulted)]))
+    assert low < 0.5 <= high
+
+
 def test_a_pattern_is_seen_wherever_the_chunks_are_cut():
     embedding = np.zeros((257, 1), np.float32)
     embedding[ord("#")] = 1
