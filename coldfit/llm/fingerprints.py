@@ -4,6 +4,9 @@ The lexicon holds the terms within a band of inverse document frequency, which l
 A text's first signature hashes its sorted, distinct lexicon terms. A single changed term changes that one, so the
 lexicon is also dealt at random into subsets, and the text's terms in each subset give a further signature. The subsets
 shrink steadily in size: texts of any length then meet some in so few terms that an edit leaves them alone.
+
+The band can miss most of a text: a large group of near copies makes all its terms common. Such a text is also signed by
+its terms outside the band. These have subsets of their own, so those of the band stay comparable between all texts.
 """
 
 from __future__ import annotations
@@ -19,33 +22,48 @@ from coldfit.functions.numeric import column
 from coldfit.llm.texts import whole_text
 from coldfit.operators.columns import require_columns
 from coldfit.operators.joins import lookup_join
-from coldfit.sources.scratch import Scratch, write_scratch
+from coldfit.sources.scratch import Scratch, settle, write_scratch
 
-# Terms found in at most one document of 10, and in at least one of 5,000.
+# Terms found in at most one distinct text of 10, and in at least one of 5,000.
 IDF_BAND = (math.log(10), math.log(5_000))
+# Beyond this share of a text's terms, the rare ones are its content rather than typing errors.
+_MOSTLY_RARE = 0.9
+# The kinds of term, and how the names of their subsets begin.
+_SUBSET_PREFIXES = {"band": "", "common": "c", "rare": "r"}
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _WHOLE_LEXICON = "all"
 
 
 class Lexicon(NamedTuple):
-    """The written ``term`` codes of a lexicon, and the seed that gives a term its code and thereby its subset."""
+    """The written ``term`` codes of a lexicon, and the seed that gives a term its code and thereby its subset.
+
+    Terms marked ``common`` are too frequent for the band and form the secondary lexicon. Unlisted terms are rare.
+    """
 
     terms: Scratch
     seed: int
 
 
 def fit_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND, seed: int = 0) -> Lexicon:
-    """The terms whose ln(rows / rows with the term) lies in the band, ends included, counted over all rows.
+    """The terms whose ln(texts / texts with the term) lies in the band, ends included, and the common ones below it.
 
-    Terms are lower-cased runs of letters and digits. Null and empty texts count as rows without terms.
+    Terms are lower-cased runs of letters and digits. Equal texts count once; null or empty is one text without terms.
     """
     if not 0 <= idf_band[0] <= idf_band[1]:
         raise ValueError("The band runs from a lower to a higher inverse document frequency, neither negative.")
-    uses = docs.select(F.explode(_distinct_terms()).alias("word")).where(F.col("word") != "")
-    counted = uses.groupBy(_code("word", seed).alias("term")).count()
-    idf = F.log(F.lit(docs.count()) / F.col("count"))
-    in_band = idf.between(idf_band[0] - 1e-12, idf_band[1] + 1e-12)
-    return Lexicon(write_scratch(counted.where(in_band).select("term")), seed)
+
+    def known_terms() -> DataFrame:
+        texts = docs.select("text", F.xxhash64(whole_text()).alias("text_key"))
+        distinct = write_scratch(texts.groupBy("text_key").agg(F.count("*").alias("n_rows")))
+        marked = lookup_join(texts, distinct.table.where(F.col("n_rows") > 1), "text_key", "left", size="n_rows")
+        # Copies share one vote, which counts their text once without bringing them together.
+        votes = marked.select("text", (1 / F.coalesce("n_rows", F.lit(1))).alias("vote"))
+        uses = votes.select("vote", F.explode(_distinct_terms()).alias("word")).where(F.col("word") != "")
+        counted = uses.groupBy(_code("word", seed).alias("term")).agg(F.rint(F.sum("vote")).alias("n_texts"))
+        idf = F.log(F.lit(distinct.n_rows) / F.col("n_texts"))
+        return counted.where(idf <= idf_band[1] + 1e-12).select("term", (idf < idf_band[0] - 1e-12).alias("common"))
+
+    return Lexicon(settle(known_terms), seed)
 
 
 def fingerprint_texts(
@@ -54,9 +72,12 @@ def fingerprint_texts(
     """The ``keys``, ``n_chars``, ``sha256`` and ``fingerprint`` of each whole text.
 
     A fingerprint lists ``subset:signature`` for the whole lexicon and for each subset that the text meets. A subset's
-    share of the lexicon halves every ``subsets_per_halving`` subsets. A text without lexicon terms is signed by its
-    own hash, so that it resembles only its exact copies. A null text is the empty text, and a null key is a key like
-    any other. Rows equal in keys and text give one row. Other columns are ignored; an empty table stays empty.
+    share of the lexicon halves every ``subsets_per_halving`` subsets. A text is signed by its terms in the band, by its
+    common terms too if they outnumber those, and by its rare terms too if they are over nine tenths of all. A text
+    without any term is signed by its own hash, so that it resembles only its exact copies.
+
+    A null text is the empty text, and a null key is a key like any other. Rows equal in keys and text give one row.
+    Other columns are ignored; an empty table stays empty.
 
     Only term codes are shuffled, and nothing at all if the rows are already partitioned by some of the keys.
     """
@@ -75,14 +96,15 @@ def fingerprint_texts(
         *names,
         "text_key",
         F.when(F.col("place") == 0, F.col("digest")).alias("digest"),
-        _code("word", lexicon.seed).alias("term"),
+        F.when(F.col("word") != "", _code("word", lexicon.seed)).alias("term"),
     )
-    marked = lexicon.terms._replace(table=lexicon.terms.table.withColumn("kept", F.col("term")))
-    kept = lookup_join(uses, marked, "term", "left").where(F.col("kept").isNotNull() | F.col("digest").isNotNull())
-    gathered = kept.groupBy(*names, "text_key").agg(
-        F.first("digest", ignorenulls=True).alias("digest"), F.sort_array(F.collect_set("kept"), False).alias("terms")
+    kinds = {"band": ~F.col("common"), "common": F.col("common"), "rare": F.col("common").isNull()}
+    marked = lookup_join(uses, lexicon.terms, "term", "left")
+    gathered = marked.groupBy(*names, "text_key").agg(
+        F.first("digest", ignorenulls=True).alias("digest"),
+        *(F.collect_set(F.when(belongs, F.col("term"))).alias(kind) for kind, belongs in kinds.items()),
     )
-    signed = _with_fingerprint(gathered, subsets_per_halving)
+    signed = _with_fingerprint(_signing_terms(gathered), subsets_per_halving)
     return signed.select(*(F.col(name).alias(key) for key, name in zip(keys, names)), "digest.*", "fingerprint")
 
 
@@ -106,9 +128,27 @@ def _code(word: str, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), word), 1)
 
 
+def _signing_terms(texts: DataFrame) -> DataFrame:
+    """Sort the terms of each kind, and empty the kinds that a text can do without."""
+    band, common, rare = (F.size(kind) for kind in _SUBSET_PREFIXES)
+    needed = {"band": F.lit(True), "common": common > band, "rare": rare > _MOSTLY_RARE * (band + common + rare)}
+    return texts.withColumns(
+        {kind: F.when(used, F.sort_array(kind, False)).otherwise(F.array()) for kind, used in needed.items()}
+    )
+
+
 def _with_fingerprint(texts: DataFrame, subsets_per_halving: int) -> DataFrame:
-    """A subset is a range of codes, so its terms are one run of the sorted ``terms``."""
-    terms, subsets, ends = F.col("terms"), F.col("subsets"), F.col("ends")
+    for kind in _SUBSET_PREFIXES:
+        texts = _with_signatures(texts, kind, subsets_per_halving)
+    has_terms = F.greatest(*map(F.size, _SUBSET_PREFIXES)) > 0
+    whole = F.when(has_terms, F.xxhash64(*_SUBSET_PREFIXES)).otherwise(F.col("text_key"))
+    parts = [F.concat(F.lit(f"{_WHOLE_LEXICON}:"), F.hex(whole)), *(f"{kind}_signatures" for kind in _SUBSET_PREFIXES)]
+    return texts.withColumn("fingerprint", F.concat_ws(",", *parts))
+
+
+def _with_signatures(texts: DataFrame, kind: str, subsets_per_halving: int) -> DataFrame:
+    """A subset is a range of codes, so its terms are one run of the sorted terms of their ``kind``."""
+    terms, subsets, ends = F.col(kind), F.col("subsets"), F.col("ends")
 
     def subset_of(code: Column) -> Column:
         return F.floor((63 - F.log2(code + 1.0)) * subsets_per_halving)
@@ -118,10 +158,9 @@ def _with_fingerprint(texts: DataFrame, subsets_per_halving: int) -> DataFrame:
 
     def sign_run(end: Column, number: Column) -> Column:
         start = F.coalesce(F.get(ends, number - 1), F.lit(0))
-        return F.concat_ws(":", F.get(subsets, start), F.hex(F.xxhash64(F.slice(terms, start + 1, end - start))))
+        name = F.concat(F.lit(_SUBSET_PREFIXES[kind]), F.get(subsets, start).cast("string"))
+        return F.concat_ws(":", name, F.hex(F.xxhash64(F.slice(terms, start + 1, end - start))))
 
-    whole = F.when(F.size(terms) > 0, F.xxhash64(terms)).otherwise(F.col("text_key"))
-    fingerprint = F.concat_ws(",", F.concat(F.lit(f"{_WHOLE_LEXICON}:"), F.hex(whole)), F.transform(ends, sign_run))
     dealt = texts.withColumn("subsets", F.transform(terms, subset_of))
     runs = dealt.withColumn("ends", F.array_compact(F.transform(subsets, end_of_run)))
-    return runs.withColumn("fingerprint", fingerprint)
+    return runs.withColumn(f"{kind}_signatures", F.transform(ends, sign_run))

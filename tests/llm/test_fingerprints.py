@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coldfit.llm.fingerprints import fingerprint_texts, fit_lexicon, likeness
-from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
+from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
 
 def digest(text):
@@ -31,15 +31,24 @@ def test_signatures_agree_exactly_where_the_lexicon_terms_do(spark, either_path)
     distinct = Counter((doc_id, len(text or ""), digest(text)) for doc_id, text in set(rows))
     assert Counter(row[:3] for row in prints) == distinct
 
-    counts = Counter(term for _, text in rows for term in terms(text))
-    band = spark.createDataFrame([(term,) for term, n in counts.items() if 2 <= n <= len(rows) / 3], "term string")
-    codes = dict(band.select("term", F.shiftrightunsigned(F.xxhash64(F.lit(0), "term"), 1)).collect())
-    assert {row.term for row in lexicon.terms.table.collect()} == set(codes.values())
+    different = {text or "" for _, text in rows}
+    counts = Counter(term for text in different for term in terms(text))
+    band = {term for term, n in counts.items() if 2 <= n <= len(different) / 3}
+    common = {term for term, n in counts.items() if n > len(different) / 3}
+    listed = spark.createDataFrame([(term,) for term in counts], "term string")
+    codes = dict(listed.select("term", F.shiftrightunsigned(F.xxhash64(F.lit(0), "term"), 1)).collect())
+    assert dict(lexicon.terms.table.collect()) == {codes[term]: term in common for term in band | common}
 
     def subsets(text):
-        dealt = defaultdict(set, all=terms(text) & set(codes) or text or "")
-        for term in terms(text) & set(codes):
-            dealt[math.floor(-8 * math.log2(codes[term] / 2**63))].add(term)
+        own = terms(text)
+        used = dict.fromkeys(own & band, "band")
+        if len(own & common) > len(own & band):
+            used |= dict.fromkeys(own & common, "common")
+        if len(own - band - common) > 0.9 * len(own):
+            used |= dict.fromkeys(own - band - common, "rare")
+        dealt = defaultdict(set, all=set(used) or text or "")
+        for term, kind in used.items():
+            dealt[kind, math.floor(-8 * math.log2(codes[term] / 2**63))].add(term)
         return dealt
 
     described = [(row.fingerprint, subsets(texts[row.sha256])) for row in prints]
@@ -56,6 +65,36 @@ def test_signatures_agree_exactly_where_the_lexicon_terms_do(spark, either_path)
     assert alike[frozenset([by_id[0], by_id[4]])] > max(alike[frozenset([by_id[0], by_id[n]])] for n in range(5, 45))
 
 
+def likeness_to_first(docs, lexicon):
+    prints = fingerprint_texts(docs, lexicon)
+    first = prints.where("doc_id = 0").first().fingerprint
+    return dict(prints.select("doc_id", likeness(F.lit(first), F.col("fingerprint"))).collect())
+
+
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark):
+    base = prose(150, "base")
+    variants = [base, base.upper(), base.replace(" ", " \n"), f"{base[: 2 * len(base) // 3]} {prose(50, 'tail')}"]
+    group = [*variants, *(f"{base} extra{number}" for number in range(36))]
+    docs = documents(spark, list(enumerate([*group, *(prose(150, seed) for seed in range(80))])))
+    alike = likeness_to_first(docs, fit_lexicon(docs))
+    assert alike[1] == alike[2] == 1 and min(alike[number] for number in range(4, 40)) > 0.8
+    assert alike[3] > 0.2 > max(alike[number] for number in range(40, 120))
+
+
+def test_exact_copies_leave_the_lexicon_as_it_is(spark):
+    texts = [prose(50, seed) for seed in range(40)]
+    alone, copied = (fit_lexicon(documents(spark, list(enumerate(own)))) for own in (texts, texts + texts[:1] * 20))
+    assert bag(alone.terms.table) == bag(copied.terms.table)
+
+
+def test_a_text_of_rare_terms_resembles_its_near_copies(spark):
+    rare = " ".join(f"rare{number}" for number in range(60))
+    texts = [rare, rare.upper(), f"{rare} extra", rare.replace("rare", "odd"), *(prose(50, seed) for seed in range(36))]
+    docs = documents(spark, list(enumerate(texts)))
+    alike = likeness_to_first(docs, fit_lexicon(docs, (math.log(2), math.log(10))))
+    assert alike[1] == 1 and alike[2] > 0.8 and alike[3] == 0
+
+
 def test_texts_outside_the_lexicon_match_only_their_copies(spark):
     docs = documents(spark, [(1, "one"), (2, "one"), (3, "two"), (4, ""), (5, None)])
     prints = dict(fingerprint_texts(docs, fit_lexicon(docs)).select("doc_id", "fingerprint").collect())
