@@ -8,8 +8,11 @@ is text that holds a secret itself. Images, certificates and random identifiers
 from __future__ import annotations
 
 import base64
+import codecs
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,11 +29,15 @@ PATTERN_KINDS = ("assign", "access", "hex")
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _SHORTEST_ASSIGNED = 12
 _ACCESS_KEY, _HEX_STRING = r"AKIA[A-Z0-9]{14,}", r"[0-9a-f]{16,}"
-_ENCODED_RUN = r"[A-Za-z0-9+/][A-Za-z0-9+/_-]{19,}"
+_SHORTEST_RUN = 20
+_ENCODED_RUN = rf"[A-Za-z0-9+/][A-Za-z0-9+/_-]{{{_SHORTEST_RUN - 1},}}"
 # Three or five dotted parts, of which the first decodes to an opening brace.
 _DOTTED_TOKEN = r"(?<![\w-])(e[wy][\w-]{14,}\.[\w-]*\.[\w-]+)(\.[\w-]+\.[\w-]+)?"
-# What may part the lines of a key: white space, or line ends escaped inside a string literal.
-_LINE_BREAK = r"(?:\s|\\[rn])*"
+# How a DER sequence or an OpenSSH key begins, in base64 and in hex.
+_KEY_OPENING = r"M[A-I]|b3Bl|30|6[Ff]70"
+# White space or an ASCII character as a string literal spells it, even inside further literals.
+_ESCAPE = r"\\(?<!\\\\)\\*([nrt/]|u00[0-7][0-9A-Fa-f])"
+_ESCAPED = {"n": "\n", "r": "\r", "t": "\t", "/": "/"}
 # Every secret holds one of these, so other texts are passed over in bulk.
 _WORTH_A_LOOK = f"{_ASSIGNMENT}|{_ACCESS_KEY}|{_HEX_STRING}|{_ENCODED_RUN}"
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
@@ -46,7 +53,11 @@ class Span(NamedTuple):
 
 
 class _Encoding(NamedTuple):
+    """Patterns for the next ``line`` of digits, for a short ``stretch`` of it, and for digits that are ``complete``."""
+
     line: re.Pattern[str]
+    stretch: re.Pattern[str]
+    complete: re.Pattern[str]
     bits_per_digit: int
     decode: Callable[[str], bytes]
 
@@ -60,8 +71,20 @@ def _from_hex(digits: str) -> bytes:
 
 
 _ENCODINGS = (
-    _Encoding(re.compile(rf"{_LINE_BREAK}(?:0x)?([0-9A-Fa-f]+)"), 4, _from_hex),
-    _Encoding(re.compile(rf"{_LINE_BREAK}([A-Za-z0-9+/_-]+)={{0,2}}"), 6, _from_base64),
+    _Encoding(
+        re.compile(r"\s*(?:0x)?([0-9A-Fa-f]+)"),
+        re.compile(r"\s*(?:0x)?([0-9A-Fa-f]{1,256})"),
+        re.compile(r"(?:..)*"),
+        4,
+        _from_hex,
+    ),
+    _Encoding(
+        re.compile(r"\s*([A-Za-z0-9+/_-]+)={0,2}"),
+        re.compile(r"\s*([A-Za-z0-9+/_-]{1,256})={0,2}"),
+        re.compile(r"(?:....)*(?:.[AQgw]|..[AEIMQUYcgkosw048])?"),
+        6,
+        _from_base64,
+    ),
 )
 
 
@@ -93,7 +116,21 @@ def redact_secrets(docs: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
 
 def secret_spans(text: str) -> list[Span]:
     """The secrets in one text."""
-    return sorted([*_patterned(text), *_signed_tokens(text), *_encoded(text)], key=lambda span: span.start)
+    plain, original_place = _unescaped(text)
+    decoded = (Span(kind, *map(original_place, places)) for kind, *places in [*_signed_tokens(plain), *_encoded(plain)])
+    return sorted([*_patterned(text), *decoded], key=lambda span: span.start)
+
+
+def _unescaped(text: str) -> tuple[str, Callable[[int], int]]:
+    """The text with its escapes resolved, and a map from places in that to places in the original."""
+    ends, shifts = [0], [0]
+
+    def resolve(escape: re.Match[str]) -> str:
+        shifts.append(shifts[-1] + len(escape[0]) - 1)
+        ends.append(escape.end() - shifts[-1])
+        return _ESCAPED.get(escape[1]) or chr(int(escape[1][1:], 16))
+
+    return re.sub(_ESCAPE, resolve, text), lambda place: place + shifts[bisect_right(ends, place) - 1]
 
 
 def _suspects(texts: pa.Array) -> list[str | None]:
@@ -129,10 +166,24 @@ def _signed_tokens(text: str) -> Iterator[Span]:
 
 
 def _encoded(text: str) -> Iterator[Span]:
-    runs, at = re.compile(_ENCODED_RUN), 0
+    runs, openings, at = re.compile(_ENCODED_RUN), re.compile(_KEY_OPENING), 0
+    joined_until = [0] * len(_ENCODINGS)
+
+    def readings(start: int, end: int) -> Iterator[Span | None]:
+        yield from (_key(text, start, encoding) for encoding in _ENCODINGS)
+        for number, encoding in enumerate(_ENCODINGS):
+            # A block is joined once, not again from each of its lines. Its last line may open the next block.
+            lines = list(islice(_decoded_lines(text, start, encoding), 1 if start < joined_until[number] else None))
+            if len(lines) > 1:
+                joined_until[number] = lines[-2][1]
+                yield _hidden_text(start, lines)
+            if lines:
+                yield _hidden_text(start, lines[:1])
+        for opening in openings.finditer(text, start + 1, end):
+            yield from (_key(text, opening.start(), encoding) for encoding in _ENCODINGS)
+
     while run := runs.search(text, at):
-        readings = (read(text, run.start(), encoding) for read in (_key, _hidden_text) for encoding in _ENCODINGS)
-        span = next(filter(None, readings), None)
+        span = next(filter(None, readings(*run.span())), None)
         at = span.end if span else run.end()
         if span:
             yield span
@@ -141,7 +192,7 @@ def _encoded(text: str) -> Iterator[Span]:
 def _key(text: str, start: int, encoding: _Encoding) -> Span | None:
     """Follow an encoded key over as many lines as its own lengths call for."""
     lines, n_digits, at, needed = [], 0, start, 1
-    while line := encoding.line.match(text, at):
+    while line := encoding.stretch.match(text, at):
         lines.append(line[1])
         n_digits, at = n_digits + len(line[1]), line.end()
         if n_digits * encoding.bits_per_digit < 8 * needed:
@@ -158,13 +209,28 @@ def _key(text: str, start: int, encoding: _Encoding) -> Span | None:
     return None
 
 
-def _hidden_text(text: str, start: int, encoding: _Encoding) -> Span | None:
-    """A run that decodes to text with a secret in it. A bare hex string in there is more likely a checksum."""
-    if not (line := encoding.line.match(text, start)):
-        return None
-    try:
-        hidden = encoding.decode(line[1]).decode()
-    except UnicodeDecodeError:
-        return None
-    holds_secret = any(span.kind != "hex" for span in secret_spans(hidden))
-    return Span("encoded", start, line.end(), start) if holds_secret else None
+def _decoded_lines(text: str, start: int, encoding: _Encoding) -> Iterator[tuple[str, int]]:
+    """What each line of a wrapped run decodes to and where it ends, for as long as that is text."""
+    decoder = codecs.getincrementaldecoder("utf-8")()
+    carried, width, at = "", 0, start
+    while line := encoding.line.match(text, at):
+        digits, padded = carried + line[1], line[0].endswith("=")
+        is_last = padded or len(line[1]) < width
+        is_word = not padded and len(line[1]) < _SHORTEST_RUN and not encoding.complete.fullmatch(digits)
+        if at > start and (is_word or _key(text, line.start(1), encoding)):
+            return
+        try:
+            decoded = decoder.decode(encoding.decode(digits)[len(carried) * encoding.bits_per_digit // 8 :], is_last)
+        except UnicodeDecodeError:
+            return
+        yield decoded, line.end()
+        if is_last:
+            return
+        carried, width, at = digits[len(digits) // 4 * 4 :], len(line[1]), line.end()
+
+
+def _hidden_text(start: int, lines: list[tuple[str, int]]) -> Span | None:
+    """Decoded lines that together hold a secret. A bare hex string in there is more likely a checksum."""
+    parts, ends = zip(*lines)
+    holds_secret = any(span.kind != "hex" for span in secret_spans("".join(parts)))
+    return Span("encoded", start, ends[-1], start) if holds_secret else None
