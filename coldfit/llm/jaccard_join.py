@@ -9,6 +9,8 @@
 
 A crowded neighbourhood is cut into overlapping tiles, which links up a group of near copies of any size in linear
 work. Whatever is left outside its largest group is then compared with every tile, so no link between groups is lost.
+
+Counting links allows neither shortcut: there every tile meets every other, and every surviving pair is verified.
 """
 
 from __future__ import annotations
@@ -97,6 +99,34 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     return select_columns(marked.where(F.col(leads).isNull()).unionByName(repeated), docs.columns)
 
 
+def link_counts(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
+    """One row per input row: ``doc_id`` and ``n_links``, the exact number of other rows that it links with.
+
+    Links are those of :func:`similar_groups`, so a row without an id or without words has none. Repeated rows and rows
+    that share an id each count. Equal sets are compared once and weighted by their copies, but the work is quadratic
+    in the size of a group of different near copies. Other columns are ignored, and an empty table stays empty.
+    """
+
+    def count() -> DataFrame:
+        keyed = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+        keyed = keyed.withColumn("key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("text")))
+        # Rows may share an id, so within the join a text goes by its hash.
+        texts = keyed.where(F.col("key").isNotNull()).select(F.col("key").alias("doc_id"), "text")
+        sets, copies = _fold_copies(materialize(_profiles(texts, join)).where(F.col("size") > 0))
+        held = copies.select(F.col("doc_id").alias("key"), F.coalesce("first", "doc_id").alias("one"))
+        owners = materialize(held.groupBy("key", "one").count())
+        weights = owners.groupBy(F.col("one").alias("other")).agg(F.sum("count").alias("n_rows"))
+
+        pairs = _verified_pairs(_all_tile_pairs(sets, join), sets, texts, join)
+        reached = pairs.union(pairs.select("other", "one")).union(weights.select("other", "other"))
+        totals = lookup_join(reached, weights, "other").groupBy("one").agg((F.sum("n_rows") - 1).alias("n_links"))
+        linked = lookup_join(owners, totals.where(F.col("n_links") > 0), "one").select("key", "n_links")
+        counted = lookup_join(keyed.drop("text"), linked, "key", "left")
+        return counted.select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+    return settle(count).table
+
+
 def _profiles(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per row the size, digest and count vector of its set, and the rarest shingles, of which no partner lacks all."""
     frequencies = texts.sparkSession.sparkContext.broadcast(shingle_frequencies(texts, join.width, join.frequency_bits))
@@ -183,6 +213,17 @@ def _strays_with_all(crowds: DataFrame) -> DataFrame:
     return visitors.union(copied(crowds, "stray_tiles", "each", _tile("tiles")))
 
 
+def _all_tile_pairs(sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Tasks in which any two members of a neighbourhood meet once: those of equal ``known`` are not compared."""
+    members = settle(lambda: _neighbourhoods(sets, join.ratio)).table
+    tiled = lookup_join(members, members.groupBy("leader").agg(_tiles_needed().alias("tiles")), "leader")
+    spread = tiled.withColumn("each", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    own, each = _tile("tiles"), F.col("each")
+    task = F.xxhash64("leader", F.least(own, each), F.greatest(own, each))
+    known = F.when(own == each, F.col("doc_id")).otherwise((own < each).cast("long"))
+    return spread.select(task.alias("task"), "doc_id", known.alias("known"))
+
+
 def _tiles_needed() -> Column:
     return F.ceil(F.greatest(F.count("*") / DOCUMENTS_PER_TILE, F.sum("size") / SHINGLES_PER_TILE))
 
@@ -195,16 +236,6 @@ def _verified_links(tasks: DataFrame, sets: DataFrame, texts: DataFrame, join: J
     """Links that connect all similar documents of each ``task``, beyond the components already ``known``."""
     ratio = join.ratio
 
-    def suspects(doc_ids: np.ndarray, known: np.ndarray, counts: list[bytes]) -> Iterator[tuple]:
-        """The clusters that surviving pairs form, named by their members so that one found twice is verified once."""
-        points = np.array([unpack_counts(packed, 2**join.group_bits) for packed in counts])
-        first, second = surviving_pairs(points, known, ratio)
-        unite(labels := np.arange(len(points)), first, second)
-        for label in set(labels[first].tolist()):
-            cluster = labels == label
-            name = xxh3_64_intdigest(np.sort(doc_ids[cluster])) >> 1
-            yield from ((name, *member) for member in zip(doc_ids[cluster].tolist(), known[cluster].tolist()))
-
     def verify(doc_ids: np.ndarray, known: np.ndarray, contents: list[str]) -> Iterator[tuple]:
         own = list(shingle_sets(pa.array(contents, pa.large_string()), join.width))
         components, classes = np.unique(known, return_inverse=True)
@@ -216,11 +247,49 @@ def _verified_links(tasks: DataFrame, sets: DataFrame, texts: DataFrame, join: J
                     unite(labels, classes[[one]], classes[[other]])
         return (link for link in zip(components.tolist(), components[labels].tolist()) if link[0] != link[1])
 
+    fetched = _suspect_texts(tasks, sets, texts, join, lambda doc_ids, _: np.sort(doc_ids))
+    return _per_task(fetched, "text", verify, "node long, component long")
+
+
+def _verified_pairs(tasks: DataFrame, sets: DataFrame, texts: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each pair of similar documents that share a ``task`` and differ there in ``known``, once."""
+    ratio = join.ratio
+
+    def identity(doc_ids: np.ndarray, known: np.ndarray) -> np.ndarray:
+        order = np.argsort(doc_ids)
+        return np.concatenate([doc_ids[order], known[order]])
+
+    def verify(doc_ids: np.ndarray, known: np.ndarray, contents: list[str]) -> Iterator[tuple]:
+        own, ids = list(shingle_sets(pa.array(contents, pa.large_string()), join.width)), doc_ids.tolist()
+        for one, other in zip(*surviving_pairs(np.array([_count_vector(each, join) for each in own]), known, ratio)):
+            overlap = len(np.intersect1d(own[one], own[other], assume_unique=True))
+            if is_similar(overlap, len(own[one]) + len(own[other]), ratio):
+                yield min(ids[one], ids[other]), max(ids[one], ids[other])
+
+    fetched = _suspect_texts(tasks, sets, texts, join, identity)
+    return materialize(_per_task(fetched, "text", verify, "one long, other long").distinct())
+
+
+def _suspect_texts(
+    tasks: DataFrame, sets: DataFrame, texts: DataFrame, join: JaccardJoin, identity: Callable[..., np.ndarray]
+) -> DataFrame:
+    """The texts of surviving pairs, with one ``task`` for all clusters whose ids and classes have one ``identity``."""
+    ratio = join.ratio
+
+    def suspects(doc_ids: np.ndarray, known: np.ndarray, counts: list[bytes]) -> Iterator[tuple]:
+        """The clusters that surviving pairs form, named by their members so that one found twice is verified once."""
+        points = np.array([unpack_counts(packed, 2**join.group_bits) for packed in counts])
+        first, second = surviving_pairs(points, known, ratio)
+        unite(labels := np.arange(len(points)), first, second)
+        for label in set(labels[first].tolist()):
+            cluster = labels == label
+            name = xxh3_64_intdigest(identity(doc_ids[cluster], known[cluster])) >> 1
+            yield from ((name, *member) for member in zip(doc_ids[cluster].tolist(), known[cluster].tolist()))
+
     points = join_large(tasks, sets.select("doc_id", "counts"), "doc_id")
     clusters = _per_task(points, "counts", suspects, "task long, doc_id long, known long")
     wanted = clusters.groupBy("doc_id", "known").agg(F.collect_set("task").alias("tasks"))
-    fetched = lookup_join(texts, wanted, "doc_id").distinct().withColumn("task", F.explode("tasks"))
-    return _per_task(fetched, "text", verify, "node long, component long")
+    return lookup_join(texts, wanted, "doc_id").distinct().withColumn("task", F.explode("tasks"))
 
 
 def _per_task(rows: DataFrame, payload: str, work: Callable[..., Iterator[tuple]], schema: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 
 from coldfit.llm import jaccard_join
 from coldfit.llm.count_tree import surviving_pairs
-from coldfit.llm.jaccard_join import JaccardJoin, drop_near_duplicates, similar_groups
+from coldfit.llm.jaccard_join import JaccardJoin, drop_near_duplicates, link_counts, similar_groups
 from tests.llm.corpora import bag, components, documents, odd_rows, prose, with_clashing_columns, words
 
 
@@ -69,6 +69,19 @@ def test_tiny_tiles_coarse_vectors_and_few_counters_lose_no_link(spark, as_if_la
     assert bag(found) == brute_force(rows, 5, 80)
 
 
+def test_link_counts_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "DOCUMENTS_PER_TILE", 16)
+    rows = tangled_rows()
+    sets = [set() if doc_id is None else shingles(text, 4) for doc_id, text in rows]
+    n_links = Counter()
+    for (one, a), (other, b) in combinations(enumerate(sets), 2):
+        if a and 100 * len(a & b) >= 85 * (len(a) + len(b) - len(a & b)):
+            n_links.update([one, other])
+    found = link_counts(with_clashing_columns(documents(spark, rows)), JaccardJoin(4, 0.85))
+    assert bag(found) == Counter((doc_id, n_links[place]) for place, (doc_id, _) in enumerate(rows))
+    assert link_counts(documents(spark, [])).isEmpty()
+
+
 def test_a_tie_with_the_threshold_links(spark):
     first, second = ([f"{stem}{number}" for number in range(20)] for stem in "ab")
     rows = [(doc_id, " ".join(own)) for doc_id, own in enumerate([first, first[:17], second, second[:16]])]
