op7 fingerprints: gather only a text's rare terms

Symptom: Fingerprinting 0.51 GB of documents spilled 1837 MB to disk.
Evidence: All of the spill was in the aggregate that collects each text's terms, which fell back to sorting 155 million rows, one per term and each with all the text's keys.
Fix: A text keeps its term codes in one row; common terms are picked out in place, only terms missing from the lexicon are gathered after the join, and the band is what remains, so fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 957 -> 883 s, shuffle 0.79 -> 0.79 GB, spill 2.34 -> 0.00 GB, read 3.02 -> 3.02 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 247 -> 247 MB; at 6 GB of input CPU 7044 -> 6044 s, shuffle 7.64 -> 7.64 GB, spill 20.17 -> 0.00 GB, read 30.21 -> 30.21 GB, longest task 59 -> 54 s, peak JVM execution memory of a task 280 -> 280 MB; with hot keys, at 0.6 GB of input CPU 559 -> 537 s, shuffle 0.25 -> 0.25 GB, spill 0.99 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 142 -> 142 MB.

@@ -32,6 +32,7 @@ _MOSTLY_RARE = 0.9
 _SUBSET_PREFIXES = {"band": "", "common": "c", "rare": "r"}
 _BETWEEN_TERMS = r"[^\p{L}\p{M}\p{N}]+"
 _WHOLE_LEXICON = "all"
+_DIGEST = ("n_chars", "sha256")
 
 
 class Lexicon(NamedTuple):
@@ -84,28 +85,16 @@ def fingerprint_texts(
     require_columns(docs, keys)
     names = [f"key_{number}" for number in range(len(keys))]
     text = whole_text()
-    digest = F.struct(F.length(text).cast("long").alias("n_chars"), F.sha2(text, 256).alias("sha256"))
     texts = docs.select(
         *(column(key).alias(name) for key, name in zip(keys, names)),
         F.xxhash64(text).alias("text_key"),
-        digest.alias("digest"),
-        _distinct_terms().alias("words"),
-    )
-    # A split is never empty. Its first row stands for the text and alone carries the digest.
-    uses = texts.select("*", F.posexplode("words").alias("place", "word")).select(
-        *names,
-        "text_key",
-        F.when(F.col("place") == 0, F.col("digest")).alias("digest"),
-        F.when(F.col("word") != "", _code("word", lexicon.seed)).alias("term"),
-    )
-    kinds = {"band": ~F.col("common"), "common": F.col("common"), "rare": F.col("common").isNull()}
-    marked = lookup_join(uses, lexicon.terms, "term", "left")
-    gathered = marked.groupBy(*names, "text_key").agg(
-        F.first("digest", ignorenulls=True).alias("digest"),
-        *(F.collect_set(F.when(belongs, F.col("term"))).alias(kind) for kind, belongs in kinds.items()),
+        F.length(text).cast("long").alias("n_chars"),
+        F.sha2(text, 256).alias("sha256"),
+        F.transform(F.array_remove(_distinct_terms(), ""), lambda word: _code(word, lexicon.seed)).alias("terms"),
     )
+    gathered = _terms_by_kind(texts, lexicon, [*names, "text_key"])
     signed = _with_fingerprint(_signing_terms(gathered), subsets_per_halving)
-    return signed.select(*(F.col(name).alias(key) for key, name in zip(keys, names)), "digest.*", "fingerprint")
+    return signed.select(*(F.col(name).alias(key) for key, name in zip(keys, names)), *_DIGEST, "fingerprint")
 
 
 def signatures(fingerprint: Column) -> Column:
@@ -123,11 +112,34 @@ def _distinct_terms() -> Column:
     return F.array_distinct(F.split(F.lower(whole_text()), _BETWEEN_TERMS))
 
 
-def _code(word: str, seed: int) -> Column:
+def _code(word: Column | str, seed: int) -> Column:
     """A random number below 2 ** 63 that stands for a term."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), word), 1)
 
 
+def _terms_by_kind(texts: DataFrame, lexicon: Lexicon, keys: Sequence[str]) -> DataFrame:
+    """One row per ``keys`` with the text's digest, and its ``terms`` parted into ``band``, ``common`` and ``rare``.
+
+    To gather rows into arrays a task has to hold and sort them all, so only the rare terms are gathered. The common
+    ones are picked out in place, and the band is what remains.
+    """
+    # This list does not grow with the corpus: the terms found in a tenth of all texts are ten average texts' at most.
+    all_common = lexicon.terms.table.where("common").agg(F.collect_list("term")).scalar()
+    parted = texts.withColumn("common", F.array_intersect(all_common, "terms"))
+    parted = parted.withColumn("others", F.array_except("terms", "common"))
+
+    # One row, without a term, stands for the text. The terms to look up come from a second, so that they stay narrow.
+    whole, nothing = F.struct(*_DIGEST, "common", "others"), F.lit(None)
+    stacked = parted.select(*keys, F.stack(F.lit(2), whole, nothing, nothing, "others").alias("whole", "sought"))
+    uses = stacked.select(*keys, "whole", F.explode_outer("sought").alias("term"))
+    unlisted = lookup_join(uses, lexicon.terms, "term", "left").where(F.col("common").isNull())
+    gathered = unlisted.groupBy(*keys).agg(
+        F.first("whole", ignorenulls=True).alias("whole"), F.collect_set("term").alias("rare")
+    )
+    band = F.array_except("others", "rare").alias("band")
+    return gathered.select(*keys, "whole.*", "rare").select(*keys, *_DIGEST, band, "common", "rare")
+
+
 def _signing_terms(texts: DataFrame) -> DataFrame:
     """Sort the terms of each kind, and empty the kinds that a text can do without."""
     band, common, rare = (F.size(kind) for kind in _SUBSET_PREFIXES)

@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from coldfit.llm.fingerprints import fingerprint_texts, fit_lexicon, likeness
+from coldfit.llm.fingerprints import fingerprint_texts, fit_lexicon, likeness, signatures
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
 
@@ -101,6 +101,53 @@ def test_texts_outside_the_lexicon_match_only_their_copies(spark):
     assert prints[1] == prints[2] != prints[3] != prints[4] == prints[5]
 
 
+def test_odd_rows_are_signed_by_their_sorted_terms_of_each_kind(spark, either_path):
+    # The band, common and rare terms that sign each text.
+    signing = {
+        "the cat sat typoo": ("cat sat", "", ""),
+        "The sat, the cat!": ("cat sat", "", ""),
+        "the of dog": ("dog", "the of", ""),
+        "of the": ("", "the of", ""),
+        "-of dog-": ("dog", "", ""),
+        "漢字 zyx": ("", "", "漢字 zyx"),
+        **dict.fromkeys(["?!", "", None], ("", "", "")),
+    }
+    rows = [*enumerate(signing), *enumerate(signing), (0, "of the"), (None, "the of dog"), (None, None)]
+    docs = documents(spark, rows)
+    prints = fingerprint_texts(docs, fit_lexicon(docs, (math.log(4), math.log(4))))
+
+    def codes(kind):
+        hashed = F.transform(kind, lambda term: F.shiftrightunsigned(F.xxhash64(F.lit(0), term), 1))
+        return F.sort_array(hashed, False)
+
+    listed = [(doc_id, text or "", *map(str.split, signing[text])) for doc_id, text in set(rows)]
+    kinds = ["band", "common", "rare"]
+    schema = ", ".join(["doc_id long, text string", *(f"{kind} array<string>" for kind in kinds)])
+    whole = F.when(F.size(F.concat(*kinds)) > 0, F.xxhash64(*map(codes, kinds))).otherwise(F.xxhash64("text"))
+    expected = spark.createDataFrame(listed, schema).select("doc_id", F.concat(F.lit("all:"), F.hex(whole)))
+    assert bag(prints.select("doc_id", signatures(F.col("fingerprint"))[0])) == bag(expected)
+
+
+def rows_gathered(prints):
+    """How many rows reach the step that collects terms into arrays, which has to hold them all."""
+    prints.collect()
+    step = prints._jdf.queryExecution().executedPlan().executedPlan().plan()
+    while "partial_collect_set" not in step.simpleString(100):
+        step = step.children().head()
+    step = step.children().head()
+    while not step.metrics().contains("numOutputRows"):
+        step = step.children().head()
+    return step.metrics().apply("numOutputRows").value()
+
+
+def test_a_task_gathers_one_row_per_text_and_one_per_rare_term(spark):
+    def text(number):
+        return " ".join([*(f"filler{n} topic{number % 10}word{n}" for n in range(50)), f"typo{number}"])
+
+    docs = documents(spark, [(number, text(number)) for number in range(40)]).repartition("doc_id")
+    assert rows_gathered(fingerprint_texts(docs, fit_lexicon(docs, (math.log(2), math.log(20))))) == 40 + 40
+
+
 def test_an_empty_table_has_no_fingerprints(spark):
     docs = documents(spark, [])
     assert fingerprint_texts(docs, fit_lexicon(docs)).isEmpty()
