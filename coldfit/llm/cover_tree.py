op2 embedding dedup: build no tiny cover tree balls

Symptom: Deduplicating 51,282 vectors took 2062 CPU s per GB, 1291 of them in Python.
Evidence: The stage that traverses the cover trees took 29 of 44 task seconds; a profile showed about a hundred balls of a few points per tree, each built and opened in Python steps of its own after an all-pairs search for them.
Fix: Groups of under 32 points stay children of their parent and are compared in its matrix products, in square blocks with a bounded number of survivors, and the search for balls ends once it finds no larger one; every close pair is still found.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 274 -> 279 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 9386 -> 2659 s, shuffle 34.64 -> 34.64 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 1.99 GB, longest task 66 -> 42 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 0.6 GB of input CPU 301 -> 222 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -1,7 +1,8 @@
 """Cover trees over unit vectors, and the dual traversal that finds all close pairs between two of them.
 
 A node is a ball around one of its points. Its children cover it with balls of half the radius whose centres lie
-further apart than that, and its own centre is the centre of one of them (Beygelzimer et al., 2006).
+further apart than that, and its own centre is the centre of one of them (Beygelzimer et al., 2006). A ball of few
+points saves less than it costs to build and open, so such points are children of the node themselves.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ import numpy as np
 
 # Bounds keep this distance from the threshold, so that rounding never decides a pair in place of its own cosine.
 SLACK = 1e-6
-_CENTRES_PER_STEP, _PAIRS_PER_STEP = 256, 2**19
+_CENTRES_PER_STEP, _PAIRS_PER_STEP, _KEPT_PER_STEP = 256, 2**19, 2**15
+_SMALLEST_BALL = 32
 # Single precision tells distances apart well enough to form balls of this radius, which are then measured in full.
 _COARSE_RADIUS = 1 / 16
 
@@ -22,8 +24,11 @@ def chord(cosine: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
 
-def cover(points: np.ndarray, radius: float) -> np.ndarray:
-    """For each point a centre within ``radius``, by index. Centres lie further apart, and the first point is one."""
+def cover(points: np.ndarray, radius: float, smallest_ball: int = 1) -> np.ndarray:
+    """For each point a centre within ``radius``, by index. Centres lie further apart, and the first point is one.
+
+    Once no centre of a whole step gathers ``smallest_ball`` points, each point that is left stands for itself.
+    """
     least, owners, left = 1 - radius**2 / 2, np.arange(len(points)), np.arange(len(points))
     points = points.astype(np.float32) if radius >= _COARSE_RADIUS else points
     while len(left):
@@ -38,6 +43,8 @@ def cover(points: np.ndarray, radius: float) -> np.ndarray:
         cosines = block[chosen] @ rest.T
         covered = cosines.max(axis=0) >= least
         owners[left[covered]] = centres[cosines[:, covered].argmax(axis=0)]
+        if np.bincount(owners)[centres].max() < smallest_ball:
+            break
         left, points = left[~covered], rest[~covered]
     return owners
 
@@ -50,7 +57,8 @@ class CoverTree:
         self.members: dict[int, np.ndarray] = {}
         self.children: dict[int, np.ndarray] = {}
         radii = [0.0] * len(points)
-        self.root = self._grow(np.arange(len(points)), 2.0, radii)
+        # In shuffled order, the first centres tried meet the large groups wherever these stand among the points.
+        self.root = self._grow(np.random.default_rng(0).permutation(len(points)), 2.0, radii)
         self.radii = np.array(radii)
         self.centres = np.append(np.arange(len(points)), [members[0] for members in self.members.values()])
 
@@ -63,17 +71,17 @@ class CoverTree:
         own = self.points[members]
         radius = float(chord((own @ own[0]).min()))
         children = members
-        if radius > SLACK and len(members) > 2:
+        if radius > SLACK and len(members) > _SMALLEST_BALL:
             scale /= 2
             while scale >= radius:
                 scale /= 2
-            owners = cover(own, scale)
+            owners = cover(own, scale, _SMALLEST_BALL)
             sizes = np.bincount(owners)
             balls = []
-            for centre in np.flatnonzero(sizes > 1):
+            for centre in np.flatnonzero(sizes >= _SMALLEST_BALL):
                 others = members[(owners == centre) & (members != members[centre])]
                 balls.append(self._grow(np.append(members[centre], others), scale, radii))
-            children = np.append(members[sizes[owners] == 1], np.array(balls, int))
+            children = np.append(members[sizes[owners] < _SMALLEST_BALL], np.array(balls, int))
         node = len(radii)
         radii.append(radius + SLACK)
         self.members[node], self.children[node] = members, children
@@ -91,13 +99,17 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
     pending = [(np.array([left.root]), np.array([right.root]))]
     while pending:
         ones, others = pending.pop()
-        if len(ones) > 1 and len(ones) * len(others) > _PAIRS_PER_STEP:
-            pending += [(half, others) for half in np.array_split(ones, 2)]
+        if len(ones) * len(others) > _PAIRS_PER_STEP:
+            pending += _halves(ones, others)
+            continue
+        in_reach = rows_of[ones] @ columns_of[others].T >= 1
+        if (n_in_reach := np.count_nonzero(in_reach)) > _KEPT_PER_STEP:
+            pending += _halves(ones, others)
             continue
-        rows, columns = np.divmod(np.flatnonzero(rows_of[ones] @ columns_of[others].T >= 1), len(others))
-        if not len(rows):
+        if not n_in_reach:
             continue
 
+        rows, columns = np.divmod(np.flatnonzero(in_reach), len(others))
         ones, others = ones[rows], others[columns]
         spread = left.radii[ones] + right.radii[others]
         close = spread < reach
@@ -113,6 +125,13 @@ def close_nodes(left: CoverTree, right: CoverTree, threshold: float) -> Iterator
             pending.append((partners, right.children[node]))
 
 
+def _halves(ones: np.ndarray, others: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Cut a block of pairs across its longer side: a square one has the fewest nodes to fetch for its pairs."""
+    if len(ones) >= len(others):
+        return [(half, others) for half in np.array_split(ones, 2)]
+    return [(ones, half) for half in np.array_split(others, 2)]
+
+
 def _bounding_factors(left: CoverTree, right: CoverTree, reach: float) -> tuple[np.ndarray, np.ndarray]:
     """A row per node of each tree, such that the product of two rows is below 1 only if their balls are out of reach.
 

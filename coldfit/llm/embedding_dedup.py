@@ -196,11 +196,11 @@ def _visit_shells(routed: DataFrame, shells: DataFrame, threshold: float) -> Dat
 def _traverse(task: pa.Table, threshold: float) -> pa.Table:
     """Count and connect the close pairs of a visitor and a host, one pair of nodes at a time."""
     task = task.sort_by("vec_id")
-    units, gives = _unit_vectors(task["embedding"].combine_chunks()), task["gives"].to_numpy()
+    embeddings, gives = task["embedding"], task["gives"].to_numpy()
     sides = [np.flatnonzero(task["is_host"].to_numpy() == is_host) for is_host in (False, True)]
     n_close, labels = np.zeros(len(task), np.int64), np.arange(len(task))
     if all(map(len, sides)):
-        trees = [CoverTree(units[side]) for side in sides]
+        trees = [CoverTree(_unit_vectors(embeddings.take(side).combine_chunks())) for side in sides]
         totals = [tree.totals(gives[side]) for tree, side in zip(trees, sides)]
         gains, met = ([np.zeros(len(total), kind) for total in totals] for kind in (np.int64, bool))
         for nodes in close_nodes(*trees, threshold):

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from coldfit.llm import embedding_dedup
-from coldfit.llm.cover_tree import CoverTree, close_nodes
+from coldfit.llm.cover_tree import CoverTree, close_nodes, cover
 from coldfit.llm.embedding_dedup import embedding_groups
 from tests.llm.corpora import bag, components, with_clashing_columns
 
@@ -87,3 +87,26 @@ def test_balls_cover_their_points_and_nest():
 def test_a_tight_group_is_one_pair_of_nodes():
     tree = CoverTree(unit(1 + np.random.default_rng(0).normal(0, 0.01, (3000, 16))))
     assert sum(len(ones) for ones, _ in close_nodes(tree, tree, 0.95)) == 1
+
+
+def test_scattered_near_copies_are_compared_in_blocks_and_not_ball_by_ball():
+    draw = np.random.default_rng(0)
+    points = unit(np.repeat(draw.normal(size=(300, 64)), 3, axis=0) + draw.normal(0, 0.2, (900, 64)))
+    tree = CoverTree(points)
+    sizes = tree.totals(np.ones(len(points)))
+    pairs_by_step = [sizes[ones] @ sizes[others] for ones, others in close_nodes(tree, tree, 0.95)]
+    assert sum(pairs_by_step) == (points @ points.T >= 0.95).sum()
+    assert len(pairs_by_step) <= 8
+
+
+def test_a_tight_group_behind_scattered_points_still_becomes_a_ball():
+    draw = np.random.default_rng(0)
+    tree = CoverTree(unit(np.vstack([draw.normal(size=(3000, 128)), 1 + draw.normal(0, 0.01, (500, 128))])))
+    assert sum(len(ones) for ones, _ in close_nodes(tree, tree, 0.95)) == 3000 + 1
+
+
+def test_a_cover_is_complete_unless_only_large_balls_are_wanted():
+    points = unit(np.repeat(np.random.default_rng(0).normal(size=(500, 64)), 2, axis=0))
+    whole, partial = cover(points, 0.1), cover(points, 0.1, smallest_ball=3)
+    assert len(set(whole)) == 500 < len(set(partial))
+    assert np.array_equal(points[whole], points) and np.array_equal(points[partial], points)
