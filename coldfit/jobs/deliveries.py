model_retraining_job: rank and summarise rows once

Symptom: Retraining on 199,200 stored rows and 152,090 delivered lines read 1,527,216 rows.
Evidence: The merge ranked the delivered lines twice, once only to write all their keys and read them back, and the kept rows were summarised twice, in the stored table and again in the merged one.
Fix: The merge writes and counts only the keys that it replaces, without ranking for them, and those keys let one pass summarise kept, replaced and delivered rows for both models; beyond a million replaced rows the two tables are still summarised apart.
Effect: at 1 GB of input CPU 1054 -> 952 s, shuffle 2.20 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.46 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 327 -> 217 MB; at 6 GB of input CPU 2367 -> 1946 s, shuffle 9.16 -> 3.98 GB, spill 0.00 -> 0.00 GB, read 18.75 -> 14.78 GB, longest task 37 -> 39 s, peak JVM execution memory of a task 294 -> 277 MB; with hot keys, at 1 GB of input CPU 931 -> 731 s, shuffle 2.20 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.46 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 327 -> 217 MB.

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from coldfit.datasets import Dataset
 from coldfit.operators.columns import select_columns, stack_tables
-from coldfit.operators.merging import first_per_key, upsert
-from coldfit.sources.csv_ingest import CsvLayout, Delivery, classify_lines, ingest
+from coldfit.operators.merging import first_per_key, replaced_keys, upsert
+from coldfit.sources.csv_ingest import LOADED, CsvLayout, Delivery, classify_lines, ingest
 from coldfit.sources.outputs import Output
 
 
@@ -32,7 +32,7 @@ def run_validation(deliveries: Mapping[Dataset, DataFrame], output: Output) -> D
 def run_upsert(
     stored: DataFrame, lines: DataFrame, layout: CsvLayout, output: Output, strict_headers: bool = False
 ) -> DataFrame:
-    """Publish the stored table ``merged`` with a delivery, in one folder per ``outcome``.
+    """Publish the stored table ``merged`` with a delivery, in one folder per ``outcome``, and the count ``replaced``.
 
     Among lines with one key the latest export wins, then the latest line. The stored table is only
     read, and the merged one appears whole or not at all, so a stopped merge can simply be run again.
@@ -41,4 +41,7 @@ def run_upsert(
     with output.publish() as version:
         delivered = ingest(lines, layout, version, strict_headers).rows(with_origin=True)
         latest = first_per_key(delivered, layout.key, [F.desc("exported_at"), F.desc("line_id")])
-        return version.write_table("merged", upsert(stored, latest, layout.key), partition_by=["outcome"])
+        # Which of a key's lines wins does not matter here, so the lines are ranked only for the merge itself.
+        replaced = replaced_keys(stored, delivered, layout.key, version.load("tally")[LOADED])
+        version.save("replaced", {"rows": replaced.n_rows})
+        return version.write_table("merged", upsert(stored, latest, layout.key, replaced), partition_by=["outcome"])

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coldfit.datasets import COMPOSITIONS, ELEMENT_SYMBOLS, KEY, LABEL, feature_names
 from coldfit.errors import NoRowsError
-from coldfit.functions.folds import modulo_folds
+from coldfit.functions.folds import Folds, modulo_folds
 from coldfit.functions.formulas import READ, read_formula
-from coldfit.functions.numeric import all_finite
+from coldfit.functions.numeric import all_finite, column
 from coldfit.jobs.deliveries import run_upsert
-from coldfit.linalg.moments import pooled
+from coldfit.linalg.moments import Moments, pooled
+from coldfit.operators.columns import select_columns
 from coldfit.operators.elements import compare_with_measured
+from coldfit.operators.joins import are_few_keys
 from coldfit.operators.merging import first_per_key
 from coldfit.operators.moments import fold_moments
 from coldfit.operators.regression import LinearModel, Penalty, fit_linear, fit_moments
@@ -54,7 +58,11 @@ def run_retraining(
     """
     merged = run_upsert(stored, lines, layout, output / "delivery", strict_headers)
     columns, folds = [*feature_names(layout.schema.names), LABEL], modulo_folds(KEY)
-    (_, *before), (holdout, *after) = (fold_moments(table, columns, folds) for table in (stored, merged))
+    if are_few_keys((output / "delivery").current().load("replaced")["rows"]):
+        (_, *before), (holdout, *after) = _moments_around_merge(stored, merged, layout, columns, folds)
+    else:
+        # To tell the kept rows apart would shuffle the stored table, which costs more than summarising them twice.
+        (_, *before), (holdout, *after) = (fold_moments(table, columns, folds) for table in (stored, merged))
     models = {"earlier": fit_moments(pooled(before), penalty), "retrained": fit_moments(pooled(after), penalty)}
     rmse = {name: model.mean_squared_error(holdout) ** 0.5 for name, model in models.items()}
     fitted = [name for name, model in models.items() if model.is_fitted]
@@ -114,3 +122,21 @@ def run_screening(
         # Each task keeps only its own best, so this window sees no more rows than the shortlist has.
         rank = F.row_number().over(Window.orderBy(*best_first)).alias("rank")
         return version.write_table("shortlist", best.select("candidate_id", rank, *details))
+
+
+def _moments_around_merge(
+    stored: DataFrame, merged: DataFrame, layout: CsvLayout, columns: Sequence[str], folds: Folds
+) -> tuple[list[Moments], list[Moments]]:
+    """The moments of each fold of the stored table, and those of the merged one, in one pass.
+
+    The kept rows belong to both and are summarised once: of the merged table only the delivered rows are read.
+    """
+    names, key, outcome = layout.schema.names, column(layout.key), F.col("outcome")
+    is_replaced = key.isin(F.broadcast(merged.where(outcome == "updated").select(key)))
+    # The folds are numbered through three parts: the delivered rows, the kept ones and the replaced ones.
+    new = select_columns(merged.where(outcome != "kept"), names).withColumn("_part", F.lit(0))
+    old = select_columns(stored, names).withColumn("_part", F.when(is_replaced, 2).otherwise(1))
+    numbered = Folds(F.col("_part") * folds.count + folds.number, 3 * folds.count)
+    parts = fold_moments(old.unionByName(new), columns, numbered)
+    delivered, kept, replaced = (parts[first : first + folds.count] for first in range(0, len(parts), folds.count))
+    return list(map(pooled, zip(kept, replaced))), list(map(pooled, zip(kept, delivered)))

@@ -30,6 +30,11 @@ def join_strategy(measured: Scratch) -> str:
     return "broadcast" if measured.n_rows <= BROADCAST_ROWS and measured.n_bytes <= BROADCAST_BYTES else "merge"
 
 
+def are_few_keys(count: int) -> bool:
+    """Whether a single column of this many integer keys may be broadcast."""
+    return count <= BROADCAST_ROWS
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Scratch, key: str, how: str = "inner", size: str | None = None
 ) -> DataFrame:

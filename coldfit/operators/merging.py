@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from coldfit.functions.numeric import column
 from coldfit.operators.columns import select_columns, spare_name
-from coldfit.operators.joins import join_strategy
-from coldfit.sources.scratch import write_scratch
+from coldfit.operators.joins import are_few_keys, join_strategy
+from coldfit.sources.scratch import Scratch, write_scratch
 
 
 def first_per_key(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
@@ -39,17 +39,28 @@ def drop_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema)
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def replaced_keys(stored: DataFrame, changes: DataFrame, key: str, n_changes: int | None = None) -> Scratch:
+    """Write the ``key`` of each stored row that ``changes`` has a row for. It may have any number of them.
+
+    Only keys are read and shuffled. If they are integers and ``n_changes`` is known to be small, nothing is shuffled.
+    """
+    keys = changes.select(column(key))
+    few = n_changes is not None and are_few_keys(n_changes)
+    sought = F.broadcast(keys) if few else keys.distinct().hint("merge")
+    return write_scratch(stored.select(column(key)).join(sought, key, "left_semi"))
+
+
+def upsert(stored: DataFrame, changes: DataFrame, key: str, replaced: Scratch | None = None) -> DataFrame:
     """Replace or insert whole rows by ``key``, and add their ``outcome``: kept, updated or inserted.
 
-    Both tables have one row per key. The changed keys are counted first: if they are few, they are
-    broadcast and the stored rows pass without a shuffle.
+    Both tables have one row per key. The :func:`replaced_keys` are counted first, unless they are given: if they are
+    few, they are broadcast and the stored rows pass without a shuffle, however many rows are inserted.
     """
-    keys = write_scratch(changes.select(column(key)))
-    strategy = join_strategy(keys)
-    kept = stored.join(keys.table.hint(strategy), key, "left_anti").withColumn("outcome", F.lit("kept"))
-    known = stored.join(keys.table.hint(strategy), key, "left_semi").select(column(key))
-    updated = known.withColumn("outcome", F.lit("updated")).hint(strategy)
-    changed = select_columns(changes, stored.columns).join(updated, key, "left")
-    merged = kept.unionByName(changed.withColumn("outcome", F.coalesce("outcome", F.lit("inserted"))))
+    replaced = replaced or replaced_keys(stored, changes, key)
+    match = spare_name("match", stored)
+    known = replaced.table.toDF(match).hint(join_strategy(replaced))
+    kept = stored.join(known, column(key) == F.col(match), "left_anti").withColumn("outcome", F.lit("kept"))
+    changed = select_columns(changes, stored.columns).join(known, column(key) == F.col(match), "left")
+    outcome = F.when(F.col(match).isNull(), "inserted").otherwise("updated")
+    merged = kept.unionByName(changed.withColumn("outcome", outcome).drop(match))
     return select_columns(merged, [*stored.columns, "outcome"])

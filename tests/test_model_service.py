@@ -5,13 +5,18 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql.types import StructType
 
 from coldfit.datasets import CANDIDATES_TABLE, LABEL, PROPERTIES
 from coldfit.errors import ConvergenceError, NoRowsError
-from coldfit.jobs.screening import run_training
-from coldfit.operators import clustering, forest
+from coldfit.jobs import screening
+from coldfit.jobs.screening import run_retraining, run_training
+from coldfit.operators import clustering, forest, joins
+from coldfit.operators.moments import fold_moments
 from coldfit.operators.regression import LinearModel
 from coldfit.plans import regression, streams, studies, validation
+from coldfit.sources.csv_ingest import CsvLayout
+from coldfit.sources.csv_lines import read_lines
 from coldfit.sources.outputs import Output
 from coldfit.sources.tables import read_table, table_path
 from tests import brute_force as brute
@@ -39,6 +44,41 @@ def test_the_better_model_goes_into_service_and_no_scratch_table_is_left(spark,
     assert served.n_rows == len(trainings[np.argmin(rmse)]) and set(shared.glob("coldfit/scratch-*")) == before
 
 
+def test_retraining_summarises_the_kept_rows_once(spark, supplied_dir, tmp_path, monkeypatch):
+    passes = []
+
+    def counting(rows, *arguments):
+        passes.append(rows.count())
+        return fold_moments(rows, *arguments)
+
+    monkeypatch.setattr(screening, "fold_moments", counting)
+    studies.model_retraining_job(spark, supplied_dir, str(tmp_path))
+    stored, delivered = brute.table(supplied_dir, PROPERTIES.table), brute.delivered(supplied_dir, PROPERTIES)
+    assert passes == [len(stored) + delivered["sample_id"].nunique()]
+
+
+@pytest.mark.parametrize("most_broadcast", [-1, 10, 1000])
+def test_retraining_with_repeated_ids_and_missing_values(spark, tmp_path, monkeypatch, most_broadcast):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", most_broadcast)
+    layout = CsvLayout(StructType.fromDDL(f"sample_id long, x double, {LABEL} double"), "sample_id")
+    kept = [(-4, 0.0, 1.0), (1, 1.0, 3.5), (1, 1.0, 3.5), (5, 2.0, 5.0), (6, None, 2.0), (7, 4.0, 8.0)]
+    replaced = [(2, 3.0, 0.0), (2, 3.5, 1.0), (3, 5.0, 11.0), (4, np.nan, 1.0), (10, 1.0, 9.0)]
+    delivered = [(2, 3.0, 7.0), (3, 5.0, None), (4, 6.0, 13.0), (10, 1.0, 3.0), (11, 7.0, 15.5), (15, 8.0, 17.0)]
+    lines = [layout.schema.names, *[(11, 0.0, 0.0)] * 30, *delivered]
+    (tmp_path / "delivery.csv").write_text("\n".join(",".join(map(str, line)).replace("None", "") for line in lines))
+
+    # An update is written once for each stored row that it replaces.
+    tables = [pd.DataFrame([*kept, *own], columns=layout.schema.names) for own in (replaced, delivered + delivered[:1])]
+    trainings = [table.dropna().query("sample_id % 5 != 0") for table in tables]
+    holdout = tables[1].query("sample_id % 5 == 0")
+    errors = [brute.fit(own, ["x"], 0.001).predict(holdout) - holdout[LABEL] for own in trainings]
+    expected = {"model": ["earlier", "retrained"], "n_train": [7, 8], "n_holdout": 3, "is_current": [False, True]}
+
+    stored, output = spark.createDataFrame(kept + replaced, layout.schema), Output(spark, f"{tmp_path}/output")
+    result = run_retraining(stored, read_lines(spark, f"{tmp_path}/delivery.csv"), layout, output)
+    assert_rows(result, {**expected, "rmse": np.sqrt(np.mean(np.square(errors), axis=1))})
+
+
 def test_a_model_without_rows_never_becomes_current(spark, supplied_dir, tmp_path):
     write_files(tmp_path, PROPERTIES.table, PROPERTIES.layout.schema, [])
     Path(table_path(tmp_path, CANDIDATES_TABLE)).symlink_to(table_path(supplied_dir, CANDIDATES_TABLE))

@@ -1,17 +1,18 @@
 """The operators that order, join or pair rows, on their paths for large data and with very hot keys."""
 
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from coldfit.operators import boxplot
+from coldfit.operators import boxplot, joins
 from coldfit.operators.charts import stratified_sample
 from coldfit.operators.drift import feature_drift
 from coldfit.operators.joins import lookup_join
-from coldfit.operators.merging import drop_nearby_copies
+from coldfit.operators.merging import drop_nearby_copies, upsert
 from coldfit.operators.neighbours import nearest_neighbours
 from coldfit.operators.quantiles import exact_quantiles, value_counts
 from coldfit.operators.rank_correlation import label_correlations
@@ -42,6 +43,29 @@ def test_small_lookup_is_broadcast_so_that_rows_are_not_shuffled(spark, capsys):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_many_inserts_do_not_make_the_stored_rows_shuffle(spark, as_if_large, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    merged = upsert(spark.range(100), spark.range(95, 500), "id")
+    assert "hashpartitioning" not in plan_of(merged, capsys)
+    assert Counter(row.outcome for row in merged.collect()) == {"kept": 95, "updated": 5, "inserted": 400}
+
+
+@pytest.mark.parametrize("most_broadcast", [-1, 100])
+def test_upsert_with_null_and_repeated_keys_and_empty_tables(spark, monkeypatch, most_broadcast):
+    def merged(stored, changes):
+        tables = (spark.createDataFrame(rows, "id long, text string") for rows in (stored, changes))
+        return Counter(map(tuple, upsert(*tables, "id").collect()))
+
+    def marked(rows, outcome):
+        return Counter((*row, outcome) for row in rows)
+
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", most_broadcast)
+    old, new = [(None, "old"), (1, None), (1, None)], [(None, "new"), (3, "new")]
+    expected = marked(old, "kept") + marked([(2, None)] * 2, "updated") + marked(new, "inserted")
+    assert merged([*old, (2, "one"), (2, "other")], [*new, (2, None)]) == expected
+    assert merged(old, []) == marked(old, "kept") and merged([], new) == marked(new, "inserted")
+
+
 def test_copies_are_thinned_before_they_are_shuffled(spark):
     rows = spark.range(9000, numPartitions=3).selectExpr("IF(id % 3 = 0, -1, id) AS id", "'same' AS text")
     thinned = drop_nearby_copies(rows, "id")
